@@ -1,5 +1,7 @@
 """Geometry on a spherical Earth. A place is a pair of latitude and longitude columns, in degrees."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ def distance_km(one: Place, other: Place) -> Column:
     lat1, lon1, lat2, lon2 = (F.radians(degrees) for degrees in (*one, *other))
     north, east = F.sin((lat2 - lat1) / 2), F.sin((lon2 - lon1) / 2)
     haversine = F.pow(north, 2) + F.cos(lat1) * F.cos(lat2) * F.pow(east, 2)
-    return F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine))) * (2 * EARTH_RADIUS_KM)
+    # For opposite places the sum can come out a hair above 1, which has no arcsine.
+    return F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
 
 
 def wrapped_longitude(degrees: Column) -> Column:

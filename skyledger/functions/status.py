@@ -20,6 +20,9 @@ ARRIVALS = "statusDetails.arrival.actualTime"
 DEPARTURE_FLAGS = f"{DEPARTURES}.outGateTimeliness"
 ARRIVAL_FLAGS = f"{ARRIVALS}.inGateTimeliness"
 
+# More updates than fit in one Spark row, yet few enough to multiply with the seconds up to the year 9999.
+_PLACES = 1 << 25
+
 
 def delayed_updates(flags: str) -> Column:
     """How many updates say delayed; 0 without a list."""
@@ -32,20 +35,20 @@ def ever_delayed(flags: str) -> Column:
     return F.coalesce(F.array_contains(flags, DELAYED), F.lit(False))
 
 
-def timed_updates(values: Column | str | None = None) -> Column:
-    """The updates with a readable time, as ``(at, index[, value])``: structs that sort in time order.
+def timed_updates(values: Column | str) -> Column:
+    """``(at, index, value)`` of the updates with a readable time and a value: structs that sort in time order."""
+
+    def timed(update: Column, index: Column) -> Column:
+        at = F.when(update["value"].isNotNull(), parse_instant(update["text"]))
+        return F.struct(at.alias("at"), index.alias("index"), update["value"].alias("value"))
 
-    With ``values``, a leaf array, only updates whose value is not null are kept.
-    """
-    updates = F.transform(
-        UPDATE_TIMES, lambda text, index: F.struct(parse_instant(text).alias("at"), index.alias("index"))
-    )
-    if values is None:
-        return F.filter(updates, lambda update: update["at"].isNotNull())
-    valued = F.zip_with(updates, values, lambda update, value: update.withField("value", value))
-    return F.filter(valued, lambda update: update["at"].isNotNull() & update["value"].isNotNull())
+    values = F.col(values) if isinstance(values, str) else values
+    updates = F.transform(F.arrays_zip(F.col(UPDATE_TIMES).alias("text"), values.alias("value")), timed)
+    return F.filter(updates, lambda update: update["at"].isNotNull())
 
 
-def last_update() -> Column:
-    """``(at, index)`` of the update with the latest readable time, ties to the later one."""
-    return F.array_max(timed_updates())
+def last_update_index() -> Column:
+    """The place, from 0, of the update with the latest readable time, ties to the later one; else null."""
+    # Time and place are packed into one number, which is much cheaper to compare than a struct.
+    ranks = F.transform(UPDATE_TIMES, lambda text, index: F.unix_seconds(parse_instant(text)) * _PLACES + index)
+    return F.pmod(F.array_max(ranks), F.lit(_PLACES)).cast("int")

@@ -1,6 +1,6 @@
 """Attach position reports to scheduled flights by flight name and time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.codes import flight_name, non_empty
@@ -41,7 +41,10 @@ def match_reports(reports: DataFrame, records: DataFrame) -> DataFrame:
     chosen = candidates.groupBy("report_id").agg(
         F.max(preference)["record_id"].alias("record_id"), F.count("*").alias("candidates")
     )
-    return reports.dropDuplicates(["report_id"]).join(chosen.hint("merge"), "report_id", "left").fillna(0, "candidates")
+    # Spark applies a limit on a row number before the shuffle too, and the join reuses this one's sort.
+    copy = F.row_number().over(Window.partitionBy("report_id").orderBy("report_id"))
+    once = reports.withColumn("copy", copy).where("copy = 1").drop("copy")
+    return once.join(chosen.hint("merge"), "report_id", "left").fillna(0, "candidates")
 
 
 def _named_flights(records: DataFrame) -> DataFrame:

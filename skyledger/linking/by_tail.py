@@ -55,13 +55,17 @@ def tracking_coverage(records: DataFrame, reports: DataFrame) -> DataFrame:
 
 def position_at_delay_notice(records: DataFrame, reports: DataFrame) -> DataFrame:
     """For each flight, when it was first called delayed and where its aircraft had last been seen by then."""
-    says_delayed = F.transform(status.DEPARTURE_FLAGS, lambda flag: F.when(flag == status.DELAYED, True))
-    flights = current_flights(
-        records.withColumn("notice", F.array_min(status.timed_updates(says_delayed))),
-        notice_at=F.col("notice.at"),
-        tail=cleaned_mark(F.get(status.REGISTRATIONS, "notice.index")),
+    # A notice without a registration is still a notice, so it gets an empty one.
+    named = F.zip_with(
+        status.DEPARTURE_FLAGS,
+        status.REGISTRATIONS,
+        lambda flag, registration: F.when(flag == status.DELAYED, F.coalesce(registration, F.lit(""))),
+    )
+    notices = checkpointed(
+        current_flights(records, notice=F.array_min(status.timed_updates(named)))
+        .where("notice IS NOT NULL")
+        .select("record_id", F.col("notice.at").alias("notice_at"), cleaned_mark("notice.value").alias("tail"))
     )
-    notices = checkpointed(flights.where("notice_at IS NOT NULL").select("record_id", "notice_at", "tail"))
     shown = ["report_id", "last_update", *place(), "onground"]
     fixes = lowest_per_key(describe(reports, "tail", *shown).where(on_globe(place())), ["tail", "last_update"], "report_id")
     return as_of_join(notices, fixes, ["tail"], "notice_at", "last_update").select("record_id", "notice_at", *shown)

@@ -22,6 +22,7 @@ from skyledger.loads.targets import DELAYED_FLIGHTS, SCHEDULE_FIELDS, SCHEDULE_T
 from skyledger.sources.feeds import read_positions, read_schedule
 
 PREVIEW_ROWS = 20
+_JSON_BYTES_PER_TASK = 1 << 30
 
 _log = logging.getLogger(__name__)
 
@@ -67,7 +68,7 @@ def open_run(store: Store, run_id: str, positions_path: str, schedule_path: str)
     """Record a run's input. Files that land later are no part of it, not even after a restart."""
     listing = store.spark.read.load([positions_path, schedule_path], "binaryFile", recursiveFileLookup=True)
     described = {"run_id": run_id, "positions_path": positions_path, "schedule_path": schedule_path}
-    run = listing.agg(F.max("modificationTime").alias("newest_file"))
+    run = listing.agg(F.max("modificationTime").alias("newest_file"), F.sum("length").alias("input_bytes"))
     store.runs.append(run.withColumns({name: F.lit(value) for name, value in described.items()}), run_id)
 
 
@@ -78,8 +79,11 @@ def run_steps(store: Store, run_id: str) -> Iterator[tuple[str, str]]:
     if run is None:
         raise LookupError(f"The store knows no run {run_id}")
     pinned = {"modifiedBefore": run.cutoff or "1970-01-01", "timeZone": "UTC"}
-    reports = read_positions(store.spark, run.positions_path, **pinned)
-    with shared_extract(read_schedule(store.spark, run.schedule_path, SCHEDULE_FIELDS, **pinned)) as extract:
+    # Spark would give a task only a few dozen small files, and each task writes files of its own.
+    tasks = max(store.spark.sparkContext.defaultParallelism, (run.input_bytes or 0) // _JSON_BYTES_PER_TASK)
+    reports = read_positions(store.spark, run.positions_path, **pinned).coalesce(tasks)
+    records = read_schedule(store.spark, run.schedule_path, SCHEDULE_FIELDS, **pinned).coalesce(tasks)
+    with shared_extract(records) as extract:
         for target in TARGETS:
             if store.is_finished(target, run_id):
                 continue
@@ -109,13 +113,16 @@ def preview(delays: DataFrame) -> DataFrame:
 
 def store_summary(store: Store) -> DataFrame:
     """The number of stored and of refused rows in each table."""
-    parts = [
-        table.read().selectExpr(f"'{target.name}' AS table_name", f"'{kind}' AS kind", "count(*) AS size")
+    sizes = [
+        store.read(target)
+        .selectExpr("true AS stored")
+        .union(store.read_refused(target).selectExpr("false"))
+        .selectExpr(
+            f"'{target.name}' AS table_name", "count_if(stored) AS stored_rows", "count_if(NOT stored) AS refused_rows"
+        )
         for target in TARGETS
-        for kind, table in (("stored_rows", store.table(target)), ("refused_rows", store.refused(target)))
     ]
-    sizes = reduce(DataFrame.union, parts)
-    return sizes.groupBy("table_name").pivot("kind", ["stored_rows", "refused_rows"]).sum("size")
+    return reduce(DataFrame.union, sizes)
 
 
 def _carry_out(run_id: str, steps: Iterator[tuple[str, str]]) -> Outcome:

@@ -1,4 +1,4 @@
-"""The usual paths of each route, and the legs that stray from what is usual."""
+"""The usual paths of each route."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,9 +15,6 @@ MIN_LANE_KM = 2.0
 CORRIDOR_SPACING = 2
 MIN_CORRIDOR_SHARE = 0.1
 
-# A leg is unusual once it is this many spreads off the norm.
-UNUSUAL_SCORE = 3.0
-
 
 def assign_corridors(reports: DataFrame) -> DataFrame:
     """Every leg that names a route, with its corridor; corridor 1 is the route's busiest.
@@ -37,52 +34,6 @@ def assign_corridors(reports: DataFrame) -> DataFrame:
     )
 
 
-def score_legs(reports: DataFrame) -> DataFrame:
-    """Every leg that names a route, scored by how far it is from that route's norm.
-
-    Path, height and speed are compared stage by stage with the median of the route's legs, in units
-    of their spread. ``landing_score`` grows with the distance between where a leg came down and its
-    destination. ``score`` is the greatest of the four, and ``finding`` names it if it is unusual.
-    With few ``route_legs`` the norm is weak.
-    """
-    legs = checkpointed(leg_profiles(reports))
-    stages = legs.select(*LEG, "end_time", "points", "length_km", "missed_km", F.inline("stages"))
-    # Each measure with the spread that is assumed at least, since a few legs can agree by chance.
-    measures = {
-        "path_score": ("offset_km", F.expr("greatest(0.025 * length_km, 10)")),
-        "height_score": ("altitude", F.lit(3000)),
-        "speed_score": ("speed", F.lit(40)),
-    }
-    norms = stages.groupBy(*ROUTE, "stage").agg(
-        *[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"{name}_norm") for name, _ in measures.values()]
-    )
-
-    def departure_from_norm(name: str, least_spread: Column) -> Column:
-        lower, middle, upper = (F.col(f"{name}_norm")[index].cast("double") for index in range(3))
-        return F.sqrt(F.avg(F.pow((F.col(name) - middle) / F.greatest((upper - lower) / 2, least_spread), 2)))
-
-    scored = (
-        stages.join(broadcast_if_small(checkpointed(norms)), [*ROUTE, "stage"])
-        .groupBy(*LEG, "end_time", "points")
-        .agg(
-            *[departure_from_norm(*measure).alias(score) for score, measure in measures.items()],
-            # A leg that is lost from sight just after take-off is low and far from its destination too.
-            F.expr("IF(max(stage) > 0, max(missed_km) / 25, NULL) AS landing_score"),
-        )
-    )
-    route_sizes = broadcast_if_small(legs.groupBy(*ROUTE).agg(F.count("*").alias("route_legs")))
-    finding = f"""CASE WHEN score < {UNUSUAL_SCORE} THEN 'usual'
-                       WHEN landing_score >= {UNUSUAL_SCORE} THEN 'diversion'
-                       WHEN score = path_score THEN 'detour'
-                       WHEN score = height_score THEN 'height'
-                       ELSE 'speed' END"""
-    return (
-        scored.join(route_sizes, ROUTE)
-        .select(*scored.columns, "route_legs", F.greatest(*measures, "landing_score").alias("score"))
-        .withColumn("finding", F.expr(finding))
-    )
-
-
 def _bow() -> Column:
     """Least-squares height of a half sine wave through the stages' offsets.
 

@@ -37,11 +37,15 @@ def examples(records: DataFrame) -> DataFrame:
     )
 
 
-def train(flights: DataFrame, path: str, regularisation: float = 0.1) -> None:
-    """Fit the model to ``examples`` and save it at a new ``path``."""
-    hasher = FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=_HASH_SLOTS)
-    regression = LogisticRegression(family="binomial", regParam=regularisation, maxIter=25, tol=1e-4)
+def train(flights: DataFrame, path: str, prior_variance: float = 0.1) -> None:
+    """Fit the model to ``examples`` and save it at a new ``path``.
+
+    Every code's weight has the same normal prior, so a code with few flights stays near the average.
+    """
     labelled = training_set(flights.select(*FEATURES, F.col("delayed").cast("double").alias("label")))
+    hasher = FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=_HASH_SLOTS)
+    penalty = 1 / (prior_variance * labelled.count())
+    regression = LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=40, tol=1e-5)
     Pipeline(stages=[hasher, regression]).fit(labelled).save(path)
 
 

@@ -11,6 +11,9 @@ from skyledger.workspace import checkpointed
 
 # The readings that are clustered and their credible ranges, in feet, knots and feet per minute.
 READINGS = {"altitude": (0, 60000), "speed": (0, 1000), "vspeed": (-10000, 10000)}
+# In standard deviations.
+_GRID_STEP = 0.1
+_WEIGHT_PIECES = 10_000
 
 
 def cluster_phases(reports: DataFrame, centres_path: str, phases: int = 5) -> DataFrame:
@@ -37,5 +40,13 @@ def _with_cluster(readings: DataFrame, clusters: int) -> DataFrame:
     if not count:
         return readings.withColumn("cluster", F.lit(0))
     scaled = [(F.col(name) - mean) / (spread or 1.0) for name, mean, spread in zip(READINGS, means, spreads)]
-    vectors = readings.withColumn("features", array_to_vector(F.array(*scaled)))
-    return KMeans(k=clusters, maxIter=40, tol=1e-3, seed=0, predictionCol="cluster").fit(vectors).transform(vectors)
+    # Every report counts, but k-means iterates over the weighted means of a fine grid, whose size is bounded.
+    cells = readings.groupBy(*[F.floor(value / _GRID_STEP) for value in scaled]).agg(
+        array_to_vector(F.array(*map(F.avg, scaled))).alias("features"), F.count("*").alias("weight")
+    )
+    k_means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster", maxIter=100, tol=1e-3, seed=0)
+    # The choice of starting centres ignores weights, so a heavy cell is split into pieces to be seen as such.
+    pieces = F.ceil(F.col("weight") * _WEIGHT_PIECES / count)
+    split = cells.select("features", (F.col("weight") / pieces).alias("weight"), F.explode(F.sequence(F.lit(1), pieces)))
+    model = k_means.fit(checkpointed(split))
+    return model.transform(readings.withColumn("features", array_to_vector(F.array(*scaled))))

@@ -1,9 +1,9 @@
 """Flown legs in the frame of their route, so that legs can be compared without pairing them.
 
 A route's axis is the great circle between its airports. Each point lies some share of the way
-along the axis and some kilometres to its left (positive) or right. A leg's profile is its median
-offset, altitude and speed in each of ten stages along the axis: ten rows at most, however often it
-reported, and comparable even if only a part of the leg was seen.
+along the axis and some kilometres to its left (positive) or right. A leg's profile is its mean
+offset, altitude and speed in each of ten stages along the axis: ten entries at most, however often
+it reported, and comparable even if only a part of the leg was seen.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,93 +15,116 @@ from skyledger.functions.times import seconds_between
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.ordered import BORROWED, SLICE, Ordering, in_time_slices
 from skyledger.plans.positions import track_points
-from skyledger.tracks.faults import PLAUSIBLE_ALTITUDES, WITNESS_REACH, is_stray
+from skyledger.tracks.faults import WITNESS_REACH, plausible, with_strays_marked
 from skyledger.tracks.legs import MAX_LEG_GAP
 from skyledger.workspace import checkpointed
 
 ROUTE = ["origin", "destination"]
-LEG = ["aircraft_id", *ROUTE, "start_time"]
+# The route is part of a leg's key, which keeps apart aircraft that share an id.
+TRIP = ["aircraft_id", *ROUTE]
+LEG = [*TRIP, "start_time"]
 STAGES = 10
-# Below this altitude, in feet, the first or last point of a leg is taken to be at an airport.
-NEAR_GROUND = 5000
 
-_SAME_TRIP = Ordering(["aircraft_id", *ROUTE], ["last_update"])
+_TRIPS = Ordering(TRIP, ["last_update"])
 
 
 def leg_profiles(reports: DataFrame) -> DataFrame:
-    """One row per leg that names a route, with its ``stages`` and the route's axis.
+    """One row per leg that names a route, with its ``stages`` in order and the route's axis.
 
-    The axis is ``length_km`` and three unit vectors: ``start``, ``ahead`` and ``left``. ``missed_km``
-    is how far from the destination the leg came down, or null if it was last seen high up.
+    The axis is ``length_km`` and three unit vectors: ``start``, ``ahead`` and ``left``. The leg was
+    last seen ``short_km`` from its destination, and ``landed`` if a ground point followed.
     """
-    points = _leg_points(reports)
-    legs = checkpointed(
-        points.groupBy(*LEG).agg(
-            F.max("last_update").alias("end_time"),
-            F.count("*").alias("points"),
-            F.expr("min_by(struct(vector, altitude), last_update) AS first"),
-            F.expr("max_by(struct(vector, altitude), last_update) AS last"),
+    points = checkpointed(_route_points(reports))
+    axes = broadcast_if_small(checkpointed(_route_axes(points)))
+    own_start = F.when(F.col("departs"), F.col("last_update"))
+    along_km = F.atan2(dot("vector", "ahead"), dot("vector", "start")) * EARTH_RADIUS_KM
+    framed = (
+        _TRIPS.with_preceding(points.where("NOT onground"), earlier_start=(F.max, own_start))
+        .withColumns({"start_time": F.coalesce(own_start, "earlier_start"), "vector": unit_vector(place())})
+        .join(axes, ROUTE)
+        .withColumns(
+            {
+                "progress": _clamped(F.try_divide(along_km, "length_km"), 0.0, 1.0),
+                "offset_km": F.asin(_clamped(dot("vector", "left"), -1.0, 1.0)) * EARTH_RADIUS_KM,
+                "short_km": _arc_km("vector", "end"),
+                "end_time": F.col("last_update"),
+                "points": F.lit(1),
+            }
         )
     )
-    axes = broadcast_if_small(checkpointed(_route_axes(legs)))
-    along = F.atan2(dot("vector", "ahead"), dot("vector", "start")) * EARTH_RADIUS_KM
-    framed = points.join(axes, ROUTE).withColumns(
-        {
-            "progress": _clamped(F.zeroifnull(F.try_divide(along, "length_km")), 0.0, 1.0),
-            "offset_km": F.asin(_clamped(F.zeroifnull(dot("vector", "left")), -1.0, 1.0)) * EARTH_RADIUS_KM,
-        }
-    )
+    stage = F.least(F.floor(F.col("progress") * STAGES), F.lit(STAGES - 1)).alias("stage")
     measures = ["progress", "offset_km", "altitude", "speed"]
-    stages = (
-        framed.groupBy(*LEG, F.least(F.floor(F.col("progress") * STAGES), F.lit(STAGES - 1)).alias("stage"))
-        .agg(*[_median(name).alias(name) for name in measures])
+    summary = [
+        F.max("end_time").alias("end_time"),
+        F.sum("points").alias("points"),
+        F.max_by("short_km", "end_time").alias("short_km"),
+        F.max("landed").alias("landed"),
+    ]
+    return (
+        framed.groupBy(*LEG, stage)
+        .agg(*summary, *[F.avg(name).alias(name) for name in measures])
         .groupBy(*LEG)
-        .agg(F.sort_array(F.collect_list(F.struct("stage", *measures))).alias("stages"))
+        .agg(*summary, F.sort_array(F.collect_list(F.struct("stage", *measures))).alias("stages"))
+        .join(axes, ROUTE)
+        .drop("end")
     )
-    missed = F.when(F.col("last.altitude") < NEAR_GROUND, _arc_km("last.vector", "end"))
-    return legs.join(stages, LEG).join(axes, ROUTE).withColumn("missed_km", missed).drop("first", "last", "end")
 
 
-def _leg_points(reports: DataFrame) -> DataFrame:
-    """The airborne points that are no strays, each with the ``start_time`` of its leg.
+def _route_points(reports: DataFrame) -> DataFrame:
+    """The points that name a route and are no strays.
 
-    A ground point or a long gap ends a leg. The route is part of the key, which keeps apart
-    aircraft that share an id.
+    As for any leg, a ground point or a long gap ends it. Its first point and the ground point
+    before that are marked ``departs``; its last and the ground point after that ``arrives``.
     """
     points = track_points(reports, *ROUTE, "onground", "altitude", "speed").where(
         non_empty("origin") & non_empty("destination") & F.expr("origin <> destination AND onground IS NOT NULL")
     )
-    window = _SAME_TRIP.within_slice
-    is_close = seconds_between(F.lag("last_update").over(window), "last_update") <= MAX_LEG_GAP
-    continues = is_close & ~F.lag("onground").over(window)
-    airborne = checkpointed(
-        in_time_slices(points, "last_update", MAX_LEG_GAP + WITNESS_REACH, WITNESS_REACH)
-        .withColumn("stray", is_stray(window))
+    window = _TRIPS.within_slice
+
+    def neighbour_on_ground(offset: int) -> Column:
+        gap = F.abs(seconds_between(F.lag("last_update", offset).over(window), "last_update"))
+        return F.when(gap <= MAX_LEG_GAP, F.lag("onground", offset).over(window))
+
+    reach = MAX_LEG_GAP + WITNESS_REACH
+    return (
+        with_strays_marked(in_time_slices(points, "last_update", reach, reach), window)
         .where("NOT stray")
-        .withColumn("own_start", F.when(continues, None).otherwise(F.col("last_update")))
-        .where(~F.col(BORROWED) & ~F.col("onground"))
-        .select(
-            *[*_SAME_TRIP.keys, SLICE, "last_update", "own_start", "speed", *place()],
-            F.when(F.col("altitude").between(*PLAUSIBLE_ALTITUDES), F.col("altitude")).alias("altitude"),
+        .withColumns({"ground_before": neighbour_on_ground(1), "ground_after": neighbour_on_ground(-1)})
+        .where(~F.col(BORROWED))
+        .withColumns({name: plausible(name) for name in ("altitude", "speed")})
+        .selectExpr(
+            *TRIP,
+            *place(),
+            SLICE,
+            "last_update",
+            "onground",
+            "altitude",
+            "speed",
+            "ground_before IS NOT FALSE AND (NOT onground OR ground_after IS FALSE) AS departs",
+            "ground_after IS NOT FALSE AND (NOT onground OR ground_before IS FALSE) AS arrives",
+            "ground_after IS TRUE AS landed",
         )
     )
-    return _SAME_TRIP.with_preceding(airborne, earlier_start=(F.max, "own_start")).withColumns(
-        {"start_time": F.coalesce("own_start", "earlier_start"), "vector": unit_vector(place())}
-    )
 
 
-def _route_axes(legs: DataFrame) -> DataFrame:
-    """Airports are placed where legs begin and end near the ground, or failing that, at all."""
-    ends = legs.selectExpr("stack(2, origin, first, destination, last) AS (airport, point)")
-    is_low = F.col("point.altitude") < NEAR_GROUND
-    parts = {axis: F.col(f"point.vector.{axis}") for axis in "xyz"}
-    airports = (
-        ends.groupBy("airport")
-        .agg(F.struct(*[F.coalesce(_median(F.when(is_low, v)), _median(v)).alias(axis) for axis, v in parts.items()]).alias("at"))
-        .select("airport", normalised("at"))
+def _route_axes(points: DataFrame) -> DataFrame:
+    """An airport is placed where its legs leave and reach the ground, or failing that, where they begin and end."""
+    ends = points.where("departs OR arrives")
+    direction = unit_vector(place())
+
+    def middle(axis: str) -> Column:
+        on_ground, anywhere = F.when(F.col("onground"), direction[axis]), direction[axis]
+        return F.coalesce(*[F.percentile_approx(values, 0.5, 1000) for values in (on_ground, anywhere)]).alias(axis)
+
+    airports = checkpointed(
+        ends.withColumn("airport", F.expr("explode(array(IF(departs, origin, NULL), IF(arrives, destination, NULL)))"))
+        .where("airport IS NOT NULL")
+        .groupBy("airport")
+        .agg(F.struct(*map(middle, "xyz")).alias("at"))
+        .select("airport", normalised("at").alias("at"))
     )
     return (
-        legs.select(*ROUTE)
+        ends.select(*ROUTE)
         .distinct()
         .join(airports.toDF("origin", "start"), "origin")
         .join(airports.toDF("destination", "end"), "destination")
@@ -116,8 +139,5 @@ def _arc_km(one: str, other: str) -> Column:
 
 
 def _clamped(value: Column, low: float, high: float) -> Column:
-    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
-
-
-def _median(value: Column | str) -> Column:
-    return F.percentile_approx(value, 0.5, 1000)
+    """``value`` kept within limits; 0 if it is null, as on an axis without length."""
+    return F.greatest(F.least(F.zeroifnull(value), F.lit(high)), F.lit(low))

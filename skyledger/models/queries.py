@@ -6,26 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_date
-from skyledger.models import corridors, departure_delay, flight_phases, forecast, time_to_landing
+from skyledger.models import anomalies, corridors, departure_delay, flight_phases, forecast, time_to_landing
+from skyledger.models.training import NoTrainingDataError
 from skyledger.sources.tables import airport_register, position_reports, schedule_flights
 from skyledger.workspace import checkpointed, new_folder
 
 
 def predict_departure_delay(spark: SparkSession, data_dir: str, held_out_from: date = date(2024, 3, 11)) -> DataFrame:
-    """Learn from earlier flights how likely one is to leave late, and score the held-out ones."""
+    """Learn from earlier flights how likely one is to leave late, and score the held-out ones.
+
+    Without any earlier flight, all get even odds.
+    """
     flights, path = departure_delay.examples(schedule_flights(spark, data_dir)), new_folder(spark, "delay-model")
     held_out = F.col("departure_date_local") >= held_out_from
-    departure_delay.train(flights.where(~held_out), path)
-    return departure_delay.score(flights.where(held_out), path).select("record_id", "delayed", "probability")
+    try:
+        departure_delay.train(flights.where(~held_out), path)
+        scored = departure_delay.score(flights.where(held_out), path)
+    except NoTrainingDataError:
+        scored = flights.where(held_out).withColumn("probability", F.lit(0.5))
+    return scored.select("record_id", "delayed", "probability")
 
 
 def predict_time_to_landing(spark: SparkSession, data_dir: str, held_out_from: date = date(2024, 3, 4)) -> DataFrame:
-    """Learn the minutes until landing from earlier landings, and score the reports of the held-out ones."""
+    """Learn the minutes until landing from earlier landings, and score the reports of the held-out ones.
+
+    Without any earlier landing, every prediction is 0.
+    """
     points = checkpointed(time_to_landing.examples(position_reports(spark, data_dir)))
     airports, path = airport_register(spark, data_dir), new_folder(spark, "landing-model")
     held_out = utc_date("landed_at") >= held_out_from
-    time_to_landing.train(points.where(~held_out), airports, path)
-    scored = time_to_landing.score(points.where(held_out), airports, path)
+    try:
+        time_to_landing.train(points.where(~held_out), airports, path)
+        scored = time_to_landing.score(points.where(held_out), airports, path)
+    except NoTrainingDataError:
+        scored = points.where(held_out).withColumn("predicted_minutes", F.lit(0.0))
     return scored.select("report_id", "actual_minutes", "predicted_minutes")
 
 
@@ -46,4 +60,4 @@ def route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flown legs scored against the norm of their route, to surface detours and diversions."""
-    return corridors.score_legs(position_reports(spark, data_dir))
+    return anomalies.score_legs(position_reports(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import status
 from skyledger.functions.codes import cleaned_mark
 from skyledger.operators.ordered import SLICE, Ordering
-from skyledger.plans.flights import current_flights
+from skyledger.plans.flights import current_flights, keyed_records, newest_per_flight
 from skyledger.workspace import checkpointed
 
 ROTATIONS = Ordering(["tail"], ["out_gate", "record_id"])
@@ -20,8 +20,9 @@ def equipment_swaps(records: DataFrame) -> DataFrame:
     """Per carrier and planned type, the flights whose last tail is not their first, and their delays."""
     tails = status.timed_updates(F.transform(status.REGISTRATIONS, lambda text: cleaned_mark(text)))
     swapped = F.expr("IF(size(tails) >= 2, array_min(tails).value <> array_max(tails).value, NULL)")
+    keyed = keyed_records(records, "aircraft_type_iata", "departure_delayed", tails=tails)
     return (
-        current_flights(records.withColumn("tails", tails), "aircraft_type_iata", "departure_delayed", swapped=swapped)
+        newest_per_flight(keyed.withColumn("swapped", swapped).drop("tails"))
         .where("swapped IS NOT NULL")
         .groupBy("carrier_iata", F.col("aircraft_type_iata").alias("planned_type"))
         .agg(

@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import broadcast_if_small, is_small
+from skyledger.session import temporary_settings
 from skyledger.sinks.parquet import write_table
 from skyledger.workspace import checkpointed, new_folder
 
@@ -27,19 +28,27 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     shares = edges.join(outflow, "source").selectExpr("source AS node", "target", "weight / outflow AS share")
     # A link from each node to itself, without a share, carries its earlier ranks along.
-    links = broadcast_if_small(checkpointed(shares.union(nodes.selectExpr("node", "node", "NULL"))))
-
-    ranks = nodes.withColumn("rank_0", F.lit(1.0))
-    while True:
-        for step in range(_STEPS_PER_PASS):
-            kept = [f"max(IF(share IS NULL, rank_{n}, NULL)) AS rank_{n}" for n in range(step + 1)]
-            passed_on = f"1 + {damping}D * zeroifnull(sum(share * rank_{step})) AS rank_{step + 1}"
-            ranks = ranks.join(links, "node").groupBy(F.expr("target AS node")).agg(*map(F.expr, [*kept, passed_on]))
-        history = checkpointed(ranks)
-        best, total, residual = _best_estimate(history)
-        if 2 * residual * damping / (1 - damping) <= tolerance * total:
-            return history.select("node", (best / total).alias("score"))
-        ranks = history.select("node", best.alias("rank_0"))
+    links = checkpointed(shares.union(nodes.selectExpr("node", "node", "NULL")))
+    if is_small(links):
+        # Re-planning after every tiny stage would take longer than the stages do.
+        tasks = max(links.rdd.getNumPartitions(), 1)
+        tuning = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+        links = F.broadcast(links)
+    else:
+        tuning, links = {}, links.hint("merge")
+
+    earlier = "max(IF(share IS NULL, ranks, NULL))"
+    step = F.expr(f"array_append({earlier}, 1 + {damping}D * zeroifnull(sum(share * element_at(ranks, -1)))) AS ranks")
+    history = nodes.selectExpr("node", "array(1D) AS ranks")
+    with temporary_settings(edges.sparkSession, tuning):
+        while True:
+            for _ in range(_STEPS_PER_PASS):
+                history = history.join(links, "node").groupBy(F.expr("target AS node")).agg(step)
+            history = checkpointed(history)
+            best, total, residual = _best_estimate(history)
+            if 2 * residual * damping / (1 - damping) <= tolerance * total:
+                return history.select("node", (best / total).alias("score"))
+            history = history.select("node", F.array(best).alias("ranks"))
 
 
 def _best_estimate(history: DataFrame) -> tuple[Column, float, float]:
@@ -49,11 +58,15 @@ def _best_estimate(history: DataFrame) -> tuple[Column, float, float]:
     networks, where ranks swing to and fro, it needs about a third of the steps of plain iteration.
     """
     steps = range(_STEPS_PER_PASS)
-    changes = [f"(rank_{step + 1} - rank_{step})" for step in steps]
-    pairs = np.triu_indices(_STEPS_PER_PASS)
-    products = history.selectExpr([f"zeroifnull(sum({changes[i]} * {changes[j]}))" for i, j in zip(*pairs)]).first()
+    changes = [f"(ranks[{step + 1}] - ranks[{step}])" for step in steps]
+    products = (
+        history.select("ranks", F.posexplode(F.array(*map(F.expr, changes))).alias("step", "change"))
+        .groupBy("step")
+        .agg(F.array(*[F.expr(f"sum(change * {other})") for other in changes]))
+    )
     gram = np.zeros((_STEPS_PER_PASS, _STEPS_PER_PASS))
-    gram[pairs] = gram.T[pairs] = products
+    for step, row in products.collect():
+        gram[step] = row
 
     mixes = [np.eye(_STEPS_PER_PASS)[-1]]
     if gram.diagonal().all():
@@ -63,7 +76,7 @@ def _best_estimate(history: DataFrame) -> tuple[Column, float, float]:
     def mixed(mix: np.ndarray, terms: list[str]) -> Column:
         return F.expr(" + ".join(f"{weight:.17e}D * {term}" for weight, term in zip(mix, terms)))
 
-    estimates = [mixed(mix, [f"rank_{step + 1}" for step in steps]) for mix in mixes]
+    estimates = [mixed(mix, [f"ranks[{step + 1}]" for step in steps]) for mix in mixes]
     totals, residuals = history.select(
         F.array(*[F.zeroifnull(F.sum(estimate)) for estimate in estimates]),
         F.array(*[F.zeroifnull(F.sum(F.abs(mixed(mix, changes)))) for mix in mixes]),

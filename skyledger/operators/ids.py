@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def ids_above(used: DataFrame, id_column: str) -> Column:
-    """Unique positive ids, all above those in ``used``; there are gaps between them.
+def ids_above(used: DataFrame | None, id_column: str) -> Column:
+    """Unique positive ids, all above those in ``used``, if given; there are gaps between them.
 
     Each partition numbers its rows within a range of its own, so a task that is run again
     cannot collide with any other. The ranges last for about a billion partitions per table.
     """
-    highest = used.agg(F.max(id_column)).first()[0] or 0
-    return F.monotonically_increasing_id() + (max(highest, 0) + 1)
+    highest = None if used is None else used.agg(F.max(id_column)).first()[0]
+    return F.monotonically_increasing_id() + (max(highest or 0, 0) + 1)

@@ -1,26 +1,20 @@
 """Join helpers."""
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure ``rows`` and mark them for a broadcast join, or beyond the limit for a sort-merge join.
+def is_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether ``rows``, measured as JSON text, are small enough to send to every executor.
 
     Measuring runs the plan, so pass a cheap or checkpointed one. Spark's own estimate is no
     substitute: it knows neither what a filter removes nor what an explode adds.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows.hint("merge")
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit_bytes
 
 
-def not_in(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that no row of ``known`` equals in all ``columns``, with nulls equal to each other."""
-    same = (F.col(f"offered.{name}").eqNullSafe(F.col(f"known.{name}")) for name in columns)
-    return rows.alias("offered").join(known.alias("known"), reduce(operator.and_, same), "left_anti")
+def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Measure ``rows`` and mark them for a broadcast join, or beyond the limit for a sort-merge join."""
+    return F.broadcast(rows) if is_small(rows, limit_bytes) else rows.hint("merge")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skyledger.functions.times import HOUR, shifted, time_cell
+from skyledger.session import shuffle_partitions
 from skyledger.workspace import checkpointed
 
 SLICE = "slice"
@@ -21,7 +22,7 @@ BORROWED = "borrowed"
 
 # At one row per key and second, a time slice holds at most 21,600 rows.
 SLICE_SECONDS = 6 * HOUR
-SLICES_PER_PARTITION = 8
+SLICES_PER_PARTITION = 6
 
 # An aggregate that can be applied again to its own results: sum, min or max.
 Mergeable = Callable[[Column | str], Column]
@@ -63,17 +64,19 @@ class Ordering:
         The draw decides only where the work runs, never the result.
         """
         rows = checkpointed(rows)
-        wanted = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         position = F.struct(F.xxhash64(*self.keys).alias("key"), *self.order)
         drawn = rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).select(position.alias("cut"))
         count, text = drawn.agg(F.count("*"), F.to_json(F.collect_list("cut"))).first()
         cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(drawn.schema["cut"].dataType)))
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(cuts, passed + stride) <= position, passed + stride).otherwise(passed)
-
-        strides = [1 << bit for bit in range(count.bit_length(), -1, -1)]
-        return rows.withColumn(SLICE, F.aggregate(F.lit(strides), F.lit(0), advance))
+        # A binary search for the number of cuts at or before each row, unrolled so that it is compiled.
+        rows = rows.withColumns({"position": position, SLICE: F.lit(0)})
+        for bit in reversed(range(count.bit_length())):
+            further = F.expr(f"{SLICE} + {1 << bit}")
+            passed = F.try_element_at(cuts, further) <= F.col("position")
+            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+        return rows.drop("position")
 
     def with_neighbours(
         self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = ()

@@ -23,4 +23,7 @@ def _pick(
     # and fixed-width ones are aggregated by hash without a sort.
     rank = order[0] if len(order) == 1 else F.struct(*order)
     picked = [choose(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked)
+    # Where Spark does sort, leading with numbers and times spares most comparisons of text.
+    types = dict(rows.dtypes)
+    grouped = rows.groupBy(*sorted(keys, key=lambda name: types[name] == "string")).agg(*picked)
+    return grouped.select(rows.columns)

@@ -41,14 +41,17 @@ def in_cells(intervals: DataFrame, start: str, end: str, width: int, occupied: D
 
     ``occupied`` holds the key columns and the cell of the rows to be joined. An interval with a
     wrong date can span centuries, so a very long one is given only the occupied cells of its key.
+    ``intervals`` is read more than once.
     """
     keys = [name for name in occupied.columns if name != CELL]
     first, last = time_cell(start, width), time_cell(end, width)
     intervals = intervals.where(F.col(start) <= F.col(end))
     is_short = last - first < MAX_LISTED_CELLS
     listed = intervals.where(is_short).withColumn(CELL, F.explode(F.sequence(first, last)))
-    looked_up = intervals.where(~is_short).join(occupied.distinct(), keys).where(F.col(CELL).between(first, last))
-    return listed.unionByName(looked_up)
+    very_long = intervals.where(~is_short)
+    if very_long.isEmpty():
+        return listed
+    return listed.unionByName(very_long.join(occupied.distinct(), keys).where(F.col(CELL).between(first, last)))
 
 
 def interval_join(

@@ -24,10 +24,6 @@ def scheduled_time(end: str, zone: str = "utc") -> Column:
     return parse_date_and_clock(f"{end}.date.{zone}", f"{end}.time.{zone}")
 
 
-def _of_last_update(leaf: str) -> Column:
-    return F.get(leaf, "last_update.index")
-
-
 # What can be asked of a record by name.
 ATTRIBUTES: dict[str, Callable[[], Column]] = {
     # The timetable
@@ -51,29 +47,45 @@ ATTRIBUTES: dict[str, Callable[[], Column]] = {
     "departure_delayed": lambda: status.ever_delayed(status.DEPARTURE_FLAGS),
     "arrival_delayed": lambda: status.ever_delayed(status.ARRIVAL_FLAGS),
 }
-LAST_UPDATE_ATTRIBUTES: dict[str, Callable[[], Column]] = {
-    "updated_at": lambda: F.col("last_update.at"),
-    "state": lambda: _of_last_update(status.STATES),
-    "registration": lambda: _of_last_update(status.REGISTRATIONS),
-    "tail": lambda: cleaned_mark(_of_last_update(status.REGISTRATIONS)),
-    "out_gate_timeliness": lambda: _of_last_update(status.DEPARTURE_FLAGS),
-    "in_gate_timeliness": lambda: _of_last_update(status.ARRIVAL_FLAGS),
-    "out_gate_seconds": lambda: parse_variation(_of_last_update(f"{status.DEPARTURES}.outGateVariation")),
-    "in_gate_seconds": lambda: parse_variation(_of_last_update(f"{status.ARRIVALS}.inGateVariation")),
-    "out_gate": lambda: parse_instant(_of_last_update(f"{status.DEPARTURES}.outGate.utc")),
-    "off_ground": lambda: parse_instant(_of_last_update(f"{status.DEPARTURES}.offGround.utc")),
-    "on_ground": lambda: parse_instant(_of_last_update(f"{status.ARRIVALS}.onGround.utc")),
-    "in_gate": lambda: parse_instant(_of_last_update(f"{status.ARRIVALS}.inGate.utc")),
+# What can be asked of its last update: a leaf of the updates, and how that is read.
+LAST_UPDATE_ATTRIBUTES: dict[str, tuple[str, Callable[[Column], Column] | None]] = {
+    "updated_at": (status.UPDATE_TIMES, parse_instant),
+    "state": (status.STATES, None),
+    "registration": (status.REGISTRATIONS, None),
+    "tail": (status.REGISTRATIONS, cleaned_mark),
+    "out_gate_timeliness": (status.DEPARTURE_FLAGS, None),
+    "in_gate_timeliness": (status.ARRIVAL_FLAGS, None),
+    "out_gate_seconds": (f"{status.DEPARTURES}.outGateVariation", parse_variation),
+    "in_gate_seconds": (f"{status.ARRIVALS}.inGateVariation", parse_variation),
+    "out_gate": (f"{status.DEPARTURES}.outGate.utc", parse_instant),
+    "off_ground": (f"{status.DEPARTURES}.offGround.utc", parse_instant),
+    "on_ground": (f"{status.ARRIVALS}.onGround.utc", parse_instant),
+    "in_gate": (f"{status.ARRIVALS}.inGate.utc", parse_instant),
 }
 
 
 def describe(records: DataFrame, *names: str, **extra: Column) -> DataFrame:
-    """Flatten each record to the named attributes or columns, followed by the ``extra`` expressions."""
-    if any(name in LAST_UPDATE_ATTRIBUTES for name in names):
-        records = records.withColumn("last_update", status.last_update())
-    known = ATTRIBUTES | LAST_UPDATE_ATTRIBUTES
-    named = [known[name]().alias(name) if name in known else name for name in names]
-    return records.select(*named, *[value.alias(name) for name, value in extra.items()])
+    """Flatten each record to the named attributes or columns, followed by the ``extra`` expressions.
+
+    Every nested field is named in the first projection. Spark prunes a Parquet scan down to
+    those leaves only if no whole struct passes on to a second one.
+    """
+    of_last_update = {name: LAST_UPDATE_ATTRIBUTES[name] for name in names if name in LAST_UPDATE_ATTRIBUTES}
+
+    def source(name: str) -> Column:
+        if name in of_last_update:
+            return F.col(of_last_update[name][0])
+        return ATTRIBUTES[name]() if name in ATTRIBUTES else F.col(name)
+
+    columns = [value.alias(name) for name, value in ({name: source(name) for name in names} | extra).items()]
+    if not of_last_update:
+        return records.select(columns)
+    return (
+        records.select(*columns, status.last_update_index().alias("last_index"))
+        .withColumns({name: F.get(name, "last_index") for name in of_last_update})
+        .withColumns({name: read(F.col(name)) for name, (_, read) in of_last_update.items() if read})
+        .drop("last_index")
+    )
 
 
 def has_flight_key() -> Column:
@@ -86,9 +98,14 @@ def keyed_records(records: DataFrame, *names: str, **extra: Column) -> DataFrame
     return describe(records, *FLIGHT_KEY, "record_id", *names, **extra).where(has_flight_key())
 
 
+def newest_per_flight(keyed: DataFrame) -> DataFrame:
+    """The row of each flight's current record among ``keyed_records``."""
+    return highest_per_key(keyed, FLIGHT_KEY, "record_id")
+
+
 def current_flights(records: DataFrame, *names: str, **extra: Column) -> DataFrame:
     """One row per flight: its key, and ``record_id`` and the given attributes of its current record.
 
     Records are flattened first, so the nested status lists are never shuffled.
     """
-    return highest_per_key(keyed_records(records, *names, **extra), FLIGHT_KEY, "record_id")
+    return newest_per_flight(keyed_records(records, *names, **extra))

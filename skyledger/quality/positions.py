@@ -20,19 +20,21 @@ RULES = {
 }
 
 
-def split_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sound reports, and the others with all their ``reasons``, separated by commas."""
-    met = {reason: F.expr(f"({rule}) IS TRUE") for reason, rule in RULES.items()}
-    sound = F.least(*met.values())
-    reasons = F.concat_ws(",", *[F.when(~holds, reason) for reason, holds in met.items()])
-    return reports.where(sound), reports.where(~sound).withColumn("reasons", reasons)
+def with_reasons(reports: DataFrame) -> DataFrame:
+    """Add ``reasons``: all rules that a report breaks, separated by commas, and empty for a sound one."""
+    broken = [F.expr(f"IF({rule}, NULL, '{reason}')") for reason, rule in RULES.items()]
+    return reports.withColumn("reasons", F.concat_ws(",", *broken))
 
 
-def quarantine_reports(reports: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Write every report, unchanged, to one of two new tables; return the stored quarantine."""
-    accepted, rejected = split_reports(reports)
-    write_table(accepted, accepted_path)
-    return write_table(rejected, quarantine_path)
+def quarantine_reports(reports: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write every report, unchanged, to one of two new tables, and return the accepted and the quarantined.
+
+    The tables are the folders ``table=accepted`` and ``table=quarantine``, so one scan fills both.
+    """
+    judged = with_reasons(reports).withColumn("table", F.expr("IF(reasons = '', 'accepted', 'quarantine')"))
+    stored = write_table(judged, path, "table")
+    accepted, quarantined = (stored.where(F.col("table") == name).drop("table") for name in ("accepted", "quarantine"))
+    return accepted.drop("reasons"), quarantined
 
 
 def daily_profile(reports: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def schedule_time_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the reports into a sound and a faulty table; returns the faulty ones with their reasons."""
-    reports, folder = tables.position_reports(spark, data_dir), new_folder(spark, "screened")
-    quarantine = positions.quarantine_reports(reports, f"{folder}/accepted", f"{folder}/quarantine")
+    reports = tables.position_reports(spark, data_dir)
+    _, quarantine = positions.quarantine_reports(reports, new_folder(spark, "screened"))
     return quarantine.select("report_id", "reasons")
 
 

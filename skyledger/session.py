@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,24 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one; ``settings`` win over the recommended ones."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("skyledger").config(map=options).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The parallelism that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

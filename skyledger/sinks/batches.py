@@ -39,7 +39,9 @@ class _BatchFolders:
 
     def finish(self, batch: str) -> None:
         """Make a written batch part of the table."""
-        files.touch(self.spark, f"{self.path}/_finished/{len(self.batches()):010d}-{checked_batch_name(batch)}")
+        finished = self.batches()
+        if batch not in finished:
+            files.touch(self.spark, f"{self.path}/_finished/{len(finished):010d}-{checked_batch_name(batch)}")
 
     def _folder(self, batch: str) -> str:
         return f"{self.path}/batch={checked_batch_name(batch)}"
@@ -61,7 +63,10 @@ class _BatchFolders:
 
 
 class AppendTable(_BatchFolders):
-    """A table that only grows. With an ``id_column``, every stored row gets a serial id."""
+    """A table that only grows, with the rows that it refused kept beside it.
+
+    With an ``id_column``, every stored row gets a serial id.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, id_column: str | None = None):
         super().__init__(spark, path, schema)
@@ -69,13 +74,25 @@ class AppendTable(_BatchFolders):
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        return self._read(map(self._folder, self.batches()))
+        return self._read_part("accepted", self.batches())
+
+    def read_refused(self) -> DataFrame:
+        """The rows that the finished batches set aside."""
+        return self._read_part("refused", self.batches())
 
-    def stage(self, rows: DataFrame, batch: str) -> None:
-        """Write a batch without making it visible. Columns that ``rows`` lacks are stored as null."""
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows of one batch that is staged or finished."""
+        return self._read_part("accepted", [batch])
+
+    def stage(self, rows: DataFrame, batch: str, refuse: Column | None = None) -> None:
+        """Write a batch without making it visible, and in the same pass set aside the rows to ``refuse``.
+
+        Columns that ``rows`` lacks are stored as null.
+        """
         if self.id_column:
-            rows = rows.withColumn(self.id_column, ids_above(self.read(), self.id_column))
-        self._write(rows.to(self.schema).write, batch)
+            rows = rows.withColumn(self.id_column, ids_above(self.read() if self.exists() else None, self.id_column))
+        part = F.lit("accepted") if refuse is None else F.when(refuse, "refused").otherwise("accepted")
+        self._write(rows.to(self.schema).withColumn("part", part).write.partitionBy("part"), batch)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Stage and finish a batch, unless it is finished already."""
@@ -83,6 +100,10 @@ class AppendTable(_BatchFolders):
             self.stage(rows, batch)
             self.finish(batch)
 
+    def _read_part(self, part: str, batches: Iterable[str]) -> DataFrame:
+        folders = (f"{self._folder(batch)}/part={part}" for batch in batches)
+        return self._read(folder for folder in folders if files.exists(self.spark, folder))
+
 
 class MergeTable(_BatchFolders):
     """A table whose rows are updated.

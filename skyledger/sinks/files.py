@@ -14,6 +14,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it, if it is on a mounted file system and not in HDFS or a bucket."""
+    system, location = _locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

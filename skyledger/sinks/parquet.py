@@ -1,30 +1,15 @@
 """Plain Parquet tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from skyledger.operators.joins import not_in
-from skyledger.sinks import files
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new table and return its stored rows. An existing one is never replaced."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def append_unseen(rows: DataFrame, path: str, day: str, identity: Sequence[str], days: DataFrame) -> None:
-    """Add to a table with one folder per ``day`` the rows whose ``identity`` it does not hold yet.
-
-    Rows of one identity must share their day, so only the folders of the batch's ``days`` are
-    read. No stored file is touched, and a repeated or half-written batch does no harm.
-    """
-    spark = rows.sparkSession
-    if files.exists(spark, path):
-        numbers = [number for (number,) in days.select(F.unix_date(day)).distinct().collect()]
-        touched = F.unix_date(day).isin(numbers) | (F.isnull(day) & F.lit(None in numbers))
-        rows = not_in(rows, spark.read.schema(rows.schema).parquet(path).where(touched).hint("merge"), identity)
+def append_by_day(rows: DataFrame, path: str, day: str) -> None:
+    """Add rows to a table with one folder per ``day``, without touching any stored file."""
     # Rebalancing gives few, large files per day, and spreads a day that is too big for one task.
     rows.hint("rebalance", day).write.mode("append").partitionBy(day).parquet(path)

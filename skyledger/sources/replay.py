@@ -3,11 +3,16 @@
 This is how an incremental or streaming job is backfilled from the archive.
 """
 
-from collections.abc import Sequence
+import os
+import uuid
+from collections.abc import Iterable, Sequence
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from skyledger.sinks.files import mounted_path
+
 INSTALMENTS = 2
 
 
@@ -32,7 +37,20 @@ def instalments(rows: DataFrame, column: str, count: int = INSTALMENTS) -> dict[
     return {f"instalment-{number}": rows.where(within) for number, within in enumerate(ranges, 1)}
 
 
-def land_bodies(files: DataFrame, folder: str) -> str:
-    """Write each archived ``body`` as a file of its own into ``folder``, and return the folder."""
-    files.select("body").write.mode("append").option("maxRecordsPerFile", 1).text(folder)
+def land_bodies(deliveries: DataFrame, folder: str) -> str:
+    """Have the executors write each archived ``body`` as a file of its own into ``folder``; return the folder."""
+    mounted = mounted_path(deliveries.sparkSession, folder)
+    if mounted is None:
+        deliveries.select("body").write.mode("append").option("maxRecordsPerFile", 1).text(folder)
+        return folder
+
+    # On a mounted file system, Hadoop may start several processes for every file that it creates.
+    def write(rows: Iterable[Row]) -> None:
+        unfinished = Path(mounted, f".{uuid.uuid4().hex}")
+        for file_id, body in rows:
+            unfinished.write_bytes(body or b"")
+            unfinished.replace(Path(mounted, f"{file_id}.json"))
+
+    os.makedirs(mounted, exist_ok=True)
+    deliveries.selectExpr("file_id", "binary(body)").foreachPartition(write)
     return folder

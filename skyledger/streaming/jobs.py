@@ -6,11 +6,12 @@ result at any time. Started again with the same path, a job goes on where it sto
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.session import shuffle_partitions, temporary_settings
 from skyledger.sinks.batches import MergeTable
 
 
@@ -29,6 +30,20 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Run the job until it has processed all input that is there now, then stop it."""
+        queries = []
+        try:
+            # A query takes its own copy of the settings when it starts.
+            with temporary_settings(self.spark, _catch_up_settings(self.spark)):
+                for writer in self.writers(*streams):
+                    queries.append(writer.trigger(availableNow=True).start())
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+
     def _appending(self, rows: DataFrame, name: str) -> DataStreamWriter:
         writer = rows.writeStream.format("parquet").option("path", f"{self.path}/{name}")
         return writer.option("checkpointLocation", f"{self.path}/progress/{name}")
@@ -52,19 +67,15 @@ class MergingJob(StreamingJob):
                 # Merged just before a crash. The batch must still run, to bring the stream's state up to date.
                 batch.write.format("noop").mode("append").save()
             else:
-                self.table.merge((to_changes or self.table.combine)(batch), name)
+                self.table.merge(to_changes(batch) if to_changes else batch, name)
 
         return rows.writeStream.foreachBatch(merge).option("checkpointLocation", f"{self.path}/progress")
 
 
-def catch_up(writers: Iterable[DataStreamWriter]) -> None:
-    """Run the queries until they have processed all input that is there now, then stop them."""
-    queries = []
-    try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+def _catch_up_settings(spark: SparkSession) -> dict[str, str]:
+    return {
+        # No job here waits for the watermark to emit a row, and the next real batch drops old state anyway.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # By default a backlog is listed with one task for each file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
+    }

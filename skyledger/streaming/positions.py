@@ -15,6 +15,7 @@ from skyledger.functions.times import DAY, HOUR, MINUTE, floor_time, seconds_bet
 from skyledger.loads.targets import AIRCRAFT_POSITIONS
 from skyledger.operators.ordered import Ordering
 from skyledger.plans.positions import POINT_KEY, describe
+from skyledger.session import shuffle_partitions
 from skyledger.sinks.batches import MergeTable
 from skyledger.streaming.jobs import MergingJob, StreamingJob
 
@@ -41,7 +42,9 @@ class PositionLoad(StreamingJob):
     """The positions table, filled with every report as its file lands."""
 
     def writers(self, reports: DataFrame) -> list[DataStreamWriter]:
-        return [self._appending(AIRCRAFT_POSITIONS.rows(reports), "positions")]
+        # Deliveries are small; without coalescing, every few of them would become a Parquet file.
+        rows = AIRCRAFT_POSITIONS.rows(reports).coalesce(shuffle_partitions(self.spark))
+        return [self._appending(rows, "positions")]
 
     def read(self) -> DataFrame:
         return self._appended("positions", AIRCRAFT_POSITIONS.schema(with_id=False))
@@ -105,7 +108,7 @@ class InboundTraffic(MergingJob):
         increments = new_reports.selectExpr(*key, "1 AS reports", "0 AS aircraft").union(
             new_aircraft.selectExpr(*key, "0 AS reports", "1 AS aircraft")
         )
-        return [self._merging(increments)]
+        return [self._merging(increments, self.table.combine)]
 
 
 class EmergencyEpisodes(MergingJob):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.sources import feeds, replay
 from skyledger.sources.tables import position_files, position_reports, schedule_flights
 from skyledger.streaming import flights, positions
-from skyledger.streaming.jobs import StreamingJob, catch_up
+from skyledger.streaming.jobs import StreamingJob
 from skyledger.workspace import new_folder
 
 Job = TypeVar("Job", bound=StreamingJob)
@@ -28,7 +28,7 @@ def backfill(job_type: type[Job], order: str, *archives: DataFrame) -> Job:
         for inbox, archive in inboxes.items():
             archive.where(within).write.mode("append").parquet(inbox)
         streams = [spark.readStream.schema(archive.schema).parquet(inbox) for inbox, archive in inboxes.items()]
-        catch_up(job.writers(*streams))
+        job.catch_up(*streams)
     return job
 
 
@@ -37,7 +37,7 @@ def stream_position_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files, inbox = position_files(spark, data_dir), new_folder(spark, "inbox")
     job = positions.PositionLoad(spark, new_folder(spark, "stream"))
     for delivery in replay.instalments(files, "file_id").values():
-        catch_up(job.writers(feeds.stream_positions(spark, replay.land_bodies(delivery, inbox))))
+        job.catch_up(feeds.stream_positions(spark, replay.land_bodies(delivery, inbox)))
     return job.hourly_summary()
 
 

@@ -1,12 +1,10 @@
 """Places that cannot be right."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import distance_km, place
-from skyledger.functions.times import HOUR, MINUTE, seconds_between
+from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km, place, unit_vector
+from skyledger.functions.times import HOUR, MICROS, MINUTE, seconds_between
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.ordered import in_time_slices
 from skyledger.plans.positions import POINT_KEY, TRACKS, located_reports, track_points
@@ -15,30 +13,39 @@ from skyledger.workspace import checkpointed
 MAX_SPEED_KMH = 1500
 # Over less than this, a small error in time or place can imply any speed.
 MIN_JUMP_KM = 10
-# Altitudes outside this range, in feet, are transmission errors.
-PLAUSIBLE_ALTITUDES = (-2000, 60000)
+# Readings outside these ranges, in feet and knots, are transmission errors.
+PLAUSIBLE_RANGES = {"altitude": (-2000, 60000), "speed": (0, 1000)}
 
 # How many points on each side, and up to how far away, have a say on whether a point is a stray.
 WITNESSES = 2
 WITNESS_REACH = 30 * MINUTE
 
 
+def plausible(reading: str) -> Column:
+    """The ``altitude`` or ``speed``, or null if it is absurd."""
+    return F.when(F.col(reading).between(*PLAUSIBLE_RANGES[reading]), F.col(reading))
+
+
 def is_jump(distance: Column, seconds: Column) -> Column:
     """Whether no aircraft can cover ``distance`` kilometres in that time."""
     return (distance > MIN_JUMP_KM) & (distance * HOUR > seconds * MAX_SPEED_KMH)
 
 
-def is_stray(window: WindowSpec) -> Column:
-    """Whether a point is out of reach of most of the points around it in ``window``."""
+def with_strays_marked(points: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add ``stray``: whether a point is out of reach of most of the points around it in ``window``."""
+    fix = unit_vector(place()).withField("seconds", F.unix_micros("last_update") / MICROS)
+    offsets = [offset for offset in range(-WITNESSES, WITNESSES + 1) if offset]
+    witnesses = {f"witness_{number}": F.lag("fix", offset).over(window) for number, offset in enumerate(offsets)}
 
-    def vote(offset: int) -> Column:
-        time, latitude, longitude = (F.lag(name, offset).over(window) for name in ("last_update", *place()))
-        seconds = F.abs(seconds_between(time, "last_update"))
-        against = is_jump(distance_km((latitude, longitude), place()), seconds)
+    def vote(witness: str) -> Column:
+        # Over the distances that can be flown within the reach, the chord is as good as the arc.
+        chord = F.sqrt(F.expr(" + ".join(f"pow(fix.{axis} - {witness}.{axis}, 2)" for axis in "xyz")))
+        seconds = F.expr(f"abs(fix.seconds - {witness}.seconds)")
+        against = is_jump(chord * EARTH_RADIUS_KM, seconds)
         return F.when(seconds <= WITNESS_REACH, F.when(against, 1).otherwise(-1)).otherwise(0)
 
-    offsets = [offset for offset in range(-WITNESSES, WITNESSES + 1) if offset]
-    return reduce(lambda votes, offset: votes + vote(offset), offsets, F.lit(0)) > 0
+    stray = sum(map(vote, witnesses)) > 0
+    return points.withColumn("fix", fix).withColumns(witnesses).select(*points.columns, stray.alias("stray"))
 
 
 def in_several_places() -> Column:

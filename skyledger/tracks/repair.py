@@ -10,7 +10,7 @@ from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.ordered import BORROWED, SLICE, Ordering, in_time_slices
 from skyledger.operators.picking import lowest_per_key
 from skyledger.plans.positions import describe
-from skyledger.tracks.faults import PLAUSIBLE_ALTITUDES, WITNESS_REACH, in_several_places, is_stray
+from skyledger.tracks.faults import WITNESS_REACH, in_several_places, plausible, with_strays_marked
 from skyledger.workspace import checkpointed
 
 # A report that claims to be older than this on arrival has a wrong clock.
@@ -54,7 +54,7 @@ def _usable(reports: DataFrame) -> DataFrame:
         .where(seconds_between("last_update", "received_at").between(0, MAX_REPORT_AGE))
         .where(on_globe(place()) & F.expr("latitude <> 0 OR longitude <> 0"))
         .withColumn("aircraft_id", cleaned_mark("aircraft_id"))
-        .withColumn("altitude", F.when(F.col("altitude").between(*PLAUSIBLE_ALTITUDES), F.col("altitude")))
+        .withColumn("altitude", plausible("altitude"))
     )
 
 
@@ -72,7 +72,7 @@ def _with_airframe(reports: DataFrame) -> DataFrame:
     )
     return (
         reports.join(broadcast_if_small(placeholders), "tail", "left")
-        .join(broadcast_if_small(usual), "aircraft_id", "left")
+        .join(broadcast_if_small(checkpointed(usual)), "aircraft_id", "left")
         .withColumn("airframe", F.expr("coalesce(IF(ids IS NULL, tail, NULL), usual_tail, 'id:' || aircraft_id)"))
         .where("airframe IS NOT NULL")
         .select(*_MOMENT, *_VALUES)
@@ -80,7 +80,10 @@ def _with_airframe(reports: DataFrame) -> DataFrame:
 
 
 def _with_expectation(moments: DataFrame) -> DataFrame:
-    """Add ``stray``, and the ``expected_`` place and altitude from the nearest sound points on either side."""
+    """Add ``stray``, and the ``expected_`` place and altitude between the nearest sound points.
+
+    Unless a point is ``enclosed`` by two, the one that there is, or the point itself, is expected.
+    """
     # A sound point may be one reach away, and its witnesses another.
     sliced = in_time_slices(moments, "last_update", 2 * WITNESS_REACH, 2 * WITNESS_REACH)
     sound = F.expr("IF(stray OR disputed, NULL, struct(last_update, latitude, longitude, altitude))")
@@ -94,15 +97,16 @@ def _with_expectation(moments: DataFrame) -> DataFrame:
     share = F.try_divide(elapsed, length)
     between = dict(zip(place(), place_between(place("before."), place("after."), share)))
     between["altitude"] = F.col("before.altitude") + F.expr("after.altitude - before.altitude") * share
+    expected = [F.coalesce(between[n], f"before.{n}", f"after.{n}", n).alias(f"expected_{n}") for n in between]
     return (
-        sliced.withColumn("stray", is_stray(_AIRFRAMES.within_slice))
+        with_strays_marked(sliced, _AIRFRAMES.within_slice)
         .withColumns({"before": nearest_sound(F.asc("last_update")), "after": nearest_sound(F.desc("last_update"))})
         .where(~F.col(BORROWED))
         .select(
             *moments.columns,
             "stray",
             share.isNotNull().alias("enclosed"),
-            *[F.coalesce(value, f"before.{name}", f"after.{name}").alias(f"expected_{name}") for name, value in between.items()],
+            *expected,
         )
     )
 

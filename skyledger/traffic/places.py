@@ -19,7 +19,8 @@ def latest_positions(reports: DataFrame) -> DataFrame:
     """Each aircraft's newest report, ties to the first that arrived. Reports from the future do not count."""
     located = located_reports(reports.where("LastUpdate <= received_at"), "altitude", "speed", "flight", "onground")
     ranked = located.withColumn("earliness", F.bitwise_not("report_id"))
-    return highest_per_key(ranked, ["aircraft_id"], "last_update", "earliness").drop("earliness")
+    latest = highest_per_key(ranked, ["aircraft_id"], "last_update", "earliness")
+    return latest.select("aircraft_id", *(name for name in located.columns if name != "aircraft_id"))
 
 
 def nearest_airports(reports: DataFrame, airports: DataFrame, reach_km: float = 100.0) -> DataFrame:
@@ -65,20 +66,23 @@ def close_encounters(reports: DataFrame, max_seconds: int = 30, below_feet: int
     """
     points = track_points(reports, "onground", "altitude").where("NOT onground AND altitude IS NOT NULL").drop("onground")
     # Cells of a few reaches keep both the visits and the comparisons per point few.
-    period, layer_feet, edge_km = 2 * max_seconds, 4 * below_feet, 7 * max_km
+    period, layer_feet, edge_km = 3 * max_seconds, 6 * below_feet, 10 * max_km
     feet = F.col("altitude").cast("long")
     periods = F.sequence(time_cell("last_update", period), time_cell(shifted("last_update", max_seconds), period))
     layers = F.sequence(*[F.floor((feet + reach) / layer_feet) for reach in (1 - below_feet, below_feet - 1)])
-    visitors = in_cubes_within(points, max_km, edge_km).withColumn("period", F.explode(periods))
-    visitors = visitors.withColumn("layer", F.explode(layers))
+    # One number per cell is much cheaper to shuffle and sort than three.
+    visitors = (
+        in_cubes_within(points, max_km, edge_km)
+        .withColumn("period", F.explode(periods))
+        .withColumn("layer", F.explode(layers))
+        .select(F.xxhash64(CUBE, "period", "layer").alias("cell"), *points.columns)
+    )
     residents = points.select(
-        own_cube(edge_km).alias(CUBE),
-        time_cell("last_update", period).alias("period"),
-        F.floor(feet / layer_feet).alias("layer"),
+        F.xxhash64(own_cube(edge_km), time_cell("last_update", period), F.floor(feet / layer_feet)).alias("cell"),
         *[F.col(name).alias(f"other_{name}") for name in points.columns],
     )
     pairs = (
-        visitors.join(residents.hint("merge"), [CUBE, "period", "layer"])
+        visitors.join(residents.hint("merge"), "cell")
         .where("aircraft_id <> other_aircraft_id")
         .where("last_update < other_last_update OR last_update = other_last_update AND aircraft_id < other_aircraft_id")
         .where(F.col("other_last_update") <= shifted("last_update", max_seconds))

@@ -1,15 +1,24 @@
-"""Stored position tables that grow batch by batch."""
+"""Stored position tables that grow batch by batch.
 
-from pyspark.sql import DataFrame, SparkSession
+The two tables without doubles have a folder per day of flight. Copies share their day, so a batch
+is compared with the days that it touches only. Since it adds just what is missing, repeating a
+batch, or one that was stopped halfway, does no harm.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.times import utc_date
 from skyledger.loads.targets import AIRCRAFT_POSITIONS
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.plans.positions import describe
 from skyledger.schemas import TABLE_SCHEMAS
+from skyledger.sinks import files
 from skyledger.sinks.batches import AppendTable
-from skyledger.sinks.parquet import append_unseen
+from skyledger.sinks.parquet import append_by_day
 
 _POSITION_COLUMNS = list(AIRCRAFT_POSITIONS.columns)
 _POSITION_SCHEMA = f"report_id BIGINT, {AIRCRAFT_POSITIONS.schema(with_id=False)}"
@@ -34,21 +43,35 @@ def append_unique(reports: DataFrame, path: str) -> None:
 
     Reports are the same if all stored columns are, so one heard by two receivers is stored once.
     """
-    rows = describe(reports, "report_id", *_POSITION_COLUMNS)
-    day = utc_date("last_update").alias(_DAY)
-    unique = rows.groupBy(*_POSITION_COLUMNS).agg(F.min("report_id").alias("report_id"))
-    append_unseen(unique.select("*", day), path, _DAY, _POSITION_COLUMNS, rows.select(day))
+    rows = describe(reports, "report_id", *_POSITION_COLUMNS).withColumn("stored", F.lit(False))
+    day = utc_date("last_update")
+    if files.exists(reports.sparkSession, path):
+        days = [number for (number,) in rows.select(F.unix_date(day)).distinct().collect()]
+        stored = _unique_by_day(reports.sparkSession, path).where(_on_days(days)).drop(_DAY)
+        rows = rows.unionByName(stored.withColumn("stored", F.lit(True)))
+    # One grouping drops both the copies within the batch and the positions that are stored already.
+    unique = rows.groupBy(*_POSITION_COLUMNS).agg(F.min("report_id").alias("report_id"), F.max("stored").alias("stored"))
+    append_by_day(unique.where("NOT stored").select("report_id", *_POSITION_COLUMNS, day.alias(_DAY)), path, _DAY)
 
 
 def read_unique(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``append_unique`` fills."""
-    return spark.read.schema(f"{_POSITION_SCHEMA}, {_DAY} DATE").parquet(path).drop(_DAY)
+    return _unique_by_day(spark, path).drop(_DAY)
 
 
 def archive_by_day(reports: DataFrame, path: str) -> None:
     """File each report unchanged, and once, under the UTC day on which the aircraft was there."""
-    dated = reports.withColumn(_DAY, utc_date("LastUpdate"))
-    append_unseen(dated.distinct(), path, _DAY, ["report_id"], dated)
+    day = utc_date("LastUpdate")
+    if files.exists(reports.sparkSession, path):
+        spans = reports.groupBy(F.unix_date(day)).agg(F.min("report_id"), F.max("report_id")).collect()
+        if not spans:
+            return
+        days, lowest, highest = zip(*spans)
+        # Ids rise with arrival, so for a new batch the file statistics rule out nearly everything stored.
+        overlap = _on_days(days) & F.col("report_id").between(min(lowest), max(highest))
+        stored = read_archive(reports.sparkSession, path).where(overlap).select("report_id")
+        reports = reports.join(broadcast_if_small(stored), "report_id", "left_anti")
+    append_by_day(reports.distinct().withColumn(_DAY, day), path, _DAY)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -64,3 +87,11 @@ def archive_summary(archive: DataFrame) -> DataFrame:
         F.count_if(utc_date("received_at") > F.col(_DAY)).alias("late_reports"),
         F.max("received_at").alias("last_received"),
     )
+
+
+def _unique_by_day(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{_POSITION_SCHEMA}, {_DAY} DATE").parquet(path)
+
+
+def _on_days(numbers: Sequence[int | None]) -> Column:
+    return F.unix_date(_DAY).isin(*numbers) | (F.isnull(_DAY) & F.lit(None in numbers))

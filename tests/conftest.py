@@ -1,8 +1,11 @@
 import os
+import uuid
+from contextlib import ExitStack
 
 import pytest
 
-from skyledger.session import build_session
+from skyledger.session import build_session, temporary_settings
+from skyledger.sinks.database import Database
 from tests.awkward import write_awkward_tables
 
 
@@ -31,15 +34,13 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    earlier = {}
+def database():
+    """An empty database inside this process."""
+    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
 
-    def apply(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
 
-    yield apply
-    for name, value in earlier.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
