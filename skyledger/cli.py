@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import json
-import os
 import sys
 from collections.abc import Sequence
 
@@ -14,10 +13,7 @@ from skyledger.loads.runs import Outcome, load_feeds, resume_load
 from skyledger.loads.store import MissingTableError, Store
 from skyledger.loads.targets import DELAYED_FLIGHTS, TARGETS
 from skyledger.session import build_session
-from skyledger.sinks.database import Database
-
-# Credentials come from the environment, so that they stay out of process lists and shell histories.
-CREDENTIAL_VARIABLES = {"user": "SKYLEDGER_DB_USER", "password": "SKYLEDGER_DB_PASSWORD"}
+from skyledger.sinks.database import Database, credentials_from_environment
 
 _TARGETS = {target.name: target for target in TARGETS}
 
@@ -92,8 +88,7 @@ def _list(_: argparse.Namespace) -> int:
 
 
 def _store(arguments: argparse.Namespace) -> Store:
-    credentials = {option: os.environ[name] for option, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    database = Database(arguments.jdbc_url, credentials) if arguments.jdbc_url else None
+    database = Database(arguments.jdbc_url, credentials_from_environment()) if arguments.jdbc_url else None
     return Store(build_session(), arguments.store, database)
 
 

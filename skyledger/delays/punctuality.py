@@ -24,7 +24,12 @@ def rank_carriers(records: DataFrame, airlines: DataFrame) -> DataFrame:
     )
     # The ranking sees one row per carrier, however many flights there are.
     return look_up(carriers, airlines, "airline_id", {"carrier_iata": "iata_code"}, carrier_name="name").select(
-        *["carrier_iata", "carrier_name", "rated_flights", "late_flights", "late_share", "mean_delay_seconds"],
+        "carrier_iata",
+        "carrier_name",
+        "rated_flights",
+        "late_flights",
+        "late_share",
+        "mean_delay_seconds",
         F.rank().over(Window.orderBy("late_share")).alias("punctuality_rank"),
     )
 
@@ -57,7 +62,8 @@ def route_percentiles(records: DataFrame) -> DataFrame:
     """The exact median, 90th and 99th percentile and maximum of the arrival delay on every route."""
     delays = (
         current_flights(records, "arrival_airport_iata", "in_gate_seconds")
-        .selectExpr("departure_airport_iata AS origin", "arrival_airport_iata AS destination", "in_gate_seconds AS delay")
+        .select("departure_airport_iata", "arrival_airport_iata", "in_gate_seconds")
+        .toDF("origin", "destination", "delay")
         .dropna()
     )
     return (
@@ -95,7 +101,10 @@ def flag_disagreements(records: DataFrame) -> DataFrame:
     """Flights per combination of what the record itself, its last update and any update say about delay."""
     flights = current_flights(
         records,
-        *["out_gate_timeliness", "in_gate_timeliness", "departure_delayed", "arrival_delayed"],
+        "out_gate_timeliness",
+        "in_gate_timeliness",
+        "departure_delayed",
+        "arrival_delayed",
         own_departure=F.col("departure.actualTime.outGateTimeliness"),
         own_arrival=F.col("arrival.actualTime.inGateTimeliness"),
     )

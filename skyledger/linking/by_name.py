@@ -7,7 +7,7 @@ from skyledger.functions.codes import flight_name, non_empty
 from skyledger.functions.times import HOUR, shifted
 from skyledger.operators.temporal import interval_join
 from skyledger.plans.flights import current_flights
-from skyledger.plans.positions import distinct_reports
+from skyledger.plans.positions import describe
 from skyledger.workspace import checkpointed
 
 # A flight may be reported from this long before its scheduled departure to this long after its arrival.
@@ -25,7 +25,7 @@ def match_reports(reports: DataFrame, records: DataFrame) -> DataFrame:
     """
     named = reports.withColumn("name", flight_name("Flight")).where(non_empty("name"))
     candidates = interval_join(
-        distinct_reports(named, "name", "origin", "last_update"),
+        describe(named, "report_id", "name", "origin", "last_update"),
         _named_flights(records),
         keys=["name"],
         time="last_update",
@@ -52,7 +52,9 @@ def _named_flights(records: DataFrame) -> DataFrame:
     names = [flight_name(F.expr(f"{code} || string(flight_number)")) for code in ("carrier_iata", "carrier_icao")]
     return checkpointed(
         flights.select(
-            *["record_id", "departure_airport_iata", "scheduled_departure"],
+            "record_id",
+            "departure_airport_iata",
+            "scheduled_departure",
             shifted("scheduled_departure", -LEAD).alias("opens"),
             shifted("scheduled_arrival", GRACE).alias("closes"),
             F.explode(F.array_distinct(F.array(*names))).alias("name"),

@@ -1,6 +1,6 @@
 """Compare what the two feeds say about the same aircraft, known to both by its tail."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import status
@@ -13,46 +13,55 @@ from skyledger.plans.flights import current_flights
 from skyledger.plans.positions import describe, distinct_reports
 from skyledger.workspace import checkpointed
 
-_FIX_CELL = 30 * MINUTE
+_FIX_CELL = 15 * MINUTE
 
 
 def tracking_coverage(records: DataFrame, reports: DataFrame) -> DataFrame:
     """For each flown flight, the seconds at which its aircraft was reported and the longest silence.
 
-    A tail's distinct seconds are packed into one array per half hour, so at most 1,800 of them. A
-    flight reads the few arrays that it spans and never joins single reports.
+    A tail's distinct seconds are packed and summed up per quarter of an hour, so 900 at most. A
+    flight takes the summaries of the quarters that it spans, and unpacks only the two at its ends.
     """
     flights = _airborne_spans(records).where("off_ground < on_ground")
+    flights = flights.withColumns({"up": F.unix_seconds("off_ground"), "down": F.unix_seconds("on_ground")})
     heard = describe(reports, "tail", "last_update").dropna().withColumn(CELL, time_cell("last_update", _FIX_CELL))
-    packed = heard.groupBy("tail", CELL).agg(F.sort_array(F.collect_set(F.unix_seconds("last_update"))).alias("seconds"))
-
-    flight = ["record_id", "tail", "unix_seconds(off_ground) AS up", "unix_seconds(on_ground) AS down"]
+    packed = (
+        heard.groupBy(CELL, "tail")
+        .agg(F.sort_array(F.collect_set(F.unix_seconds("last_update"))).alias("seconds"))
+        .withColumn("summary", _stretch("seconds"))
+    )
     stretches = (
         in_cells(flights, "off_ground", "on_ground", _FIX_CELL, heard.select("tail", CELL))
-        .join(packed.hint("merge"), ["tail", CELL])
-        .selectExpr(*flight, "seconds")
-        .withColumn("seen", F.expr("filter(seconds, second -> second >= up AND second <= down)"))
-        .selectExpr(
-            *["record_id", "tail", "up", "down", "size(seen) AS fixes"],
-            *["array_min(seen) AS first", "array_max(seen) AS last"],
-            "array_max(transform(seen, (second, index) -> second - get(seen, index - 1))) AS inner_gap",
-        )
+        .join(packed.hint("merge"), [CELL, "tail"])
+        .withColumn("whole", F.expr("summary.first >= up AND summary.last <= down"))
+        .withColumn("seen", F.expr("IF(whole, NULL, filter(seconds, second -> second >= up AND second <= down))"))
+        .select(*flights.columns, F.when(F.col("whole"), F.col("summary")).otherwise(_stretch("seen")).alias("stretch"))
     )
     # Touchdown closes the last gap, and keeps the flights that were never seen.
-    touchdowns = flights.selectExpr(*flight).selectExpr("*", "0", "down", "down", "NULL")
+    touchdowns = flights.selectExpr("*", "struct(0 AS fixes, down AS first, down AS last, 0L AS gap)")
     earlier = Window.partitionBy("record_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     return (
         stretches.union(touchdowns)
-        .withColumn("gap", F.col("first") - F.coalesce(F.max("last").over(earlier), "up"))
+        .select("record_id", "tail", "up", "down", "stretch.*")
+        .withColumn("gap_before", F.col("first") - F.coalesce(F.max("last").over(earlier), "up"))
         .groupBy("record_id", "tail")
         .agg(
             F.expr("max(down - up) AS airborne_seconds"),
             F.sum("fixes").alias("fixes"),
-            F.max(F.greatest("gap", "inner_gap")).alias("longest_gap_seconds"),
+            F.max(F.greatest("gap", "gap_before")).alias("longest_gap_seconds"),
         )
     )
 
 
+def _stretch(seconds: str) -> Column:
+    """The size, ends and longest inner gap of a sorted array."""
+    gaps = f"transform({seconds}, (second, index) -> second - get({seconds}, index - 1))"
+    return F.expr(
+        f"struct(size({seconds}) AS fixes, array_min({seconds}) AS first, array_max({seconds}) AS last,"
+        f" array_max({gaps}) AS gap)"
+    )
+
+
 def position_at_delay_notice(records: DataFrame, reports: DataFrame) -> DataFrame:
     """For each flight, when it was first called delayed and where its aircraft had last been seen by then."""
     # A notice without a registration is still a notice, so it gets an empty one.
@@ -67,7 +76,8 @@ def position_at_delay_notice(records: DataFrame, reports: DataFrame) -> DataFram
         .select("record_id", F.col("notice.at").alias("notice_at"), cleaned_mark("notice.value").alias("tail"))
     )
     shown = ["report_id", "last_update", *place(), "onground"]
-    fixes = lowest_per_key(describe(reports, "tail", *shown).where(on_globe(place())), ["tail", "last_update"], "report_id")
+    located = describe(reports, "tail", *shown).where(on_globe(place()))
+    fixes = lowest_per_key(located, ["tail", "last_update"], "report_id")
     return as_of_join(notices, fixes, ["tail"], "notice_at", "last_update").select("record_id", "notice_at", *shown)
 
 

@@ -42,11 +42,11 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     reopened = Store(spark, store.path)
     _require_success(runs.resume_load(reopened, run_id))
     audits = [
-        reopened.read(target).select(
-            F.lit(target.name).alias("table_name"),
-            F.lit("first" if target in finished_first else "restart").alias("finished_in"),
-            F.count("*").alias("stored_rows"),
-            (F.count_distinct(target.id_column) if target.id_column else F.lit(None).cast("long")).alias("distinct_ids"),
+        reopened.read(target).selectExpr(
+            f"'{target.name}' AS table_name",
+            "'first' AS finished_in" if target in finished_first else "'restart' AS finished_in",
+            "count(*) AS stored_rows",
+            f"count(DISTINCT {target.id_column}) distinct_ids" if target.id_column else "bigint(NULL) distinct_ids",
         )
         for target in targets.TARGETS
     ]

@@ -39,7 +39,9 @@ def score_legs(reports: DataFrame) -> DataFrame:
     * ``cut_short``: it vanished on the way for good, as diverted flights often do.
     """
     legs = checkpointed(leg_profiles(reports).drop("start", "ahead", "left"))
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"usual_{name}") for name, _ in MEASURES.values()]
+    quartiles = [
+        F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"usual_{name}") for name, _ in MEASURES.values()
+    ]
     norms = checkpointed(legs.select(*ROUTE, F.inline("stages")).groupBy(*ROUTE, "stage").agg(*quartiles))
     route_sizes = legs.groupBy(*ROUTE).agg(F.count("*").alias("route_legs"))
 

@@ -29,7 +29,14 @@ def assign_corridors(reports: DataFrame) -> DataFrame:
     legs = checkpointed(legs.withColumn("lane", F.round(F.col("bow_km") / lane_km).cast("int")))
     lanes = legs.groupBy(*ROUTE, "lane").agg(F.count("*").alias("legs"), F.sum("bow_km").alias("bows"))
     return legs.join(broadcast_if_small(checkpointed(_corridors(lanes))), [*ROUTE, "lane"]).select(
-        *[*LEG, "end_time", "points", "bow_km", "corridor", "corridor_legs", "corridor_share", "corridor_bow_km"],
+        *LEG,
+        "end_time",
+        "points",
+        "bow_km",
+        "corridor",
+        "corridor_legs",
+        "corridor_share",
+        "corridor_bow_km",
         *_via_point(),
     )
 
@@ -61,7 +68,9 @@ def _corridors(lanes: DataFrame) -> DataFrame:
         .withColumn("peak", F.expr("IF(above IS NULL OR lane - below <= above - lane, below, above)"))
         .withColumn("corridor_legs", F.sum("legs").over(corridor))
         .select(
-            *[*ROUTE, "lane", "corridor_legs"],
+            *ROUTE,
+            "lane",
+            "corridor_legs",
             F.dense_rank().over(route.orderBy(F.desc("corridor_legs"), F.abs("peak"), "peak")).alias("corridor"),
             (F.col("corridor_legs") / F.sum("legs").over(route)).alias("corridor_share"),
             (F.sum("bows").over(corridor) / F.col("corridor_legs")).alias("corridor_bow_km"),

@@ -47,6 +47,6 @@ def _with_cluster(readings: DataFrame, clusters: int) -> DataFrame:
     k_means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster", maxIter=100, tol=1e-3, seed=0)
     # The choice of starting centres ignores weights, so a heavy cell is split into pieces to be seen as such.
     pieces = F.ceil(F.col("weight") * _WEIGHT_PIECES / count)
-    split = cells.select("features", (F.col("weight") / pieces).alias("weight"), F.explode(F.sequence(F.lit(1), pieces)))
-    model = k_means.fit(checkpointed(split))
+    split = cells.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
+    model = k_means.fit(checkpointed(split.select("features", (F.col("weight") / pieces).alias("weight"))))
     return model.transform(readings.withColumn("features", array_to_vector(F.array(*scaled))))

@@ -7,7 +7,7 @@ weekday's effect on the rate across all airports.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.delays.trends import airport_days
@@ -29,12 +29,13 @@ def forecast_week(days: DataFrame, start: date) -> DataFrame:
 
     recent_weeks = F.count_distinct(F.when(is_recent, F.col("weeks_ago"))).alias("weeks")
     weekdays = {row.weekday: row for row in history.groupBy("weekday").agg(*totals, recent_weeks).collect()}
-    overall = (sum(row.delayed for row in weekdays.values()) + 0.5) / (sum(row.flights for row in weekdays.values()) + 1)
+    all_flights = sum(row.flights for row in weekdays.values())
+    overall = (sum(row.delayed for row in weekdays.values()) + 0.5) / (all_flights + 1)
 
-    def rate(delayed, flights):
+    def rate(delayed: Column | int, flights: Column | int) -> Column | float:
         return (delayed + PRIOR_FLIGHTS * overall) / (flights + PRIOR_FLIGHTS)
 
-    def expected_load(weekday: int):
+    def expected_load(weekday: int) -> Column:
         row = weekdays.get(weekday)
         factor = rate(row.delayed, row.flights) / overall / row.weeks if row and row.weeks else 0.0
         return F.sum(F.when(is_recent & (F.col("weekday") == weekday), F.col("flights")).otherwise(0)) * factor

@@ -43,7 +43,10 @@ def examples(reports: DataFrame) -> DataFrame:
         .with_preceding(reversed_steps, stop=(F.min, stop))
         .where(F.expr("NOT onground AND stop.is_landing") & non_empty("destination"))
         .select(
-            *["report_id", "destination", *place(), *_READINGS],
+            "report_id",
+            "destination",
+            *place(),
+            *_READINGS,
             F.col("stop.time").alias("landed_at"),
             (seconds_between("last_update", "stop.time") / MINUTE).alias("actual_minutes"),
         )
@@ -53,7 +56,12 @@ def examples(reports: DataFrame) -> DataFrame:
 def train(points: DataFrame, airports: DataFrame, path: str) -> None:
     """Fit the model to ``examples`` and save it at a new ``path``."""
     tree = DecisionTreeRegressor(
-        labelCol="actual_minutes", predictionCol="predicted_minutes", maxDepth=8, maxBins=128, minInstancesPerNode=10, seed=0
+        labelCol="actual_minutes",
+        predictionCol="predicted_minutes",
+        maxDepth=8,
+        maxBins=128,
+        minInstancesPerNode=10,
+        seed=0,
     )
     tree.fit(training_set(_with_features(points, airports).select("features", "actual_minutes"))).save(path)
 

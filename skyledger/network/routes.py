@@ -50,18 +50,20 @@ def earliest_arrivals(
     home = F.lit(origin).cast("string")
     timetable = timetable.where(F.col("target") != home)
 
-    boarded = timetable.where((F.col("source") == home) & (F.col("scheduled_departure") >= F.to_timestamp(F.lit(start))))
+    boarded = timetable.where(F.col("source") == home).where(F.col("scheduled_departure") >= F.lit(start))
     arrivals = boarded.selectExpr("target", "scheduled_arrival AS arrival_time", "true AS improved")
+    earliest = F.min("arrival_time").alias("arrival_time")
+    beats_known = F.expr("min(arrival_time) IS DISTINCT FROM min(arrival_time) FILTER (WHERE NOT improved)")
     while True:
-        is_new_best = "min(arrival_time) IS DISTINCT FROM min(arrival_time) FILTER (WHERE NOT improved) AS improved"
-        best = checkpointed(arrivals.groupBy("target").agg(F.min("arrival_time").alias("arrival_time"), F.expr(is_new_best)))
+        best = checkpointed(arrivals.groupBy("target").agg(earliest, beats_known.alias("improved")))
         ready = best.where("improved").select(
             F.col("target").alias("source"), shifted("arrival_time", transfer_minutes * MINUTE).alias("ready")
         )
         if ready.isEmpty():
             return best.select(F.col("target").alias("destination"), home.alias("origin"), "arrival_time")
         boarded = timetable.join(broadcast_if_small(ready), "source").where("scheduled_departure >= ready")
-        arrivals = best.withColumn("improved", F.lit(False)).union(boarded.selectExpr("target", "scheduled_arrival", "true"))
+        known = best.withColumn("improved", F.lit(False))
+        arrivals = known.union(boarded.selectExpr("target", "scheduled_arrival", "true"))
 
 
 def _between_airports(flights: DataFrame) -> DataFrame:

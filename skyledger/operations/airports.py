@@ -41,8 +41,8 @@ def peak_movements(records: DataFrame) -> DataFrame:
     minutes = (
         current_flights(records, "arrival_airport_iata", "scheduled_departure", "scheduled_arrival")
         .selectExpr(
-            "stack(2, departure_airport_iata, scheduled_departure, true, arrival_airport_iata, scheduled_arrival, false)"
-            " AS (airport_iata, time, leaves)"
+            """stack(2, departure_airport_iata, scheduled_departure, true,
+                        arrival_airport_iata, scheduled_arrival, false) AS (airport_iata, time, leaves)"""
         )
         .dropna()
         .groupBy("airport_iata", "time")

@@ -33,7 +33,9 @@ def count_connections(
     times = ["scheduled_departure", "scheduled_arrival", "out_gate", "in_gate"]
     flights = checkpointed(
         current_flights(records, "arrival_airport_iata", *times).select(
-            *["carrier_iata", "departure_airport_iata", "arrival_airport_iata"],
+            "carrier_iata",
+            "departure_airport_iata",
+            "arrival_airport_iata",
             time_cell("scheduled_departure", MINUTE).alias("departure_minute"),
             time_cell("scheduled_arrival", MINUTE).alias("arrival_minute"),
             utc_date("scheduled_arrival").alias("arrival_date"),
@@ -65,8 +67,12 @@ def count_connections(
         flights.where("departure_airport_iata = arrival_airport_iata")
         .where(F.expr("departure_minute - arrival_minute").between(shortest, longest))
         .selectExpr(
-            *["arrival_airport_iata", "carrier_iata", "arrival_date"],
-            *["-1", "-int(left_at - ready_at IS NOT NULL)", "-int(left_at < ready_at)"],
+            "arrival_airport_iata",
+            "carrier_iata",
+            "arrival_date",
+            "-1",
+            "-int(left_at - ready_at IS NOT NULL)",
+            "-int(left_at < ready_at)",
         )
     )
     return (
@@ -79,7 +85,7 @@ def count_connections(
 
 def _departures_in_blocks(flights: DataFrame) -> DataFrame:
     return (
-        flights.selectExpr("departure_airport_iata AS airport_iata", "carrier_iata", "departure_minute", "left_at AS actual")
+        flights.withColumnsRenamed({"departure_airport_iata": "airport_iata", "left_at": "actual"})
         .dropna(subset=["departure_minute"])
         .groupBy(*_HUB, "departure_minute", "actual")
         .agg(F.count("*").alias("departures"))

@@ -36,8 +36,16 @@ def latest_status(records: DataFrame) -> DataFrame:
     """Each flight's state, aircraft and actual times, all from its last update."""
     return current_flights(
         records,
-        *["updates", "state", "updated_at", "registration", "out_gate_timeliness", "in_gate_timeliness"],
-        *["out_gate", "off_ground", "on_ground", "in_gate"],
+        "updates",
+        "state",
+        "updated_at",
+        "registration",
+        "out_gate_timeliness",
+        "in_gate_timeliness",
+        "out_gate",
+        "off_ground",
+        "on_ground",
+        "in_gate",
     )
 
 
@@ -66,7 +74,8 @@ def transitions(records: DataFrame) -> DataFrame:
     def step(update: Column, index: Column) -> Column:
         following = F.get("timeline", index + 1)
         seconds = F.unix_seconds(following["at"]) - F.unix_seconds(update["at"])
-        return F.struct(update["value"].alias("from_state"), following["value"].alias("to_state"), seconds.alias("seconds"))
+        states = update["value"].alias("from_state"), following["value"].alias("to_state")
+        return F.struct(*states, seconds.alias("seconds"))
 
     return (
         current_flights(records, timeline=F.sort_array(status.timed_updates(status.STATES)))

@@ -113,7 +113,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond", which shorten even a long chain in few passes.
     """
     folder, passes = new_folder(edges.sparkSession, "components"), 0
-    links = edges.where("source <> target").selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    links = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low").where("high > low")
     while True:
         # A table, not a checkpoint: Spark's size estimate for it is real, and not a product of all earlier joins.
         links = write_table(links.distinct(), f"{folder}/pass-{passes}")

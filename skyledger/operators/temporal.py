@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import MICROS, MINUTE, time_cell
+from skyledger.operators.joins import salted_join
 from skyledger.operators.ordered import Ordering, in_time_slices
 
 CELL = "cell"
@@ -57,14 +58,14 @@ def in_cells(intervals: DataFrame, start: str, end: str, width: int, occupied: D
 def interval_join(
     moments: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, start: str, end: str, width: int
 ) -> DataFrame:
-    """One row for each moment and each interval of its key that holds it, both ends included.
+    """One row for each distinct moment and each interval of its key that holds it, both ends included.
 
     Suits intervals of which few overlap. ``width`` should be near their usual length.
     """
     moments = moments.withColumn(CELL, time_cell(time, width))
     pieces = in_cells(intervals, start, end, width, moments.select(*keys, CELL))
     holds = F.col(time).between(F.col(start), F.col(end))
-    return moments.join(pieces.hint("merge"), [*keys, CELL]).where(holds).drop(CELL)
+    return salted_join(moments.distinct(), pieces, [CELL, *keys], like_rows=moments).where(holds).drop(CELL)
 
 
 def with_greatest_cover(

@@ -76,9 +76,10 @@ def track_steps(points: DataFrame, max_gap: int, previous: Sequence[str], tracks
     """
     window = tracks.within_slice
     near = seconds_between(F.lag("last_update").over(window), "last_update") <= max_gap
+    earlier = {f"previous_{name}": F.when(near, F.lag(name).over(window)) for name in ("last_update", *previous)}
     return (
         in_time_slices(points, "last_update", lookback=max_gap)
-        .withColumns({f"previous_{name}": F.when(near, F.lag(name).over(window)) for name in ("last_update", *previous)})
+        .withColumns(earlier)
         .where(~F.col(BORROWED))
         .drop(BORROWED)
     )

@@ -50,13 +50,13 @@ def daily_profile(reports: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .withColumn("missing", F.expr("text IS NULL AND whole IS NULL AND real IS NULL"))
     )
-    profile = tallies.groupBy("received_date", "field").agg(
+    field_name = F.get(F.lit(POSITION_REPORT.names), "field").alias("field_name")
+    return tallies.groupBy("received_date", field_name).agg(
         F.expr("sum(n) AS total_rows"),
         F.expr("sum(IF(missing, n, 0)) AS null_values"),
         F.expr("sum(IF(trim(text) = '', n, 0)) AS blank_values"),
         F.expr("count_if(NOT missing) AS distinct_values"),
     )
-    return profile.withColumn("field", F.get(F.lit(POSITION_REPORT.names), "field")).withColumnRenamed("field", "field_name")
 
 
 def _typed_value(field: StructField) -> Column:

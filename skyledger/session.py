@@ -40,6 +40,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the tasks run in this application's own JVM, and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

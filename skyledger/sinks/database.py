@@ -7,6 +7,7 @@ common to PostgreSQL and Derby.
 """
 
 import hashlib
+import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -29,6 +30,12 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
+def credentials_from_environment() -> dict[str, str]:
+    """The ``user`` and ``password`` options, from where neither process lists nor Spark's logs show them."""
+    variables = {"user": "SKYLEDGER_DB_USER", "password": "SKYLEDGER_DB_PASSWORD"}
+    return {option: os.environ[name] for option, name in variables.items() if name in os.environ}
+
+
 class _StagedTable:
     def __init__(self, spark: SparkSession, database: Database, name: str, columns: Mapping[str, str]):
         if not name.isidentifier():
@@ -157,7 +164,8 @@ class DatabaseTable(_StagedTable):
         """Make a staged batch part of the table, creating the table if it is missing."""
         serial = self.id_column and f'"{self.id_column}" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY'
         once = f'SELECT DISTINCT "staged_row", {self._staged_values()} FROM {self._staging(batch)}'
-        self._apply(batch, serial, [f"INSERT INTO {self.name} ({self._names()}) SELECT {self._names()} FROM ({once}) s"])
+        insert = f"INSERT INTO {self.name} ({self._names()}) SELECT {self._names()} FROM ({once}) s"
+        self._apply(batch, serial, [insert])
 
 
 class CounterTable(_StagedTable):
@@ -195,7 +203,8 @@ class CounterTable(_StagedTable):
         definitions = ", ".join(f'"{name}" {kind}' for name, kind in self.columns.items())
         statements = [
             f"CREATE TABLE {keyed} ({key}, {definitions})",
-            f'INSERT INTO {keyed} SELECT DISTINCT CAST("row_key" AS VARCHAR(64)), {self._staged_values()} FROM {staging}',
+            f"INSERT INTO {keyed} "
+            f'SELECT DISTINCT CAST("row_key" AS VARCHAR(64)), {self._staged_values()} FROM {staging}',
             f'UPDATE {target} SET {raised} WHERE "row_key" IN (SELECT "row_key" FROM {keyed})',
             f'INSERT INTO {target} ("row_key", {self._names()}) SELECT * FROM {keyed} k '
             f'WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t."row_key" = k."row_key")',

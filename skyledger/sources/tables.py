@@ -4,23 +4,26 @@ The four feed tables carry an arrival number and ``received_at``. A delivery can
 rows of the decoded tables may be repeated; rows with the same number are exact copies.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.schemas import TABLE_SCHEMAS
+from skyledger.schemas import TABLE_SCHEMAS, narrowed
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def _read(spark: SparkSession, data_dir: str, name: str, fields: Sequence[str] = ()) -> DataFrame:
+    schema = narrowed(TABLE_SCHEMAS[name], fields) if fields else TABLE_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
-def position_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One decoded position report per row, numbered by ``report_id``."""
-    return _read(spark, data_dir, "position_reports")
+def position_reports(spark: SparkSession, data_dir: str, fields: Sequence[str] = ()) -> DataFrame:
+    """One decoded position report per row, numbered by ``report_id``; optionally only some ``fields``."""
+    return _read(spark, data_dir, "position_reports", fields)
 
 
-def schedule_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One decoded flight record per row, numbered by ``record_id``."""
-    return _read(spark, data_dir, "schedule_flights")
+def schedule_flights(spark: SparkSession, data_dir: str, fields: Sequence[str] = ()) -> DataFrame:
+    """One decoded flight record per row, numbered by ``record_id``; optionally only some dotted ``fields``."""
+    return _read(spark, data_dir, "schedule_flights", fields)
 
 
 def position_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from skyledger.operators.picking import highest_per_key
 from skyledger.plans.flights import FLIGHT_KEY, keyed_records
 from skyledger.plans.positions import describe
 from skyledger.sinks.batches import MergeTable
-from skyledger.streaming.jobs import MergingJob, StreamingJob
+from skyledger.streaming.jobs import MergingJob, StreamingJob, first_occurrences
 
 
 class DelayCounts(MergingJob):
@@ -32,7 +32,7 @@ class DelayCounts(MergingJob):
         )
 
     def writers(self, records: DataFrame) -> list[DataStreamWriter]:
-        return [self._merging(delays_per_record(records, "record_id", "departure_date").dropDuplicates(["record_id"]))]
+        return [self._merging(first_occurrences(delays_per_record(records, "record_id", "departure_date")))]
 
 
 class FlightBoard(MergingJob):
@@ -92,13 +92,16 @@ class DelayedFlightPositions(StreamingJob):
         )
 
     def _once(self, rows: DataFrame, id_column: str, time: str) -> DataFrame:
-        return rows.where(non_empty("registration")).withWatermark(time, self.disorder).dropDuplicates([id_column, time])
+        registered = rows.where(non_empty("registration"))
+        return registered.withWatermark(time, self.disorder).dropDuplicates([id_column, time])
 
 
 def _alerts(records: DataFrame) -> DataFrame:
     """The records with a delay, and the registration in the last update that reports one."""
     says_delayed = F.zip_with(
-        status.DEPARTURE_FLAGS, status.ARRIVAL_FLAGS, lambda out, into: (out == status.DELAYED) | (into == status.DELAYED)
+        status.DEPARTURE_FLAGS,
+        status.ARRIVAL_FLAGS,
+        lambda departure, arrival: (departure == status.DELAYED) | (arrival == status.DELAYED),
     )
     last = F.array_max(F.transform(says_delayed, lambda delayed, index: F.when(delayed, index)))
     return records.select(

@@ -7,12 +7,14 @@ result at any time. Started again with the same path, a job goes on where it sto
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.session import shuffle_partitions, temporary_settings
-from skyledger.sinks.batches import MergeTable
+from skyledger.sinks.batches import AppendTable, MergeTable
 
 
 class StreamingJob(ABC):
@@ -32,17 +34,27 @@ class StreamingJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Run the job until it has processed all input that is there now, then stop it."""
-        queries = []
-        try:
-            # A query takes its own copy of the settings when it starts.
-            with temporary_settings(self.spark, _catch_up_settings(self.spark)):
-                for writer in self.writers(*streams):
-                    queries.append(writer.trigger(availableNow=True).start())
+        with temporary_settings(self.spark, _catch_up_settings(self.spark)), ExitStack() as running:
+            queries = []
+            for writer in self.writers(*streams):
+                queries.append(writer.trigger(availableNow=True).start())
+                running.callback(queries[-1].stop)
             for query in queries:
                 query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+
+    def _batch_by_batch(
+        self, rows: DataFrame, table: AppendTable | MergeTable, write: Callable[[DataFrame, str], None]
+    ) -> DataStreamWriter:
+        def write_once(batch: DataFrame, batch_id: int) -> None:
+            name = f"micro-batch-{batch_id}"
+            if name in table.batches():
+                # Written just before a crash. The batch must still run, to bring the stream's state up to date.
+                batch.write.format("noop").mode("append").save()
+            else:
+                write(batch, name)
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(write_once)
+        return writer.option("checkpointLocation", f"{self.path}/progress/table")
 
     def _appending(self, rows: DataFrame, name: str) -> DataStreamWriter:
         writer = rows.writeStream.format("parquet").option("path", f"{self.path}/{name}")
@@ -61,15 +73,21 @@ class MergingJob(StreamingJob):
         return self.table.read()
 
     def _merging(self, rows: DataFrame, to_changes: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            name = f"micro-batch-{batch_id}"
-            if name in self.table.batches():
-                # Merged just before a crash. The batch must still run, to bring the stream's state up to date.
-                batch.write.format("noop").mode("append").save()
-            else:
-                self.table.merge(to_changes(batch) if to_changes else batch, name)
+        def merge(batch: DataFrame, name: str) -> None:
+            self.table.merge(to_changes(batch) if to_changes else batch, name)
+
+        return self._batch_by_batch(rows, self.table, merge)
+
+
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch in which it first turns up. For update mode.
 
-        return rows.writeStream.foreachBatch(merge).option("checkpointLocation", f"{self.path}/progress")
+    This is ``dropDuplicates``, written as an aggregation because only that combines copies before
+    the shuffle. A receiver stuck on one report would otherwise flood a single task.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS in_this_batch_only"))
+    return seen.where("in_this_batch_only").select(stream.columns)
 
 
 def _catch_up_settings(spark: SparkSession) -> dict[str, str]:

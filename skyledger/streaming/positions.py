@@ -16,13 +16,16 @@ from skyledger.loads.targets import AIRCRAFT_POSITIONS
 from skyledger.operators.ordered import Ordering
 from skyledger.plans.positions import POINT_KEY, describe
 from skyledger.session import shuffle_partitions
-from skyledger.sinks.batches import MergeTable
-from skyledger.streaming.jobs import MergingJob, StreamingJob
+from skyledger.sinks.batches import AppendTable, MergeTable
+from skyledger.streaming.jobs import MergingJob, StreamingJob, first_occurrences
 
 MAX_LATENESS = HOUR
 # How far the stream may stray from the order of arrival.
 ARRIVAL_DISORDER = 10 * MINUTE
 
+WINDOW_LENGTH = HOUR
+WINDOW_STEP = 15 * MINUTE
+
 # Hijack, radio failure and general emergency.
 EMERGENCY_SQUAWKS = (7500, 7600, 7700)
 EPISODE_GAP = 15 * MINUTE
@@ -65,18 +68,20 @@ class PositionLoad(StreamingJob):
 class UniquePositions(StreamingJob):
     """Each timely position once, whatever its report id or receiver. Other reports go to ``untimely``."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        columns = "aircraft_id STRING, last_update TIMESTAMP, latitude DOUBLE, longitude DOUBLE, altitude INT"
+        self.table = AppendTable(spark, f"{path}/positions", columns)
+
     def writers(self, reports: DataFrame) -> list[DataStreamWriter]:
-        # The state store compares bytes; adding zero makes -0.0 the same as 0.0.
-        positions = _timely(reports, *place(), "altitude").withColumns({name: F.col(name) + 0.0 for name in place()})
+        positions = first_occurrences(_timely(reports, *place(), "altitude"))
         return [
-            self._appending(positions.dropDuplicates(), "positions"),
+            self._batch_by_batch(positions, self.table, self.table.append),
             self._appending(reports.where(~is_timely()), "untimely"),
         ]
 
     def read(self) -> DataFrame:
-        return self._appended(
-            "positions", "aircraft_id STRING, last_update TIMESTAMP, latitude DOUBLE, longitude DOUBLE, altitude INT"
-        )
+        return self.table.read()
 
 
 class InboundTraffic(MergingJob):
@@ -101,12 +106,18 @@ class InboundTraffic(MergingJob):
     def writers(self, reports: DataFrame) -> list[DataStreamWriter]:
         inbound = reports.where("Onground = 0").where(non_empty("AircraftId") & non_empty("Destination"))
         inbound = _timely(inbound, "report_id", "destination")
-        window = F.window("last_update", "60 minutes", "15 minutes")
-        new_reports = inbound.dropDuplicates(["report_id", "last_update"]).select("destination", window)
-        new_aircraft = inbound.select("destination", "aircraft_id", window).dropDuplicates()
-        key = ["destination", "window.start AS window_start"]
-        increments = new_reports.selectExpr(*key, "1 AS reports", "0 AS aircraft").union(
-            new_aircraft.selectExpr(*key, "0 AS reports", "1 AS aircraft")
+        # A report is remembered once, under its step; an aircraft under each of its windows.
+        step, length = f"{WINDOW_STEP} seconds", f"{WINDOW_LENGTH} seconds"
+        by_report = inbound.select("destination", F.window("last_update", step), "report_id")
+        by_aircraft = inbound.select("destination", F.window("last_update", length, step), "aircraft_id")
+        new = first_occurrences(by_report.unionByName(by_aircraft, allowMissingColumns=True))
+        is_report = F.isnotnull("report_id")
+        earlier = F.when(is_report, F.lit(list(range(0, WINDOW_LENGTH, WINDOW_STEP)))).otherwise(F.lit([0]))
+        increments = new.withColumn("earlier", F.explode(earlier)).select(
+            "destination",
+            F.timestamp_seconds(F.unix_seconds("window.start") - F.col("earlier")).alias("window_start"),
+            is_report.cast("int").alias("reports"),
+            (~is_report).cast("int").alias("aircraft"),
         )
         return [self._merging(increments, self.table.combine)]
 
@@ -123,17 +134,22 @@ class EmergencyEpisodes(MergingJob):
         self.table = MergeTable(
             spark,
             f"{path}/alerts",
-            "aircraft_id STRING, squawk INT, start_time TIMESTAMP, end_time TIMESTAMP, reports BIGINT, min_altitude INT",
+            "aircraft_id STRING, squawk INT, start_time TIMESTAMP, end_time TIMESTAMP,"
+            " reports BIGINT, min_altitude INT",
             combine=_unite_episodes,
             section=F.pmod(F.xxhash64("aircraft_id"), F.lit(sections)),
         )
 
     def writers(self, reports: DataFrame) -> list[DataStreamWriter]:
         emergencies = reports.where(F.isnotnull("AircraftId") & F.col("Squawk").isin(*EMERGENCY_SQUAWKS))
-        new = _timely(emergencies, "report_id", "squawk", "altitude").dropDuplicates(["report_id", "last_update"])
+        new = first_occurrences(_timely(emergencies, "report_id", "squawk", "altitude"))
         episodes = new.selectExpr(
-            *["aircraft_id", "squawk", "last_update AS start_time", "last_update AS end_time"],
-            *["1 AS reports", "altitude AS min_altitude"],
+            "aircraft_id",
+            "squawk",
+            "last_update AS start_time",
+            "last_update AS end_time",
+            "1 AS reports",
+            "altitude AS min_altitude",
         )
         return [self._merging(episodes)]
 
@@ -188,7 +204,7 @@ class OutOfOrderReports(MergingJob):
         return super().read().drop("last_report_id")
 
     def _judge(self, batch: DataFrame) -> DataFrame:
-        stored = self.table.read().selectExpr("last_report_id AS report_id", "aircraft_id", "newest_update AS last_update")
+        stored = self.table.read().select("last_report_id", "aircraft_id", "newest_update").toDF(*batch.columns)
         seen_up_to = stored.agg(F.max("report_id")).first()[0]
         is_new = F.lit(True) if seen_up_to is None else F.col("report_id") > seen_up_to
         sequence = self._BY_ARRIVAL.in_even_slices(stored.union(batch.where(is_new).distinct()))

@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions import status
 from skyledger.sources import feeds, replay
 from skyledger.sources.tables import position_files, position_reports, schedule_flights
 from skyledger.streaming import flights, positions
@@ -16,7 +17,9 @@ from skyledger.workspace import new_folder
 
 Job = TypeVar("Job", bound=StreamingJob)
 
-_REPORT_BASICS = ("report_id", "received_at", "AircraftId", "LastUpdate")
+# Only the fields that a job reads are replayed to it; these are common to most.
+_REPORT = ["report_id", "received_at", "AircraftId", "LastUpdate"]
+_RECORD = ["record_id", "received_at", status.DEPARTURE_FLAGS, status.ARRIVAL_FLAGS]
 
 
 def backfill(job_type: type[Job], order: str, *archives: DataFrame) -> Job:
@@ -48,33 +51,37 @@ def stream_unique_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_inbound_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aircraft in the air towards each airport, over a sliding hour."""
-    reports = position_reports(spark, data_dir).select(*_REPORT_BASICS, "Onground", "Destination")
+    reports = position_reports(spark, data_dir, [*_REPORT, "Onground", "Destination"])
     return backfill(positions.InboundTraffic, "received_at", reports).read()
 
 
 def stream_emergency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emergency transponder codes, grouped into one alert per episode."""
-    reports = position_reports(spark, data_dir).select(*_REPORT_BASICS, "Squawk", "Altitude")
+    reports = position_reports(spark, data_dir, [*_REPORT, "Squawk", "Altitude"])
     return backfill(positions.EmergencyEpisodes, "received_at", reports).read()
 
 
 def stream_out_of_order_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per aircraft, how many reports arrive behind newer ones, and by how much."""
-    reports = position_reports(spark, data_dir).select(*_REPORT_BASICS)
+    reports = position_reports(spark, data_dir, _REPORT)
     return backfill(positions.OutOfOrderReports, "report_id", reports).read()
 
 
 def stream_delay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily delay counts, kept current while records stream in, with replays ignored."""
-    return backfill(flights.DelayCounts, "received_at", schedule_flights(spark, data_dir)).read()
+    records = schedule_flights(spark, data_dir, [*_RECORD, "departure.date.utc"])
+    return backfill(flights.DelayCounts, "received_at", records).read()
 
 
 def stream_flight_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's newest status, which late or stale records never set back."""
-    return backfill(flights.FlightBoard, "received_at", schedule_flights(spark, data_dir)).read()
+    key = ["carrier.iata", "flightNumber", "departure.airport.iata", "departure.date.local"]
+    records = schedule_flights(spark, data_dir, [*_RECORD, *key, status.UPDATE_TIMES, status.STATES])
+    return backfill(flights.FlightBoard, "received_at", records).read()
 
 
 def stream_delayed_flight_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that report a delay, with their aircraft's reports that arrive within half an hour."""
-    reports = position_reports(spark, data_dir).select(*_REPORT_BASICS, "Registration", "Latitude", "Longitude")
-    return backfill(flights.DelayedFlightPositions, "received_at", schedule_flights(spark, data_dir), reports).read()
+    reports = position_reports(spark, data_dir, [*_REPORT, "Registration", "Latitude", "Longitude"])
+    records = schedule_flights(spark, data_dir, [*_RECORD, status.REGISTRATIONS])
+    return backfill(flights.DelayedFlightPositions, "received_at", records, reports).read()

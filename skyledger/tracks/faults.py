@@ -57,7 +57,9 @@ def impossible_jumps(reports: DataFrame) -> DataFrame:
     """The steps that no aircraft could have flown. One stray point gives two: there and back."""
     points = in_time_slices(track_points(reports), "last_update")
     steps = TRACKS.with_neighbours(points, previous=["report_id", "last_update", *place()]).select(
-        *["report_id", "previous_report_id", "aircraft_id"],
+        "report_id",
+        "previous_report_id",
+        "aircraft_id",
         distance_km(place("previous_"), place()).alias("distance_km"),
         seconds_between("previous_last_update", "last_update").alias("gap_seconds"),
     )

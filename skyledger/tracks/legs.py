@@ -92,7 +92,10 @@ def holding_patterns(reports: DataFrame, max_gap: int = 2 * MINUTE, min_turn: in
     is_turning = is_close & ~F.col("onground") & ~previous("onground") & (F.abs(turn) >= min_turn)
     # Whether a step starts a run depends on the step before it, so on two earlier points.
     steps = in_time_slices(points, "last_update", lookback=2 * max_gap).select(
-        *["aircraft_id", SLICE, BORROWED, "last_update"],
+        "aircraft_id",
+        SLICE,
+        BORROWED,
+        "last_update",
         F.when(is_turning, turn).alias("turn"),
         F.struct(previous("last_update").alias("time"), previous("destination").alias("destination")).alias("entry"),
     )

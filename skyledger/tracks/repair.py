@@ -128,4 +128,5 @@ def _settle_disputed(moments: DataFrame, reports: DataFrame) -> DataFrame:
     candidates = reports.join(broadcast_if_small(expectations), _MOMENT).select(
         *_MOMENT, *_VALUES, "expected_altitude", distance_km(place(), place("expected_")).alias("misfit")
     )
-    return lowest_per_key(candidates, _MOMENT, "misfit", "report_id").drop("misfit").withColumn("treatment", F.lit("chosen"))
+    best = lowest_per_key(candidates, _MOMENT, "misfit", "report_id")
+    return best.drop("misfit").withColumn("treatment", F.lit("chosen"))

@@ -57,14 +57,16 @@ def density_grid(reports: DataFrame) -> DataFrame:
     )
 
 
-def close_encounters(reports: DataFrame, max_seconds: int = 30, below_feet: int = 1000, max_km: float = 9.26) -> DataFrame:
+def close_encounters(
+    reports: DataFrame, max_seconds: int = 30, below_feet: int = 1000, max_km: float = 9.26
+) -> DataFrame:
     """Per pair of aircraft and UTC day, how often their airborne points were close in time, height and place.
 
     The default distance is five nautical miles. Each point lives in one cell of time, height and
     space, and visits the cells within its reach. Only points that share a cell are compared, and
     only the earlier visits the later, so each pair is found once.
     """
-    points = track_points(reports, "onground", "altitude").where("NOT onground AND altitude IS NOT NULL").drop("onground")
+    points = track_points(reports, "onground", "altitude").where("NOT onground AND altitude IS NOT NULL")
     # Cells of a few reaches keep both the visits and the comparisons per point few.
     period, layer_feet, edge_km = 3 * max_seconds, 6 * below_feet, 10 * max_km
     feet = F.col("altitude").cast("long")

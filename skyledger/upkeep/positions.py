@@ -50,7 +50,9 @@ def append_unique(reports: DataFrame, path: str) -> None:
         stored = _unique_by_day(reports.sparkSession, path).where(_on_days(days)).drop(_DAY)
         rows = rows.unionByName(stored.withColumn("stored", F.lit(True)))
     # One grouping drops both the copies within the batch and the positions that are stored already.
-    unique = rows.groupBy(*_POSITION_COLUMNS).agg(F.min("report_id").alias("report_id"), F.max("stored").alias("stored"))
+    unique = rows.groupBy(*_POSITION_COLUMNS).agg(
+        F.min("report_id").alias("report_id"), F.max("stored").alias("stored")
+    )
     append_by_day(unique.where("NOT stored").select("report_id", *_POSITION_COLUMNS, day.alias(_DAY)), path, _DAY)
 
 

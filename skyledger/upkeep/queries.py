@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sinks.database import Database
+from skyledger.session import is_single_process
+from skyledger.sinks.database import Database, credentials_from_environment
 from skyledger.sinks.parquet import write_table
 from skyledger.sources import tables
 from skyledger.sources.replay import instalments
@@ -70,15 +71,15 @@ def link_flights_to_registers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the airport list merged with the schedule's airports; returns the entries with an IATA code."""
-    merged = registers.merge_airports(tables.schedule_flights(spark, data_dir), tables.airport_register(spark, data_dir))
-    stored = write_table(merged, new_folder(spark, "airports"))
+    records, register = tables.schedule_flights(spark, data_dir), tables.airport_register(spark, data_dir)
+    stored = write_table(registers.merge_airports(records, register), new_folder(spark, "airports"))
     return stored.where("iata_code IS NOT NULL").drop("city", "latitude", "longitude")
 
 
 def merge_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the airline list merged with the schedule's carriers."""
-    merged = registers.merge_airlines(tables.schedule_flights(spark, data_dir), tables.airline_register(spark, data_dir))
-    return write_table(merged, new_folder(spark, "airlines"))
+    records, register = tables.schedule_flights(spark, data_dir), tables.airline_register(spark, data_dir)
+    return write_table(registers.merge_airlines(records, register), new_folder(spark, "airlines"))
 
 
 def publish_delays_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -87,8 +88,15 @@ def publish_delays_to_database(spark: SparkSession, data_dir: str, database: Dat
     Without a ``database`` or the setting ``spark.skyledger.jdbc.url``, an embedded one is used.
     Only its own process sees it, so that suits a single-machine session alone.
     """
-    embedded = f"jdbc:derby:memory:delays{uuid.uuid4().hex};create=true"
-    database = database or Database(spark.conf.get(DATABASE_SETTING, embedded))
+    database = database or _configured_database(spark)
     for batch, records in instalments(tables.schedule_flights(spark, data_dir), "record_id").items():
         publishing.publish_delays(records, database, batch)
     return publishing.published_delays(spark, database).read()
+
+
+def _configured_database(spark: SparkSession) -> Database:
+    if url := spark.conf.get(DATABASE_SETTING, None):
+        return Database(url, credentials_from_environment())
+    if not is_single_process(spark):
+        raise RuntimeError(f"Executors cannot reach an embedded database; set {DATABASE_SETTING}")
+    return Database(f"jdbc:derby:memory:delays{uuid.uuid4().hex};create=true")

@@ -28,7 +28,11 @@ def merge_airports(records: DataFrame, register: DataFrame) -> DataFrame:
         "iata_code",
         F.col("airport_id").alias("kept_id"),
         *[F.coalesce(f"{kind}_code", f"usual_{kind}").alias(f"{kind}_code") for kind in _OTHER_CODES],
-        *["name", "city", "country", "latitude", "longitude"],
+        "name",
+        "city",
+        "country",
+        "latitude",
+        "longitude",
         F.zeroifnull("mentions").alias("mentions"),
     )
 
@@ -73,6 +77,11 @@ def merge_airlines(records: DataFrame, register: DataFrame) -> DataFrame:
     presence = "CASE WHEN kept_id IS NULL THEN 'new' WHEN first_seen IS NULL THEN 'register_only' ELSE 'both' END"
     return merged.select(
         F.coalesce("kept_id", ids_above(register, "airline_id")).alias("airline_id"),
-        *["iata_code", "icao_code", F.expr(presence).alias("presence")],
-        *["kept_id", "name", "first_seen", "last_seen"],
+        "iata_code",
+        "icao_code",
+        F.expr(presence).alias("presence"),
+        "kept_id",
+        "name",
+        "first_seen",
+        "last_seen",
     )

@@ -28,7 +28,8 @@ SPOTS = [(10.0, 179.98), (10.0, -179.98), (89.97, 30.0), (89.97, -150.0), (0.0,
 ODD_PLACES = [(math.nan, 1.0), (1.0, math.inf), (90.0, 180.0), (-90.0, -180.0), (90.01, 0.0), (0.0, 0.0), (-0.0, 0.0)]
 EXTREME_INTS = [-(2**31), 2**31 - 1, -1, 361]
 ODD_BODIES = [None, "", " \t\r\n", "[]", "{}", "null", "42", '"text"', "<html>", '{"data": null}', '{"data": []}']
-ODD_BODIES += ['{"data": {}}', '{"Data": [{}]}', '{"data": [null, {}]}', "[null]", "[{}, 3]", "{'data': []}", '[{"a": 1']
+ODD_BODIES += ['{"data": {}}', '{"Data": [{}]}', '{"data": [null, {}]}', "[null]", "[{}, 3]"]
+ODD_BODIES += ["{'data': []}", '[{"a": 1']
 
 
 class _Maker:
@@ -97,7 +98,8 @@ class _Maker:
             "Squawk": self.pick([7700, 7700, 7600, 7500, 1200, 7778, 80, -1, 10000]),
         }
         for _ in range(self.random.randrange(1, 40)):
-            time += timedelta(seconds=self.rarely(self.pick([0, 30, 30, 60, 120]), [0.5, 121, 900, 901, 3600, 3601], 0.15))
+            gap = self.rarely(self.pick([0, 30, 30, 60, 120]), [0.5, 121, 900, 901, 3600, 3601], 0.15)
+            time += timedelta(seconds=gap)
             latitude = min(90.0, latitude + self.pick([-0.03, 0.0, 0.03]))
             longitude = (longitude + self.pick([-0.03, 0.0, 0.03]) + 180) % 360 - 180
             heading, ground = (heading + turn) % 360, self.rarely(ground, [0, 0, 1, -2], 0.15)
@@ -161,7 +163,8 @@ class _Maker:
     def airlines(self):
         codes = [("XX", None), ("XX", "XXX"), ("XX", "XXX"), ("XX", "YYY"), (None, "XXX"), (None, None), ("QQ", "QQQ")]
         for number, (iata, icao) in zip(self.random.sample(range(1, 99), 7), codes):
-            yield {"airline_id": number, "iata_code": iata, "icao_code": icao, "name": self.pick([f"Air {number}", None])}
+            name = self.pick([f"Air {number}", None])
+            yield {"airline_id": number, "iata_code": iata, "icao_code": icao, "name": name}
 
 
 def write_awkward_tables(folder, seed=1):

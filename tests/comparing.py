@@ -34,7 +34,7 @@ def assert_same_rows(actual, expected):
 
 
 def column_types(table):
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema]
 
 
 def great_circle_km(one, other):

@@ -23,7 +23,7 @@ def data_dir(request):
 
 
 def test_airport_importance_is_the_page_rank_of_the_flights(spark, data_dir):
-    links = "SELECT departure_airport_iata a, arrival_airport_iata b, 1 FROM flights WHERE a <> b AND a <> '' AND b <> ''"
+    links = "SELECT departure_airport_iata a, arrival_airport_iata b, 1 FROM flights WHERE a <> b AND '' NOT IN (a, b)"
     edges = rows_of(run_sql(data_dir, f"WITH {FLIGHTS} {links}"))
     sources, targets, _ = zip(*edges)
     expected = [(node, sources.count(node), targets.count(node), score) for node, score in solved_page_rank(edges)]

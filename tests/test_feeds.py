@@ -85,10 +85,10 @@ def test_faulty_files_are_quarantined_with_their_bodies(spark, tmp_path):
 
 
 def test_drift_tells_kinds_apart_by_how_they_are_written(spark):
-    body = r'[{"a": 1e3, "b": 1.0, "c": "1", "d": -123456789012345678901234567890, "e": "\\", "f\"": "[", "": []}, "{}", 5]'
+    body = r'[{"a": 1e3, "b": 1.0, "c": "1", "d": -1234567890123456789012, "e": "\\", "f\"": "[", "": []}, "{}", 5]'
     drift = schema_drift(table(spark, "position_files", delivered(body)), table(spark, "schedule_files", []))
-    expected = {"a": "decimal", "b": "decimal", "c": "string", "d": "integer", "e": "string", 'f"': "string", "": "array"}
-    assert_same_rows(drift.select("field_name", "kind"), expected.items())
+    kinds = {"a": "decimal", "b": "decimal", "c": "string", "d": "integer", "e": "string", 'f"': "string", "": "array"}
+    assert_same_rows(drift.select("field_name", "kind"), kinds.items())
 
 
 def test_drift_copes_with_a_megabyte_of_escapes(spark):

@@ -2,7 +2,6 @@ import math
 from datetime import date, datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.functions import codes, geo, parsing, status, times
 from tests.builders import at, frame, record, table, update

@@ -69,7 +69,8 @@ def test_a_load_stores_all_five_tables(store, inputs, capsys):
     assert rows_of(runs.store_summary(store)) == ONE_RUN
     day = START.date()
     assert rows_of(store.read(targets.DELAYED_FLIGHTS)) == [(day, 4, 2)]
-    assert rows_of(store.read(targets.FLIGHTS).drop("id")) == [("XX", 1, "AAA", day, "00:00:00", "BBB", day, "01:00:00")] * 2
+    stored_flight = ("XX", 1, "AAA", day, "00:00:00", "BBB", day, "01:00:00")
+    assert rows_of(store.read(targets.FLIGHTS).drop("id")) == [stored_flight] * 2
     positions = store.read(targets.AIRCRAFT_POSITIONS).select("aircraft_id", "last_update", "onground", "latitude")
     assert_same_rows(positions, [("A1", START, True, 106.65194)] * 2 + [(None,) * 4])
     assert rows_of(store.read(targets.AIRPORTS).select("name", "latitude").distinct()) == [(None, None)]

@@ -17,7 +17,7 @@ from skyledger.plans.sql import FLIGHTS, POINTS
 from skyledger.sources.tables import position_reports, schedule_flights
 from skyledger.tracks.faults import impossible_jumps
 from skyledger.tracks.repair import repair
-from tests.builders import at, record, report, table, update
+from tests.builders import at, record, report, table
 from tests.comparing import assert_same_rows, great_circle_km, rows_of, run_sql
 
 HELD_OUT = date(2024, 3, 11)
@@ -59,9 +59,9 @@ def test_training_without_delays_or_without_flights(spark, tmp_path):
 
 def test_landing_examples_follow_each_point_to_the_ground(spark, awkward_dir):
     columns = "aircraft_id, LastUpdate, report_id, Onground, Destination"
-    points = sorted(rows_of(run_sql(awkward_dir, f"WITH {POINTS} SELECT {columns} FROM points WHERE Onground NOT NULL")))
+    points = rows_of(run_sql(awkward_dir, f"WITH {POINTS} SELECT {columns} FROM points WHERE Onground IS NOT NULL"))
     expected, landing = [], None
-    for later, point in itertools.pairwise(reversed(points)):
+    for later, point in itertools.pairwise(sorted(points, reverse=True)):
         connected = later[0] == point[0] and (later[1] - point[1]).total_seconds() <= 900
         landing = (later[1] if later[3] else landing) if connected else None
         if landing and not point[3] and point[4]:
@@ -205,6 +205,7 @@ def test_repair_removes_nearly_all_jumps_and_keeps_nearly_all_points(spark, samp
 
 
 def test_repair_gives_one_valid_point_per_moment(spark, awkward_dir):
-    points = rows_of(repair(position_reports(spark, awkward_dir)).select("airframe", "last_update", "latitude", "longitude"))
+    repaired = repair(position_reports(spark, awkward_dir))
+    points = rows_of(repaired.select("airframe", "last_update", "latitude", "longitude"))
     assert points and len({point[:2] for point in points}) == len(points)
     assert all(abs(latitude) <= 90 and abs(longitude) <= 180 for _, _, latitude, longitude in points)

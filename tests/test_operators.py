@@ -115,7 +115,8 @@ def solved_page_rank(edges):
         flow[nodes.index(source), nodes.index(target)] += weight
     flow[flow.sum(axis=1) == 0] = 1
     passed = 0.85 * (flow / flow.sum(axis=1, keepdims=True)).T
-    return list(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - passed, np.full(len(nodes), 0.15 / len(nodes))).tolist()))
+    scores = np.linalg.solve(np.eye(len(nodes)) - passed, np.full(len(nodes), 0.15 / len(nodes)))
+    return list(zip(nodes, scores.tolist()))
 
 
 GRAPHS = {
@@ -135,7 +136,8 @@ def test_page_rank_solves_its_equations(spark, name):
 def test_page_rank_of_a_graph_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(graphs, "is_small", lambda rows: False)
     edges = GRAPHS["a hub with dead ends"]
-    assert_same_rows(graphs.page_rank(frame(spark, "source int, target int, weight long", edges)), solved_page_rank(edges))
+    scores = graphs.page_rank(frame(spark, "source int, target int, weight long", edges))
+    assert_same_rows(scores, solved_page_rank(edges))
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):

@@ -56,7 +56,8 @@ def test_only_the_needed_leaves_of_a_record_are_read(plan_of, name, text_leaves)
 
 
 @pytest.mark.parametrize(
-    "name", ["close_encounters", "nearest_airport", "flight_tracking_coverage", "position_at_delay_notice", "flown_legs"]
+    "name",
+    ["close_encounters", "nearest_airport", "flight_tracking_coverage", "position_at_delay_notice", "flown_legs"],
 )
 def test_searches_are_equi_joins_that_stay_in_the_jvm(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop|Python|SinglePartition", plan_of(name))
@@ -75,7 +76,7 @@ def test_a_side_is_broadcast_only_below_the_limit(spark, plan_of):
 def test_a_single_aircraft_spreads_over_all_tasks(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     reports = spark.range(50_000).selectExpr(
-        "id AS report_id", "'HOT' AS AircraftId", "timestamp_seconds(id * 60) AS LastUpdate", "1D Latitude", "2D Longitude"
+        "id report_id", "'HOT' AircraftId", "timestamp_seconds(id * 60) LastUpdate", "1D Latitude", "2D Longitude"
     )
     steps = track_steps(track_points(reports), 900, []).where("previous_last_update IS NOT NULL")
     sizes = [row["count"] for row in steps.groupBy(F.spark_partition_id()).count().collect()]

@@ -30,7 +30,7 @@ def test_delay_counts_survive_replays_and_a_crash_after_the_merge(deliver, tmp_p
     first, old = record(update(LATE), update(LATE, LATE)), record(update(LATE), received_at=at(-99999))
     assert rows_of(deliver(flights.DelayCounts, schedule_flights=[first, first]).read()) == [(START.date(), 2, 1)]
     # Without its commit, Spark takes the batch for unfinished and runs it again.
-    for commit in (tmp_path / "job/progress/commits").iterdir():
+    for commit in (tmp_path / "job/progress/table/commits").iterdir():
         commit.unlink()
     deliver(flights.DelayCounts, schedule_flights=[])
     assert rows_of(deliver(flights.DelayCounts, schedule_flights=[first, old]).read()) == [(START.date(), 3, 1)]

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from skyledger.quality.positions import quarantine_reports
 from skyledger.sources import tables
 from skyledger.sources.replay import instalments
@@ -55,15 +57,18 @@ def test_published_delays_ignore_a_repeated_batch(spark, awkward_dir, database):
     assert_same_rows(publishing.published_delays(spark, database).read(), expected)
 
 
-def test_merging_registers_keeps_old_ids_and_is_repeatable(spark, awkward_dir):
-    records = tables.schedule_flights(spark, awkward_dir)
-    for merge, read in ((registers.merge_airports, tables.airport_register), (registers.merge_airlines, tables.airline_register)):
-        register = read(spark, awkward_dir)
-        id_column, merged = register.columns[0], checkpointed(merge(records, register))
-        (highest,) = max(rows_of(register.select(id_column)))
-        assert all(new > highest if old is None else new == old for new, old in rows_of(merged.select(id_column, "kept_id")))
-        stored = merged.select(register.columns)
-        assert_same_rows(merge(records, stored).select(register.columns), stored)
+@pytest.mark.parametrize(
+    ("merge", "read"),
+    [(registers.merge_airports, tables.airport_register), (registers.merge_airlines, tables.airline_register)],
+)
+def test_merging_registers_keeps_old_ids_and_is_repeatable(spark, awkward_dir, merge, read):
+    records, register = tables.schedule_flights(spark, awkward_dir), read(spark, awkward_dir)
+    id_column, merged = register.columns[0], checkpointed(merge(records, register))
+    (highest,) = max(rows_of(register.select(id_column)))
+    for given, kept in rows_of(merged.select(id_column, "kept_id")):
+        assert given > highest if kept is None else given == kept
+    stored = merged.select(register.columns)
+    assert_same_rows(merge(records, stored).select(register.columns), stored)
 
 
 def test_airports_without_a_code_stay_listed(spark, awkward_dir):
