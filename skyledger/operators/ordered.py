@@ -112,7 +112,7 @@ class Ordering:
             .agg(*[total(value).alias(name) for name, (total, value) in totals.items()])
             .withColumns({name: total(name).over(earlier_slices) for name, (total, _) in totals.items()})
         )
-        return rows.join(carried.hint("shuffle_hash"), [*self.keys, SLICE]).withColumns(
+        return rows.join(carried, [*self.keys, SLICE]).withColumns(
             {name: combine[total](name, total(value).over(earlier_rows)) for name, (total, value) in totals.items()}
         )
 

@@ -5,6 +5,7 @@ is finished. Readers therefore never see half a batch, and writing a finished ba
 nothing. No folder is renamed, so this holds on object stores too. One job writes at a time.
 """
 
+import json
 import re
 from collections.abc import Callable, Iterable
 
@@ -41,7 +42,7 @@ class _BatchFolders:
         """Make a written batch part of the table."""
         finished = self.batches()
         if batch not in finished:
-            files.touch(self.spark, f"{self.path}/_finished/{len(finished):010d}-{checked_batch_name(batch)}")
+            files.write_text(self.spark, f"{self.path}/_finished/{len(finished):010d}-{checked_batch_name(batch)}")
 
     def _folder(self, batch: str) -> str:
         return f"{self.path}/batch={checked_batch_name(batch)}"
@@ -50,9 +51,10 @@ class _BatchFolders:
         folder, started = self._folder(batch), f"{self.path}/_started/{batch}"
         # The only thing ever replaced is what a stopped attempt at this same batch left behind.
         resumed = files.exists(self.spark, started) and batch not in self.batches()
-        if not resumed and files.exists(self.spark, folder):
-            raise FileExistsError(folder)
-        files.touch(self.spark, started)
+        if not resumed:
+            if files.exists(self.spark, folder):
+                raise FileExistsError(folder)
+            files.write_text(self.spark, started)
         writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite" if resumed else "error")
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
@@ -124,37 +126,46 @@ class MergeTable(_BatchFolders):
     ):
         super().__init__(spark, path, schema)
         self.combine = combine
-        self.section = F.lit(0) if section is None else section
+        self.section = section
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(dict(self._section_copies()).values())
+        return self._read_sections(self._holders())
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to clear."""
-        copies = self._section_copies()
-        current = set(dict(copies).values())
-        return [folder for _, folder in copies if folder not in current]
+        batches = self.batches()
+        holders = self._holders()
+        copies = ((section, batch) for batch in batches for section in self._sections_in(batch))
+        return [f"{self._folder(batch)}/{section}" for section, batch in copies if holders[section] != batch]
 
     def merge(self, changes: DataFrame, batch: str) -> None:
         """Fold ``changes`` into the table, unless this batch has been merged already."""
         if batch in self.batches():
             return
-        current = dict(self._section_copies())
-        changes = changes.to(self.schema).persist()
+        holders = touched = self._holders()
+        changes = changes.to(self.schema)
         try:
-            touched = changes.select(self.section).distinct().collect() if current else []
-            stored = self._read(current[section] for (section,) in touched if section in current)
-            merged = self.combine(stored.unionByName(changes)).to(self.schema).withColumn("section", self.section)
+            if holders and self.section is not None:
+                changes.persist()
+                changed = {f"section={number}" for (number,) in changes.select(self.section).distinct().collect()}
+                touched = {section: holder for section, holder in holders.items() if section in changed}
+            merged = self.combine(self._read_sections(touched).unionByName(changes)).to(self.schema)
+            merged = merged.withColumn("section", F.lit(0) if self.section is None else self.section)
             self._write(merged.hint("rebalance", "section").write.partitionBy("section"), batch)
         finally:
             changes.unpersist()
+        holders = holders | dict.fromkeys(self._sections_in(batch), batch)
+        files.write_text(self.spark, f"{self._folder(batch)}/_holders.json", json.dumps(holders))
         self.finish(batch)
 
-    def _section_copies(self) -> list[tuple[int, str]]:
-        return [
-            (int(name.removeprefix("section=")), f"{folder}/{name}")
-            for folder in map(self._folder, self.batches())
-            for name in files.names_in(self.spark, folder)
-            if name.startswith("section=")
-        ]
+    def _holders(self) -> dict[str, str]:
+        """For each section's folder name, the batch that holds its current copy."""
+        batches = self.batches()
+        return json.loads(files.read_text(self.spark, f"{self._folder(batches[-1])}/_holders.json")) if batches else {}
+
+    def _sections_in(self, batch: str) -> list[str]:
+        return [name for name in files.names_in(self.spark, self._folder(batch)) if name.startswith("section=")]
+
+    def _read_sections(self, holders: dict[str, str]) -> DataFrame:
+        return self._read(f"{self._folder(batch)}/{section}" for section, batch in holders.items())

@@ -1,10 +1,17 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
+from contextlib import closing
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,10 +33,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    # Fetched as one text, "{folder/a,folder/b}", because a call into the JVM per entry is slow for a long list.
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:]) if paths else []
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file. An existing one is never replaced."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
-def touch(spark: SparkSession, path: str) -> bool:
-    """Create an empty file unless it exists, and tell whether it is new."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     system, location = _locate(spark, path)
-    return system.createNewFile(location)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
