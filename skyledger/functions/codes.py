@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def not_null(*names: str) -> Column:
+    """Whether all the columns have a value. Unlike ``dropna``, this reaches a Parquet scan as a filter."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+
+
 def non_empty(text: Column | str) -> Column:
     """Whether ``text`` has at least one character; null for null."""
     return F.octet_length(text) > 0

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import status
-from skyledger.functions.codes import cleaned_mark
+from skyledger.functions.codes import cleaned_mark, not_null
 from skyledger.functions.geo import on_globe, place
 from skyledger.functions.times import MINUTE, seconds_between, time_cell
 from skyledger.operators.picking import lowest_per_key
@@ -24,7 +24,8 @@ def tracking_coverage(records: DataFrame, reports: DataFrame) -> DataFrame:
     """
     flights = _airborne_spans(records).where("off_ground < on_ground")
     flights = flights.withColumns({"up": F.unix_seconds("off_ground"), "down": F.unix_seconds("on_ground")})
-    heard = describe(reports, "tail", "last_update").dropna().withColumn(CELL, time_cell("last_update", _FIX_CELL))
+    heard = describe(reports, "tail", "last_update").where(not_null("tail", "last_update"))
+    heard = heard.withColumn(CELL, time_cell("last_update", _FIX_CELL))
     packed = (
         heard.groupBy(CELL, "tail")
         .agg(F.sort_array(F.collect_set(F.unix_seconds("last_update"))).alias("seconds"))

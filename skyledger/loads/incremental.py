@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.loads.targets import FLIGHTS, SCHEDULE_FIELDS
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import broadcast_if_small, salted_join
 from skyledger.plans.flights import describe
 from skyledger.sinks.batches import AppendTable
 from skyledger.sources.feeds import schedule_records
@@ -29,7 +29,7 @@ class IncrementalScheduleLoad:
         """Handle those of ``files`` that the ledger does not list yet."""
         self._catch_up()
         ledger = self.ledger.read()
-        first_new = files.join(ledger, "file_id", "left_anti").agg(F.min("file_id")).first()[0]
+        first_new = files.join(ledger.hint("merge"), "file_id", "left_anti").agg(F.min("file_id")).first()[0]
         if first_new is None:
             return
         # The comparison reaches the scan, which then skips the bodies of older files.
@@ -41,7 +41,7 @@ class IncrementalScheduleLoad:
             .select("file_id", F.sha2("body", 256).alias("digest"), schedule_records(_FLIGHT_FIELDS).alias("records"))
         )
         entries = checkpointed(_ledger_entries(new, ledger))
-        loaded = new.join(entries.where("action = 'loaded'"), "file_id", "left_semi")
+        loaded = new.join(broadcast_if_small(entries.where("action = 'loaded'").select("file_id")), "file_id")
 
         batch = f"run-{len(self.ledger.batches()) + 1}"
         self.flights.stage(describe(loaded.select("file_id", F.inline("records")), "file_id", *FLIGHTS.columns), batch)
@@ -63,7 +63,7 @@ def _ledger_entries(new: DataFrame, ledger: DataFrame) -> DataFrame:
         .groupBy("digest")
         .agg(F.min_by("file_id", F.struct("is_new", "file_id")).alias("original"))
     )
-    return sized.join(originals, "digest", "left").selectExpr(
+    return salted_join(sized, originals, ["digest"], "left").selectExpr(
         "file_id",
         "CASE WHEN size IS NULL THEN 'unusable' WHEN original = file_id THEN 'loaded' ELSE 'repeat' END AS action",
         "nullif(original, file_id) AS same_as",

@@ -31,7 +31,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     links = checkpointed(shares.union(nodes.selectExpr("node", "node", "NULL")))
     if is_small(links):
         # Re-planning after every tiny stage would take longer than the stages do.
-        tasks = max(links.rdd.getNumPartitions(), 1)
+        tasks = min(links.rdd.getNumPartitions() or 1, edges.sparkSession.sparkContext.defaultParallelism)
         tuning = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
         links = F.broadcast(links)
     else:

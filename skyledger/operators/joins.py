@@ -25,16 +25,18 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(rows) if is_small(rows, limit_bytes) else rows.hint("merge")
 
 
-def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], like_rows: DataFrame) -> DataFrame:
-    """An inner join that deals the ``rows`` of each hot key out to many tasks, and copies its ``others`` to them.
+def salted_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner", like_rows: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join that deals the ``rows`` of a hot key out to many tasks, and copies its ``others`` to them.
 
-    Hot keys are spotted in a sample of ``like_rows``, any cheap plan with about the keys of ``rows``.
-    The sample decides only where rows meet, never the result.
+    Hot keys are spotted in a sample of ``rows``, or of ``like_rows``, a cheaper plan with about the
+    same keys. The sample decides only where rows meet, never the result.
     """
     salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
     key = F.xxhash64(*keys)
-    sample = like_rows.sample(0.01, seed=0).select(key.alias("key"))
+    sample = (rows if like_rows is None else like_rows).sample(0.01, seed=0).select(key.alias("key"))
     is_hot = key.isin(sample.freqItems(["key"], support=0.5 / salts).first()[0])
     dealt = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
     copied = others.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return dealt.join(copied.hint("merge"), [*keys, "salt"]).drop("salt")
+    return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")

@@ -36,7 +36,8 @@ def in_time_slices(rows: DataFrame, time: str, lookback: int = 0, lookahead: int
     """
     own = time_cell(time, SLICE_SECONDS)
     if not lookback and not lookahead:
-        return rows.withColumn(SLICE, own)
+        # Declared never null, so that no join derives a filter from it that keeps two uses from sharing a shuffle.
+        return rows.withColumn(SLICE, F.coalesce(own, F.lit(0)))
     first, last = (time_cell(shifted(time, reach), SLICE_SECONDS) for reach in (-lookahead, lookback))
     return rows.withColumn(SLICE, F.explode(F.sequence(first, last))).withColumn(BORROWED, F.col(SLICE) != own)
 
@@ -67,15 +68,15 @@ class Ordering:
         wanted = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         position = F.struct(F.xxhash64(*self.keys).alias("key"), *self.order)
         drawn = rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).select(position.alias("cut"))
-        count, text = drawn.agg(F.count("*"), F.to_json(F.collect_list("cut"))).first()
-        cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(drawn.schema["cut"].dataType)))
+        cuts = drawn.agg(F.expr("transform(sort_array(collect_list(cut)), cut -> to_json(cut))")).first()[0]
+        cuts_type = ArrayType(drawn.schema["cut"].dataType)
 
-        # A binary search for the number of cuts at or before each row, unrolled so that it is compiled.
+        # A binary search among the cuts, unrolled so that it is compiled. Each level adds a bit to the slice.
         rows = rows.withColumns({"position": position, SLICE: F.lit(0)})
-        for bit in reversed(range(count.bit_length())):
-            further = F.expr(f"{SLICE} + {1 << bit}")
-            passed = F.try_element_at(cuts, further) <= F.col("position")
-            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+        for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+            level = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cuts_type)
+            passed = F.when(F.get(level, SLICE) <= F.col("position"), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + passed)
         return rows.drop("position")
 
     def with_neighbours(
@@ -112,7 +113,7 @@ class Ordering:
             .agg(*[total(value).alias(name) for name, (total, value) in totals.items()])
             .withColumns({name: total(name).over(earlier_slices) for name, (total, _) in totals.items()})
         )
-        return rows.join(carried, [*self.keys, SLICE]).withColumns(
+        return rows.join(carried.hint("merge"), [*self.keys, SLICE]).withColumns(
             {name: combine[total](name, total(value).over(earlier_rows)) for name, (total, value) in totals.items()}
         )
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.codes import not_null
 from skyledger.functions.times import MICROS, MINUTE, time_cell
 from skyledger.operators.joins import salted_join
 from skyledger.operators.ordered import Ordering, in_time_slices
@@ -27,14 +28,14 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time
         *keys, F.col(right_time).alias(left_time), F.lit(False).alias("asks"), F.struct(*carried).alias("answer")
     )
     questions = left.select(*keys, left_time).distinct().withColumn("asks", F.lit(True))
-    timeline = answers.unionByName(questions, allowMissingColumns=True).dropna(subset=[*keys, left_time])
+    timeline = answers.unionByName(questions, allowMissingColumns=True).where(not_null(*keys, left_time))
     matched = (
         Ordering(keys, [left_time, "asks"])
         .with_preceding(in_time_slices(timeline, left_time), latest=(F.max, "answer"))
         .where("asks")
         .select(*keys, left_time, "latest.*")
     )
-    return left.join(matched, [*keys, left_time], "left")
+    return salted_join(left, matched, [*keys, left_time], "left")
 
 
 def in_cells(intervals: DataFrame, start: str, end: str, width: int, occupied: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def in_cells(intervals: DataFrame, start: str, end: str, width: int, occupied: D
     very_long = intervals.where(~is_short)
     if very_long.isEmpty():
         return listed
-    return listed.unionByName(very_long.join(occupied.distinct(), keys).where(F.col(CELL).between(first, last)))
+    reached = salted_join(very_long, occupied.distinct(), keys)
+    return listed.unionByName(reached.where(F.col(CELL).between(first, last)))
 
 
 def interval_join(
@@ -87,7 +89,7 @@ def with_greatest_cover(
     maximum forwards. One that was open at the cell's start is the same backwards. The few that
     lie wholly inside a cell are listed tick by tick.
     """
-    moments = moments.dropna(subset=[*keys, time])
+    moments = moments.where(not_null(*keys, time))
     asked = moments.withColumns({CELL: time_cell(time, width), "tick": _tick(time), "asks": F.lit(True)})
     forwards = F.col(CELL) < time_cell(end, width)
     backwards = ~forwards & (F.col(CELL) > time_cell(start, width))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import status
-from skyledger.functions.codes import cleaned_mark
+from skyledger.functions.codes import cleaned_mark, not_null
 from skyledger.functions.parsing import parse_clock, parse_date, parse_date_and_clock, parse_instant, parse_variation
 from skyledger.operators.picking import highest_per_key
 
@@ -90,7 +90,7 @@ def describe(records: DataFrame, *names: str, **extra: Column) -> DataFrame:
 
 def has_flight_key() -> Column:
     """Whether a flattened record says which flight it is about."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FLIGHT_KEY))
+    return not_null(*FLIGHT_KEY)
 
 
 def keyed_records(records: DataFrame, *names: str, **extra: Column) -> DataFrame:

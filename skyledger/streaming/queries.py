@@ -4,37 +4,20 @@ The archive lands in instalments, in order of arrival. After each, the job is st
 its saved progress and stopped once it has caught up.
 """
 
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions import status
 from skyledger.sources import feeds, replay
 from skyledger.sources.tables import position_files, position_reports, schedule_flights
 from skyledger.streaming import flights, positions
-from skyledger.streaming.jobs import StreamingJob
+from skyledger.streaming.backfill import backfill
 from skyledger.workspace import new_folder
 
-Job = TypeVar("Job", bound=StreamingJob)
-
 # Only the fields that a job reads are replayed to it; these are common to most.
 _REPORT = ["report_id", "received_at", "AircraftId", "LastUpdate"]
 _RECORD = ["record_id", "received_at", status.DEPARTURE_FLAGS, status.ARRIVAL_FLAGS]
 
 
-def backfill(job_type: type[Job], order: str, *archives: DataFrame) -> Job:
-    """Run a new job over all rows of the ``archives``, one per input stream, in the order of a column."""
-    spark = archives[0].sparkSession
-    job = job_type(spark, new_folder(spark, "stream"))
-    inboxes = {new_folder(spark, "inbox"): archive for archive in archives}
-    for within in replay.arrival_ranges(archives[0], order):
-        for inbox, archive in inboxes.items():
-            archive.where(within).write.mode("append").parquet(inbox)
-        streams = [spark.readStream.schema(archive.schema).parquet(inbox) for inbox, archive in inboxes.items()]
-        job.catch_up(*streams)
-    return job
-
-
 def stream_position_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load position files as they land, each exactly once; what was stored per hour of flight."""
     files, inbox = position_files(spark, data_dir), new_folder(spark, "inbox")

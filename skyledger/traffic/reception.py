@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.codes import not_null
 from skyledger.functions.times import seconds_between, utc_date
 from skyledger.plans.positions import POINT_KEY, distinct_reports
 
@@ -13,7 +14,7 @@ def receiver_contribution(reports: DataFrame) -> DataFrame:
     """Per receiver, its sightings (an aircraft at a time), those only it has, and those it had first."""
     heard = (
         distinct_reports(reports, *POINT_KEY, "radar_id")
-        .dropna()
+        .where(not_null(*POINT_KEY, "radar_id"))
         .groupBy(*POINT_KEY, "radar_id")
         .agg(F.count("*").alias("reports"), F.min("report_id").alias("first_id"))
     )

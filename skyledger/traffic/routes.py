@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.codes import non_empty
+from skyledger.functions.codes import non_empty, not_null
 from skyledger.functions.times import utc_date
 from skyledger.plans.positions import describe
 from skyledger.workspace import checkpointed
@@ -20,7 +20,7 @@ def daily_aircraft_sketches(reports: DataFrame) -> DataFrame:
     # Ids are hashed first because the sketch would skip an empty text.
     return (
         describe(reports, "origin", "aircraft_id", "last_update")
-        .dropna()
+        .where(not_null("origin", "aircraft_id", "last_update"))
         .groupBy("origin", utc_date("last_update").alias("report_date"))
         .agg(F.hll_sketch_agg(F.xxhash64("aircraft_id"), SKETCH_BITS).alias("sketch"))
     )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.catalogue import all_queries
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import broadcast_if_small, salted_join
 from skyledger.plans.positions import track_points, track_steps
 
 QUERIES = all_queries()
@@ -73,6 +73,17 @@ def test_a_side_is_broadcast_only_below_the_limit(spark, plan_of):
     assert "SortMergeJoin" in plan_of(large.join(broadcast_if_small(side, limit_bytes=1000), "id"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, configure, how):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
+    others = spark.range(80_000).selectExpr("id DIV 2 AS key", "id AS other")
+    joined = salted_join(rows, others, ["key"], how)
+    assert sorted(joined.collect(), key=str) == sorted(rows.join(others, "key", how).collect(), key=str)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_a_single_aircraft_spreads_over_all_tasks(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     reports = spark.range(50_000).selectExpr(

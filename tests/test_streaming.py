@@ -65,6 +65,14 @@ def test_open_windows_grow_without_counting_an_aircraft_twice(deliver):
     assert_same_rows(counts, [("HUB", at(start), n, 1) for start, n in zip(range(-45, 16, 15), [1, 2, 2, 2, 1])])
 
 
+@pytest.mark.parametrize("job_type", [positions.UniquePositions, positions.InboundTraffic, positions.EmergencyEpisodes])
+def test_state_is_dropped_once_no_timely_report_can_need_it(spark, deliver, job_type):
+    for minute, count in ((0, 50), (500, 1), (501, 1)):
+        calls = [report(at(minute), AircraftId=f"A{n}", Destination="HUB", Squawk=7700) for n in range(count)]
+        job = deliver(job_type, position_reports=calls)
+    assert spark.read.format("statestore").load(f"{job.path}/progress/table").count() < 10
+
+
 def test_disorder_is_measured_across_batches(deliver):
     arrivals = [report(at(minute), received_at=at(60)) for minute in (10, 30, 5, 30, 25)]
     deliver(positions.OutOfOrderReports, position_reports=arrivals[:2])
