@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, seconds_between
 from skyledger.models.leg_profiles import LEG, ROUTE, TRIP, leg_profiles
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import skew_safe_join
 from skyledger.operators.ordered import Ordering, in_time_slices
 from skyledger.workspace import checkpointed
 
@@ -52,11 +52,9 @@ def score_legs(reports: DataFrame) -> DataFrame:
                        WHEN score = path_score THEN 'detour'
                        WHEN score = height_score THEN 'height'
                        ELSE 'speed' END"""
+    sized = skew_safe_join(_with_arrival_score(legs), route_sizes, ROUTE)
     return (
-        _with_arrival_score(legs)
-        .join(broadcast_if_small(route_sizes), ROUTE)
-        .select(*described, "length_km", F.inline("stages"))
-        .join(broadcast_if_small(norms), [*ROUTE, "stage"])
+        skew_safe_join(sized.select(*described, "length_km", F.inline("stages")), norms, [*ROUTE, "stage"])
         .groupBy(*described)
         .agg(*[_departure_from_norm(*measure).alias(score) for score, measure in MEASURES.items()])
         .withColumn("score", F.greatest(*MEASURES, "arrival_score"))

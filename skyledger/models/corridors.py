@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM
 from skyledger.models.leg_profiles import LEG, ROUTE, leg_profiles
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import skew_safe_join
 from skyledger.workspace import checkpointed
 
 # Corridors are told apart in lanes of this share of the route's length, but no narrower than this.
@@ -28,7 +28,7 @@ def assign_corridors(reports: DataFrame) -> DataFrame:
     lane_km = F.greatest(F.col("length_km") * LANE_SHARE, F.lit(MIN_LANE_KM))
     legs = checkpointed(legs.withColumn("lane", F.round(F.col("bow_km") / lane_km).cast("int")))
     lanes = legs.groupBy(*ROUTE, "lane").agg(F.count("*").alias("legs"), F.sum("bow_km").alias("bows"))
-    return legs.join(broadcast_if_small(checkpointed(_corridors(lanes))), [*ROUTE, "lane"]).select(
+    return skew_safe_join(legs, checkpointed(_corridors(lanes)), [*ROUTE, "lane"]).select(
         *LEG,
         "end_time",
         "points",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.codes import non_empty
 from skyledger.functions.geo import EARTH_RADIUS_KM, cross, dot, normalised, place, unit_vector
 from skyledger.functions.times import seconds_between
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import skew_safe_join
 from skyledger.operators.ordered import BORROWED, SLICE, Ordering, in_time_slices
 from skyledger.plans.positions import track_points
 from skyledger.tracks.faults import WITNESS_REACH, plausible, with_strays_marked
@@ -35,13 +35,13 @@ def leg_profiles(reports: DataFrame) -> DataFrame:
     last seen ``short_km`` from its destination, and ``landed`` if a ground point followed.
     """
     points = checkpointed(_route_points(reports))
-    axes = broadcast_if_small(checkpointed(_route_axes(points)))
+    axes = checkpointed(_route_axes(points))
     own_start = F.when(F.col("departs"), F.col("last_update"))
     along_km = F.atan2(dot("vector", "ahead"), dot("vector", "start")) * EARTH_RADIUS_KM
+    airborne = _TRIPS.with_preceding(points.where("NOT onground"), earlier_start=(F.max, own_start))
     framed = (
-        _TRIPS.with_preceding(points.where("NOT onground"), earlier_start=(F.max, own_start))
+        skew_safe_join(airborne, axes, ROUTE)
         .withColumns({"start_time": F.coalesce(own_start, "earlier_start"), "vector": unit_vector(place())})
-        .join(axes, ROUTE)
         .withColumns(
             {
                 "progress": _clamped(F.try_divide(along_km, "length_km"), 0.0, 1.0),
@@ -60,14 +60,13 @@ def leg_profiles(reports: DataFrame) -> DataFrame:
         F.max_by("short_km", "end_time").alias("short_km"),
         F.max("landed").alias("landed"),
     ]
-    return (
+    legs = (
         framed.groupBy(*LEG, stage)
         .agg(*summary, *[F.avg(name).alias(name) for name in measures])
         .groupBy(*LEG)
         .agg(*summary, F.sort_array(F.collect_list(F.struct("stage", *measures))).alias("stages"))
-        .join(axes, ROUTE)
-        .drop("end")
     )
+    return skew_safe_join(legs, axes.drop("end"), ROUTE)
 
 
 def _route_points(reports: DataFrame) -> DataFrame:

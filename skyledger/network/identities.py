@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.codes import cleaned_mark
 from skyledger.operators.graphs import connected_components
-from skyledger.operators.joins import salted_join
+from skyledger.operators.joins import skew_safe_join
 from skyledger.workspace import checkpointed
 
 
@@ -22,7 +22,7 @@ def identity_groups(reports: DataFrame) -> DataFrame:
     ).where("aircraft_id IS NOT NULL")
     # A registration is represented by its first id, which leaves a graph of ids alone.
     holders = links.where("tail IS NOT NULL").groupBy("tail").agg(F.min("aircraft_id").alias("holder"))
-    held = checkpointed(salted_join(links, holders, ["tail"], "left"))
+    held = checkpointed(skew_safe_join(links, holders, ["tail"], "left"))
     components = connected_components(held.selectExpr("aircraft_id AS source", "holder AS target"))
 
     members = checkpointed(
@@ -34,4 +34,4 @@ def identity_groups(reports: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_id").agg(
         F.count("*").alias("group_ids"), F.sum("registrations").alias("group_registrations")
     )
-    return salted_join(members, sizes, ["group_id"]).select("aircraft_id", *sizes.columns)
+    return skew_safe_join(members, sizes, ["group_id"]).select("aircraft_id", *sizes.columns)

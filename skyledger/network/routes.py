@@ -7,7 +7,7 @@ from skyledger.functions.codes import non_empty
 from skyledger.functions.times import MINUTE, shifted
 from skyledger.operations.connections import MIN_CONNECTION_MINUTES
 from skyledger.operators.graphs import page_rank, shortest_paths
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import skew_safe_join
 from skyledger.plans.flights import current_flights, describe
 from skyledger.workspace import checkpointed
 
@@ -61,7 +61,7 @@ def earliest_arrivals(
         )
         if ready.isEmpty():
             return best.select(F.col("target").alias("destination"), home.alias("origin"), "arrival_time")
-        boarded = timetable.join(broadcast_if_small(ready), "source").where("scheduled_departure >= ready")
+        boarded = skew_safe_join(timetable, ready, ["source"]).where("scheduled_departure >= ready")
         known = best.withColumn("improved", F.lit(False))
         arrivals = known.union(boarded.selectExpr("target", "scheduled_arrival", "true"))
 

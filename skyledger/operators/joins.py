@@ -7,22 +7,31 @@ from pyspark.sql import functions as F
 
 from skyledger.session import shuffle_partitions
 
-BROADCAST_LIMIT_BYTES = 32 << 20
+BROADCAST_LIMIT_SETTING = "spark.skyledger.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 32 << 20
 MAX_SALTS = 1000
 
 
-def is_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether ``rows``, measured as JSON text, are small enough to send to every executor.
 
     Measuring runs the plan, so pass a cheap or checkpointed one. Spark's own estimate is no
-    substitute: it knows neither what a filter removes nor what an explode adds.
+    substitute: it knows neither how well files are compressed nor what an explode adds.
     """
-    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit_bytes
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure ``rows`` and mark them for a broadcast join, or beyond the limit for a sort-merge join."""
-    return F.broadcast(rows) if is_small(rows, limit_bytes) else rows.hint("merge")
+    return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
+
+
+def skew_safe_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join for ``rows`` that may have hot keys: a broadcast if ``others`` are small, else salted."""
+    if is_small(others):
+        return rows.join(F.broadcast(others), list(keys), how)
+    return salted_join(rows, others, keys, how)
 
 
 def salted_join(
@@ -34,7 +43,8 @@ def salted_join(
     same keys. The sample decides only where rows meet, never the result.
     """
     salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
-    key = F.xxhash64(*keys)
+    types = dict(rows.dtypes)
+    key = F.xxhash64(*[F.col(name).cast(types[name]) for name in keys])
     sample = (rows if like_rows is None else like_rows).sample(0.01, seed=0).select(key.alias("key"))
     is_hot = key.isin(sample.freqItems(["key"], support=0.5 / salts).first()[0])
     dealt = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))

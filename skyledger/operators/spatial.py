@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km, on_globe, place, unit_vector
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import skew_safe_join
 from skyledger.operators.picking import lowest_per_key
 from skyledger.workspace import checkpointed
 
@@ -55,9 +55,9 @@ def with_nearest(rows: DataFrame, sites: DataFrame, site_id: str, reach_km: floa
         return F.struct(away.alias("distance_km"), *[site[name].alias(name) for name in details])
 
     in_reach = F.filter(F.transform("sites", measured), lambda site: site["distance_km"] <= reach_km)
+    placed = rows.withColumn(CUBE, F.when(on_globe(place()), own_cube(reach_km)))
     return (
-        rows.withColumn(CUBE, F.when(on_globe(place()), own_cube(reach_km)))
-        .join(broadcast_if_small(checkpointed(around_cube)), CUBE, "left")
+        skew_safe_join(placed, checkpointed(around_cube), [CUBE], "left")
         .withColumn("nearest", F.array_min(in_reach))
         .select(*rows.columns, *[f"nearest.{name}" for name in (*details, "distance_km")])
     )

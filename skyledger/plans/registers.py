@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import place
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import skew_safe_join
 from skyledger.operators.picking import lowest_per_key
 from skyledger.operators.spatial import with_nearest
 
@@ -19,7 +19,7 @@ def look_up(rows: DataFrame, register: DataFrame, id_column: str, on: Mapping[st
     """
     entries = lowest_per_key(register, list(on.values()), id_column)
     entries = entries.select(*[F.col(source).alias(name) for name, source in {**on, **wanted}.items()])
-    return rows.join(broadcast_if_small(entries), list(on), "left")
+    return skew_safe_join(rows, entries, list(on), "left")
 
 
 def with_nearest_airport(rows: DataFrame, airports: DataFrame, reach_km: float) -> DataFrame:

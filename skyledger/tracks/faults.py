@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km, place, unit_vector
 from skyledger.functions.times import HOUR, MICROS, MINUTE, seconds_between
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import skew_safe_join
 from skyledger.operators.ordered import in_time_slices
 from skyledger.plans.positions import POINT_KEY, TRACKS, located_reports, track_points
 from skyledger.workspace import checkpointed
@@ -76,9 +76,8 @@ def conflicting_positions(reports: DataFrame) -> DataFrame:
     moments = located.groupBy(*POINT_KEY).agg(
         in_several_places().alias("disputed"), *[F.min_by(name, "report_id").alias(f"first_{name}") for name in place()]
     )
-    disputed = broadcast_if_small(checkpointed(moments.where("disputed")))
     return (
-        located.join(disputed, POINT_KEY)
+        skew_safe_join(located, checkpointed(moments.where("disputed")), POINT_KEY)
         .select(*located.columns, distance_km(place("first_"), place()).alias("away_km"))
         .distinct()
         .groupBy(*POINT_KEY)

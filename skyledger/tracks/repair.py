@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.codes import cleaned_mark
 from skyledger.functions.geo import distance_km, on_globe, place, place_between
 from skyledger.functions.times import DAY, seconds_between
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import skew_safe_join
 from skyledger.operators.ordered import BORROWED, SLICE, Ordering, in_time_slices
 from skyledger.operators.picking import lowest_per_key
 from skyledger.plans.positions import describe
@@ -70,9 +70,9 @@ def _with_airframe(reports: DataFrame) -> DataFrame:
         .groupBy("aircraft_id")
         .agg(F.expr("IF(2 * max(count) > sum(count), max_by(tail, count), NULL) AS usual_tail"))
     )
+    reports = skew_safe_join(reports, placeholders, ["tail"], "left")
     return (
-        reports.join(broadcast_if_small(placeholders), "tail", "left")
-        .join(broadcast_if_small(checkpointed(usual)), "aircraft_id", "left")
+        skew_safe_join(reports, checkpointed(usual), ["aircraft_id"], "left")
         .withColumn("airframe", F.expr("coalesce(IF(ids IS NULL, tail, NULL), usual_tail, 'id:' || aircraft_id)"))
         .where("airframe IS NOT NULL")
         .select(*_MOMENT, *_VALUES)
@@ -102,12 +102,7 @@ def _with_expectation(moments: DataFrame) -> DataFrame:
         with_strays_marked(sliced, _AIRFRAMES.within_slice)
         .withColumns({"before": nearest_sound(F.asc("last_update")), "after": nearest_sound(F.desc("last_update"))})
         .where(~F.col(BORROWED))
-        .select(
-            *moments.columns,
-            "stray",
-            share.isNotNull().alias("enclosed"),
-            *expected,
-        )
+        .select(*moments.columns, "stray", share.isNotNull().alias("enclosed"), *expected)
     )
 
 
@@ -125,7 +120,7 @@ def _settle_undisputed(moments: DataFrame) -> DataFrame:
 
 def _settle_disputed(moments: DataFrame, reports: DataFrame) -> DataFrame:
     expectations = moments.select(*_MOMENT, *place("expected_"), "expected_altitude")
-    candidates = reports.join(broadcast_if_small(expectations), _MOMENT).select(
+    candidates = skew_safe_join(reports, expectations, _MOMENT).select(
         *_MOMENT, *_VALUES, "expected_altitude", distance_km(place(), place("expected_")).alias("misfit")
     )
     best = lowest_per_key(candidates, _MOMENT, "misfit", "report_id")

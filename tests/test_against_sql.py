@@ -6,9 +6,20 @@ import importlib.util
 import pytest
 
 from skyledger.catalogue import TOPICS, queries_of
+from skyledger.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.comparing import assert_same_rows, column_types, run_sql
 
 SERIAL_IDS = ("id", "airport_id", "airline_id")
+WITH_BROADCASTS = (
+    "aircraft_identity_groups",
+    "archive_positions_by_day",
+    "conflicting_positions",
+    "earliest_arrivals",
+    "fewest_legs",
+    "link_flights_to_registers",
+    "load_new_files_only",
+    "nearest_airport",
+)
 
 
 def _cases():
@@ -41,3 +52,9 @@ def test_on_sample_tables(spark, sample_dir, query, sql):
 def test_on_awkward_tables_in_a_far_time_zone(spark, configure, awkward_dir, query, sql):
     configure({"spark.sql.session.timeZone": "Pacific/Chatham"})
     assert _check(spark, query, sql, awkward_dir) > 0
+
+
+@pytest.mark.parametrize(("query", "sql"), [case for case in _cases() if case.id in WITH_BROADCASTS])
+def test_when_nothing_is_small_enough_to_broadcast(spark, configure, awkward_dir, query, sql):
+    configure({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    _check(spark, query, sql, awkward_dir)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.catalogue import all_queries
-from skyledger.operators.joins import broadcast_if_small, salted_join
+from skyledger.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, salted_join
 from skyledger.plans.positions import track_points, track_steps
 
 QUERIES = all_queries()
@@ -67,10 +67,11 @@ def test_connections_are_counted_without_a_join(plan_of):
     assert "Join" not in plan_of("missed_connections")
 
 
-def test_a_side_is_broadcast_only_below_the_limit(spark, plan_of):
+def test_a_side_is_broadcast_only_below_the_limit(spark, configure, plan_of):
     large, side = spark.range(10**9), spark.range(1000)
     assert "BroadcastHashJoin" in plan_of(large.join(broadcast_if_small(side), "id"))
-    assert "SortMergeJoin" in plan_of(large.join(broadcast_if_small(side, limit_bytes=1000), "id"))
+    configure({BROADCAST_LIMIT_SETTING: "1000"})
+    assert "SortMergeJoin" in plan_of(large.join(broadcast_if_small(side), "id"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
