@@ -46,14 +46,18 @@ def roll_up_airports(records: DataFrame, airports: DataFrame) -> DataFrame:
         )
     )
     counts = ["flights", "delayed_departures", "delayed_arrivals"]
+    # Spark's rollup of no rows has no grand total; a row of nulls, which counts nowhere, secures it.
+    nothing = records.sparkSession.range(1).select()
     return (
         look_up(per_carrier, airports, "airport_id", {"airport_iata": "iata_code"}, country="country")
+        .unionByName(nothing, allowMissingColumns=True)
         .rollup("country", "airport_iata")
         .agg(
             F.expr("CASE grouping_id() WHEN 0 THEN 'airport' WHEN 1 THEN 'country' ELSE 'total' END AS scope"),
-            *[F.sum(name).alias(name) for name in counts],
+            *[F.zeroifnull(F.sum(name)).alias(name) for name in counts],
             F.count_distinct("carrier_iata").alias("carriers"),
         )
+        .where("flights > 0 OR scope = 'total'")
         .select("scope", "country", "airport_iata", *counts, "carriers")
     )
 

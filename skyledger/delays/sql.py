@@ -74,14 +74,11 @@ placed AS (
     SELECT (SELECT country FROM airport_register WHERE iata_code = departure_airport_iata
             ORDER BY airport_id LIMIT 1) AS country,
            departure_airport_iata AS airport_iata, late_out, late_in, carrier_iata
-    FROM flights),
-scoped AS (
-    SELECT 'airport' AS scope, * FROM placed
-    UNION ALL SELECT 'country', * REPLACE (NULL AS airport_iata) FROM placed
-    UNION ALL SELECT 'total', * REPLACE (NULL AS country, NULL AS airport_iata) FROM placed)
-SELECT scope, country, airport_iata, count(*) AS flights, count(*) FILTER (late_out > 0) AS delayed_departures,
+    FROM flights)
+SELECT ['airport', 'country', 'total'][1 + grouping(country) + grouping(airport_iata)] AS scope, country, airport_iata,
+       count(*) AS flights, count(*) FILTER (late_out > 0) AS delayed_departures,
        count(*) FILTER (late_in > 0) AS delayed_arrivals, count(DISTINCT carrier_iata) AS carriers
-FROM scoped GROUP BY ALL"""
+FROM placed GROUP BY ROLLUP (country, airport_iata)"""
 
 ROUTE_DELAY_PERCENTILES = f"""WITH {FLIGHTS},
 routes AS (

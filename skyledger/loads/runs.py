@@ -4,12 +4,13 @@ Each table appears all at once and remembers the runs that it holds. A run that
 therefore be taken up again from its id alone, without losing or doubling a row.
 """
 
+import json
 import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import datetime, timezone
+from dataclasses import asdict, dataclass
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from py4j.protocol import Py4JError
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from skyledger.loads.store import Store
 from skyledger.loads.targets import DELAYED_FLIGHTS, SCHEDULE_FIELDS, SCHEDULE_TARGETS, TARGETS, schedule_extract
+from skyledger.sinks import files
+from skyledger.sinks.batches import checked_batch_name
 from skyledger.sources.feeds import read_positions, read_schedule
 
 PREVIEW_ROWS = 20
@@ -40,6 +43,16 @@ class Outcome:
         return self.error is None
 
 
+@dataclass(frozen=True)
+class RunInput:
+    """The files of a run: those at both paths that were last changed before a UTC time."""
+
+    positions_path: str
+    schedule_path: str
+    modified_before: str
+    size_bytes: int
+
+
 def new_run_id() -> str:
     """A unique id that sorts by start time."""
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -67,30 +80,23 @@ def resume_load(store: Store, run_id: str) -> Outcome:
 def open_run(store: Store, run_id: str, positions_path: str, schedule_path: str) -> None:
     """Record a run's input. Files that land later are no part of it, not even after a restart."""
     listing = store.spark.read.load([positions_path, schedule_path], "binaryFile", recursiveFileLookup=True)
-    described = {"run_id": run_id, "positions_path": positions_path, "schedule_path": schedule_path}
-    run = listing.agg(F.max("modificationTime").alias("newest_file"), F.sum("length").alias("input_bytes"))
-    store.runs.append(run.withColumns({name: F.lit(value) for name, value in described.items()}), run_id)
+    # The files' own times set the limit, since the storage's clock may differ from this machine's.
+    newest, size = listing.selectExpr("max(unix_millis(modificationTime))", "sum(length)").first()
+    limit = datetime(1970, 1, 1) + timedelta(milliseconds=(newest or 0) + 1)
+    run = RunInput(positions_path, schedule_path, limit.isoformat(), size or 0)
+    files.write_text(store.spark, _run_file(store, run_id), json.dumps(asdict(run)))
 
 
 def run_steps(store: Store, run_id: str) -> Iterator[tuple[str, str]]:
     """Do what is left of an opened run, yielding each table's name once ``staged`` and once ``finished``."""
-    cutoff = "convert_timezone('UTC', newest_file + INTERVAL 1 MILLISECOND)"
-    run = store.runs.read().where(F.col("run_id") == run_id).selectExpr("*", f"string({cutoff}) AS cutoff").first()
-    if run is None:
-        raise LookupError(f"The store knows no run {run_id}")
-    pinned = {"modifiedBefore": run.cutoff or "1970-01-01", "timeZone": "UTC"}
-    # Spark would give a task only a few dozen small files, and each task writes files of its own.
-    tasks = max(store.spark.sparkContext.defaultParallelism, (run.input_bytes or 0) // _JSON_BYTES_PER_TASK)
-    reports = read_positions(store.spark, run.positions_path, **pinned).coalesce(tasks)
-    records = read_schedule(store.spark, run.schedule_path, SCHEDULE_FIELDS, **pinned).coalesce(tasks)
+    reports, records = _read_feeds(store, run_id)
     with shared_extract(records) as extract:
         for target in TARGETS:
             if store.is_finished(target, run_id):
                 continue
-            rows = target.rows(extract if target in SCHEDULE_TARGETS else reports)
+            store.stage(target, target.rows(extract if target in SCHEDULE_TARGETS else reports), run_id)
             if target is DELAYED_FLIGHTS:
-                preview(rows).show(PREVIEW_ROWS)
-            store.stage(target, rows, run_id)
+                preview(store.read_run(target, run_id)).show(PREVIEW_ROWS)
             yield target.name, "staged"
             store.finish(target, run_id)
             yield target.name, "finished"
@@ -125,11 +131,29 @@ def store_summary(store: Store) -> DataFrame:
     return reduce(DataFrame.union, sizes)
 
 
+def _run_file(store: Store, run_id: str) -> str:
+    return f"{store.path}/runs/{checked_batch_name(run_id)}.json"
+
+
+def _read_feeds(store: Store, run_id: str) -> tuple[DataFrame, DataFrame]:
+    spark, record = store.spark, _run_file(store, run_id)
+    if not files.exists(spark, record):
+        raise LookupError(f"The store knows no run {run_id}")
+    run = RunInput(**json.loads(files.read_text(spark, record)))
+    pinned = {"modifiedBefore": run.modified_before, "timeZone": "UTC"}
+    # Spark would give a task only a few dozen small files, and each task writes files of its own.
+    tasks = max(spark.sparkContext.defaultParallelism, run.size_bytes // _JSON_BYTES_PER_TASK)
+    return (
+        read_positions(spark, run.positions_path, **pinned).coalesce(tasks),
+        read_schedule(spark, run.schedule_path, SCHEDULE_FIELDS, **pinned).coalesce(tasks),
+    )
+
+
 def _carry_out(run_id: str, steps: Iterator[tuple[str, str]]) -> Outcome:
     try:
         for table_name, progress in steps:
             _log.info("Run %s: %s %s", run_id, table_name, progress)
-    except (PySparkException, Py4JError, LookupError, OSError) as error:
+    except (PySparkException, Py4JError, LookupError, ValueError, OSError) as error:
         _log.exception("Run %s failed", run_id)
         return Outcome(run_id, str(error))
     return Outcome(run_id)

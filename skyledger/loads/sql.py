@@ -93,11 +93,11 @@ FROM file_records"""
 SCAN_SCHEDULE_JSON = UNWRAP_SCHEDULE
 
 LOAD_NEW_FILES_ONLY = f"""WITH
-judged AS (
+assessed AS (
     SELECT *, min(file_id) OVER (PARTITION BY body) AS original,
            CASE WHEN json_type(doc, '$.data') IS DISTINCT FROM 'ARRAY' THEN 'unusable'
                 WHEN original < file_id THEN 'repeat' ELSE 'loaded' END AS action
     FROM {documents("schedule_files")})
 SELECT file_id, action, if(action = 'repeat', original, NULL) AS same_as,
        if(action = 'loaded', json_array_length(doc, '$.data'), 0)::BIGINT AS flights_stored
-FROM judged"""
+FROM assessed"""

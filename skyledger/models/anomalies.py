@@ -32,7 +32,7 @@ def score_legs(reports: DataFrame) -> DataFrame:
     distance from the destination at which the flight was last seen. ``score`` is the greatest of the
     four, and ``finding`` is one of:
 
-    * ``fragment``: too few points to judge.
+    * ``fragment``: too few points to assess.
     * ``usual``.
     * ``detour``, ``height`` or ``speed``, after the measure that is furthest off.
     * ``diversion``: it landed somewhere else.

@@ -1,4 +1,4 @@
-"""How likely a scheduled flight is to leave late, judged from the timetable alone.
+"""How likely a scheduled flight is to leave late, estimated from the timetable alone.
 
 A logistic regression on carrier, airports, aircraft type, local weekday and hour. The codes are
 hashed, so the model needs no vocabulary, has a fixed size, and takes unseen or missing codes.

@@ -1,4 +1,4 @@
-"""The minutes until an aircraft lands, judged from a single position report.
+"""The minutes until an aircraft lands, estimated from a single position report.
 
 A regression tree on the distance to the destination and on altitude, speed and climb. A tree is
 not thrown by absurd readings, has a branch for unlisted destinations, and only ever predicts

@@ -13,7 +13,7 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _MARK = "s"
 
 
-def judge_files(position_files: DataFrame, schedule_files: DataFrame) -> DataFrame:
+def assess_files(position_files: DataFrame, schedule_files: DataFrame) -> DataFrame:
     """Each file with its ``feed``, ``verdict``, number of ``records``, ``body_bytes`` and ``body``.
 
     A load passes over a faulty file without an error, so this is where its loss becomes visible.
@@ -39,9 +39,10 @@ def judge_files(position_files: DataFrame, schedule_files: DataFrame) -> DataFra
 def quarantine_files(position_files: DataFrame, schedule_files: DataFrame, path: str) -> DataFrame:
     """Add the faulty files, with body and verdict, to the table at ``path``; return all verdicts."""
     faulty = F.col("verdict").isin(*FAULTY_VERDICTS)
-    judged = checkpointed(judge_files(position_files, schedule_files).withColumn("body", F.when(faulty, F.col("body"))))
-    judged.where(faulty).hint("rebalance").write.mode("append").parquet(path)
-    return judged.drop("body")
+    assessed = assess_files(position_files, schedule_files)
+    assessed = checkpointed(assessed.withColumn("body", F.when(faulty, F.col("body"))))
+    assessed.where(faulty).hint("rebalance").write.mode("append").parquet(path)
+    return assessed.drop("body")
 
 
 def schema_drift(position_files: DataFrame, schedule_files: DataFrame) -> DataFrame:

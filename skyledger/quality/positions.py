@@ -31,8 +31,8 @@ def quarantine_reports(reports: DataFrame, path: str) -> tuple[DataFrame, DataFr
 
     The tables are the folders ``table=accepted`` and ``table=quarantine``, so one scan fills both.
     """
-    judged = with_reasons(reports).withColumn("table", F.expr("IF(reasons = '', 'accepted', 'quarantine')"))
-    stored = write_table(judged, path, "table")
+    assessed = with_reasons(reports).withColumn("table", F.expr("IF(reasons = '', 'accepted', 'quarantine')"))
+    stored = write_table(assessed, path, "table")
     accepted, quarantined = (stored.where(F.col("table") == name).drop("table") for name in ("accepted", "quarantine"))
     return accepted.drop("reasons"), quarantined
 

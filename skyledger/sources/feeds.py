@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from skyledger.functions.times import from_epoch_seconds
 from skyledger.schemas import POSITION_JSON, schedule_envelope
@@ -39,8 +39,11 @@ def read_schedule(spark: SparkSession, path: str, fields: Iterable[str] | None =
 
     ``fields`` are the dotted paths to parse, by default all; ``options`` are as for positions.
     """
-    envelopes = spark.read.schema(schedule_envelope(fields)).options(**_FILE_OPTIONS | options).json(path)
-    return envelopes.select(F.inline("data"))
+    envelope = schedule_envelope(fields)
+    # Spark puts the text of a file that it could not read in full into the extra column.
+    reader = spark.read.schema(StructType([*envelope]).add("body", "string")).options(**_FILE_OPTIONS | options)
+    envelopes = reader.json(path, columnNameOfCorruptRecord="body")
+    return envelopes.select(F.inline(F.coalesce("data", _records_one_by_one(envelope))))
 
 
 def is_blank(body: str = "body") -> Column:
@@ -70,7 +73,8 @@ def decode_positions(files: DataFrame) -> DataFrame:
 
 def schedule_records(fields: Iterable[str] | None = None) -> Column:
     """The array of flight records in ``body``; null unless it is an object with a ``data`` array."""
-    return F.from_json("body", schedule_envelope(fields), STRICT_JSON)["data"]
+    envelope = schedule_envelope(fields)
+    return F.coalesce(F.from_json("body", envelope, STRICT_JSON)["data"], _records_one_by_one(envelope))
 
 
 def decode_schedule(files: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
@@ -79,6 +83,12 @@ def decode_schedule(files: DataFrame, fields: Iterable[str] | None = None) -> Da
     return files.select("file_id", records).select("file_id", "record_index", "record.*")
 
 
+def _records_one_by_one(envelope: StructType) -> Column:
+    """Spark gives up on a whole array if one element is no object. This slower way makes just that one null."""
+    elements = F.from_json("body", "data array<string>", STRICT_JSON)["data"]
+    return F.transform(elements, lambda text: F.from_json(text, envelope["data"].dataType.elementType, STRICT_JSON))
+
+
 def _position_files(reader: DataFrameReader | DataStreamReader, path: str, options: dict[str, str]) -> DataFrame:
     return _with_report_time(reader.schema(POSITION_JSON).options(**_FILE_OPTIONS | options).json(path))
 

@@ -198,21 +198,21 @@ class OutOfOrderReports(MergingJob):
 
     def writers(self, reports: DataFrame) -> list[DataStreamWriter]:
         usable = reports.where("AircraftId IS NOT NULL AND LastUpdate <= received_at")
-        return [self._merging(describe(usable, "report_id", *POINT_KEY), self._judge)]
+        return [self._merging(describe(usable, "report_id", *POINT_KEY), self._assess)]
 
     def read(self) -> DataFrame:
         return super().read().drop("last_report_id")
 
-    def _judge(self, batch: DataFrame) -> DataFrame:
+    def _assess(self, batch: DataFrame) -> DataFrame:
         stored = self.table.read().select("last_report_id", "aircraft_id", "newest_update").toDF(*batch.columns)
         seen_up_to = stored.agg(F.max("report_id")).first()[0]
         is_new = F.lit(True) if seen_up_to is None else F.col("report_id") > seen_up_to
         sequence = self._BY_ARRIVAL.in_even_slices(stored.union(batch.where(is_new).distinct()))
         behind = F.greatest(seconds_between("last_update", "newest_before"), F.lit(0.0))
-        judged = (
+        assessed = (
             self._BY_ARRIVAL.with_preceding(sequence, newest_before=(F.max, "last_update"))
             .where(is_new)
             .withColumns({"reports": F.lit(1), "out_of_order": (behind > 0).cast("int"), "max_behind_seconds": behind})
             .withColumnsRenamed({"last_update": "newest_update", "report_id": "last_report_id"})
         )
-        return self.table.combine(judged)
+        return self.table.combine(assessed)

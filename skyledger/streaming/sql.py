@@ -33,12 +33,12 @@ SELECT AircraftId AS aircraft_id, Squawk AS squawk, min(LastUpdate) AS start_tim
 FROM numbered GROUP BY AircraftId, Squawk, episode"""
 
 STREAM_OUT_OF_ORDER_REPORTS = f"""WITH {REPORTS},
-judged AS (
+assessed AS (
     SELECT *, {seconds("LastUpdate", "max(LastUpdate) OVER (PARTITION BY AircraftId ORDER BY report_id)")} AS behind
     FROM reports WHERE AircraftId IS NOT NULL AND LastUpdate <= received_at)
 SELECT AircraftId AS aircraft_id, count(*) AS reports, count(*) FILTER (behind > 0) AS out_of_order,
        max(behind) AS max_behind_seconds, max(LastUpdate) AS newest_update
-FROM judged GROUP BY ALL"""
+FROM assessed GROUP BY ALL"""
 
 STREAM_DELAY_COUNTS = f"""WITH {RECORDS}
 SELECT departure_date, {DELAY_SUMS} FROM (SELECT DISTINCT * FROM records) WHERE late_out + late_in > 0 GROUP BY ALL"""

@@ -40,9 +40,9 @@ def repair(reports: DataFrame) -> DataFrame:
     moments = identified.groupBy(*_MOMENT).agg(
         *[F.min_by(name, "report_id").alias(name) for name in _VALUES], in_several_places().alias("disputed")
     )
-    judged = checkpointed(_with_expectation(moments))
-    settled = _settle_undisputed(judged.where("NOT disputed"))
-    chosen = _settle_disputed(judged.where("disputed"), identified)
+    assessed = checkpointed(_with_expectation(moments))
+    settled = _settle_undisputed(assessed.where("NOT disputed"))
+    chosen = _settle_disputed(assessed.where("disputed"), identified)
     return settled.unionByName(chosen).selectExpr(
         *_MOMENT, "report_id", *place(), "coalesce(altitude, expected_altitude) AS altitude", "treatment"
     )

@@ -29,7 +29,7 @@ ODD_PLACES = [(math.nan, 1.0), (1.0, math.inf), (90.0, 180.0), (-90.0, -180.0),
 EXTREME_INTS = [-(2**31), 2**31 - 1, -1, 361]
 ODD_BODIES = [None, "", " \t\r\n", "[]", "{}", "null", "42", '"text"', "<html>", '{"data": null}', '{"data": []}']
 ODD_BODIES += ['{"data": {}}', '{"Data": [{}]}', '{"data": [null, {}]}', "[null]", "[{}, 3]"]
-ODD_BODIES += ["{'data': []}", '[{"a": 1']
+ODD_BODIES += ["{'data': []}", '{"data": [true, {"flightNumber": 5}]}', '[{"a": 1']
 
 
 class _Maker:

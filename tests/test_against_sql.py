@@ -3,10 +3,13 @@
 import importlib
 import importlib.util
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.catalogue import TOPICS, queries_of
 from skyledger.operators.joins import BROADCAST_LIMIT_SETTING
+from skyledger.schemas import TABLE_SCHEMAS
+from tests.builders import arrow_table
 from tests.comparing import assert_same_rows, column_types, run_sql
 
 SERIAL_IDS = ("id", "airport_id", "airline_id")
@@ -20,6 +23,8 @@ WITH_BROADCASTS = (
     "load_new_files_only",
     "nearest_airport",
 )
+# These return rows, or steer by a value that they compute first, even if there is no input.
+WITH_AN_EMPTY_CASE = ("airport_delay_rollup", "earliest_arrivals", "frequent_routes", "process_feeds", "upsert_flights")
 
 
 def _cases():
@@ -58,3 +63,10 @@ def test_on_awkward_tables_in_a_far_time_zone(spark, configure, awkward_dir, que
 def test_when_nothing_is_small_enough_to_broadcast(spark, configure, awkward_dir, query, sql):
     configure({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     _check(spark, query, sql, awkward_dir)
+
+
+@pytest.mark.parametrize(("query", "sql"), [case for case in _cases() if case.id in WITH_AN_EMPTY_CASE])
+def test_on_empty_tables(spark, tmp_path, query, sql):
+    for name in TABLE_SCHEMAS:
+        pq.write_table(arrow_table(name, []), tmp_path / f"{name}.parquet")
+    _check(spark, query, sql, str(tmp_path))

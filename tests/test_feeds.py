@@ -5,7 +5,7 @@ import json
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from skyledger.quality.deliveries import judge_files, quarantine_files, schema_drift
+from skyledger.quality.deliveries import assess_files, quarantine_files, schema_drift
 from skyledger.sources import feeds, replay
 from tests.builders import delivered, envelope, flight, table, update
 from tests.comparing import assert_same_rows, rows_of
@@ -26,6 +26,7 @@ POSITION_BODIES = {
 SCHEDULE_BODIES = {
     '{"data": [{"flightNumber": "0421", "serviceSuffix": 1}, null], "paging": {}}': [(None, "1"), NULLS],
     '{"data": [{"flightNumber": 1, "carrier": "XX", "statusDetails": {}}]} and more': [(1, None)],
+    '{"data": [{"flightNumber": 1}, 7, "x", [{}], {"flightNumber": 2}]}': [(1, None), NULLS, NULLS, NULLS, (2, None)],
     '{"data": [{"flightNumber": 1}]': [],
     '{"Data": [{"flightNumber": 1}]}': [],
     '{"data": null}': [],
@@ -72,9 +73,9 @@ def test_json_lines_and_failing_fast(spark, tmp_path):
 
 def test_verdicts_look_at_the_first_value_only(spark):
     bodies = ["[1, {}] rest", '{"a": 1, "a": 2}', "true rest", "[1,]"]
-    judged = judge_files(table(spark, "position_files", delivered(*bodies)), table(spark, "schedule_files", []))
+    assessed = assess_files(table(spark, "position_files", delivered(*bodies)), table(spark, "schedule_files", []))
     expected = [(1, "ok", 2), (2, "wrong_shape", None), (3, "wrong_shape", None), (4, "malformed", None)]
-    assert_same_rows(judged.select("file_id", "verdict", "records"), expected)
+    assert_same_rows(assessed.select("file_id", "verdict", "records"), expected)
 
 
 def test_faulty_files_are_quarantined_with_their_bodies(spark, tmp_path):
