@@ -1,6 +1,9 @@
 """Phases of flight, such as climb, cruise and approach, found by k-means."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ READINGS = {"altitude": (0, 60000), "speed": (0, 1000), "vspeed": (-10000, 10000
 # In standard deviations.
 _GRID_STEP = 0.1
 _WEIGHT_PIECES = 10_000
+_STARTS = 4
 
 
 def cluster_phases(reports: DataFrame, centres_path: str, phases: int = 5) -> DataFrame:
@@ -44,9 +48,20 @@ def _with_cluster(readings: DataFrame, clusters: int) -> DataFrame:
     cells = readings.groupBy(*[F.floor(value / _GRID_STEP) for value in scaled]).agg(
         array_to_vector(F.array(*map(F.avg, scaled))).alias("features"), F.count("*").alias("weight")
     )
-    k_means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster", maxIter=100, tol=1e-3, seed=0)
     # The choice of starting centres ignores weights, so a heavy cell is split into pieces to be seen as such.
     pieces = F.ceil(F.col("weight") * _WEIGHT_PIECES / count)
     split = cells.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
-    model = k_means.fit(checkpointed(split.select("features", (F.col("weight") / pieces).alias("weight"))))
+    model = _best_k_means(checkpointed(split.select("features", (F.col("weight") / pieces).alias("weight"))), clusters)
     return model.transform(readings.withColumn("features", array_to_vector(F.array(*scaled))))
+
+
+def _best_k_means(cells: DataFrame, clusters: int) -> KMeansModel:
+    """The tightest of several starts, run side by side: a single one often splits the cruise and misses a phase."""
+
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster", maxIter=100, tol=5e-3, seed=seed)
+        return k_means.fit(cells)
+
+    with ThreadPoolExecutor(_STARTS) as pool:
+        fits = [pool.submit(inheritable_thread_target(cells.sparkSession)(fit), seed) for seed in range(_STARTS)]
+    return min((fitted.result() for fitted in fits), key=lambda model: model.summary.trainingCost)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import status
 from skyledger.functions.codes import cleaned_mark
-from skyledger.operators.ordered import SLICE, Ordering
+from skyledger.operators.ordered import CUT_UP, SLICE, Ordering
 from skyledger.plans.flights import current_flights, keyed_records, newest_per_flight
 from skyledger.workspace import checkpointed
 
@@ -69,7 +69,7 @@ def delay_chains(records: DataFrame) -> DataFrame:
         ROTATIONS.with_neighbours(flights, previous=["arrival_airport_iata", "in_gate_timeliness"])
         .where(left_late | arrived_late)
         .withColumns({"left_late": left_late, "inherits": inherits})
-        .select("tail", SLICE, *ROTATIONS.order, "departure_airport_iata", "left_late", "inherits")
+        .select("tail", SLICE, CUT_UP, *ROTATIONS.order, "departure_airport_iata", "left_late", "inherits")
     )
     numbered = ROTATIONS.with_preceding(late, number=(F.sum, F.lit(1))).withColumn(
         "own_root", F.expr("IF(inherits, NULL, struct(number, record_id, departure_airport_iata))")

@@ -19,6 +19,8 @@ from skyledger.workspace import checkpointed
 
 SLICE = "slice"
 BORROWED = "borrowed"
+# Where this column is present and false, the key lies in one slice and needs no joining up.
+CUT_UP = "cut_up"
 
 # At one row per key and second, a time slice holds at most 21,600 rows.
 SLICE_SECONDS = 6 * HOUR
@@ -66,9 +68,12 @@ class Ordering:
         """
         rows = checkpointed(rows)
         wanted = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        position = F.struct(F.xxhash64(*self.keys).alias("key"), *self.order)
+        key = F.xxhash64(*self.keys)
+        position = F.struct(key.alias("key"), *self.order)
         drawn = rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).select(position.alias("cut"))
-        cuts = drawn.agg(F.expr("transform(sort_array(collect_list(cut)), cut -> to_json(cut))")).first()[0]
+        cut_keys, cuts = drawn.selectExpr(
+            "collect_set(cut.key)", "transform(sort_array(collect_list(cut)), cut -> to_json(cut))"
+        ).first()
         cuts_type = ArrayType(drawn.schema["cut"].dataType)
 
         # A binary search among the cuts, unrolled so that it is compiled. Each level adds a bit to the slice.
@@ -77,7 +82,7 @@ class Ordering:
             level = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cuts_type)
             passed = F.when(F.get(level, SLICE) <= F.col("position"), 1).otherwise(0)
             rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + passed)
-        return rows.drop("position")
+        return rows.drop("position").withColumn(CUT_UP, key.isin(cut_keys))
 
     def with_neighbours(
         self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = ()
@@ -93,7 +98,7 @@ class Ordering:
                 **{name: value.over(inside) for name, value, _ in wanted},
             }
         )
-        at_edge = F.col("opens_slice") | F.col("closes_slice")
+        at_edge = _is_cut_up(rows) & F.expr("opens_slice OR closes_slice")
         edges = local.where(at_edge).withColumns(
             {name: F.when(F.col(edge), value.over(across)).otherwise(F.col(name)) for name, value, edge in wanted}
         )
@@ -109,11 +114,12 @@ class Ordering:
         earlier_rows = self.within_slice.rowsBetween(Window.unboundedPreceding, -1)
         earlier_slices = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            rows.groupBy(*self.keys, SLICE)
+            rows.where(_is_cut_up(rows))
+            .groupBy(*self.keys, SLICE)
             .agg(*[total(value).alias(name) for name, (total, value) in totals.items()])
             .withColumns({name: total(name).over(earlier_slices) for name, (total, _) in totals.items()})
         )
-        return rows.join(carried.hint("merge"), [*self.keys, SLICE]).withColumns(
+        return rows.join(carried.hint("merge"), [*self.keys, SLICE], "left").withColumns(
             {name: combine[total](name, total(value).over(earlier_rows)) for name, (total, value) in totals.items()}
         )
 
@@ -141,3 +147,7 @@ class Ordering:
             .drop("run")
         )
         return pieces.where(complete).select(*self.keys, *totals).unionByName(joined_up)
+
+
+def _is_cut_up(rows: DataFrame) -> Column:
+    return F.col(CUT_UP) if CUT_UP in rows.columns else F.lit(True)

@@ -25,7 +25,8 @@ SEQUENCES = Ordering(["key"], ["step"])
 @pytest.fixture(scope="module")
 def sequences(spark):
     pick = random.Random(0).choice
-    rows = [(pick("hhhhabc"), step**3, pick([None, 1, 2, 7]), pick([True] + [False] * 9)) for step in range(900)]
+    keys = ["hot"] * 60 + [f"rare {number}" for number in range(60)]
+    rows = [(pick(keys), step**3, pick([None, 1, 2, 7]), pick([True] + [False] * 9)) for step in range(900)]
     return SEQUENCES.in_even_slices(frame(spark, "key string, step long, value long, opens boolean", rows))
 
 
