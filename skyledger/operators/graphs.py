@@ -5,15 +5,15 @@ hub costs no more than its edges. Lineage is cut in the shared folder between pa
 """
 
 from functools import reduce
+from itertools import cycle
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import broadcast_if_small, is_small
+from skyledger.operators.joins import broadcast_if_small, is_small, salted_join
 from skyledger.session import temporary_settings
-from skyledger.sinks.parquet import write_table
-from skyledger.workspace import checkpointed, new_folder
+from skyledger.workspace import checkpointed, stored
 
 _STEPS_PER_PASS = 12
 
@@ -101,7 +101,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .groupBy("source", F.col("beyond").alias("target"))
             .agg(F.lit(len(levels) + 1).alias("hops"), F.min("first_hop").alias("first_hop"))
         )
-        known = reduce(DataFrame.union, levels).hint("merge")
+        known = broadcast_if_small(reduce(DataFrame.union, levels).select("source", "target"))
         levels.append(checkpointed(reached.join(known, ["source", "target"], "left_anti")))
     return reduce(DataFrame.union, levels)
 
@@ -112,14 +112,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond", which shorten even a long chain in few passes.
     """
-    folder, passes = new_folder(edges.sparkSession, "components"), 0
     links = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low").where("high > low")
-    while True:
-        # A table, not a checkpoint: Spark's size estimate for it is real, and not a product of all earlier joins.
-        links = write_table(links.distinct(), f"{folder}/pass-{passes}")
+    for step in cycle((_small_star, _large_star)):
+        links = stored(links.distinct(), "components")
         if _only_stars(links):
             return links.toDF("node", "component")
-        links, passes = _small_star(_large_star(links)), passes + 1
+        links = step(links)
 
 
 def _only_stars(links: DataFrame) -> bool:
@@ -131,10 +129,10 @@ def _only_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's higher neighbours to its lowest neighbour."""
     lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low").distinct()
+    return salted_join(links, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    return links.join(lowest, "high").selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
+    return salted_join(links, lowest, ["high"]).selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")

@@ -1,15 +1,16 @@
 """Joins that suit the size and the skew of their inputs."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.skyledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
-MAX_SALTS = 1000
+MAX_HOT_KEYS = 10_000
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -42,11 +43,43 @@ def salted_join(
     Hot keys are spotted in a sample of ``rows``, or of ``like_rows``, a cheaper plan with about the
     same keys. The sample decides only where rows meet, never the result.
     """
-    salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
     types = dict(rows.dtypes)
     key = F.xxhash64(*[F.col(name).cast(types[name]) for name in keys])
-    sample = (rows if like_rows is None else like_rows).sample(0.01, seed=0).select(key.alias("key"))
-    is_hot = key.isin(sample.freqItems(["key"], support=0.5 / salts).first()[0])
-    dealt = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
-    copied = others.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+    salts = _salt_count(rows if like_rows is None else like_rows, key)
+    copied = others.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("salt", _salt(rows, salts)).join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def without_lone_keys(rows: DataFrame, key: str, like_rows: DataFrame | None = None) -> DataFrame:
+    """Thin out ``rows`` before a self-join, in one shuffle: every row whose integer ``key`` is shared stays.
+
+    Of the others nearly all go. Hot keys are spread as in ``salted_join``, and their rows stay uncounted.
+    """
+    salts = _salt_count(rows if like_rows is None else like_rows, F.xxhash64(key))
+    sharers = F.count("*").over(Window.partitionBy("salted_key"))
+    # The salt is folded into the key and out again, so that the shuffle carries the key only once.
+    return (
+        rows.withColumn("salt", F.when(salts > 1, _salt(rows, salts) + 1).otherwise(0))
+        .withColumn("salted_key", F.col(key).bitwiseXOR(F.col("salt")))
+        .withColumn("sharers", sharers)
+        .where("sharers > 1 OR salt > 0")
+        .withColumn(key, F.expr("salted_key ^ salt"))
+        .select(*rows.columns)
+    )
+
+
+def _salt_count(rows: DataFrame, key: Column) -> Column:
+    """Into how many parts the rows of a hashed ``key`` are split, so that none exceeds half a task's share."""
+    parts = 2 * shuffle_partitions(rows.sparkSession)
+    counts = rows.sample(0.02, seed=0).select(key.alias("key")).rollup("key").count()
+    # The first row of the roll-up is the total. Fewer than three sightings are no evidence.
+    top = counts.where("count >= 3").orderBy(F.desc("count"), "key").limit(min(parts, MAX_HOT_KEYS) + 1).collect()
+    hot = {value: math.ceil(parts * count / top[0][1]) for value, count in top[1:] if parts * count > top[0][1]}
+    if not hot:
+        return F.lit(1)
+    by_key = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})")
+    return F.when(key.isin(*hot), by_key[key]).otherwise(1)
+
+
+def _salt(rows: DataFrame, salts: Column) -> Column:
+    return F.when(salts > 1, F.pmod(F.hash(*rows.columns), salts)).otherwise(0)

@@ -5,7 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.session import is_single_process
+from skyledger.session import is_single_process, temporary_settings
+from skyledger.sinks.parquet import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,3 +37,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once, into a new table in the shared folder, and free the shuffle files that this took.
+
+    Unlike a checkpoint, the table is compressed, can be read by column, and has a true size estimate.
+    """
+    with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return write_table(rows, new_folder(rows.sparkSession, label))
