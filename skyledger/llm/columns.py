@@ -19,6 +19,11 @@ def document_key() -> Column:
     )
 
 
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """``document`` and ``text``. Taking the key before any explode hashes the text once, not once per piece."""
+    return documents.select(document_key(), "text")
+
+
 def keyed_rows(documents: DataFrame) -> DataFrame:
     """``document`` and ``row``, a struct that keeps the caller's columns apart from an operator's own."""
     return documents.select(document_key(), F.struct("*").alias("row"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Words, gram_hashes, lists_of, map_texts, structs_of
-from skyledger.llm.columns import document_key, keyed_rows, let
+from skyledger.llm.columns import document_key, keyed_rows, keyed_texts, let
 from skyledger.operators.joins import skew_safe_join
 from skyledger.workspace import stored
 
@@ -86,12 +86,12 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
     if not seeds.is_lossless():
         raise ValueError(f"These masks would miss some overlaps: {seeds}")
 
-    def seeded(rows: DataFrame, key: Column | str, table: Broadcast | None = None) -> DataFrame:
+    def seeded(rows: DataFrame, key: str, table: Broadcast | None = None) -> DataFrame:
         listed = map_texts("text", partial(_seeds_of, seeds=seeds, table=table), _SEEDS)
         return stored(rows.select(key, F.inline(listed)), "seeds")
 
     items = seeded(benchmark, "item_id").selectExpr("seed", "item_id", "n_words AS item_words", "context AS expected")
-    hits = skew_safe_join(seeded(documents, document_key(), _bit_table(items)), items, ["seed"])
+    hits = skew_safe_join(seeded(keyed_texts(documents), "document", _bit_table(items)), items, ["seed"])
     width = F.least(F.lit(seeds.window), "item_words")
     windows = hits.select(
         "document", "item_id", width.alias("width"), F.explode(_verified_starts(width, seeds)).alias("first_word")

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import document_key, keyed_rows
+from skyledger.llm.columns import document_key, keyed_rows, keyed_texts
 from skyledger.llm.signatures import PartEnum
 from skyledger.operators.graphs import connected_components
 from skyledger.operators.joins import salted_join, without_lone_keys
@@ -77,7 +77,7 @@ def _components(documents: DataFrame, sketches: DataFrame, sets: DataFrame, sche
     """``node`` and ``component`` for the sets that are connected to a lower one."""
     buckets = _buckets(sketches, sets)
     candidates = sets.join(buckets.select("node").distinct().hint("merge"), "node", "left_semi")
-    texts = documents.select(document_key(), "text").join(candidates.hint("merge"), "document")
+    texts = keyed_texts(documents).join(candidates.hint("merge"), "document")
     shingles = stored(
         texts.dropDuplicates(["document"]).select("node", scheme.shingles("text").alias("shingles")), "shingles"
     )

@@ -9,7 +9,7 @@ of a variant, never all of them, and goes once the edit distance between the two
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import WORD, document_key, keyed_rows, let, unpacked
+from skyledger.llm.columns import WORD, keyed_rows, keyed_texts, let, unpacked
 from skyledger.operators.joins import salted_join, without_lone_keys
 from skyledger.workspace import stored
 
@@ -47,7 +47,7 @@ def dedupe_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 6) -
 
 def _first_occurrences(documents: DataFrame, min_words: int) -> DataFrame:
     """The earliest ``line`` of each sequence of words, told apart by 128 bits of hash, with its ``anchors``."""
-    lines = documents.select(document_key(), F.posexplode(F.transform(F.split("text", "\n"), _words)))
+    lines = keyed_texts(documents).select("document", F.posexplode(F.transform(F.split("text", "\n"), _words)))
     described = lines.toDF("document", "number", "words").where("size(words) > 0").select(
         F.struct("document", "number").alias("line"),
         F.xxhash64("words").alias("hash"),
@@ -81,7 +81,7 @@ def _suspects(documents: DataFrame, firsts: DataFrame) -> DataFrame:
             "numbers", lambda number: F.struct(number.alias("number"), lines[number].alias("content"))
         ),
     )
-    lines = documents.select(document_key(), "text").join(wanted.hint("merge"), "document")
+    lines = keyed_texts(documents).join(wanted.hint("merge"), "document")
     lines = lines.select("document", F.inline(picked)).select(F.struct("document", "number").alias("line"), "content")
     return stored(lines, "suspect-lines")
 

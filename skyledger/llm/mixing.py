@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import WORD, document_key, let, or_empty
+from skyledger.llm.columns import WORD, document_key, keyed_texts, let, or_empty
 from skyledger.operators.joins import skew_safe_join
 from skyledger.operators.ordered import SLICE, Ordering
 from skyledger.session import shuffle_partitions
@@ -55,7 +55,7 @@ class Mix(NamedTuple):
 
             return F.transform("pieces", lambda piece: piece.withField("text", text_of(piece)))
 
-        joined = documents.select(document_key(), "text").join(wanted.hint("merge"), "document")
+        joined = keyed_texts(documents).join(wanted.hint("merge"), "document")
         return joined.select(F.inline(let(F.regexp_extract_all("text", F.lit(rf"\s*{WORD}\s*"), 0), cut)))
 
 
