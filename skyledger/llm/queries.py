@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import benchmark_overlaps
 from skyledger.llm.jaccard import near_duplicate_groups
+from skyledger.llm.licenses import scan_licenses
 from skyledger.llm.lines import dedupe_lines
 from skyledger.llm.mixing import Mix, plan_mix, repeating
 from skyledger.llm.quality import QualityModel, fit_quality_model, trusted_sample, with_quality
 from skyledger.llm.tables import read_table
+from skyledger.llm.tokens import read_vocabulary, with_token_counts
 
 # A third of the documents, whose labels are kept for measuring the classifier.
 _HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+# The notices whose exact occurrences the license report counts.
+_BASE_PHRASES = ["under the mit license", "apache license version 2", "cc by nc"]
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +40,32 @@ def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, with the count, places and labels of the three base phrases."""
+    base = F.filter("spans", lambda span: span["template"].isin(_BASE_PHRASES) & (span["similarity"] == 1))
+    return scan_licenses(read_table(spark, data_dir, "documents")).withColumn("base", base).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "bigint(array_min(base.first_word)) AS first_word",
+        "bigint(array_max(base.first_word)) AS last_word",
+        "array_join(array_distinct(base.label), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the benchmark passages that it holds."""
     return benchmark_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's pre-tokens and tokens under a SentencePiece vocabulary."""
+    counted = with_token_counts(read_table(spark, data_dir, "documents"), read_vocabulary(model_path))
+    return counted.select("doc_id", "n_pre_tokens", "n_tokens")
+
+
 def quality_model_from_labels(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Trust the documents labelled 1 outside the held-out third, and take all documents as unlabelled."""
     trusted_ids = labels.where((F.col("quality") == 1) & ~F.expr(_HELD_OUT))
