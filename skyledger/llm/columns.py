@@ -1,7 +1,6 @@
 """Column expressions that several operators share."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)
-    return rows.select(F.inline(F.array(row)))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def or_empty(text: Column | str) -> Column:
@@ -45,8 +44,3 @@ def or_empty(text: Column | str) -> Column:
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z, and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row. Spark would compute it per element inside a lambda."""
-    return F.transform(F.array(value), body)[0]

@@ -16,8 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.arrays import let
 from skyledger.llm.batches import Words, gram_hashes, lists_of, map_texts, structs_of
-from skyledger.llm.columns import document_key, keyed_rows, keyed_texts, let
+from skyledger.llm.columns import document_key, keyed_rows, keyed_texts
 from skyledger.operators.joins import skew_safe_join
 from skyledger.workspace import stored
 

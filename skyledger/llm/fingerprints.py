@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import let, or_empty
+from skyledger.functions.arrays import let
+from skyledger.llm.columns import or_empty
 
 LANES = 128
 _HEX_DIGITS = 8

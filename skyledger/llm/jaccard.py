@@ -133,7 +133,7 @@ def _unsettled_members(buckets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _rare_prefixes(shingles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``node`` with its ``size`` and every ``shingle`` that can be the rarest that it shares with a similar set.
+    """Each ``node`` with its ``size`` and every shingle that can be the ``rarest`` one shared with a similar set.
 
     All rarer shingles are then unshared, which bounds the overlap. ``reach`` is the size of the
     largest partner for which the shingles that remain are enough.
@@ -146,7 +146,7 @@ def _rare_prefixes(shingles: DataFrame, threshold: Fraction) -> DataFrame:
     return stored(
         salted_join(held, holders, ["shingle"])
         .withColumn("remaining", F.row_number().over(commonest_first))
-        .selectExpr("shingle", "node", "size", f"remaining * {whole + shared}L DIV {shared} - size AS reach")
+        .selectExpr("shingle AS rarest", "node", "size", f"remaining * {whole + shared}L DIV {shared} - size AS reach")
         .where(f"reach * {whole}L >= size * {shared}L"),
         "prefixes",
     )
@@ -155,9 +155,9 @@ def _rare_prefixes(shingles: DataFrame, threshold: Fraction) -> DataFrame:
 def _pairs_with_centres(prefixes: DataFrame) -> DataFrame:
     """Pair the holders of a shingle with the one that has the fewest rare shingles, which ties up dense groups."""
     central = F.struct(F.expr("reach - size"), F.expr("node AS partner"), "size", "reach")
-    centres = prefixes.where("reach >= size").groupBy("shingle").agg(F.max(central).alias("centre"))
+    centres = prefixes.where("reach >= size").groupBy("rarest").agg(F.max(central).alias("centre"))
     return (
-        salted_join(prefixes, centres, ["shingle"])
+        salted_join(prefixes, centres, ["rarest"])
         .where("reach >= centre.size AND centre.reach >= size")
         .select("node", "centre.partner")
     )
@@ -172,12 +172,12 @@ def _pairs_across(components: DataFrame, prefixes: DataFrame) -> DataFrame:
     labelled = prefixes.join(components.hint("merge"), "node", "left")
     labelled = stored(labelled.withColumn("component", F.coalesce("component", "node")), "labelled-prefixes")
     partners = labelled.where("reach >= size").selectExpr(
-        "shingle", "size AS its_size", "reach AS its_reach", "node AS partner", "component AS its_component"
+        "rarest", "size AS its_size", "reach AS its_reach", "node AS partner", "component AS its_component"
     )
-    alike = ["shingle", "its_size", "its_reach"]
+    alike = ["rarest", "its_size", "its_reach"]
     classes = partners.groupBy(*alike).agg(F.min("its_component").alias("low"), F.max("its_component").alias("high"))
     probes = stored(
-        salted_join(labelled, classes, ["shingle"])
+        salted_join(labelled, classes, ["rarest"])
         .where("its_size <= least(size, reach) AND size <= its_reach AND (component <> low OR component <> high)")
         .select(*alike, "node", "component"),
         "probes",

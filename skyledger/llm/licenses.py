@@ -13,7 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import ascii_lower, document_key, keyed_texts, let, or_empty
+from skyledger.functions.arrays import let
+from skyledger.llm.columns import ascii_lower, document_key, keyed_texts, or_empty
 from skyledger.llm.license_notices import NOTICES
 from skyledger.operators.joins import broadcast_if_small, skew_safe_join
 from skyledger.workspace import stored

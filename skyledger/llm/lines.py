@@ -9,7 +9,8 @@ of a variant, never all of them, and goes once the edit distance between the two
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import WORD, keyed_rows, keyed_texts, let, unpacked
+from skyledger.functions.arrays import let
+from skyledger.llm.columns import WORD, keyed_rows, keyed_texts, unpacked
 from skyledger.operators.joins import salted_join, without_lone_keys
 from skyledger.workspace import stored
 
@@ -41,7 +42,8 @@ def dedupe_lines(documents: DataFrame, max_edits: int = 1, min_words: int = 6) -
         n_lines = F.zeroifnull(F.array_size(F.filter(lines, lambda line: line.rlike(WORD)))).cast("long")
         return F.struct(text.alias("text"), n_lines.alias("n_lines"), F.array_size(numbers).alias("n_kept"))
 
-    rows = rows.select("row", F.inline(F.transform(F.array(F.split("row.text", "\n")), cleared)))
+    rows = rows.withColumn("lines", F.split("row.text", "\n"))
+    rows = rows.select("row", F.inline(F.transform(F.array("lines"), cleared)))
     return unpacked(rows, text=F.col("text"), n_lines=F.col("n_lines"), n_removed=F.expr("n_lines - n_kept"))
 
 

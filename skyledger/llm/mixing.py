@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import WORD, document_key, keyed_texts, let, or_empty
+from skyledger.functions.arrays import let
+from skyledger.llm.columns import WORD, document_key, keyed_texts, or_empty
 from skyledger.operators.joins import skew_safe_join
 from skyledger.operators.ordered import SLICE, Ordering
 from skyledger.session import shuffle_partitions

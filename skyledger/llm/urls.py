@@ -5,8 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.arrays import let
 from skyledger.llm.boosting import BoostedTrees, fit_trees
-from skyledger.llm.columns import ascii_lower, let, or_empty, unpacked
+from skyledger.llm.columns import ascii_lower, or_empty, unpacked
 from skyledger.operators.joins import salted_join, skew_safe_join
 from skyledger.workspace import stored
 
