@@ -31,7 +31,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
-    return deduped.where("n_removed < n_lines OR n_lines = 0").select(F.inline(F.array(row)))
+    return deduped.where("n_removed < n_lines OR n_lines = 0").select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
