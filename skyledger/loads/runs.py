@@ -25,7 +25,7 @@ from skyledger.sinks.batches import checked_batch_name
 from skyledger.sources.feeds import read_positions, read_schedule
 
 PREVIEW_ROWS = 20
-_JSON_BYTES_PER_TASK = 1 << 30
+_JSON_BYTES_PER_TASK = 128 << 20
 
 _log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ class Outcome:
 
 @dataclass(frozen=True)
 class RunInput:
-    """The files of a run: those at both paths that were last changed before a UTC time."""
+    """The files of a run: those at or below both paths that were last changed before a UTC time."""
 
     positions_path: str
     schedule_path: str

@@ -4,14 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.schemas import FLIGHT_RECORD, POSITION_REPORT
-from skyledger.sources.feeds import STRICT_JSON, is_blank
+from skyledger.sources.feeds import STRICT_JSON, STRING_MARK, is_blank, with_strings_marked
 from skyledger.workspace import checkpointed
 
 FAULTY_VERDICTS = ("empty", "malformed", "wrong_shape")
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_MARK = "s"
-
 
 def assess_files(position_files: DataFrame, schedule_files: DataFrame) -> DataFrame:
     """Each file with its ``feed``, ``verdict``, number of ``records``, ``body_bytes`` and ``body``.
@@ -47,28 +44,17 @@ def quarantine_files(position_files: DataFrame, schedule_files: DataFrame, path:
 
 def schema_drift(position_files: DataFrame, schedule_files: DataFrame) -> DataFrame:
     """The keys that records really have and the JSON kinds of their values, declared or not."""
-    # Spark returns "12" and 12 as the same text. A mark at the start of every string, keys
-    # included, tells them apart.
-    marked_body = F.regexp_replace("body", _JSON_STRING, f'"{_MARK}$1"')
-    files = _with_elements(position_files, schedule_files, marked_body, f"{_MARK}data")
-    fields = files.select("feed", "file_id", F.explode_outer("elements").alias("record")).select(
-        "feed", "file_id", F.explode(F.from_json("record", "map<string, string>", STRICT_JSON))
-    )
-    kind = F.expr(
-        f"""CASE WHEN value IS NULL THEN 'null'
-                 WHEN startswith(value, '{_MARK}') THEN 'string'
-                 WHEN startswith(value, '[') THEN 'array'
-                 WHEN startswith(value, '{{') THEN 'object'
-                 WHEN value IN ('true', 'false') THEN 'boolean'
-                 WHEN value RLIKE '^-?[0-9]+$' THEN 'integer'
-                 ELSE 'decimal' END"""
-    )
-    counted = fields.groupBy("feed", "key", kind.alias("kind")).agg(
+    files = _with_elements(position_files, schedule_files, with_strings_marked("body"), f"{STRING_MARK}data")
+    members = F.from_json("record", "map<string, string>", STRICT_JSON)
+    # A key that a record holds twice counts once for each kind.
+    kinds = F.array_distinct(F.transform(F.map_entries(members), _key_and_kind))
+    fields = files.select("feed", "file_id", F.explode_outer("elements").alias("record"))
+    counted = fields.select("feed", "file_id", F.inline(kinds)).groupBy("feed", "key", "kind").agg(
         F.count("*").alias("records"),
         F.count_distinct("file_id").alias("files"),
         F.min("file_id").alias("first_file_id"),
     )
-    name = F.substr("key", F.lit(len(_MARK) + 1))
+    name = F.substr("key", F.lit(len(STRING_MARK) + 1))
     declared = F.when(F.col("feed") == "positions", name.isin(POSITION_REPORT.names)).otherwise(
         name.isin(FLIGHT_RECORD.names)
     )
@@ -77,6 +63,20 @@ def schema_drift(position_files: DataFrame, schedule_files: DataFrame) -> DataFr
     )
 
 
+def _key_and_kind(member: Column) -> Column:
+    value = member["value"]
+    kind = (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(STRING_MARK), "string")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike("^-?[0-9]+$"), "integer")
+        .otherwise("decimal")
+    )
+    return F.struct(member["key"].alias("key"), kind.alias("kind"))
+
+
 def _with_elements(position_files: DataFrame, schedule_files: DataFrame, text: Column, data_key: str) -> DataFrame:
     """Both feeds' files with ``elements``, the JSON texts in their array of records, or null."""
     in_array = F.from_json(text, "array<string>", STRICT_JSON)

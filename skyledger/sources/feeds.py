@@ -2,7 +2,8 @@
 
 A position file is an array of reports. A schedule file is an object whose ``data`` array holds
 flight records. Unknown keys are ignored, and a missing or wrongly typed field is null, except
-that a text field takes any value as text.
+that a text field takes any value as text. A file is read as one body and goes through the same
+decoder as an archived body, so the two always give the same rows.
 """
 
 from collections.abc import Iterable
@@ -12,38 +13,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
+from skyledger.functions.arrays import let
 from skyledger.functions.times import from_epoch_seconds
 from skyledger.schemas import POSITION_JSON, schedule_envelope
 
 # Spark accepts these two extensions of JSON unless told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_FILE_OPTIONS = {**STRICT_JSON, "multiLine": "true"}
+STRING_MARK = "s"
+# By default a stream passes over files that are a week older than the newest.
+ANY_FILE_AGE = "365000d"
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_UPDATES = "statusDetails"
 
-def read_positions(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """One row per report in the JSON files at ``path``; a malformed file gives one row of nulls.
 
-    ``options`` go to Spark's JSON reader: ``multiLine="false"`` reads JSON Lines, and
-    ``mode="FAILFAST"`` raises on the first bad value.
+def read_positions(spark: SparkSession, path: str, mode: str = "PERMISSIVE", **options: str) -> DataFrame:
+    """One row per report in the JSON files at or below ``path``; a malformed file gives one row of nulls.
+
+    ``mode="FAILFAST"`` raises on the first bad value instead. ``multiLine="false"`` reads JSON Lines,
+    and other ``options``, such as ``pathGlobFilter``, go to Spark's file reader.
     """
-    return _position_files(spark.read, path, options)
+    return decode_positions(_bodies(spark.read, path, **options), mode)
 
 
-def stream_positions(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Like ``read_positions``, as a stream of the files that land at ``path``."""
-    return _position_files(spark.readStream, path, options)
+def stream_positions(spark: SparkSession, path: str, mode: str = "PERMISSIVE", **options: str) -> DataFrame:
+    """Like ``read_positions``, as a stream of the files that land at ``path``, however old they are."""
+    return decode_positions(_bodies(spark.readStream, path, **{"maxFileAge": ANY_FILE_AGE, **options}), mode)
 
 
-def read_schedule(spark: SparkSession, path: str, fields: Iterable[str] | None = None, **options: str) -> DataFrame:
-    """One row per flight record in the JSON files at ``path``; a malformed file gives none.
+def read_schedule(
+    spark: SparkSession, path: str, fields: Iterable[str] | None = None, mode: str = "PERMISSIVE", **options: str
+) -> DataFrame:
+    """One row per flight record in the JSON files at or below ``path``; a malformed file gives none.
 
-    ``fields`` are the dotted paths to parse, by default all; ``options`` are as for positions.
+    ``fields`` are the dotted paths to parse, by default all; ``mode`` and ``options`` are as for positions.
     """
-    envelope = schedule_envelope(fields)
-    # Spark puts the text of a file that it could not read in full into the extra column.
-    reader = spark.read.schema(StructType([*envelope]).add("body", "string")).options(**_FILE_OPTIONS | options)
-    envelopes = reader.json(path, columnNameOfCorruptRecord="body")
-    return envelopes.select(F.inline(F.coalesce("data", _records_one_by_one(envelope))))
+    return _bodies(spark.read, path, **options).select(F.inline(schedule_records(fields, mode)))
 
 
 def is_blank(body: str = "body") -> Column:
@@ -51,30 +56,52 @@ def is_blank(body: str = "body") -> Column:
     return F.isnull(body) | F.rlike(body, F.lit(r"\A[ \t\r\n]*+\z"))
 
 
-def decode_raw_positions(files: DataFrame) -> DataFrame:
-    """``file_id`` and each report of its ``body``, with ``LastUpdate`` still in epoch seconds.
+def with_strings_marked(text: Column | str) -> Column:
+    """JSON text with ``STRING_MARK`` at the start of every string, keys included.
+
+    Read as text, ``"12"`` and ``12`` are the same to Spark. The mark tells them apart.
+    """
+    return F.regexp_replace(text, _JSON_STRING, f'"{STRING_MARK}$1"')
+
+
+def decode_raw_positions(files: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
+    """Any ``file_id``, and each report of the ``body`` with ``LastUpdate`` still in epoch seconds.
 
     A blank body gives no rows. Any other body that is not an object or an array of objects gives
-    one row of nulls, as it does when read from a file.
+    one row of nulls.
     """
 
     def whole_or_null_row(reports: Column) -> Column:
         return F.when(F.forall(reports, F.isnotnull), reports).otherwise(F.array(F.lit(None).cast(POSITION_JSON)))
 
-    # Passing the parsed value through a lambda keeps Spark from parsing it once for each use.
-    parsed = F.array(F.from_json("body", ArrayType(POSITION_JSON), STRICT_JSON))
-    return files.where(~is_blank()).select("file_id", F.inline(F.transform(parsed, whole_or_null_row)[0]))
+    reports = let(F.from_json("body", ArrayType(POSITION_JSON), {**STRICT_JSON, "mode": mode}), whole_or_null_row)
+    return files.where(~is_blank()).select(*({"file_id"} & set(files.columns)), F.inline(reports))
 
 
-def decode_positions(files: DataFrame) -> DataFrame:
-    """``file_id`` and each report of its ``body``."""
-    return _with_report_time(decode_raw_positions(files))
+def decode_positions(files: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
+    """Any ``file_id``, and each report of the ``body``."""
+    return decode_raw_positions(files, mode).withColumn("LastUpdate", from_epoch_seconds("LastUpdate"))
 
 
-def schedule_records(fields: Iterable[str] | None = None) -> Column:
-    """The array of flight records in ``body``; null unless it is an object with a ``data`` array."""
+def schedule_records(fields: Iterable[str] | None = None, mode: str = "PERMISSIVE") -> Column:
+    """The array of flight records in ``body``; null unless it is an object with a ``data`` array.
+
+    A record or status update that is no object is null. Spark would give up on its whole array, so a
+    body in which that has happened is decoded again, element by element.
+    """
     envelope = schedule_envelope(fields)
-    return F.coalesce(F.from_json("body", envelope, STRICT_JSON)["data"], _records_one_by_one(envelope))
+    record = envelope["data"].dataType.elementType
+
+    def complete(parsed: Column) -> Column:
+        is_intact = parsed["data"].isNotNull()
+        if _UPDATES in record.names:
+            as_sent = F.from_json("body", f"data array<struct<{_UPDATES}: array<string>>>", STRICT_JSON)
+            lengths = [F.transform(side["data"][_UPDATES], F.array_size) for side in (parsed, as_sent)]
+            is_intact &= F.equal_null(*lengths)
+        return F.when(parsed["flawed"].isNull() | is_intact, parsed["data"]).otherwise(_records_one_by_one(record))
+
+    options = {**STRICT_JSON, "mode": mode, "columnNameOfCorruptRecord": "flawed"}
+    return let(F.from_json("body", StructType([*envelope]).add("flawed", "string"), options), complete)
 
 
 def decode_schedule(files: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
@@ -83,15 +110,37 @@ def decode_schedule(files: DataFrame, fields: Iterable[str] | None = None) -> Da
     return files.select("file_id", records).select("file_id", "record_index", "record.*")
 
 
-def _records_one_by_one(envelope: StructType) -> Column:
-    """Spark gives up on a whole array if one element is no object. This slower way makes just that one null."""
-    elements = F.from_json("body", "data array<string>", STRICT_JSON)["data"]
-    return F.transform(elements, lambda text: F.from_json(text, envelope["data"].dataType.elementType, STRICT_JSON))
+def _records_one_by_one(record: StructType) -> Column:
+    others = StructType([field for field in record if field.name != _UPDATES])
+
+    def decoded(text: Column) -> Column:
+        def member(parsed: Column, name: str) -> Column:
+            if name != _UPDATES:
+                return parsed[name]
+            update = record[name].dataType.elementType
+            return F.transform(_object_texts(text, name), lambda element: F.from_json(element, update, STRICT_JSON))
+
+        return let(
+            F.from_json(text, others, STRICT_JSON),
+            lambda parsed: F.when(text.isNotNull(), F.struct(*[member(parsed, n).alias(n) for n in record.names])),
+        )
+
+    return F.transform(_object_texts(F.col("body"), "data"), decoded)
+
+
+def _object_texts(text: Column, key: str) -> Column:
+    """The elements of the array under ``key`` as JSON texts, with null for those that are no objects."""
 
+    def elements(source: Column, name: str) -> Column:
+        return F.from_json(source, f"{name} array<string>", STRICT_JSON)[name]
 
-def _position_files(reader: DataFrameReader | DataStreamReader, path: str, options: dict[str, str]) -> DataFrame:
-    return _with_report_time(reader.schema(POSITION_JSON).options(**_FILE_OPTIONS | options).json(path))
+    return F.zip_with(
+        elements(text, key),
+        elements(with_strings_marked(text), STRING_MARK + key),
+        lambda element, marked: F.when(marked.startswith("{"), element),
+    )
 
 
-def _with_report_time(reports: DataFrame) -> DataFrame:
-    return reports.withColumn("LastUpdate", from_epoch_seconds("LastUpdate"))
+def _bodies(reader: DataFrameReader | DataStreamReader, path: str, **options: str) -> DataFrame:
+    options = {"wholetext": options.pop("multiLine", "true"), "recursiveFileLookup": "true", **options}
+    return reader.load(path, "text", **options).toDF("body")

@@ -18,6 +18,7 @@ POSITION_BODIES = {
     '[{"AircraftId": "A"}, {"AircraftId": "B': [NULLS],
     '[{"AircraftId": "A"}, null]': [NULLS],
     "[{'AircraftId': 'A'}]": [NULLS],
+    '\ufeff[{"AircraftId": "A"}]': [NULLS],
     "timed out": [NULLS],
     "[]": [],
     " \n": [],
@@ -27,6 +28,9 @@ SCHEDULE_BODIES = {
     '{"data": [{"flightNumber": "0421", "serviceSuffix": 1}, null], "paging": {}}': [(None, "1"), NULLS],
     '{"data": [{"flightNumber": 1, "carrier": "XX", "statusDetails": {}}]} and more': [(1, None)],
     '{"data": [{"flightNumber": 1}, 7, "x", [{}], {"flightNumber": 2}]}': [(1, None), NULLS, NULLS, NULLS, (2, None)],
+    r'{"data": ["{\"flightNumber\": 77}", {"flightNumber": 2}]}': [NULLS, (2, None)],
+    '[{"data": [{"flightNumber": 1}]}]': [],
+    '\ufeff{"data": [{"flightNumber": 1}]}': [],
     '{"data": [{"flightNumber": 1}]': [],
     '{"Data": [{"flightNumber": 1}]}': [],
     '{"data": null}': [],
@@ -50,6 +54,20 @@ def test_schedule_bodies(spark, tmp_path, body, expected):
         assert_same_rows(records.select("flightNumber", "serviceSuffix"), expected)
 
 
+def test_a_number_in_a_text_field_reads_alike_from_files_and_bodies(spark, tmp_path):
+    files = table(spark, "schedule_files", delivered('{"data": [{"serviceSuffix": 1.50, "flightType": [1e3]}]}'))
+    from_files = feeds.read_schedule(spark, replay.land_bodies(files, str(tmp_path)))
+    assert rows_of(from_files) == rows_of(feeds.decode_schedule(files).drop("file_id", "record_index"))
+
+
+@pytest.mark.parametrize("stray", [7, '{"state": "x"}', [{"state": "x"}], True, ""])
+def test_only_the_update_that_is_no_object_is_lost(spark, stray):
+    spoilt = {"statusDetails": [update(state="a"), stray, update(state="b")], "flightNumber": 1}
+    files = table(spark, "schedule_files", delivered(envelope(spoilt, flight(update(state="c"), number=2), None)))
+    decoded = feeds.decode_schedule(files).select("flightNumber", "statusDetails.state")
+    assert_same_rows(decoded, [(1, ["a", None, "b"]), (2, ["c"]), NULLS])
+
+
 def test_every_declared_field_survives_json(spark, sample_dir):
     records = spark.read.parquet(f"{sample_dir}/schedule_flights.parquet").drop("record_id", "received_at")
     files = records.selectExpr("0L AS file_id", "to_json(struct(array(struct(*)) AS data)) AS body")
@@ -92,6 +110,12 @@ def test_drift_tells_kinds_apart_by_how_they_are_written(spark):
     assert_same_rows(drift.select("field_name", "kind"), kinds.items())
 
 
+def test_drift_counts_a_record_once_for_a_repeated_key(spark):
+    files = table(spark, "position_files", delivered('[{"a": 1, "a": 2, "a": null}]'))
+    drift = schema_drift(files, table(spark, "schedule_files", []))
+    assert_same_rows(drift.select("kind", "records"), [("integer", 1), ("null", 1)])
+
+
 def test_drift_copes_with_a_megabyte_of_escapes(spark):
     files = table(spark, "position_files", delivered(json.dumps([{"Callsign": 'x"\n' * 300_000}])))
     assert rows_of(schema_drift(files, table(spark, "schedule_files", [])).select("kind")) == [("string",)]
