@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skyledger.catalogue import TOPICS, all_queries, queries_of
+from skyledger.loads.prepared import create_tables
 from skyledger.loads.runs import Outcome, load_feeds, resume_load
 from skyledger.loads.store import MissingTableError, Store
 from skyledger.loads.targets import DELAYED_FLIGHTS, TARGETS
@@ -25,7 +26,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store = argparse.ArgumentParser(add_help=False)
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument(
+        "--jdbc-option",
+        action="append",
+        default=[],
+        type=_name_and_value,
+        metavar="NAME=VALUE",
+        help="one of Spark's JDBC options, such as driver, batchsize or numPartitions; may be repeated",
+    )
+    store = argparse.ArgumentParser(add_help=False, parents=[database])
     store.add_argument("--store", required=True, help="folder of the loaded tables")
     store.add_argument("--jdbc-url", help="database that also holds them")
     output = argparse.ArgumentParser(add_help=False)
@@ -41,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=run)
         return subparser
 
+    command("create-tables", _create_tables, database).add_argument("--jdbc-url", required=True, help="the database")
     load = command("load", _load, store)
     load.add_argument("--positions", required=True, help="JSON file, folder or pattern of position reports")
     load.add_argument("--schedule", required=True, help="JSON file, folder or pattern of flight records")
@@ -54,6 +65,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _name_and_value(option: str) -> tuple[str, str]:
+    name, equals, value = option.partition("=")
+    if not name or not equals:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
+def _create_tables(arguments: argparse.Namespace) -> int:
+    """Make the five tables in a database, with unquoted names."""
+    create_tables(build_session(), _database(arguments))
+    return 0
+
+
 def _load(arguments: argparse.Namespace) -> int:
     """Append both JSON feeds to the five tables."""
     return _report(load_feeds(_store(arguments), arguments.positions, arguments.schedule))
@@ -87,9 +111,12 @@ def _list(_: argparse.Namespace) -> int:
     return 0
 
 
+def _database(arguments: argparse.Namespace) -> Database:
+    return Database(arguments.jdbc_url, credentials_from_environment() | dict(arguments.jdbc_option))
+
+
 def _store(arguments: argparse.Namespace) -> Store:
-    database = Database(arguments.jdbc_url, credentials_from_environment()) if arguments.jdbc_url else None
-    return Store(build_session(), arguments.store, database)
+    return Store(build_session(), arguments.store, _database(arguments) if arguments.jdbc_url else None)
 
 
 def _report(outcome: Outcome) -> int:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.codes import on_ground
 from skyledger.functions.times import from_epoch_seconds
-from skyledger.loads import runs, targets
+from skyledger.loads import prepared, runs, targets
 from skyledger.loads.incremental import IncrementalScheduleLoad
 from skyledger.loads.store import Store
 from skyledger.loads.targets import SCHEDULE_FIELDS, Target, schedule_extract
 from skyledger.plans.flights import describe
+from skyledger.sinks.database import Database, configured_database
 from skyledger.sinks.parquet import write_table
 from skyledger.sources import feeds, replay, tables
 from skyledger.workspace import checkpointed, new_folder
@@ -28,6 +29,18 @@ def process_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.store_summary(store)
 
 
+def load_prepared_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Make the five tables in a database, load both feeds into them, and profile the columns read back.
+
+    Without a ``database`` or the setting ``spark.skyledger.jdbc.url``, an embedded one is used.
+    Only its own process sees it, so that suits a single-machine session alone.
+    """
+    store = Store(spark, new_folder(spark, "store"), database or configured_database(spark))
+    prepared.create_tables(spark, store.database)
+    _require_success(runs.load_feeds(store, *_landed_feeds(spark, data_dir)))
+    return prepared.column_profile(store)
+
+
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: abandon a load with its flights written but unfinished, then resume it.
 

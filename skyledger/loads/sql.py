@@ -1,5 +1,6 @@
 """What the load stores, as DuckDB SQL. The serial ids, which it may choose freely, are left out."""
 
+from skyledger.loads.targets import TARGETS
 from skyledger.plans.sql import POSITION_COLUMNS, RECORDS, REPORTS, date, records_of
 from skyledger.sources.sql import FILE_RECORDS, FILE_REPORTS, documents
 
@@ -43,6 +44,25 @@ _SIZES = " UNION ALL ".join(
 
 PROCESS_FEEDS = f"{_RAW} {_SIZES}"
 
+_NEVER_FILLED = ("name", "city", "country", "airports.latitude", "airports.longitude")
+
+
+def _column_profile(table: str, column: str, is_id: bool) -> str:
+    value = "NULL::INTEGER" if column in _NEVER_FILLED or f"{table}.{column}" in _NEVER_FILLED else column
+    filled, distinct = ("count(*)", "count(*)") if is_id else (f"count({value})", f"count(DISTINCT {value})")
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS stored_rows,
+                      {filled} AS filled_values, {distinct} AS distinct_values FROM stored_{table}"""
+
+
+LOAD_PREPARED_DATABASE = (
+    ", ".join([_RAW, *(f"stored_{name} AS MATERIALIZED ({rows})" for name, rows in _STORED.items())])
+    + " UNION ALL ".join(
+        _column_profile(target.name, column, column == target.id_column)
+        for target in TARGETS
+        for column in filter(None, [target.id_column, *target.columns])
+    )
+)
+
 RESUME_STOPPED_RUN = f"""{_RAW}
 SELECT table_name, if(table_name IN ('flights', 'aircraft_positions'), 'restart', 'first') AS finished_in, stored_rows,
        if(table_name = 'delayed_flights', NULL, stored_rows) AS distinct_ids

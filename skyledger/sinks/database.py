@@ -4,31 +4,69 @@ Spark's JDBC writer commits partition by partition, and writes a partition twice
 is lost just after the commit. So executors write to a staging table, in parallel, and one
 transaction then moves the rows into place, drops such doubles and records the batch. The SQL is
 common to PostgreSQL and Derby.
+
+A table that is missing is created. One that exists is used as it is, whatever the case of its
+column names.
 """
 
 import hashlib
 import os
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import is_single_process
 from skyledger.sinks.batches import checked_batch_name
 
-# The longest VARCHAR that Derby has.
-LONG_TEXT = "VARCHAR(32672)"
+DATABASE_SETTING = "spark.skyledger.jdbc.url"
+# Text of any length. Derby calls it CLOB.
+LONG_TEXT = "TEXT"
 _LEDGER = "finished_batches"
+# Spark numbers a partition's rows from a multiple of this.
+_ROWS_PER_PARTITION = 1 << 33
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address with Spark's JDBC options, such as ``user``, ``password`` and ``numPartitions``."""
+    """A JDBC address with Spark's JDBC options.
+
+    These include ``user``, ``password``, ``driver``, ``batchsize``, and ``numPartitions``, which
+    limits the connections.
+    """
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @property
+    def settings(self) -> dict[str, str]:
+        """The options, with defaults that neither crawl nor open a connection for every task."""
+        return {"batchsize": "10000", "numPartitions": "8", **{key: str(value) for key, value in self.options.items()}}
+
+    @contextmanager
+    def transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A statement whose work is committed at the end of the block, or rolled back after an error.
+
+        Spark opens the connection, so a JDBC class from ``--jars`` or ``--packages`` is found.
+        """
+        spark_java = spark._jvm.org.apache.spark
+        settings = spark_java.api.python.PythonUtils.toScalaMap(self.settings)
+        options = spark_java.sql.execution.datasources.jdbc.JDBCOptions(self.url, _LEDGER, settings)
+        connection = spark_java.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement()
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
 
 def credentials_from_environment() -> dict[str, str]:
     """The ``user`` and ``password`` options, from where neither process lists nor Spark's logs show them."""
@@ -36,6 +74,21 @@ def credentials_from_environment() -> dict[str, str]:
     return {option: os.environ[name] for option, name in variables.items() if name in os.environ}
 
 
+def configured_database(spark: SparkSession) -> Database:
+    """The database that ``spark.skyledger.jdbc.url`` names, or else a new embedded one.
+
+    The settings ``spark.skyledger.jdbc.driver``, ``.batchsize`` and ``.numPartitions`` give those
+    options. Only its own process sees an embedded database, so that suits a single machine alone.
+    """
+    given = {name: spark.conf.get(f"spark.skyledger.jdbc.{name}", None) for name in ("driver", "batchsize", "numPartitions")}
+    options = {name: value for name, value in given.items() if value}
+    if url := spark.conf.get(DATABASE_SETTING, None):
+        return Database(url, options | credentials_from_environment())
+    if not is_single_process(spark):
+        raise RuntimeError(f"Executors cannot reach an embedded database; set {DATABASE_SETTING}")
+    return Database(f"jdbc:derby:memory:skyledger{uuid.uuid4().hex};create=true", options)
+
+
 class _StagedTable:
     def __init__(self, spark: SparkSession, database: Database, name: str, columns: Mapping[str, str]):
         if not name.isidentifier():
@@ -53,71 +106,78 @@ class _StagedTable:
         """The finished batches."""
         if not self._has_table(_LEDGER):
             return []
-        names = []
-        with self._transaction() as statement:
-            found = statement.executeQuery(f"SELECT batch_name FROM {_LEDGER} WHERE table_name = '{self.name}'")
-            while found.next():
-                names.append(found.getString(1))
-        return names
+        return self._texts(f"SELECT batch_name FROM {_LEDGER} WHERE table_name = '{self.name}'")
 
-    @contextmanager
-    def _transaction(self) -> Iterator:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for option, value in self.database.options.items():
-            properties.setProperty(option, value)
-        connection = java.sql.DriverManager.getConnection(self.database.url, properties)
-        try:
-            connection.setAutoCommit(False)
-            yield connection.createStatement()
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
+    def _texts(self, query: str) -> list[str]:
+        texts = []
+        with self.database.transaction(self.spark) as statement:
+            found = statement.executeQuery(query)
+            while found.next():
+                texts.append(found.getString(1))
+        return texts
 
     def _has_table(self, name: str) -> bool:
-        with self._transaction() as statement:
+        with self.database.transaction(self.spark) as statement:
             connection = statement.getConnection()
             catalogue = connection.getMetaData()
             stored_name = name.upper() if catalogue.storesUpperCaseIdentifiers() else name.lower()
             return catalogue.getTables(None, connection.getSchema(), stored_name, None).next()
 
+    def _spellings(self, names: Sequence[str]) -> dict[str, str]:
+        """Each column name, quoted as the table spells it."""
+        stored = []
+        if self.exists():
+            with self.database.transaction(self.spark) as statement:
+                described = statement.executeQuery(f"SELECT * FROM {self.name} WHERE 1 = 0").getMetaData()
+                stored = [described.getColumnName(number + 1) for number in range(described.getColumnCount())]
+        by_lower_case = {name.lower(): name for name in stored}
+        return {name: f'"{by_lower_case.get(name.lower(), name)}"' for name in names}
+
     def _staging(self, batch: str) -> str:
         return f"{self.name}_stage_{hashlib.sha256(batch.encode()).hexdigest()[:16]}"
 
     def _write_staging(self, rows: DataFrame, batch: str) -> None:
-        options = {"batchsize": "10000", **self.database.options}
-        rows.write.jdbc(self.database.url, self._staging(batch), "overwrite", options)
+        rows.write.jdbc(self.database.url, self._staging(batch), "overwrite", self.database.settings)
 
     def _apply(self, batch: str, key_definition: str | None, statements: Sequence[str]) -> None:
-        definitions = [key_definition, *(f'"{name}" {kind}' for name, kind in self.columns.items())]
         tables = {
-            self.name: ", ".join(filter(None, definitions)),
+            self.name: ", ".join(filter(None, [key_definition, self._definitions()])),
             _LEDGER: "table_name VARCHAR(128), batch_name VARCHAR(100), PRIMARY KEY (table_name, batch_name)",
         }
         creations = [f"CREATE TABLE {name} ({body})" for name, body in tables.items() if not self._has_table(name)]
         record = f"INSERT INTO {_LEDGER} VALUES ('{self.name}', '{checked_batch_name(batch)}')"
-        with self._transaction() as statement:
+        with self.database.transaction(self.spark) as statement:
             for sql in (*creations, record, *statements, f"DROP TABLE {self._staging(batch)}"):
                 statement.execute(sql)
 
+    def _definitions(self) -> str:
+        renamed = {LONG_TEXT: "CLOB"} if self.database.url.startswith("jdbc:derby:") else {}
+        return ", ".join(f'"{name}" {renamed.get(kind, kind)}' for name, kind in self.columns.items())
+
     def _names(self) -> str:
         return ", ".join(f'"{name}"' for name in self.columns)
 
-    def _staged_values(self) -> str:
-        """The columns in their stored types; Spark stages text as a large object on some databases."""
-
-        def value(name: str, kind: str) -> str:
-            text = f'CAST("{name}" AS {LONG_TEXT})'
-            return f"CAST({text} AS TIME)" if kind == "TIME" else text if kind.startswith("VARCHAR") else f'"{name}"'
-
-        return ", ".join(f'{value(name, kind)} AS "{name}"' for name, kind in self.columns.items())
-
     def _select(self, values: str, **partitioning) -> DataFrame:
         query = f"(SELECT {values} FROM {self.name}) stored"
-        return self.spark.read.jdbc(self.database.url, query, properties=dict(self.database.options), **partitioning)
+        return self.spark.read.jdbc(self.database.url, query, properties=self.database.settings, **partitioning)
+
+    def _copied_once(self, batch: str, key: str, key_type: str) -> tuple[str, list[str]]:
+        """A table's name, and the statements that fill it with one staged row per ``key``, comparing nothing else."""
+        once, copy = f"{self._staging(batch)}_once", "copy_number BIGINT GENERATED BY DEFAULT AS IDENTITY"
+        return once, [
+            f'CREATE TABLE {once} ("{key}" {key_type}, {copy}, {self._definitions()}, PRIMARY KEY ("{key}", copy_number))',
+            f'INSERT INTO {once} ("{key}", {self._names()}) '
+            f'SELECT CAST("{key}" AS {key_type}), {self._staged_values()} FROM {self._staging(batch)}',
+            f"DELETE FROM {once} WHERE copy_number > "
+            f'(SELECT MIN(twin.copy_number) FROM {once} twin WHERE twin."{key}" = {once}."{key}")',
+        ]
+
+    def _staged_values(self) -> str:
+        """The staged columns, with times of day converted. Text is never cast, since a cast would cut it."""
+        return ", ".join(
+            f'CAST(CAST("{name}" AS VARCHAR(8)) AS TIME)' if kind == "TIME" else f'"{name}"'
+            for name, kind in self.columns.items()
+        )
 
 
 class DatabaseTable(_StagedTable):
@@ -136,21 +196,21 @@ class DatabaseTable(_StagedTable):
 
     def read(self) -> DataFrame:
         """All stored rows, read in parallel by id ranges, with times of day as ``HH:mm:ss``."""
+        spelt = self._spellings([*filter(None, [self.id_column]), *self.columns])
         values = ", ".join(
-            f'CAST("{name}" AS VARCHAR(8)) AS "{name}"' if kind == "TIME" else f'"{name}"'
-            for name, kind in self.columns.items()
+            f'CAST({column} AS VARCHAR(8)) AS "{name}"' if self.columns.get(name) == "TIME" else f'{column} AS "{name}"'
+            for name, column in spelt.items()
         )
         if not self.id_column:
             return self._select(values)
-        key = f'"{self.id_column}"'
+        key = spelt[self.id_column]
         lowest, highest = self._select(f"MIN({key}) AS lowest, MAX({key}) AS highest").first()
-        readers = self.database.options.get("numPartitions", "8")
         return self._select(
-            f"{key}, {values}",
+            values,
             column=self.id_column,
             lowerBound=lowest or 0,
             upperBound=highest or 0,
-            numPartitions=int(readers),
+            numPartitions=int(self.database.settings["numPartitions"]),
         )
 
     def stage(self, rows: DataFrame, batch: str) -> None:
@@ -163,16 +223,24 @@ class DatabaseTable(_StagedTable):
     def finish(self, batch: str) -> None:
         """Make a staged batch part of the table, creating the table if it is missing."""
         serial = self.id_column and f'"{self.id_column}" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY'
-        once = f'SELECT DISTINCT "staged_row", {self._staged_values()} FROM {self._staging(batch)}'
-        insert = f"INSERT INTO {self.name} ({self._names()}) SELECT {self._names()} FROM ({once}) s"
-        self._apply(batch, serial, [insert])
+        insert = f"INSERT INTO {self.name} ({', '.join(self._spellings(list(self.columns)).values())})"
+        if self._has_doubled_partition(batch):
+            once, statements = self._copied_once(batch, "staged_row", "BIGINT")
+            self._apply(batch, serial, [*statements, f"{insert} SELECT {self._names()} FROM {once}", f"DROP TABLE {once}"])
+        else:
+            self._apply(batch, serial, [f"{insert} SELECT {self._staged_values()} FROM {self._staging(batch)}"])
+
+    def _has_doubled_partition(self, batch: str) -> bool:
+        """A partition is committed as a whole, so its first row tells whether it was written twice."""
+        first_rows = f'SELECT "staged_row" FROM {self._staging(batch)} WHERE MOD("staged_row", {_ROWS_PER_PARTITION}) = 0'
+        return bool(self._texts(f'{first_rows} GROUP BY "staged_row" HAVING COUNT(*) > 1'))
 
 
 class CounterTable(_StagedTable):
     """A table of running counts per key. ``keys`` maps names to SQL types.
 
-    Rows are matched on a digest of their key, because SQL equality does not match nulls and may
-    ignore trailing spaces or case.
+    Rows are matched on a digest of their key, because SQL equality does not match nulls, may ignore
+    trailing spaces or case, and on some databases does not apply to long text.
     """
 
     def __init__(
@@ -184,7 +252,8 @@ class CounterTable(_StagedTable):
 
     def read(self) -> DataFrame:
         """The keys with their current counts."""
-        return self._select(self._names())
+        spelt = self._spellings(list(self.columns))
+        return self._select(", ".join(f'{column} AS "{name}"' for name, column in spelt.items()))
 
     def add(self, increments: DataFrame, batch: str) -> None:
         """Add counts, one row per key, unless this batch has been added already."""
@@ -193,21 +262,17 @@ class CounterTable(_StagedTable):
         digest = F.sha2(F.to_json(F.struct(*self.keys), {"ignoreNullFields": "false"}), 256)
         self._write_staging(increments.select(digest.alias("row_key"), *self.columns), batch)
 
-        key = '"row_key" VARCHAR(64) PRIMARY KEY'
-        target, staging = self.name, self._staging(batch)
-        keyed = f"{staging}_keyed"
+        target, spelt = self.name, self._spellings(["row_key", *self.columns])
+        key = f"{target}.{spelt['row_key']}"
+        once, statements = self._copied_once(batch, "row_key", "VARCHAR(64)")
         raised = ", ".join(
-            f'"{count}" = "{count}" + (SELECT k."{count}" FROM {keyed} k WHERE k."row_key" = {target}."row_key")'
+            f'{spelt[count]} = {spelt[count]} + (SELECT k."{count}" FROM {once} k WHERE k."row_key" = {key})'
             for count in self.counts
         )
-        definitions = ", ".join(f'"{name}" {kind}' for name, kind in self.columns.items())
-        statements = [
-            f"CREATE TABLE {keyed} ({key}, {definitions})",
-            f"INSERT INTO {keyed} "
-            f'SELECT DISTINCT CAST("row_key" AS VARCHAR(64)), {self._staged_values()} FROM {staging}',
-            f'UPDATE {target} SET {raised} WHERE "row_key" IN (SELECT "row_key" FROM {keyed})',
-            f'INSERT INTO {target} ("row_key", {self._names()}) SELECT * FROM {keyed} k '
-            f'WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t."row_key" = k."row_key")',
-            f"DROP TABLE {keyed}",
+        statements += [
+            f'UPDATE {target} SET {raised} WHERE {key} IN (SELECT "row_key" FROM {once})',
+            f'INSERT INTO {target} ({", ".join(spelt.values())}) SELECT "row_key", {self._names()} FROM {once} k '
+            f'WHERE NOT EXISTS (SELECT 1 FROM {target} WHERE {key} = k."row_key")',
+            f"DROP TABLE {once}",
         ]
-        self._apply(batch, key, statements)
+        self._apply(batch, '"row_key" VARCHAR(64) PRIMARY KEY', statements)

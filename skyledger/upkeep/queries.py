@@ -4,21 +4,16 @@ Each builds a new table in the shared folder, in instalments where the job is in
 returns what it reads back.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import is_single_process
-from skyledger.sinks.database import Database, credentials_from_environment
+from skyledger.sinks.database import Database, configured_database
 from skyledger.sinks.parquet import write_table
 from skyledger.sources import tables
 from skyledger.sources.replay import instalments
 from skyledger.upkeep import flights, positions, publishing, registers
 from skyledger.workspace import new_folder
 
-DATABASE_SETTING = "spark.skyledger.jdbc.url"
-
 
 def assign_row_ids(spark: SparkSession, data_dir: str, second_run_from: str = "2024-03-01T00:00:00Z") -> DataFrame:
     """Store all reports in two runs with serial ids; the second run's ids lie above the first's."""
@@ -88,15 +83,7 @@ def publish_delays_to_database(spark: SparkSession, data_dir: str, database: Dat
     Without a ``database`` or the setting ``spark.skyledger.jdbc.url``, an embedded one is used.
     Only its own process sees it, so that suits a single-machine session alone.
     """
-    database = database or _configured_database(spark)
+    database = database or configured_database(spark)
     for batch, records in instalments(tables.schedule_flights(spark, data_dir), "record_id").items():
         publishing.publish_delays(records, database, batch)
     return publishing.published_delays(spark, database).read()
-
-
-def _configured_database(spark: SparkSession) -> Database:
-    if url := spark.conf.get(DATABASE_SETTING, None):
-        return Database(url, credentials_from_environment())
-    if not is_single_process(spark):
-        raise RuntimeError(f"Executors cannot reach an embedded database; set {DATABASE_SETTING}")
-    return Database(f"jdbc:derby:memory:delays{uuid.uuid4().hex};create=true")

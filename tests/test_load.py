@@ -103,6 +103,25 @@ def test_a_stopped_run_resumes_with_the_files_that_it_began_with(spark, store, i
     assert spark.read.parquet(f"{store.path}/flights").count() == 3
 
 
+def test_files_in_subfolders_are_loaded(spark, inputs, tmp_path):
+    (tmp_path / "schedule/2024-03-01").mkdir()
+    (tmp_path / "schedule/2024-03-01/second.json").write_text(envelope(flight(number=9)))
+    store = Store(spark, str(tmp_path / "store"))
+    assert runs.load_feeds(store, *inputs).success
+    assert rows_of(store.read(targets.FLIGHTS).select("flight_number")) == [(1,), (1,), (9,)]
+
+
+def test_a_load_appends_to_tables_made_beforehand_through_a_named_jdbc_class(spark, inputs, database, tmp_path):
+    options = ["driver=org.apache.derby.iapi.jdbc.AutoloadedDriver", "numPartitions=2", "batchsize=2"]
+    connection = ["--jdbc-url", database.url, *(f"--jdbc-option={option}" for option in options)]
+    load = ["load", *connection, "--store", str(tmp_path / "store"), "--positions", inputs[0], "--schedule", inputs[1]]
+    assert cli.main(["create-tables", *connection]) == cli.main(load) == 0
+    assert cli.main([*load, "--jdbc-option=driver=no.such.Class"]) == 1
+    assert rows_of(runs.store_summary(Store(spark, str(tmp_path / "store"), database))) == ONE_RUN
+    delays = spark.read.jdbc(database.url, "(SELECT departure_delay_count FROM delayed_flights) unquoted")
+    assert delays.dtypes == [("DEPARTURE_DELAY_COUNT", "int")] and rows_of(delays) == [(4,)]
+
+
 def test_failures_are_reported(store, inputs):
     assert "PATH_NOT_FOUND" in runs.load_feeds(store, inputs[0], f"{inputs[1]}-missing").error
     assert "no run" in runs.resume_load(store, "unknown").error

@@ -4,7 +4,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger.sinks.batches import AppendTable, MergeTable
-from skyledger.sinks.database import CounterTable, Database, DatabaseTable
+from skyledger.sinks.database import LONG_TEXT, CounterTable, Database, DatabaseTable
 from skyledger.workspace import checkpointed, new_folder, shared_folder
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -81,6 +81,21 @@ def test_counters_keep_null_and_padded_keys_apart(spark, database):
     assert_same_rows(counters.read(), [(code, 2) for code in codes])
 
 
+def test_a_very_long_key_comes_back_whole_and_counts_once_if_staged_twice(spark, database):
+    counters = CounterTable(spark, database, "counters", {"code": LONG_TEXT}, ["n"])
+    increments = [("x" * 40_000 + end, 1) for end in "ab"]
+    for batch in ("one", "two"):
+        counters.add(frame(spark, "code string, n long", increments * 2), batch)
+    assert_same_rows(counters.read(), [(code, 2) for code, _ in increments])
+
+
+def test_a_text_too_long_for_its_column_is_an_error_and_not_cut(spark, database):
+    names = DatabaseTable(spark, database, "names", {"name": "VARCHAR(5)"})
+    names.stage(frame(spark, "name string", [["abcdef"]]), "a")
+    with pytest.raises(Py4JJavaError):
+        names.finish("a")
+
+
 def test_a_batch_that_the_database_rejects_changes_nothing(spark, database):
     counters = CounterTable(spark, database, "counters", {"code": "VARCHAR(5)"}, ["n"])
     counters.add(frame(spark, "code string, n long", [("a", 1), ("z", 2**63 - 1)]), "one")
