@@ -132,6 +132,14 @@ class MergeTable(_BatchFolders):
         """The current rows."""
         return self._read_sections(self._holders())
 
+    def read_sections_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of only those sections in which ``rows`` would lie."""
+        holders = self._holders()
+        if holders and self.section is not None:
+            wanted = {f"section={number}" for (number,) in rows.select(self.section).distinct().collect()}
+            holders = {section: holder for section, holder in holders.items() if section in wanted}
+        return self._read_sections(holders)
+
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to clear."""
         batches = self.batches()
@@ -143,14 +151,12 @@ class MergeTable(_BatchFolders):
         """Fold ``changes`` into the table, unless this batch has been merged already."""
         if batch in self.batches():
             return
-        holders = touched = self._holders()
+        holders = self._holders()
         changes = changes.to(self.schema)
         try:
             if holders and self.section is not None:
                 changes.persist()
-                changed = {f"section={number}" for (number,) in changes.select(self.section).distinct().collect()}
-                touched = {section: holder for section, holder in holders.items() if section in changed}
-            merged = self.combine(self._read_sections(touched).unionByName(changes)).to(self.schema)
+            merged = self.combine(self.read_sections_of(changes).unionByName(changes)).to(self.schema)
             merged = merged.withColumn("section", F.lit(0) if self.section is None else self.section)
             self._write(merged.hint("rebalance", "section").write.partitionBy("section"), batch)
         finally:

@@ -39,6 +39,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:]) if paths else []
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    system, location = _locate(spark, source)
+    if exists(spark, destination) or not system.rename(location, _locate(spark, destination)[1]):
+        raise OSError(f"Cannot move {source} to {destination}")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file. An existing one is never replaced."""
     system, location = _locate(spark, path)

@@ -5,7 +5,7 @@ This is how an incremental or streaming job is backfilled from the archive.
 
 import os
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Row
@@ -16,16 +16,21 @@ from skyledger.sinks.files import mounted_path
 INSTALMENTS = 2
 
 
+def arrival_cuts(rows: DataFrame, column: str, count: int) -> list[int]:
+    """The upper ends of all but the last of ``count`` ranges of about equal size; times are in epoch seconds."""
+    shares = F.expr(f"array({', '.join(f'{part}D / {count}' for part in range(1, count + 1))})")
+    found = rows.agg(F.percentile_approx(F.col(column).cast("long"), shares, 50 * count)).first()[0]
+    return (found or [0] * count)[:-1]
+
+
 def arrival_ranges(rows: DataFrame, column: str, count: int = INSTALMENTS) -> list[Column]:
     """Conditions that cut a never-null ``column`` into ``count`` rising ranges of about equal size.
 
     Every possible value meets exactly one of them. Each is a plain comparison, so a scan skips
     the files that lie outside it.
     """
-    shares = [part / count for part in range(1, count + 1)]
     value = F.col(column)
-    found: Sequence[int] | None = rows.agg(F.percentile_approx(value.cast("long"), shares, 100)).first()[0]
-    cuts = [F.lit(cut).cast(rows.schema[column].dataType) for cut in (found or [0] * count)[:-1]]
+    cuts = [F.lit(cut).cast(rows.schema[column].dataType) for cut in arrival_cuts(rows, column, count)]
     above = [F.lit(True), *(value > cut for cut in cuts)]
     up_to = [*(value <= cut for cut in cuts), F.lit(True)]
     return [lower & upper for lower, upper in zip(above, up_to)]

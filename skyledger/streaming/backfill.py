@@ -1,29 +1,59 @@
 """Run a streaming job over archived tables."""
 
+import math
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skyledger.functions.arrays import cuts_below
 from skyledger.session import shuffle_partitions, temporary_settings
-from skyledger.sources.replay import arrival_ranges
+from skyledger.sinks import files
+from skyledger.sources.feeds import ANY_FILE_AGE
+from skyledger.sources.replay import INSTALMENTS, arrival_cuts
 from skyledger.streaming.jobs import StreamingJob
 from skyledger.workspace import new_folder
 
 Job = TypeVar("Job", bound=StreamingJob)
 
+BATCH_ROWS_SETTING = "spark.skyledger.backfill.rowsPerBatch"
+# Unless it is set, a batch has this many rows for each shuffle partition.
+_BATCH_ROWS_PER_PARTITION = 500_000
 _MIN_ROWS_PER_PARTITION = 100_000
 
 
 def backfill(job_type: type[Job], order: str, *archives: DataFrame) -> Job:
-    """Run a new job over all rows of the ``archives``, one per input stream, in the order of a column."""
+    """Run a new job over all rows of the ``archives``, one per input stream, in the order of a column.
+
+    The archives are read once and cut into at least two batches of a bounded size; only rows that tie
+    in the order always share one. The watermark moves on between batches, so a job holds the state of
+    one batch and its own horizon, however long the archive is.
+    """
     spark = archives[0].sparkSession
+    arrivals = reduce(DataFrame.union, (archive.select(order) for archive in archives))
+    total, partitions = arrivals.count(), shuffle_partitions(spark)
+    batch_rows = int(spark.conf.get(BATCH_ROWS_SETTING, str(_BATCH_ROWS_PER_PARTITION * partitions)))
+    batches = max(INSTALMENTS, math.ceil(total / batch_rows))
+    batch_number = cuts_below(F.col(order).cast("long"), arrival_cuts(arrivals, order, batches))
+
+    folders = {new_folder(spark, "replay"): archive for archive in archives}
+    for folder, archive in folders.items():
+        archive.withColumn("batch", batch_number).write.partitionBy("batch").parquet(f"{folder}/waiting")
+        files.make_folder(spark, f"{folder}/inbox")
+
+    def stream(folder: str) -> DataFrame:
+        # A batch may have been written long before the one that precedes it.
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+        return reader.schema(folders[folder].schema).parquet(f"{folder}/inbox")
+
     job = job_type(spark, new_folder(spark, "stream"))
-    inboxes = {new_folder(spark, "inbox"): archive for archive in archives}
     # Spark never merges small partitions of a stream's state, and each writes files in every batch.
-    useful = 2 + sum(archive.count() for archive in archives) // _MIN_ROWS_PER_PARTITION
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(min(useful, shuffle_partitions(spark)))}):
-        for within in arrival_ranges(archives[0], order):
-            for inbox, archive in inboxes.items():
-                archive.where(within).write.mode("append").parquet(inbox)
-            job.catch_up(*(spark.readStream.schema(rows.schema).parquet(inbox) for inbox, rows in inboxes.items()))
+    useful = 2 + total // batches // _MIN_ROWS_PER_PARTITION
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(min(useful, partitions))}):
+        for name in (f"batch={number}" for number in range(batches)):
+            for folder in folders:
+                if files.exists(spark, f"{folder}/waiting/{name}"):
+                    files.move(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{name}")
+            job.catch_up(*map(stream, folders))
     return job

@@ -15,11 +15,13 @@ from skyledger.plans.positions import describe
 from skyledger.sinks.batches import MergeTable
 from skyledger.streaming.jobs import MergingJob, StreamingJob, first_occurrences
 
+_JOIN_SALTS = 4
+
 
 class DelayCounts(MergingJob):
     """The daily delay counts, with each record counted once.
 
-    A replay may come at any time, so the ids of the records that have a delay are remembered for good.
+    A replay may come at any time, so the ids of the records that have a delay are kept for good, on disk.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -71,14 +73,16 @@ class DelayedFlightPositions(StreamingJob):
         self.disorder = disorder
 
     def writers(self, records: DataFrame, reports: DataFrame) -> list[DataStreamWriter]:
-        # The hour is part of the join key, so one busy registration spreads over the state stores.
+        # The hour and a salt are part of the join key, so one busy registration spreads over the state stores.
         hours = F.sequence(*[time_cell(shifted("alert_at", reach), HOUR) for reach in (-self.reach, self.reach)])
         alerts = self._once(_alerts(records), "record_id", "alert_at").withColumn("hour", F.explode(hours))
+        alerts = alerts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1))))
         shown = ["report_id", "registration", "last_update", *place()]
         sightings = self._once(describe(reports, *shown, "received_at"), "report_id", "received_at")
+        spread = {"hour": time_cell("received_at", HOUR), "salt": F.pmod(F.hash("report_id"), F.lit(_JOIN_SALTS))}
         margin = f"INTERVAL {self.reach} SECONDS"
         pairs = (
-            alerts.join(sightings.withColumn("hour", time_cell("received_at", HOUR)), ["registration", "hour"])
+            alerts.join(sightings.withColumns(spread), ["registration", *spread])
             .where(f"received_at >= alert_at - {margin} AND received_at <= alert_at + {margin}")
             .select("record_id", *shown)
         )

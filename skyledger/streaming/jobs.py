@@ -1,8 +1,8 @@
 """What the streaming jobs have in common.
 
-A job keeps its tables and its saved progress under one path. ``writers`` turns input streams into
-queries that are ready to start, so the caller picks the trigger, and ``read`` returns the stored
-result at any time. Started again with the same path, a job goes on where it stopped.
+A job keeps its tables and its saved progress under one path. ``start`` runs it on input streams with
+any trigger, ``catch_up`` until their backlog is done, and ``read`` returns the stored result at any
+time. Started again with the same path, a job goes on where it stopped.
 """
 
 from abc import ABC, abstractmethod
@@ -11,11 +11,19 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.session import shuffle_partitions, temporary_settings
 from skyledger.sinks.batches import AppendTable, MergeTable
 
+# State lives on the executors' disks and not on their heaps, and each batch saves only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """A restartable job whose every input row takes effect exactly once."""
@@ -32,13 +40,22 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
+    def start(self, *streams: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
+        """Start the job's queries with a trigger such as ``processingTime="1 minute"``: all of them or none."""
+        with temporary_settings(self.spark, STATE_SETTINGS), ExitStack() as started:
+            queries = []
+            for writer in self.writers(*streams):
+                queries.append((writer.trigger(**trigger) if trigger else writer).start())
+                started.callback(queries[-1].stop)
+            started.pop_all()
+        return queries
+
     def catch_up(self, *streams: DataFrame) -> None:
         """Run the job until it has processed all input that is there now, then stop it."""
         with temporary_settings(self.spark, _catch_up_settings(self.spark)), ExitStack() as running:
-            queries = []
-            for writer in self.writers(*streams):
-                queries.append(writer.trigger(availableNow=True).start())
-                running.callback(queries[-1].stop)
+            queries = self.start(*streams, availableNow=True)
+            for query in queries:
+                running.callback(query.stop)
             for query in queries:
                 query.awaitTermination()
 

@@ -13,11 +13,13 @@ from skyledger.functions.codes import non_empty
 from skyledger.functions.geo import place
 from skyledger.functions.times import DAY, HOUR, MINUTE, floor_time, seconds_between, time_cell
 from skyledger.loads.targets import AIRCRAFT_POSITIONS
+from skyledger.operators.joins import skew_safe_join
 from skyledger.operators.ordered import Ordering
 from skyledger.plans.positions import POINT_KEY, describe
 from skyledger.session import shuffle_partitions
 from skyledger.sinks.batches import AppendTable, MergeTable
 from skyledger.streaming.jobs import MergingJob, StreamingJob, first_occurrences
+from skyledger.workspace import checkpointed
 
 MAX_LATENESS = HOUR
 # How far the stream may stray from the order of arrival.
@@ -171,8 +173,9 @@ def _unite_episodes(episodes: DataFrame) -> DataFrame:
 class OutOfOrderReports(MergingJob):
     """Per aircraft, how many reports arrive behind a newer one, and by how much at most.
 
-    The stream must be in ``report_id`` order from batch to batch. The stored row is an aircraft's
-    whole state: it goes ahead of the batch's reports, as if it were the last report seen.
+    Each aircraft's reports must be in ``report_id`` order from batch to batch. One whose id is not
+    above the aircraft's last, as after a replay, goes to the table ``set_aside``. The stored row is an
+    aircraft's whole state, and a batch reads and rewrites only the ``sections`` that hold its aircraft.
     """
 
     _BY_ARRIVAL = Ordering(["aircraft_id"], ["report_id"])
@@ -184,8 +187,10 @@ class OutOfOrderReports(MergingJob):
         "last_report_id": F.max,
     }
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sections: int = 16):
         super().__init__(spark, path)
+        columns = "report_id BIGINT, aircraft_id STRING, last_update TIMESTAMP"
+        self.set_aside = AppendTable(spark, f"{path}/set_aside", columns)
         self.table = MergeTable(
             spark,
             f"{path}/aircraft",
@@ -194,25 +199,29 @@ class OutOfOrderReports(MergingJob):
             combine=lambda rows: rows.groupBy("aircraft_id").agg(
                 *[total(name).alias(name) for name, total in self._TOTALS.items()]
             ),
+            section=F.pmod(F.xxhash64("aircraft_id"), F.lit(sections)),
         )
 
     def writers(self, reports: DataFrame) -> list[DataStreamWriter]:
         usable = reports.where("AircraftId IS NOT NULL AND LastUpdate <= received_at")
-        return [self._merging(describe(usable, "report_id", *POINT_KEY), self._assess)]
+        return [self._batch_by_batch(describe(usable, "report_id", *POINT_KEY), self.table, self._absorb)]
 
     def read(self) -> DataFrame:
         return super().read().drop("last_report_id")
 
-    def _assess(self, batch: DataFrame) -> DataFrame:
-        stored = self.table.read().select("last_report_id", "aircraft_id", "newest_update").toDF(*batch.columns)
-        seen_up_to = stored.agg(F.max("report_id")).first()[0]
-        is_new = F.lit(True) if seen_up_to is None else F.col("report_id") > seen_up_to
-        sequence = self._BY_ARRIVAL.in_even_slices(stored.union(batch.where(is_new).distinct()))
-        behind = F.greatest(seconds_between("last_update", "newest_before"), F.lit(0.0))
-        assessed = (
-            self._BY_ARRIVAL.with_preceding(sequence, newest_before=(F.max, "last_update"))
-            .where(is_new)
-            .withColumns({"reports": F.lit(1), "out_of_order": (behind > 0).cast("int"), "max_behind_seconds": behind})
-            .withColumnsRenamed({"last_update": "newest_update", "report_id": "last_report_id"})
+    def _absorb(self, batch: DataFrame, name: str) -> None:
+        stored = self.table.read_sections_of(batch).select("aircraft_id", "last_report_id", "newest_update")
+        reports = checkpointed(skew_safe_join(batch.distinct(), stored, ["aircraft_id"], "left"))
+        self.set_aside.append(reports.where("report_id <= last_report_id"), name)
+
+        sequence = self._BY_ARRIVAL.in_even_slices(reports.where("(report_id <= last_report_id) IS NOT TRUE"))
+        behind = F.greatest(seconds_between("last_update", F.greatest("newest_before", "newest_update")), F.lit(0.0))
+        assessed = self._BY_ARRIVAL.with_preceding(sequence, newest_before=(F.max, "last_update")).select(
+            "aircraft_id",
+            F.lit(1).alias("reports"),
+            (behind > 0).cast("int").alias("out_of_order"),
+            behind.alias("max_behind_seconds"),
+            F.col("last_update").alias("newest_update"),
+            F.col("report_id").alias("last_report_id"),
         )
-        return self.table.combine(assessed)
+        self.table.merge(self.table.combine(assessed), name)

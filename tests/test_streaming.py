@@ -1,9 +1,14 @@
 """Streaming jobs, fed delivery by delivery with a restart after each."""
 
+import os
+import time
+
 import pytest
 
 from skyledger.schemas import TABLE_SCHEMAS
-from skyledger.streaming import flights, positions
+from skyledger.sources.feeds import stream_positions
+from skyledger.streaming import flights, jobs, positions
+from skyledger.streaming.backfill import BATCH_ROWS_SETTING, backfill
 from tests.builders import START, at, record, report, table, update
 from tests.comparing import assert_same_rows, rows_of
 
@@ -80,6 +85,54 @@ def test_disorder_is_measured_across_batches(deliver):
     assert rows_of(job.read()) == [("A1", 5, 2, 1500.0, at(30))]
 
 
+def test_each_aircraft_has_its_own_last_id_and_section(deliver):
+    def seen(aircraft, *numbers):
+        return [report(report_id=number, AircraftId=aircraft) for number in numbers]
+
+    deliver(positions.OutOfOrderReports, position_reports=[row for name in "ACDEFGH" for row in seen(name, 10, 12)])
+    job = deliver(positions.OutOfOrderReports, position_reports=seen("B", 11) + seen("A", 9))
+    assert rows_of(job.read().where("aircraft_id < 'C'").select("aircraft_id", "reports")) == [("A", 2), ("B", 1)]
+    assert rows_of(job.set_aside.read()) == [(9, "A", START)]
+    assert len(job.table.superseded()) <= 1
+
+
+def test_a_file_that_lands_with_an_old_date_is_loaded(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = positions.PositionLoad(spark, f"{tmp_path}/job")
+    for days in (0, 8):
+        (tmp_path / f"inbox/{days}.json").write_text(f'[{{"Squawk": {days}}}]')
+        os.utime(tmp_path / f"inbox/{days}.json", (time.time() - days * 86400,) * 2)
+        job.catch_up(stream_positions(spark, f"{tmp_path}/inbox"))
+    assert rows_of(job.read().select("squawk")) == [(0,), (8,)]
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [positions.UniquePositions, positions.InboundTraffic, flights.DelayedFlightPositions, flights.DelayCounts],
+)
+def test_a_backfill_in_small_batches_gives_the_same_rows_with_less_state(spark, configure, monkeypatch, job_type):
+    times = [at(30 * step) for step in range(1000)]
+    reports = table(spark, "position_reports", [report(when, Destination="HUB", Registration="N1") for when in times])
+    records = table(spark, "schedule_flights", [record(update(LATE, tail="N1"), received_at=when) for when in times])
+    archives = {flights.DelayCounts: [records], flights.DelayedFlightPositions: [records, reports]}.get(job_type, [reports])
+    start, queries, results, peaks = jobs.StreamingJob.start, [], [], []
+
+    def recording(*arguments, **trigger):
+        started = start(*arguments, **trigger)
+        queries.append(started[0])
+        return started
+
+    monkeypatch.setattr(jobs.StreamingJob, "start", recording)
+    for batches in (2, 10):
+        configure({BATCH_ROWS_SETTING: str(1000 * len(archives) // batches)})
+        results.append(rows_of(backfill(job_type, "received_at", *archives).read()))
+        states = [query.lastProgress.stateOperators for query in queries[-batches:]]
+        peaks.append(max(sum(operator.numRowsTotal for operator in state) for state in states))
+        assert any(name.startswith("rocksdb") for name in states[0][0].customMetrics)
+    assert len(queries) == 12 and results[0] and results[0] == results[1]
+    assert job_type is flights.DelayCounts or peaks[1] < 0.25 * peaks[0]
+
+
 @pytest.mark.parametrize("ahead", ["schedule_flights", "position_reports"])
 def test_pairs_are_found_whichever_stream_runs_ahead(deliver, ahead):
     rows = {
