@@ -1,13 +1,12 @@
 """Attach position reports to scheduled flights by flight name and time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.codes import flight_name, non_empty
+from skyledger.functions.codes import flight_name
 from skyledger.functions.times import HOUR, shifted
-from skyledger.operators.temporal import interval_join
+from skyledger.operators.temporal import with_intervals
 from skyledger.plans.flights import current_flights
-from skyledger.plans.positions import describe
 from skyledger.workspace import checkpointed
 
 # A flight may be reported from this long before its scheduled departure to this long after its arrival.
@@ -23,28 +22,22 @@ def match_reports(reports: DataFrame, records: DataFrame) -> DataFrame:
     the nearest scheduled departure, then the newest record. A name has one flight per airport and
     day, so a report has few candidates however large the feeds are.
     """
-    named = reports.withColumn("name", flight_name("Flight")).where(non_empty("name"))
-    candidates = interval_join(
-        describe(named, "report_id", "name", "origin", "last_update"),
-        _named_flights(records),
-        keys=["name"],
-        time="last_update",
-        start="opens",
-        end="closes",
-        width=12 * HOUR,
-    )
-    preference = F.expr(
-        """struct(departure_airport_iata <=> origin,
-                  -abs(unix_micros(scheduled_departure) - unix_micros(last_update)),
-                  record_id)"""
-    )
-    chosen = candidates.groupBy("report_id").agg(
-        F.max(preference)["record_id"].alias("record_id"), F.count("*").alias("candidates")
-    )
-    # Spark applies a limit on a row number before the shuffle too, and the join reuses this one's sort.
+    named = reports.withColumn("name", F.nullif(flight_name("Flight"), F.lit("")))
+    # Spark applies a limit on a row number before the shuffle too, so copies of one report do not pile up.
     copy = F.row_number().over(Window.partitionBy("report_id").orderBy("report_id"))
-    once = reports.withColumn("copy", copy).where("copy = 1").drop("copy")
-    return once.join(chosen.hint("merge"), "report_id", "left").fillna(0, "candidates")
+    once = named.withColumn("copy", copy).where("copy = 1")
+    offered = with_intervals(once, _named_flights(records), ["name"], "LastUpdate", "opens", "closes", 12 * HOUR, named)
+
+    def preference(flight: Column) -> Column:
+        nearness = -F.abs(F.unix_micros(flight["scheduled_departure"]) - F.unix_micros("LastUpdate"))
+        from_origin = flight["departure_airport_iata"].eqNullSafe(F.col("Origin"))
+        return F.struct(from_origin, nearness, flight["record_id"].alias("record_id"))
+
+    return offered.select(
+        *reports.columns,
+        F.array_max(F.transform("intervals", preference))["record_id"].alias("record_id"),
+        F.array_size("intervals").cast("long").alias("candidates"),
+    )
 
 
 def _named_flights(records: DataFrame) -> DataFrame:

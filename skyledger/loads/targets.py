@@ -25,6 +25,10 @@ SCHEDULE_FIELDS = (
     status.ARRIVAL_FLAGS,
 )
 
+# The code columns of the two registers, and the columns of a schedule extract that fill them.
+AIRPORT_CODES = {f"{code}_code": f"departure_airport_{code}" for code in ("iata", "icao", "faa")}
+AIRLINE_CODES = {f"{code}_code": f"carrier_{code}" for code in ("iata", "icao")}
+
 # SQL types that Spark calls otherwise.
 _SPARK_TYPES = {"VARCHAR": "STRING", "TIME": "STRING", "DOUBLE PRECISION": "DOUBLE"}
 
@@ -96,14 +100,8 @@ def delay_rows(extract: DataFrame) -> DataFrame:
     )
 
 
-def airport_codes(extract: DataFrame, *kept: str) -> DataFrame:
-    """The codes of each record's departure airport."""
-    return extract.selectExpr(*kept, *[f"departure_airport_{code} AS {code}_code" for code in ("iata", "icao", "faa")])
-
-
-def airline_codes(extract: DataFrame, *kept: str) -> DataFrame:
-    """The codes of each record's carrier."""
-    return extract.selectExpr(*kept, "carrier_iata AS iata_code", "carrier_icao AS icao_code")
+def _distinct_codes(extract: DataFrame, codes: Mapping[str, str]) -> DataFrame:
+    return extract.select(*codes.values()).toDF(*codes).distinct()
 
 
 DELAYED_FLIGHTS = Target(
@@ -125,13 +123,13 @@ AIRPORTS = Target(
         "latitude": "DOUBLE PRECISION",
         "longitude": "DOUBLE PRECISION",
     },
-    lambda extract: airport_codes(extract).distinct(),
+    lambda extract: _distinct_codes(extract, AIRPORT_CODES),
 )
 AIRLINES = Target(
     "airlines",
     "airline_id",
     {"iata_code": "VARCHAR(16)", "icao_code": "VARCHAR(16)", "name": "VARCHAR(100)"},
-    lambda extract: airline_codes(extract).distinct(),
+    lambda extract: _distinct_codes(extract, AIRLINE_CODES),
 )
 FLIGHTS = Target(
     "flights",

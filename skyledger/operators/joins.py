@@ -11,6 +11,7 @@ from skyledger.session import shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.skyledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 MAX_HOT_KEYS = 10_000
+_SAMPLED_SHARE = 0.02
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -28,24 +29,32 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
 
 
-def skew_safe_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_safe_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner", like_rows: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join for ``rows`` that may have hot keys: a broadcast if ``others`` are small, else salted."""
     if is_small(others):
         return rows.join(F.broadcast(others), list(keys), how)
-    return salted_join(rows, others, keys, how)
+    return salted_join(rows, others, keys, how, like_rows)
 
 
 def salted_join(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner", like_rows: DataFrame | None = None
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like_rows: DataFrame | None = None,
+    part_rows: float = math.inf,
 ) -> DataFrame:
     """An inner or left join that deals the ``rows`` of a hot key out to many tasks, and copies its ``others`` to them.
 
     Hot keys are spotted in a sample of ``rows``, or of ``like_rows``, a cheaper plan with about the
-    same keys. The sample decides only where rows meet, never the result.
+    same keys. The sample decides only where rows meet, never the result. Where a row meets many others,
+    ``part_rows`` also splits the keys that have more than so many rows, however small their share.
     """
     types = dict(rows.dtypes)
     key = F.xxhash64(*[F.col(name).cast(types[name]) for name in keys])
-    salts = _salt_count(rows if like_rows is None else like_rows, key)
+    salts = _salt_count(rows if like_rows is None else like_rows, key, part_rows)
     copied = others.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("salt", _salt(rows, salts)).join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
@@ -68,13 +77,14 @@ def without_lone_keys(rows: DataFrame, key: str, like_rows: DataFrame | None = N
     )
 
 
-def _salt_count(rows: DataFrame, key: Column) -> Column:
+def _salt_count(rows: DataFrame, key: Column, part_rows: float = math.inf) -> Column:
     """Into how many parts the rows of a hashed ``key`` are split, so that none exceeds half a task's share."""
     parts = 2 * shuffle_partitions(rows.sparkSession)
-    counts = rows.sample(0.02, seed=0).select(key.alias("key")).rollup("key").count()
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).select(key.alias("key")).rollup("key").count()
     # The first row of the roll-up is the total. Fewer than three sightings are no evidence.
-    top = counts.where("count >= 3").orderBy(F.desc("count"), "key").limit(min(parts, MAX_HOT_KEYS) + 1).collect()
-    hot = {value: math.ceil(parts * count / top[0][1]) for value, count in top[1:] if parts * count > top[0][1]}
+    top = counts.where("count >= 3").orderBy(F.desc("count"), "key").limit(min(4 * parts, MAX_HOT_KEYS)).collect()
+    per_part = min(top[0][1] / parts, part_rows * _SAMPLED_SHARE) if top else 0
+    hot = {value: min(math.ceil(count / per_part), parts) for value, count in top[1:] if count > per_part}
     if not hot:
         return F.lit(1)
     by_key = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})")

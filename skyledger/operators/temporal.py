@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.codes import not_null
 from skyledger.functions.times import MICROS, MINUTE, time_cell
-from skyledger.operators.joins import salted_join
+from skyledger.operators.joins import salted_join, skew_safe_join
 from skyledger.operators.ordered import Ordering, in_time_slices
+from skyledger.workspace import checkpointed
 
 CELL = "cell"
 MAX_LISTED_CELLS = 256
@@ -57,17 +58,37 @@ def in_cells(intervals: DataFrame, start: str, end: str, width: int, occupied: D
     return listed.unionByName(reached.where(F.col(CELL).between(first, last)))
 
 
-def interval_join(
-    moments: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, start: str, end: str, width: int
+def with_intervals(
+    moments: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    start: str,
+    end: str,
+    width: int,
+    like_moments: DataFrame | None = None,
 ) -> DataFrame:
-    """One row for each distinct moment and each interval of its key that holds it, both ends included.
+    """Add to each moment the array ``intervals``: those of its key that hold it, both ends included.
 
-    Suits intervals of which few overlap. ``width`` should be near their usual length.
+    Moments are neither multiplied nor regrouped, which suits intervals of which few overlap. ``width``
+    should be near their usual length. ``like_moments`` is a cheaper plan with the same keys and times.
     """
-    moments = moments.withColumn(CELL, time_cell(time, width))
-    pieces = in_cells(intervals, start, end, width, moments.select(*keys, CELL))
-    holds = F.col(time).between(F.col(start), F.col(end))
-    return salted_join(moments.distinct(), pieces, [CELL, *keys], like_rows=moments).where(holds).drop(CELL)
+    cell = time_cell(time, width).alias(CELL)
+    occupied = (moments if like_moments is None else like_moments).select(*keys, cell)
+    details = F.struct(*(name for name in intervals.columns if name not in keys))
+    by_cell = in_cells(intervals, start, end, width, occupied).groupBy(*keys, CELL)
+    by_cell = checkpointed(by_cell.agg(F.collect_list(details).alias("intervals")))
+    holding = F.filter(F.coalesce("intervals", F.array()), lambda one: F.col(time).between(one[start], one[end]))
+    joined = skew_safe_join(moments.select("*", cell), by_cell, [CELL, *keys], "left", occupied)
+    return joined.select(*moments.columns, holding.alias("intervals"))
+
+
+def interval_join(
+    moments: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, start: str, end: str, width: int
+) -> DataFrame:
+    """One row for each distinct moment and each of its intervals in ``with_intervals``."""
+    held = with_intervals(moments.distinct(), intervals, keys, time, start, end, width, moments)
+    return held.select(*moments.columns, F.inline("intervals"))
 
 
 def with_greatest_cover(

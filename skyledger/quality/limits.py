@@ -1,6 +1,6 @@
 """Feed values that the stored tables are too narrow for."""
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +11,26 @@ from skyledger.plans.positions import describe
 
 def oversized_values(reports: DataFrame, records: DataFrame) -> DataFrame:
     """One row for each value that would get its row refused, and for each table that would refuse it."""
-    reports = reports.withColumnRenamed("report_id", "source_id")
+    positions, flights = targets.AIRCRAFT_POSITIONS, targets.FLIGHTS
+    reports = describe(reports.withColumnRenamed("report_id", "source_id"), "source_id", *positions.widths)
     extract = targets.schedule_extract(records.withColumnRenamed("record_id", "source_id"), "source_id")
-    offered = [
-        (targets.AIRCRAFT_POSITIONS, describe(reports, "source_id", *targets.AIRCRAFT_POSITIONS.widths)),
-        (targets.FLIGHTS, extract),
-        (targets.AIRPORTS, targets.airport_codes(extract, "source_id")),
-        (targets.AIRLINES, targets.airline_codes(extract, "source_id")),
+    from_extract = [
+        *((flights, name, name) for name in flights.widths),
+        *((targets.AIRPORTS, *names) for names in targets.AIRPORT_CODES.items()),
+        *((targets.AIRLINES, *names) for names in targets.AIRLINE_CODES.items()),
     ]
-    return reduce(DataFrame.union, (_offences(target, rows) for target, rows in offered)).distinct()
+    from_reports = [(positions, name, name) for name in positions.widths]
+    return _offences(reports, from_reports).union(_offences(extract, from_extract)).distinct()
 
 
-def _offences(target: targets.Target, rows: DataFrame) -> DataFrame:
+def _offences(rows: DataFrame, uses: Sequence[tuple[targets.Target, str, str]]) -> DataFrame:
+    """``uses`` lists a table, one of its columns, and the column of ``rows`` that fills it."""
     measures = [
-        F.expr(f"struct('{name}' AS column_name, source_id, length({name}) AS actual_length, {width} AS max_length)")
-        for name, width in target.widths.items()
-        if name in rows.columns
+        F.expr(
+            f"struct('{target.name}' AS table_name, '{name}' AS column_name, source_id,"
+            f" length({source}) AS actual_length, {target.widths[name]} AS max_length)"
+        )
+        for target, name, source in uses
     ]
-    return (
-        rows.where(target.too_wide(rows))
-        .select(F.lit(target.name).alias("table_name"), F.inline(F.array(*measures)))
-        .where("actual_length > max_length")
-    )
+    any_too_wide = " OR ".join(f"length({source}) > {target.widths[name]}" for target, name, source in uses)
+    return rows.where(any_too_wide).select(F.inline(F.array(*measures))).where("actual_length > max_length")

@@ -1,18 +1,24 @@
 """Where aircraft are: last seen, near which airport, how densely, and how close to each other."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import distance_km, on_globe, place, wrapped_longitude
+from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km, on_globe, place, wrapped_longitude
 from skyledger.functions.times import shifted, time_cell, utc_date
+from skyledger.operators.joins import salted_join
 from skyledger.operators.picking import highest_per_key
 from skyledger.operators.spatial import CUBE, in_cubes_within, own_cube
 from skyledger.plans.positions import distinct_reports, located_reports, track_points
 from skyledger.plans.registers import with_nearest_airport
+from skyledger.workspace import checkpointed
 
 FINEST_CELL_DEGREES = 0.25
 # The side of each zoom level's cells, in finest cells.
 ZOOM_FACTORS = (1, 4, 16)
+# The work in a cell grows with the square of its points, so one with more than this many is split.
+CROWD_PER_TASK = 500
 
 
 def latest_positions(reports: DataFrame) -> DataFrame:
@@ -57,18 +63,17 @@ def density_grid(reports: DataFrame) -> DataFrame:
     )
 
 
-def close_encounters(
-    reports: DataFrame, max_seconds: int = 30, below_feet: int = 1000, max_km: float = 9.26
-) -> DataFrame:
-    """Per pair of aircraft and UTC day, how often their airborne points were close in time, height and place.
+def close_pairs(reports: DataFrame, max_seconds: int, below_feet: int, max_km: float) -> DataFrame:
+    """Each airborne point with every later ``other_`` one of another aircraft that is close in all three ways.
 
-    The default distance is five nautical miles. Each point lives in one cell of time, height and
-    space, and visits the cells within its reach. Only points that share a cell are compared, and
-    only the earlier visits the later, so each pair is found once.
+    Each point lives in one cell of time, height and space, and visits the cells within its reach.
+    Only points that share a cell are compared, and the visitors of a crowded cell are dealt out to
+    many tasks.
     """
     points = track_points(reports, "onground", "altitude").where("NOT onground AND altitude IS NOT NULL")
+    points = checkpointed(points.drop("report_id", "onground"))
     # Cells of a few reaches keep both the visits and the comparisons per point few.
-    period, layer_feet, edge_km = 3 * max_seconds, 6 * below_feet, 10 * max_km
+    period, layer_feet, edge_km = 3 * max_seconds, 6 * below_feet, 3 * max_km
     feet = F.col("altitude").cast("long")
     periods = F.sequence(time_cell("last_update", period), time_cell(shifted("last_update", max_seconds), period))
     layers = F.sequence(*[F.floor((feet + reach) / layer_feet) for reach in (1 - below_feet, below_feet - 1)])
@@ -83,16 +88,26 @@ def close_encounters(
         F.xxhash64(own_cube(edge_km), time_cell("last_update", period), F.floor(feet / layer_feet)).alias("cell"),
         *[F.col(name).alias(f"other_{name}") for name in points.columns],
     )
-    pairs = (
-        visitors.join(residents.hint("merge"), "cell")
+    return (
+        salted_join(visitors, residents, ["cell"], like_rows=residents, part_rows=CROWD_PER_TASK)
         .where("aircraft_id <> other_aircraft_id")
         .where("last_update < other_last_update OR last_update = other_last_update AND aircraft_id < other_aircraft_id")
         .where(F.col("other_last_update") <= shifted("last_update", max_seconds))
         .where(F.abs(feet - F.col("other_altitude")) < below_feet)
+        .where(F.abs(F.col("latitude") - F.col("other_latitude")) <= math.degrees(max_km / EARTH_RADIUS_KM) + 1e-9)
         .withColumn("distance_km", distance_km(place(), place("other_")))
         .where(F.col("distance_km") <= max_km)
     )
-    return pairs.groupBy(
+
+
+def close_encounters(
+    reports: DataFrame, max_seconds: int = 30, below_feet: int = 1000, max_km: float = 9.26
+) -> DataFrame:
+    """Per pair of aircraft and UTC day, how often their airborne points were close in time, height and place.
+
+    The default distance is five nautical miles.
+    """
+    return close_pairs(reports, max_seconds, below_feet, max_km).groupBy(
         F.least("aircraft_id", "other_aircraft_id").alias("aircraft_a"),
         F.greatest("aircraft_id", "other_aircraft_id").alias("aircraft_b"),
         utc_date("last_update").alias("encounter_date"),

@@ -35,10 +35,13 @@ class CurrentFlights:
 
     def merge(self, records: DataFrame, batch: str) -> None:
         """Update known flights, insert new ones, and set aside the records without a full key."""
-        rows = describe(records, "record_id", *FLIGHTS.columns)
-        self.set_aside.append(rows.where(~has_flight_key()).distinct(), batch)
-        changes = rows.where(has_flight_key()).selectExpr("*", "record_id first_record_id", "record_id last_record_id")
-        self.table.merge(changes, batch)
+        rows = describe(records, "record_id", *FLIGHTS.columns).persist()
+        try:
+            self.set_aside.append(rows.where(~has_flight_key()).distinct(), batch)
+            keyed = rows.where(has_flight_key())
+            self.table.merge(keyed.selectExpr("*", "record_id first_record_id", "record_id last_record_id"), batch)
+        finally:
+            rows.unpersist()
 
 
 def _newest_per_flight(rows: DataFrame) -> DataFrame:

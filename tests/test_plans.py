@@ -8,8 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.catalogue import all_queries
-from skyledger.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, salted_join
+from skyledger.linking.by_name import match_reports
+from skyledger.operators import graphs
+from skyledger.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, salted_join, without_lone_keys
 from skyledger.plans.positions import track_points, track_steps
+from skyledger.sources.tables import position_reports, schedule_flights
+from skyledger.traffic.places import close_pairs
 
 QUERIES = all_queries()
 
@@ -93,3 +97,42 @@ def test_a_single_aircraft_spreads_over_all_tasks(spark, configure):
     steps = track_steps(track_points(reports), 900, []).where("previous_last_update IS NOT NULL")
     sizes = [row["count"] for row in steps.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 49_999 and max(sizes) < sum(sizes) / 4
+
+
+def task_sizes(rows):
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_crowded_cell_spreads_over_all_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    reports = spark.range(2000).selectExpr(
+        "id report_id", "string(id) AircraftId", "timestamp_seconds(0) LastUpdate", "1D Latitude", "2D Longitude"
+    )
+    sizes = task_sizes(close_pairs(reports.selectExpr("*", "0 Onground", "3000 Altitude"), 30, 1000, 9.26))
+    assert sum(sizes) == 2000 * 1999 // 2 and max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize(
+    ("step", "ends"), [(graphs._large_star, ["id AS high", "0L AS low"]), (graphs._small_star, ["99999L high", "id low"])]
+)
+def test_a_giant_component_spreads_over_all_tasks(spark, configure, step, ends):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    sizes = task_sizes(step(spark.range(1, 50_001).selectExpr(*ends)))
+    assert sum(sizes) == 50_000 and max(sizes) < sum(sizes) / 4
+
+
+def test_lone_keys_go_and_a_hot_key_is_spread(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    rows = spark.range(60_000).selectExpr("xxhash64(CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN -id ELSE id DIV 6 END) key", "id")
+    shared = without_lone_keys(rows, "key")
+    assert sorted(shared.collect()) == sorted(rows.where("id % 3 <> 1").collect())
+    assert max(task_sizes(shared)) < 10_000
+
+
+def test_reports_are_matched_with_one_scan_and_one_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(match_reports(position_reports(spark, sample_dir), schedule_flights(spark, sample_dir)))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (1, 1)
+
+
+def test_limits_are_checked_with_one_scan_of_each_feed(plan_of):
+    assert plan_of("check_column_limits").count("FileScan") == 2
