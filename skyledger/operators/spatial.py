@@ -7,7 +7,7 @@ the adjacent cubes. Unlike a grid of degrees, this has no seam and does not narr
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km, on_globe, place, unit_vector
@@ -17,6 +17,7 @@ from skyledger.workspace import checkpointed
 
 CUBE = "cube"
 _SLACK_KM = 1e-6
+_REFINEMENT = 8
 
 
 def own_cube(edge_km: float) -> Column:
@@ -63,6 +64,32 @@ def with_nearest(rows: DataFrame, sites: DataFrame, site_id: str, reach_km: floa
     )
 
 
+def central_places(rows: DataFrame, key: str, tolerance_km: float = 0.4) -> DataFrame:
+    """Per never-null ``key``: its ``rows``, and one of their places whose mean distance to all is least.
+
+    No other of the places does better by more than the tolerance. The search is a branch and bound
+    over ever smaller cubes. One place stands for its cube, and since no other in it can be better
+    by more than the cube's diagonal, all but the cubes around the best are dropped at each size.
+    """
+    places = checkpointed(rows.groupBy(key, *place()).agg(F.count("*").alias("rows")))
+    contenders, diagonal_km = places, tolerance_km * _REFINEMENT ** int(math.log(5000 / tolerance_km, _REFINEMENT))
+    while True:
+        contenders = contenders.withColumn(CUBE, own_cube(diagonal_km / math.sqrt(3)))
+        tried = contenders.groupBy(key, CUBE).agg(F.max(F.struct("rows", *place())).alias("tried"))
+        mean_km = F.sum(F.col("rows") * distance_km(place(), place("tried."))) / F.sum("rows")
+        measured = checkpointed(
+            skew_safe_join(places, checkpointed(tried), [key])
+            .groupBy(key, CUBE, "tried")
+            .agg(F.sum("rows").alias("rows"), mean_km.alias("mean_km"))
+        )
+        if diagonal_km <= tolerance_km:
+            return lowest_per_key(measured, [key], "mean_km", CUBE).select(key, "rows", *place("tried."))
+        lead_km = F.col("mean_km") - F.min("mean_km").over(Window.partitionBy(key))
+        hopeful = measured.withColumn("lead_km", lead_km).where(F.col("lead_km") <= diagonal_km).select(key, CUBE)
+        contenders = checkpointed(skew_safe_join(contenders, hopeful, [key, CUBE]))
+        diagonal_km /= _REFINEMENT
+
+
 def _grid_position(edge_km: float) -> list[Column]:
     direction = unit_vector(place())
     return [direction[axis] * (EARTH_RADIUS_KM / edge_km) for axis in "xyz"]

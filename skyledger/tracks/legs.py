@@ -43,16 +43,21 @@ def flown_legs(reports: DataFrame, max_gap: int = MAX_LEG_GAP) -> DataFrame:
     )
 
 
-def takeoffs_and_landings(reports: DataFrame, airports: DataFrame, max_gap: int = MAX_OBSERVED_GAP) -> DataFrame:
-    """Each change between ground and air, with the airport nearest to its ground point, if one is close."""
-    steps = track_steps(_points_with_ground_flag(reports), max_gap, [*place(), "onground"])
-    movements = steps.where("onground <> previous_onground").selectExpr(
+def movements(reports: DataFrame, *names: str, max_gap: int = MAX_OBSERVED_GAP) -> DataFrame:
+    """Each change between ground and air, with the place and the named columns of its ground point."""
+    of_ground_point = [*place(), *names]
+    steps = track_steps(_points_with_ground_flag(reports, *names), max_gap, [*of_ground_point, "onground"])
+    return steps.where("onground <> previous_onground").selectExpr(
         "aircraft_id",
         "last_update AS movement_time",
         "IF(onground, 'landing', 'takeoff') AS kind",
-        *[f"IF(onground, {name}, previous_{name}) AS {name}" for name in place()],
+        *[f"IF(onground, {name}, previous_{name}) AS {name}" for name in of_ground_point],
     )
-    return with_nearest_airport(movements, airports, AIRPORT_RADIUS_KM).drop(*place())
+
+
+def takeoffs_and_landings(reports: DataFrame, airports: DataFrame, max_gap: int = MAX_OBSERVED_GAP) -> DataFrame:
+    """Each movement with the airport nearest to its ground point, if one is close."""
+    return with_nearest_airport(movements(reports, max_gap=max_gap), airports, AIRPORT_RADIUS_KM).drop(*place())
 
 
 def daily_usage(reports: DataFrame, max_gap: int = MAX_OBSERVED_GAP) -> DataFrame:

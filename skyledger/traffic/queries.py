@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sinks.parquet import write_table
 from skyledger.sources.tables import airport_register, position_reports
-from skyledger.traffic import places, reception, routes
-from skyledger.workspace import new_folder
+from skyledger.traffic import airports, places, reception, routes
+from skyledger.workspace import checkpointed, new_folder
 
 
 def latest_aircraft_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +47,14 @@ def approx_active_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that make up at least half a percent of the position feed."""
     return routes.frequent_routes(position_reports(spark, data_dir))
+
+
+def locate_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's place as seen from take-offs and landings, and how far that is from the listed one.
+
+    Also writes the register as a new table, with these places in the entries that had none.
+    """
+    register = airport_register(spark, data_dir)
+    estimates = checkpointed(airports.estimate_places(position_reports(spark, data_dir)))
+    write_table(airports.fill_register(register, estimates), new_folder(spark, "airports"))
+    return airports.compare_with_register(estimates, register)
