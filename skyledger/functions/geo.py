@@ -50,6 +50,13 @@ def unit_vector(where: Place) -> Column:
     return F.struct(x.alias("x"), y.alias("y"), z.alias("z"))
 
 
+def place_of(direction: Column, prefix: str = "") -> list[Column]:
+    """``<prefix>latitude`` and ``<prefix>longitude`` of a direction of any length."""
+    x, y, z = (direction[axis] for axis in "xyz")
+    angles = F.atan2(z, F.hypot(x, y)), F.atan2(y, x)
+    return [F.degrees(angle).alias(name) for angle, name in zip(angles, place(prefix))]
+
+
 def dot(a: str, b: str) -> Column:
     """The dot product of two vector columns."""
     return F.expr(" + ".join(f"{a}.{axis} * {b}.{axis}" for axis in "xyz"))

@@ -1,10 +1,13 @@
 """Legs that depart from what is normal on their route."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, seconds_between
-from skyledger.models.leg_profiles import LEG, ROUTE, TRIP, leg_profiles
+from skyledger.models.corridors import with_corridors
+from skyledger.models.leg_profiles import LEG, ROUTE, leg_profiles
 from skyledger.operators.joins import skew_safe_join
 from skyledger.operators.ordered import Ordering, in_time_slices
 from skyledger.workspace import checkpointed
@@ -12,6 +15,9 @@ from skyledger.workspace import checkpointed
 # A leg is unusual once it is this many spreads off the norm.
 UNUSUAL_SCORE = 3.0
 MIN_POINTS = 3
+# From this many legs on, one odd leg does not move their median; and from this many, not their quartiles.
+LEGS_FOR_A_MEDIAN = 3
+LEGS_FOR_A_SPREAD = 5
 # Each score's measure, and the spread that is assumed at least, since a few legs can agree by chance.
 MEASURES = {
     "path_score": ("offset_km", "greatest(0.025D * length_km, 10)"),
@@ -25,56 +31,78 @@ MAX_COVERAGE_HOLE = 8 * HOUR
 
 
 def score_legs(reports: DataFrame) -> DataFrame:
-    """Every leg that names a route, scored by how far it is from that route's norm.
+    """Every flown leg, scored by how far it is from the norm of its route's corridor.
 
-    Path, height and speed are compared stage by stage with the median of the route's legs, in units
-    of their spread; with few ``route_legs`` that norm is weak. ``arrival_score`` grows with the
-    distance from the destination at which the flight was last seen. ``score`` is the greatest of the
-    four, and ``finding`` is one of:
+    Path, height and speed are compared stage by stage with the median of the corridor's legs, in
+    units of their spread. Where it has too few for a median, the norm is that of all routes of about
+    its length, and for the path at worst the direct line; two legs that agree vouch for each other.
+    ``arrival_score`` grows with the distance from the destination at which the flight was last seen.
+    ``score`` is the greatest of the four, and ``finding`` is one of:
 
-    * ``fragment``: too few points to assess.
+    * ``no_route``: the leg neither names nor implies one, and has no score.
+    * ``fragment``: too few sound points to assess.
     * ``usual``.
     * ``detour``, ``height`` or ``speed``, after the measure that is furthest off.
     * ``diversion``: it landed somewhere else.
     * ``cut_short``: it vanished on the way for good, as diverted flights often do.
     """
-    legs = checkpointed(leg_profiles(reports).drop("start", "ahead", "left"))
-    quartiles = [
-        F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"usual_{name}") for name, _ in MEASURES.values()
-    ]
-    norms = checkpointed(legs.select(*ROUTE, F.inline("stages")).groupBy(*ROUTE, "stage").agg(*quartiles))
-    route_sizes = legs.groupBy(*ROUTE).agg(F.count("*").alias("route_legs"))
+    legs = checkpointed(with_corridors(leg_profiles(reports)).drop("start", "ahead", "left"))
+    length_class = F.floor(F.log2(F.col("length_km") + 1)).alias("length_class")
+    stages = compared = legs.select(*LEG, *ROUTE, "corridor", "length_km", length_class, F.inline("stages"))
+    for norm, keys in {"own": [*ROUTE, "corridor", "stage"], "pooled": ["length_class", "stage"]}.items():
+        compared = skew_safe_join(compared, _norms(stages, keys, norm), keys)
+    scores = compared.groupBy(*LEG).agg(*[_departure(*measure).alias(score) for score, measure in MEASURES.items()])
 
-    described = [*LEG, "end_time", "points", "landed", "route_legs", "arrival_score"]
-    finding = f"""CASE WHEN points < {MIN_POINTS} THEN 'fragment'
+    finding = f"""CASE WHEN origin IS NULL THEN 'no_route'
+                       WHEN points < {MIN_POINTS} OR path_score IS NULL THEN 'fragment'
                        WHEN score < {UNUSUAL_SCORE} THEN 'usual'
                        WHEN arrival_score >= {UNUSUAL_SCORE} THEN IF(landed, 'diversion', 'cut_short')
                        WHEN score = path_score THEN 'detour'
                        WHEN score = height_score THEN 'height'
                        ELSE 'speed' END"""
-    sized = skew_safe_join(_with_arrival_score(legs), route_sizes, ROUTE)
     return (
-        skew_safe_join(sized.select(*described, "length_km", F.inline("stages")), norms, [*ROUTE, "stage"])
-        .groupBy(*described)
-        .agg(*[_departure_from_norm(*measure).alias(score) for score, measure in MEASURES.items()])
+        legs.join(_arrival_scores(legs).hint("merge"), LEG, "left")
+        .select(*LEG, "end_time", "points", "landed", *ROUTE, "corridor", "corridor_legs", "arrival_score")
+        .join(scores.hint("merge"), LEG, "left")
         .withColumn("score", F.greatest(*MEASURES, "arrival_score"))
         .withColumn("finding", F.expr(finding))
     )
 
 
-def _with_arrival_score(legs: DataFrame) -> DataFrame:
+def _arrival_scores(legs: DataFrame) -> DataFrame:
     """A leg has no score if the next takes up the flight further on, after a gap or a false ground flag."""
-    sliced = in_time_slices(legs.withColumn("entry", F.expr("stages[0].progress")), "start_time")
+    profiled = legs.where("stages IS NOT NULL").withColumn("entry", F.expr("stages[0].progress"))
     soon = seconds_between("end_time", "next_start_time") <= MAX_COVERAGE_HOLE
     goes_on = soon & F.expr("next_entry >= array_max(stages.progress)")
     return (
-        Ordering(TRIP, ["start_time"])
-        .with_neighbours(sliced, following=["start_time", "entry"])
-        .withColumn("arrival_score", F.when(goes_on, None).otherwise(F.col("short_km") / ARRIVAL_SPREAD_KM))
+        Ordering(["aircraft_id", *ROUTE], ["start_time"])
+        .with_neighbours(in_time_slices(profiled, "start_time"), following=["start_time", "entry"])
+        .select(*LEG, F.when(goes_on, None).otherwise(F.col("short_km") / ARRIVAL_SPREAD_KM).alias("arrival_score"))
     )
 
 
-def _departure_from_norm(name: str, least_spread: str) -> Column:
-    """Aggregate over a leg's stages: the root mean square of its distance from the median, in spreads."""
-    spread = f"greatest((usual_{name}[2] - usual_{name}[0]) / 2, {least_spread})"
-    return F.expr(f"sqrt(avg(pow(({name} - usual_{name}[1]) / {spread}, 2)))")
+def _norms(stages: DataFrame, keys: Sequence[str], norm: str) -> DataFrame:
+    """Per value of ``keys``, a struct with the number of ``legs`` and the ``quartiles`` of each measure."""
+    summaries = [
+        F.expr(f"struct(count({name}) AS legs, percentile_approx({name}, array(0.25, 0.5, 0.75), 1000) quartiles) {name}")
+        for name, _ in MEASURES.values()
+    ]
+    return checkpointed(stages.groupBy(*keys).agg(F.struct(*summaries).alias(norm)))
+
+
+def _departure(name: str, least_spread: str) -> Column:
+    """Aggregate over a leg's stages: the root mean square of its distance from the norm, in spreads."""
+
+    def width(norm: str) -> str:
+        return f"({norm}.{name}.quartiles[2] - {norm}.{name}.quartiles[0])"
+
+    def distance_from(norm: str) -> str:
+        spread = f"greatest(IF({norm}.{name}.legs >= {LEGS_FOR_A_SPREAD}, {width(norm)} / 2, 0), {least_spread})"
+        median = f"IF({norm}.{name}.legs >= {LEGS_FOR_A_MEDIAN}, {norm}.{name}.quartiles[1], NULL)"
+        return f"abs({name} - {median}) / {spread}"
+
+    from_direct_line = f"abs({name}) / {least_spread}" if name == "offset_km" else "NULL"
+    borrowed = f"coalesce({distance_from('pooled')}, {from_direct_line})"
+    vouched_for = f"own.{name}.legs = 2 AND {width('own')} / {least_spread} < {borrowed}"
+    distance = f"coalesce({distance_from('own')}, IF({vouched_for}, {width('own')} / {least_spread}, {borrowed}))"
+    return F.expr(f"sqrt(avg(pow({distance}, 2)))")

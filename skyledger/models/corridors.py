@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import EARTH_RADIUS_KM
+from skyledger.functions.geo import EARTH_RADIUS_KM, place_of
 from skyledger.models.leg_profiles import LEG, ROUTE, leg_profiles
 from skyledger.operators.joins import skew_safe_join
 from skyledger.workspace import checkpointed
@@ -14,24 +14,25 @@ MIN_LANE_KM = 2.0
 # A corridor's lane is busier than this many lanes on either side, and has this share of the busiest lane's legs.
 CORRIDOR_SPACING = 2
 MIN_CORRIDOR_SHARE = 0.1
+# Any but a route's busiest lane also needs this many legs in or beside it to make a corridor.
+MIN_CORRIDOR_LEGS = 3
 
 
 def assign_corridors(reports: DataFrame) -> DataFrame:
-    """Every leg that names a route, with its corridor; corridor 1 is the route's busiest.
+    """Every flown leg with its route and corridor; corridor 1 is the route's busiest.
 
     A leg's path is summed up as ``bow_km``: how far to the left (positive) or right of the direct
     line the arc that fits it best passes at mid-route. The corridors are the peaks in the route's
     histogram of bows, so a route has as many as its legs show. A corridor runs from the origin
-    through its ``via_`` point to the destination.
+    through its ``via_`` point to the destination. A leg that neither names nor implies a route has
+    the ``route_source`` ``none`` and no corridor.
     """
-    legs = leg_profiles(reports).withColumn("bow_km", _bow()).drop("stages")
-    lane_km = F.greatest(F.col("length_km") * LANE_SHARE, F.lit(MIN_LANE_KM))
-    legs = checkpointed(legs.withColumn("lane", F.round(F.col("bow_km") / lane_km).cast("int")))
-    lanes = legs.groupBy(*ROUTE, "lane").agg(F.count("*").alias("legs"), F.sum("bow_km").alias("bows"))
-    return skew_safe_join(legs, checkpointed(_corridors(lanes)), [*ROUTE, "lane"]).select(
+    return with_corridors(leg_profiles(reports)).select(
         *LEG,
         "end_time",
         "points",
+        *ROUTE,
+        F.coalesce("route_source", F.lit("none")).alias("route_source"),
         "bow_km",
         "corridor",
         "corridor_legs",
@@ -41,6 +42,15 @@ def assign_corridors(reports: DataFrame) -> DataFrame:
     )
 
 
+def with_corridors(profiles: DataFrame) -> DataFrame:
+    """Add to leg profiles their ``bow_km``, their ``corridor``, and its legs, share and mean bow."""
+    lane_km = F.greatest(F.col("length_km") * LANE_SHARE, F.lit(MIN_LANE_KM))
+    legs = profiles.withColumn("bow_km", F.when(F.isnotnull("origin"), F.zeroifnull(_bow())))
+    legs = checkpointed(legs.withColumn("lane", F.round(F.col("bow_km") / lane_km).cast("int")))
+    lanes = legs.groupBy(*ROUTE, "lane").agg(F.count("*").alias("legs"), F.sum("bow_km").alias("bows"))
+    return skew_safe_join(legs, checkpointed(_corridors(lanes)), [*ROUTE, "lane"], "left").drop("lane")
+
+
 def _bow() -> Column:
     """Least-squares height of a half sine wave through the stages' offsets.
 
@@ -58,8 +68,11 @@ def _corridors(lanes: DataFrame) -> DataFrame:
     across = route.orderBy("lane")
     # Of equally busy lanes, the one nearer the direct line wins.
     standing = F.expr("struct(legs, -abs(lane), lane)")
-    is_peak = (standing == F.max(standing).over(across.rangeBetween(-CORRIDOR_SPACING, CORRIDOR_SPACING))) & (
-        F.col("legs") >= MIN_CORRIDOR_SHARE * F.max("legs").over(route)
+    is_supported = F.sum("legs").over(across.rangeBetween(-1, 1)) >= MIN_CORRIDOR_LEGS
+    is_peak = (standing == F.max(standing).over(route)) | (
+        (standing == F.max(standing).over(across.rangeBetween(-CORRIDOR_SPACING, CORRIDOR_SPACING)))
+        & (F.col("legs") >= MIN_CORRIDOR_SHARE * F.max("legs").over(route))
+        & is_supported
     )
     corridor = Window.partitionBy(*ROUTE, "peak")
     return (
@@ -80,8 +93,8 @@ def _corridors(lanes: DataFrame) -> DataFrame:
 
 def _via_point() -> list[Column]:
     half, aside = f"length_km / {2 * EARTH_RADIUS_KM}", f"corridor_bow_km / {EARTH_RADIUS_KM}"
-    x, y, z = (
-        F.expr(f"(start.{axis} * cos({half}) + ahead.{axis} * sin({half})) * cos({aside}) + left.{axis} * sin({aside})")
+    direction = [
+        f"(start.{axis} * cos({half}) + ahead.{axis} * sin({half})) * cos({aside}) + left.{axis} * sin({aside}) {axis}"
         for axis in "xyz"
-    )
-    return [F.degrees(F.atan2(z, F.hypot(x, y))).alias("via_latitude"), F.degrees(F.atan2(y, x)).alias("via_longitude")]
+    ]
+    return place_of(F.struct(*map(F.expr, direction)), "via_")

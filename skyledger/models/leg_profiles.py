@@ -9,130 +9,150 @@ it reported, and comparable even if only a part of the leg was seen.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.codes import non_empty
-from skyledger.functions.geo import EARTH_RADIUS_KM, cross, dot, normalised, place, unit_vector
+from skyledger.functions.codes import cleaned_mark
+from skyledger.functions.geo import EARTH_RADIUS_KM, cross, dot, normalised, place, place_of, unit_vector
 from skyledger.functions.times import seconds_between
-from skyledger.operators.joins import skew_safe_join
-from skyledger.operators.ordered import BORROWED, SLICE, Ordering, in_time_slices
-from skyledger.plans.positions import track_points
+from skyledger.operators.joins import salted_join, skew_safe_join
+from skyledger.operators.ordered import BORROWED, SLICE, in_time_slices
+from skyledger.operators.spatial import with_nearest
+from skyledger.plans.positions import TRACKS, track_points
 from skyledger.tracks.faults import WITNESS_REACH, plausible, with_strays_marked
 from skyledger.tracks.legs import MAX_LEG_GAP
 from skyledger.workspace import checkpointed
 
 ROUTE = ["origin", "destination"]
-# The route is part of a leg's key, which keeps apart aircraft that share an id.
-TRIP = ["aircraft_id", *ROUTE]
-LEG = [*TRIP, "start_time"]
+LEG = ["aircraft_id", "start_time"]
 STAGES = 10
-
-_TRIPS = Ordering(TRIP, ["last_update"])
+# A leg that names no route is given one if both its ends are this close to airports.
+AIRPORT_REACH_KM = 50.0
 
 
 def leg_profiles(reports: DataFrame) -> DataFrame:
-    """One row per leg that names a route, with its ``stages`` in order and the route's axis.
+    """One row per flown leg, with its route, its ``stages`` in order and the route's axis.
 
-    The axis is ``length_km`` and three unit vectors: ``start``, ``ahead`` and ``left``. The leg was
-    last seen ``short_km`` from its destination, and ``landed`` if a ground point followed.
+    ``route_source`` is ``named`` for the route that most of the leg's points name, or ``implied`` for
+    the one between the airports at its ends. Without either, it is null, as are stages and axis. The
+    axis is ``length_km`` and three unit vectors: ``start``, ``ahead`` and ``left``. The leg was last
+    seen ``short_km`` from its destination, and ``landed`` if a ground point followed.
     """
-    points = checkpointed(_route_points(reports))
-    axes = checkpointed(_route_axes(points))
-    own_start = F.when(F.col("departs"), F.col("last_update"))
-    along_km = F.atan2(dot("vector", "ahead"), dot("vector", "start")) * EARTH_RADIUS_KM
-    airborne = _TRIPS.with_preceding(points.where("NOT onground"), earlier_start=(F.max, own_start))
-    framed = (
-        skew_safe_join(airborne, axes, ROUTE)
-        .withColumns({"start_time": F.coalesce(own_start, "earlier_start"), "vector": unit_vector(place())})
-        .withColumns(
-            {
-                "progress": _clamped(F.try_divide(along_km, "length_km"), 0.0, 1.0),
-                "offset_km": F.asin(_clamped(dot("vector", "left"), -1.0, 1.0)) * EARTH_RADIUS_KM,
-                "short_km": _arc_km("vector", "end"),
-                "end_time": F.col("last_update"),
-                "points": F.lit(1),
-            }
-        )
-    )
-    stage = F.least(F.floor(F.col("progress") * STAGES), F.lit(STAGES - 1)).alias("stage")
-    measures = ["progress", "offset_km", "altitude", "speed"]
-    summary = [
-        F.max("end_time").alias("end_time"),
-        F.sum("points").alias("points"),
-        F.max_by("short_km", "end_time").alias("short_km"),
-        F.max("landed").alias("landed"),
-    ]
-    legs = (
-        framed.groupBy(*LEG, stage)
-        .agg(*summary, *[F.avg(name).alias(name) for name in measures])
-        .groupBy(*LEG)
-        .agg(*summary, F.sort_array(F.collect_list(F.struct("stage", *measures))).alias("stages"))
+    points = checkpointed(_leg_points(reports))
+    legs = checkpointed(_legs(points))
+    airports = checkpointed(_airports(legs))
+    legs = checkpointed(_with_implied_routes(legs, airports))
+    framed = checkpointed(skew_safe_join(legs, checkpointed(_route_axes(legs, airports)), ROUTE, "left"))
+    return (
+        framed.join(_stages(points, framed).hint("merge"), LEG, "left")
+        .withColumn("last_seen", unit_vector(place("arrival.")))
+        .withColumn("short_km", F.when(F.isnotnull("end"), _arc_km("last_seen", "end")))
+        .drop("departure", "arrival", "last_seen", "end")
     )
-    return skew_safe_join(legs, axes.drop("end"), ROUTE)
 
 
-def _route_points(reports: DataFrame) -> DataFrame:
-    """The points that name a route and are no strays.
+def _leg_points(reports: DataFrame) -> DataFrame:
+    """Every airborne point with its leg's ``start_time``, and with the ground point before or after it, if any."""
+    points = track_points(reports, *ROUTE, "onground", "altitude", "speed").where("onground IS NOT NULL")
+    window = TRACKS.within_slice
 
-    As for any leg, a ground point or a long gap ends it. Its first point and the ground point
-    before that are marked ``departs``; its last and the ground point after that ``arrives``.
-    """
-    points = track_points(reports, *ROUTE, "onground", "altitude", "speed").where(
-        non_empty("origin") & non_empty("destination") & F.expr("origin <> destination AND onground IS NOT NULL")
-    )
-    window = _TRIPS.within_slice
-
-    def neighbour_on_ground(offset: int) -> Column:
+    def neighbour(offset: int) -> Column:
         gap = F.abs(seconds_between(F.lag("last_update", offset).over(window), "last_update"))
-        return F.when(gap <= MAX_LEG_GAP, F.lag("onground", offset).over(window))
+        return F.when(gap <= MAX_LEG_GAP, F.lag(F.struct("onground", "stray", *place()), offset).over(window))
 
     reach = MAX_LEG_GAP + WITNESS_REACH
-    return (
+    airborne = (
         with_strays_marked(in_time_slices(points, "last_update", reach, reach), window)
-        .where("NOT stray")
-        .withColumns({"ground_before": neighbour_on_ground(1), "ground_after": neighbour_on_ground(-1)})
-        .where(~F.col(BORROWED))
+        .withColumns({"before": neighbour(1), "after": neighbour(-1)})
+        .where(~F.col(BORROWED) & ~F.col("onground"))
+        .withColumns({name: cleaned_mark(name) for name in ROUTE})
         .withColumns({name: plausible(name) for name in ("altitude", "speed")})
-        .selectExpr(
-            *TRIP,
-            *place(),
-            SLICE,
-            "last_update",
-            "onground",
-            "altitude",
-            "speed",
-            "ground_before IS NOT FALSE AND (NOT onground OR ground_after IS FALSE) AS departs",
-            "ground_after IS NOT FALSE AND (NOT onground OR ground_before IS FALSE) AS arrives",
-            "ground_after IS TRUE AS landed",
+        .withColumn("named", F.expr("IF(origin <> destination, struct(origin, destination), NULL)"))
+        .withColumn("own_start", F.expr("IF(before.onground IS FALSE, NULL, last_update)"))
+    )
+    kept = ["aircraft_id", "last_update", *place(), "altitude", "speed", "stray", "named", "before", "after"]
+    numbered = TRACKS.with_preceding(airborne.select(*kept, SLICE, "own_start"), earlier_start=(F.max, "own_start"))
+    return numbered.selectExpr(*kept, "coalesce(own_start, earlier_start) AS start_time")
+
+
+def _legs(points: DataFrame) -> DataFrame:
+    """Each leg with its named route, and its ``departure`` and ``arrival``: on the ground if it was seen there."""
+
+    def end(side: str, lateness: str) -> Column:
+        on_ground = f"struct({side}.latitude, {side}.longitude, true AS onground)"
+        where = f"IF({side}.onground AND NOT {side}.stray, {on_ground}, struct(latitude, longitude, false AS onground))"
+        return F.expr(f"max_by({where}, struct(NOT stray OR ({side}.onground AND NOT {side}.stray) IS TRUE, {lateness}))")
+
+    return (
+        points.groupBy(*LEG)
+        .agg(
+            F.max("last_update").alias("end_time"),
+            F.count("*").alias("points"),
+            F.expr("bool_or(after.onground IS TRUE) AS landed"),
+            F.mode("named", deterministic=True).alias("named"),
+            end("before", "-unix_micros(last_update)").alias("departure"),
+            end("after", "last_update").alias("arrival"),
         )
+        .select("*", "named.*")
+        .drop("named")
     )
 
 
-def _route_axes(points: DataFrame) -> DataFrame:
+def _airports(legs: DataFrame) -> DataFrame:
     """An airport is placed where its legs leave and reach the ground, or failing that, where they begin and end."""
-    ends = points.where("departs OR arrives")
-    direction = unit_vector(place())
+    ends = legs.where("origin IS NOT NULL").selectExpr("stack(2, origin, departure, destination, arrival) (airport, end)")
+    direction = unit_vector(place("end."))
 
     def middle(axis: str) -> Column:
-        on_ground, anywhere = F.when(F.col("onground"), direction[axis]), direction[axis]
+        on_ground, anywhere = F.when(F.col("end.onground"), direction[axis]), direction[axis]
         return F.coalesce(*[F.percentile_approx(values, 0.5, 1000) for values in (on_ground, anywhere)]).alias(axis)
 
-    airports = checkpointed(
-        ends.withColumn("airport", F.expr("explode(array(IF(departs, origin, NULL), IF(arrives, destination, NULL)))"))
-        .where("airport IS NOT NULL")
-        .groupBy("airport")
-        .agg(F.struct(*map(middle, "xyz")).alias("at"))
-        .select("airport", normalised("at").alias("at"))
+    middles = ends.groupBy("airport").agg(F.struct(*map(middle, "xyz")).alias("at"))
+    return middles.select("airport", *place_of(F.col("at")))
+
+
+def _with_implied_routes(legs: DataFrame, airports: DataFrame) -> DataFrame:
+    unnamed = legs.where("origin IS NULL").drop(*ROUTE)
+    ends = unnamed.select(*LEG, F.posexplode(F.array("departure", "arrival"))).select(*LEG, "pos", *place("col."))
+    implied = (
+        with_nearest(ends, airports, "airport", AIRPORT_REACH_KM)
+        .groupBy(*LEG)
+        .agg(*[F.expr(f"max(IF(pos = {position}, airport, NULL)) AS {name}") for position, name in enumerate(ROUTE)])
+        .where("origin <> destination")
+        .withColumn("route_source", F.lit("implied"))
     )
+    named = legs.where("origin IS NOT NULL").withColumn("route_source", F.lit("named"))
+    return named.unionByName(unnamed.join(implied.hint("merge"), LEG, "left"))
+
+
+def _route_axes(legs: DataFrame, airports: DataFrame) -> DataFrame:
+    directions = airports.select("airport", unit_vector(place()))
     return (
-        ends.select(*ROUTE)
+        legs.select(*ROUTE)
         .distinct()
-        .join(airports.toDF("origin", "start"), "origin")
-        .join(airports.toDF("destination", "end"), "destination")
+        .join(directions.toDF("origin", "start"), "origin")
+        .join(directions.toDF("destination", "end"), "destination")
         .withColumn("left", cross("start", "end"))
         .withColumn("left", normalised("left"))
         .withColumns({"ahead": cross("left", "start"), "length_km": _arc_km("start", "end")})
     )
 
 
+def _stages(points: DataFrame, legs: DataFrame) -> DataFrame:
+    """The profiles, without strays and without points that name another route, as those of a shared id do."""
+    axes = legs.where("origin IS NOT NULL").select(*LEG, *ROUTE, "start", "ahead", "left", "length_km")
+    along_km = F.atan2(dot("vector", "ahead"), dot("vector", "start")) * EARTH_RADIUS_KM
+    measures = ["progress", "offset_km", "altitude", "speed"]
+    return (
+        salted_join(points.where("NOT stray"), axes, LEG)
+        .where("named IS NULL OR named = struct(origin, destination)")
+        .withColumn("vector", unit_vector(place()))
+        .withColumn("progress", _clamped(F.try_divide(along_km, "length_km"), 0.0, 1.0))
+        .withColumn("offset_km", F.asin(_clamped(dot("vector", "left"), -1.0, 1.0)) * EARTH_RADIUS_KM)
+        .groupBy(*LEG, F.least(F.floor(F.col("progress") * STAGES), F.lit(STAGES - 1)).alias("stage"))
+        .agg(*[F.avg(name).alias(name) for name in measures])
+        .groupBy(*LEG)
+        .agg(F.sort_array(F.collect_list(F.struct("stage", *measures))).alias("stages"))
+    )
+
+
 def _arc_km(one: str, other: str) -> Column:
     return F.acos(_clamped(dot(one, other), -1.0, 1.0)) * EARTH_RADIUS_KM
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.tables import airport_register, position_reports
 from skyledger.tracks import faults, legs, repair, resampling, thinning
+from skyledger.workspace import stored
 
 
 def flown_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +48,8 @@ def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One plausible, smooth track per real aircraft, with what was done to each point."""
-    return repair.repair(position_reports(spark, data_dir))
+    """One plausible, smooth track per real aircraft, with what was done to each point.
+
+    The stored table also holds the reports that could not be repaired, each with its fault.
+    """
+    return repair.sound_points(stored(repair.assess(position_reports(spark, data_dir)), "repaired-tracks"))

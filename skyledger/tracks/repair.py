@@ -1,22 +1,27 @@
 """One plausible track per real aircraft, from reports with shared ids, strays and conflicts."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.codes import cleaned_mark
-from skyledger.functions.geo import distance_km, on_globe, place, place_between
-from skyledger.functions.times import DAY, seconds_between
+from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km, on_globe, place, place_between, unit_vector
+from skyledger.functions.times import DAY, MINUTE, seconds_between, time_cell
 from skyledger.operators.joins import skew_safe_join
 from skyledger.operators.ordered import BORROWED, SLICE, Ordering, in_time_slices
 from skyledger.operators.picking import lowest_per_key
 from skyledger.plans.positions import describe
-from skyledger.tracks.faults import WITNESS_REACH, in_several_places, plausible, with_strays_marked
+from skyledger.tracks.faults import WITNESS_REACH, in_several_places, is_jump, plausible, with_strays_marked
 from skyledger.workspace import checkpointed
 
-# A report that claims to be older than this on arrival has a wrong clock.
-MAX_REPORT_AGE = 30 * DAY
-# A registration that comes with more ids than this is a placeholder, not an aircraft.
-MAX_IDS_PER_TAIL = 20
+# A clock that was never set counts from 1970. No report is too old otherwise, however late it arrives.
+UNSET_CLOCK_SECONDS = 365 * DAY
+# A registration is a placeholder, not an aircraft, if no id has this share of its reports, or if that share
+# of them falls in periods in which its ids are farther apart than one aircraft can fly.
+MIN_LEADING_ID_SHARE = 0.1
+MAX_CONTESTED_SHARE = 0.25
+CONTEST_PERIOD = 10 * MINUTE
 # A point this close to the line between its neighbours is jitter; one farther off is a real turn.
 JITTER_KM = 0.5
 
@@ -33,28 +38,48 @@ def repair(reports: DataFrame) -> DataFrame:
     * ``chosen``: of several places for one moment, the one that fits the track best.
     * ``interpolated``: a stray, put back between the sound points around it.
 
-    A missing or absurd altitude is interpolated as well. Reports with an impossible time or place,
-    and strays without sound points on both sides, cannot be repaired and give no row.
+    A missing or absurd altitude is interpolated as well. What cannot be repaired is left to ``assess``.
+    """
+    return sound_points(assess(reports))
+
+
+def assess(reports: DataFrame) -> DataFrame:
+    """The rows of ``repair``, and with the treatment ``rejected`` and a ``fault``, those that it leaves out.
+
+    The faults are ``impossible_time``, ``impossible_place``, ``no_identity``, and ``lone_stray`` for
+    a stray without sound points on both sides.
     """
-    identified = _with_airframe(_usable(reports))
-    moments = identified.groupBy(*_MOMENT).agg(
+    checked = _with_fault(reports)
+    identified = _with_airframe(checked.where("fault IS NULL"))
+    known = identified.where("airframe IS NOT NULL")
+    moments = known.groupBy(*_MOMENT).agg(
         *[F.min_by(name, "report_id").alias(name) for name in _VALUES], in_several_places().alias("disputed")
     )
-    assessed = checkpointed(_with_expectation(moments))
-    settled = _settle_undisputed(assessed.where("NOT disputed"))
-    chosen = _settle_disputed(assessed.where("disputed"), identified)
-    return settled.unionByName(chosen).selectExpr(
-        *_MOMENT, "report_id", *place(), "coalesce(altitude, expected_altitude) AS altitude", "treatment"
+    expected = checkpointed(_with_expectation(moments))
+    settled = _settle_undisputed(expected.where("NOT disputed"))
+    settled = settled.unionByName(_settle_disputed(expected.where("disputed"), known)).selectExpr(
+        *_MOMENT, "report_id", *place(), "coalesce(altitude, expected_altitude) AS altitude", "treatment", "NULL fault"
     )
-
-
-def _usable(reports: DataFrame) -> DataFrame:
-    return (
-        describe(reports, "aircraft_id", "tail", "last_update", "received_at", *_VALUES)
-        .where(seconds_between("last_update", "received_at").between(0, MAX_REPORT_AGE))
-        .where(on_globe(place()) & F.expr("latitude <> 0 OR longitude <> 0"))
-        .withColumn("aircraft_id", cleaned_mark("aircraft_id"))
-        .withColumn("altitude", plausible("altitude"))
+    left_out = [
+        checked.where("fault IS NOT NULL").withColumn("airframe", F.col("tail")),
+        identified.where("airframe IS NULL").withColumn("fault", F.lit("no_identity")),
+        expected.where("stray AND NOT disputed AND NOT enclosed").withColumn("fault", F.lit("lone_stray")),
+    ]
+    rejected = [rows.selectExpr(*_MOMENT, *_VALUES, "'rejected' AS treatment", "fault") for rows in left_out]
+    return settled.unionByName(reduce(DataFrame.union, rejected).distinct())
+
+
+def sound_points(assessed: DataFrame) -> DataFrame:
+    """The repaired tracks among the rows of ``assess``."""
+    return assessed.where("fault IS NULL").drop("fault")
+
+
+def _with_fault(reports: DataFrame) -> DataFrame:
+    has_time = (F.unix_seconds("last_update") >= UNSET_CLOCK_SECONDS) & F.expr("last_update <= received_at")
+    has_place = on_globe(place()) & F.expr("latitude <> 0 OR longitude <> 0")
+    fault = F.when(has_time & has_place, None).when(has_time, "impossible_place").otherwise("impossible_time")
+    return describe(reports, "aircraft_id", "tail", "last_update", "received_at", *_VALUES).withColumns(
+        {"fault": fault, "aircraft_id": cleaned_mark("aircraft_id"), "altitude": plausible("altitude")}
     )
 
 
@@ -63,20 +88,37 @@ def _with_airframe(reports: DataFrame) -> DataFrame:
 
     A report without a usable tail gets the one that most reports of its id have, or else the id.
     """
-    pairs = checkpointed(reports.where("tail IS NOT NULL").groupBy("aircraft_id", "tail").count())
-    placeholders = pairs.groupBy("tail").agg(F.count("*").alias("ids")).where(F.col("ids") > MAX_IDS_PER_TAIL)
+    marked = reports.where("tail IS NOT NULL AND aircraft_id IS NOT NULL")
+    pairs = checkpointed(marked.groupBy("aircraft_id", "tail").count())
+    placeholders = checkpointed(_placeholders(marked, pairs))
     usual = (
-        pairs.join(placeholders, "tail", "left_anti")
+        skew_safe_join(pairs, placeholders, ["tail"], "left")
+        .where("placeholder IS NULL")
         .groupBy("aircraft_id")
         .agg(F.expr("IF(2 * max(count) > sum(count), max_by(tail, count), NULL) AS usual_tail"))
     )
     reports = skew_safe_join(reports, placeholders, ["tail"], "left")
-    return (
-        skew_safe_join(reports, checkpointed(usual), ["aircraft_id"], "left")
-        .withColumn("airframe", F.expr("coalesce(IF(ids IS NULL, tail, NULL), usual_tail, 'id:' || aircraft_id)"))
-        .where("airframe IS NOT NULL")
-        .select(*_MOMENT, *_VALUES)
+    return skew_safe_join(reports, checkpointed(usual), ["aircraft_id"], "left").selectExpr(
+        "coalesce(IF(placeholder, NULL, tail), usual_tail, 'id:' || aircraft_id) AS airframe", "last_update", *_VALUES
+    )
+
+
+def _placeholders(reports: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The tails that many aircraft use. Both tests are shares, so stray ids do not add up as the archive grows."""
+    leads = pairs.groupBy("tail").agg((F.max("count") / F.sum("count")).alias("share"))
+    direction = unit_vector(place())
+    extent_km = F.greatest(*[F.max(direction[axis]) - F.min(direction[axis]) for axis in "xyz"]) * EARTH_RADIUS_KM
+    has_several_ids = F.min(F.xxhash64("aircraft_id")) < F.max(F.xxhash64("aircraft_id"))
+    contests = (
+        reports.groupBy("tail", time_cell("last_update", CONTEST_PERIOD))
+        .agg(F.count("*").alias("rows"), (has_several_ids & is_jump(extent_km, F.lit(CONTEST_PERIOD))).alias("apart"))
+        .groupBy("tail")
+        .agg(F.expr("sum(IF(apart, rows, 0)) / sum(rows) AS share"), F.count_if("apart").alias("periods"))
     )
+    leaderless = leads.where(F.col("share") < MIN_LEADING_ID_SHARE)
+    # In a single period, one stray place and one stray id can coincide.
+    contested = contests.where((F.col("share") > MAX_CONTESTED_SHARE) & (F.col("periods") > 1))
+    return leaderless.select("tail").union(contested.select("tail")).distinct().withColumn("placeholder", F.lit(True))
 
 
 def _with_expectation(moments: DataFrame) -> DataFrame:

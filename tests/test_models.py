@@ -16,7 +16,8 @@ from skyledger.models.training import NoTrainingDataError
 from skyledger.plans.sql import FLIGHTS, POINTS
 from skyledger.sources.tables import position_reports, schedule_flights
 from skyledger.tracks.faults import impossible_jumps
-from skyledger.tracks.repair import repair
+from skyledger.tracks.legs import flown_legs
+from skyledger.tracks.repair import assess, repair
 from tests.builders import at, record, report, table
 from tests.comparing import assert_same_rows, great_circle_km, rows_of, run_sql
 
@@ -156,12 +157,29 @@ def test_unusual_legs_are_told_from_usual_ones(spark):
     assert_same_rows(findings, [(name, name.split()[0]) for name in flights])
 
 
-def test_every_leg_gets_a_corridor_and_a_score(spark, awkward_dir):
-    reports, key = position_reports(spark, awkward_dir), ["aircraft_id", "origin", "destination", "start_time"]
-    corridors = rows_of(assign_corridors(reports).select(*key, "corridor"))
-    scores = rows_of(score_legs(reports).select(*key, "score"))
-    assert corridors and sorted({row[:4] for row in corridors}) == sorted(row[:4] for row in scores)
-    assert all(row[4] >= 1 for row in corridors) and all(0 <= row[4] < math.inf for row in scores)
+def test_every_flown_leg_has_a_row_and_every_one_with_a_route_a_corridor(spark, awkward_dir):
+    reports, key = position_reports(spark, awkward_dir), ["aircraft_id", "start_time", "end_time", "points"]
+    corridors = rows_of(assign_corridors(reports).select(*key, "route_source", "corridor"))
+    scores = rows_of(score_legs(reports).select(*key, "finding", "score"))
+    for rows in (corridors, scores):
+        assert_same_rows([row[:4] for row in rows], flown_legs(reports).select(key))
+    assert all(corridor is None if source == "none" else corridor >= 1 for *_, source, corridor in corridors)
+    assert all(finding in ("no_route", "fragment") or 0 <= score < math.inf for *_, finding, score in scores)
+
+
+def test_a_route_is_implied_by_the_ends_and_a_lone_outlier_makes_no_corridor(spark):
+    unnamed = [*leg("implied"), *leg("nowhere", seen=range(5, 20))]
+    rows = [*leg("named"), *leg("outlier", 5.0), *(row | {"Origin": None} for row in unnamed)]
+    rows[9] |= {"Destination": "CCC"}
+    legs = assign_corridors(table(spark, "position_reports", rows))
+    expected = [("implied", "BBB", "implied", 1), ("named", "BBB", "named", 1), ("outlier", "BBB", "named", 1)]
+    expected += [("nowhere", None, "none", None)]
+    assert_same_rows(legs.select("aircraft_id", "destination", "route_source", "corridor"), expected)
+
+
+def test_a_gross_detour_stands_out_on_a_route_of_two_legs(spark):
+    scored = score_legs(table(spark, "position_reports", [*leg("usual"), *leg("detour", 8.0, cruise=9000)]))
+    assert_same_rows(scored.select("aircraft_id", "finding"), [("usual", "usual"), ("detour", "detour")])
 
 
 def test_repair_recovers_two_aircraft_that_share_an_id(spark):
@@ -197,6 +215,33 @@ def test_repair_does_not_merge_aircraft_with_a_placeholder_registration(spark):
     assert repair(table(spark, "position_reports", rows)).select("airframe").distinct().count() == 30
 
 
+def test_stray_ids_do_not_split_an_aircraft_but_ids_in_different_places_do(spark):
+    rows = [
+        report(at(n), (10.0, 0.1 * n), AircraftId=f"STRAY{n}" if n % 7 < 2 else "OWN", Registration="N1")
+        for n in range(700)
+    ]
+    rows += [
+        report(at(n), (latitude, 0.1 * n), AircraftId=name, Registration="UNKNOWN")
+        for name, latitude in (("A", 10.0), ("B", 50.0))
+        for n in range(30)
+    ]
+    sizes = repair(table(spark, "position_reports", rows)).groupBy("airframe").count()
+    assert_same_rows(sizes, [("N1", 700), ("id:A", 30), ("id:B", 30)])
+
+
+def test_a_late_track_survives_and_what_does_not_is_listed_with_its_fault(spark):
+    rows = [report(at(n), (10.0, 0.1 * n), received_at=at(31 * 24 * 60 + n)) for n in range(50)]
+    faulty = {
+        "impossible_time": report(datetime(1970, 1, 1, tzinfo=timezone.utc), received_at=at()),
+        "impossible_place": report(at(7), (0.0, 0.0)),
+        "no_identity": report(AircraftId=None),
+        "lone_stray": report(at(50), (-60.0, 90.0)),
+    }
+    assessed = assess(table(spark, "position_reports", [*rows, *faulty.values()] * 2)).select("report_id", "fault")
+    expected = [(row["report_id"], fault) for fault, row in faulty.items()]
+    assert_same_rows(assessed, expected + [(row["report_id"], None) for row in rows])
+
+
 def test_repair_removes_nearly_all_jumps_and_keeps_nearly_all_points(spark, sample_dir):
     reports = position_reports(spark, sample_dir)
     repaired = repair(reports).withColumnsRenamed({"airframe": "AircraftId", "last_update": "LastUpdate"})
