@@ -11,11 +11,9 @@ WORD = r"\S+"
 
 def document_key() -> Column:
     """``document``: a row's identity, which sorts by id and joins even where ids are null or repeated."""
-    doc_id = F.col("doc_id").cast("long")
-    text_hash = F.xxhash64(or_empty("text"))
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias(
-        "document"
-    )
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(or_empty("text")))
+    # With the type that it has when read back from a table, a join needs no cast and its partitioning can be reused.
+    return key.cast("struct<unnamed: boolean, doc_id: long, text_hash: long>").alias("document")
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:

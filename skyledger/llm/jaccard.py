@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, returned as groups of near duplicates.
+"""An exact Jaccard self-join on word shingles, as groups of near duplicates or as links.
 
 Documents with equal sets are merged first. Sets that share a PartEnum signature form a bucket, and
 each member of a bucket is compared with its lowest one only, so a bucket costs what it holds. Where
@@ -43,56 +43,92 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     return kept.dropDuplicates(["document"]).select("row.*")
 
 
-def _memberships(documents: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Per row: ``document``, the ``size`` of its set, and its component's ``leader`` and ``component_size``."""
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
-    scheme = PartEnum(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
-    sketches = documents.select(document_key(), scheme.sketch("text").alias("sketch"))
-    sketches = stored(sketches.select("document", "sketch.*", F.monotonically_increasing_id().alias("node")), "sketches")
-    # The lowest row number among the copies of a set stands for them all.
-    sets = stored(
-        sketches.where("size > 0")
-        .groupBy("digest")
-        .agg(F.min(F.struct("node", "document")).alias("first"), F.min("document"), F.count("*"))
-        .select("digest", "first.*", F.col("min(document)").alias("leader"), F.col("count(1)").alias("copies")),
-        "sets",
-    )
-    components = _components(documents, sketches, sets, scheme)
+def similar_pairs(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and the documents that have each set.
 
-    grouped = stored(
-        sets.join(components.hint("merge"), "node", "left").selectExpr(
-            "digest", "leader", "copies", "coalesce(component, node) AS component"
+    A set is represented by its lowest id. The links have ``doc_id``, a higher ``other_doc_id`` and their
+    ``similarity``; the members are each row's ``doc_id`` and ``representative_id``, null without words.
+    The links of n near copies can number n squared, so use ``near_duplicate_groups`` where groups suffice.
+    """
+    found = _Candidates(documents, shingle_words, threshold)
+    links = found.verified(found.buckets)
+    none = links.limit(0).select("source", "target")
+    links = links.union(found.verified(_pairs_across(none.toDF("node", "component"), found.prefixes(none)))).distinct()
+    for end in ("source", "target"):
+        links = salted_join(links, found.sets.selectExpr(f"node AS {end}", f"leader AS {end}_leader"), [end])
+    members = salted_join(found.sketches, found.sets.select("digest", "leader"), ["digest"], "left")
+    return (
+        links.selectExpr(
+            "least(source_leader, target_leader).doc_id AS doc_id",
+            "greatest(source_leader, target_leader).doc_id AS other_doc_id",
+            "similarity",
         ),
-        "grouped-sets",
-    )
-    groups = grouped.groupBy("component").agg(F.min("leader").alias("leader"), F.sum("copies").alias("component_size"))
-    shared = salted_join(grouped.select("digest", "component"), groups.where("component_size > 1"), ["component"])
-    return salted_join(sketches.select("document", "node", "size", "digest"), shared, ["digest"], "left").selectExpr(
-        "document", "size", "coalesce(leader, document) AS leader", "coalesce(component_size, 1) AS component_size"
+        members.selectExpr("document.doc_id", "leader.doc_id AS representative_id"),
     )
 
 
-def _components(documents: DataFrame, sketches: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """``node`` and ``component`` for the sets that are connected to a lower one."""
-    buckets = _buckets(sketches, sets)
-    candidates = sets.join(buckets.select("node").distinct().hint("merge"), "node", "left_semi")
-    texts = keyed_texts(documents).join(candidates.hint("merge"), "document")
-    shingles = stored(
-        texts.dropDuplicates(["document"]).select("node", scheme.shingles("text").alias("shingles")), "shingles"
-    )
+class _Candidates:
+    """The tables of one join: a sketch per row, the distinct ``sets``, their ``buckets``, and those sets' shingles."""
+
+    def __init__(self, documents: DataFrame, shingle_words: int, threshold: float):
+        if shingle_words < 1 or not 0 < threshold <= 1:
+            raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
+        self.threshold = Fraction(threshold).limit_denominator(1_000_000)
+        scheme = PartEnum(shingle_words, self.threshold)
+        sketches = documents.select(document_key(), scheme.sketch("text").alias("sketch"))
+        row_number = F.monotonically_increasing_id().alias("node")
+        self.sketches = stored(sketches.select("document", "sketch.*", row_number), "sketches")
+
+        # The first of the documents that have a set is its leader, and lends it its row number.
+        first = F.min(F.struct(F.col("document").alias("leader"), "node")).alias("first")
+        sets = self.sketches.where("size > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
+        self.sets = stored(sets.select("digest", "first.*", "copies"), "sets")
+        self.buckets = _buckets(self.sketches, self.sets)
+
+        in_buckets = self.sets.join(self.buckets.select("node").distinct().hint("merge"), "node", "left_semi")
+        texts = keyed_texts(documents).join(in_buckets.selectExpr("leader document", "node").hint("merge"), "document")
+        shingles = texts.dropDuplicates(["document"]).select("node", scheme.shingles("text").alias("shingles"))
+        self.shingles = stored(shingles, "shingles")
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of ``node`` and ``partner`` that reach the threshold: ``source``, ``target``, ``similarity``."""
+        pairs = stored(pairs.where("node <> partner").select("node", "partner").distinct(), "pairs")
+        one_side = salted_join(pairs, self.shingles, ["node"])
+        both = salted_join(one_side, self.shingles.toDF("partner", "others"), ["partner"], like_rows=pairs)
+        overlap = F.size(F.array_intersect("shingles", "others")).cast("long")
+        sizes = F.size("shingles").cast("long") + F.size("others")
+        shared, whole = self.threshold.as_integer_ratio()
+        links = both.where(overlap * (whole + shared) >= sizes * shared)
+        links = links.select("node", "partner", overlap / (sizes - overlap))
+        return stored(links.toDF("source", "target", "similarity"), "links")
+
+    def prefixes(self, links: DataFrame) -> DataFrame:
+        """The rare shingles of the sets in the buckets that ``links`` leave unsettled."""
+        unsettled = _unsettled_members(self.buckets, links)
+        return _rare_prefixes(self.shingles.join(unsettled.hint("merge"), "node", "left_semi"), self.threshold)
+
+    def components(self) -> DataFrame:
+        """``node`` and ``component`` for the sets that are connected to a lower one."""
+        links = self.verified(self.buckets)
+        prefixes = self.prefixes(links)
+        if prefixes.isEmpty():
+            return connected_components(links)
+        components = connected_components(links.union(self.verified(_pairs_with_centres(prefixes))))
+        bridges = self.verified(_pairs_across(components, prefixes)).drop("similarity")
+        return components if bridges.isEmpty() else connected_components(bridges.union(components))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        return _similar_pairs(pairs, shingles, scheme.threshold)
 
-    links = verified(buckets)
-    unsettled = _unsettled_members(buckets, links)
-    prefixes = _rare_prefixes(shingles.join(unsettled.hint("merge"), "node", "left_semi"), scheme.threshold)
-    if prefixes.isEmpty():
-        return connected_components(links)
-    components = connected_components(links.union(verified(_pairs_with_centres(prefixes))))
-    bridges = verified(_pairs_across(components, prefixes))
-    return components if bridges.isEmpty() else connected_components(bridges.union(components))
+def _memberships(documents: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Per row: ``document``, the ``size`` of its set, and its component's ``leader`` and ``component_size``."""
+    found = _Candidates(documents, shingle_words, threshold)
+    grouped = found.sets.join(found.components().hint("merge"), "node", "left")
+    grouped = stored(grouped.withColumn("component", F.coalesce("component", "node")), "grouped-sets")
+    groups = grouped.groupBy("component").agg(F.min("leader").alias("leader"), F.sum("copies").alias("component_size"))
+    shared = salted_join(grouped.select("digest", "component"), groups.where("component_size > 1"), ["component"])
+    rows = found.sketches.select("document", "node", "size", "digest")
+    return salted_join(rows, shared, ["digest"], "left").selectExpr(
+        "document", "size", "coalesce(leader, document) AS leader", "coalesce(component_size, 1) AS component_size"
+    )
 
 
 def _buckets(sketches: DataFrame, sets: DataFrame) -> DataFrame:
@@ -113,23 +149,13 @@ def _buckets(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(salted_join(postings, heads.where("members > 1"), ["signature"]), "buckets")
 
 
-def _similar_pairs(pairs: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of ``node`` and ``partner`` that reach the threshold, as ``source`` and ``target``."""
-    pairs = stored(pairs.where("node <> partner").select("node", "partner").distinct(), "pairs")
-    one_side = salted_join(pairs, shingles, ["node"])
-    both = salted_join(one_side, shingles.toDF("partner", "others"), ["partner"], like_rows=pairs)
-    shared, whole = threshold.as_integer_ratio()
-    similar = f"{whole + shared}L * size(array_intersect(shingles, others)) >= {shared}L * (size(shingles) + size(others))"
-    return stored(both.where(similar).selectExpr("node AS source", "partner AS target"), "links")
-
-
 def _unsettled_members(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """The nodes of buckets in which one is unlike the lowest, and so may yet be like a third."""
+    """The nodes of buckets in which one is not linked to the lowest, and so may yet be like a third."""
     crowded = buckets.where("members > 2 AND node <> partner").select("signature", "node", "partner")
-    failed = crowded.join(links.toDF("node", "partner").hint("merge"), ["node", "partner"], "left_anti")
-    return salted_join(crowded, failed.select("signature").distinct(), ["signature"]).select(
-        F.explode(F.array("node", "partner")).alias("node")
-    ).distinct()
+    linked = links.selectExpr("source AS node", "target AS partner")
+    failed = crowded.join(linked.hint("merge"), ["node", "partner"], "left_anti").select("signature").distinct()
+    members = salted_join(crowded, failed, ["signature"])
+    return members.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
 
 
 def _rare_prefixes(shingles: DataFrame, threshold: Fraction) -> DataFrame:

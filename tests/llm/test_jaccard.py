@@ -8,15 +8,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm import jaccard
-from skyledger.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from skyledger.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from skyledger.llm.signatures import PartEnum
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, replaced, with_clashing_columns, words
 
 
+def shingle_sets(texts, width):
+    return [{tuple(text[i : i + width]) for i in range(max(len(text) - width + 1, 1))} for text in texts]
+
+
 def brute_force(texts, width, threshold):
-    sets = [{tuple(text[i : i + width]) for i in range(max(len(text) - width + 1, 1))} for text in texts]
-    groups = list(range(len(sets)))
+    sets, groups = shingle_sets(texts, width), list(range(len(texts)))
     for one, other in itertools.combinations(range(len(sets)), 2):
         if len(sets[one] & sets[other]) >= threshold * len(sets[one] | sets[other]):
             low, high = sorted((groups[one], groups[other]))
@@ -25,7 +28,7 @@ def brute_force(texts, width, threshold):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.integers(1, 700), st.floats(0, 1), st.sampled_from(["0.5", "0.8", "0.9"]), st.integers(0, 2**32), st.booleans())
+@given(st.integers(1, 700), st.floats(0, 1), st.sampled_from(["0.5", "0.8", "0.9"]), st.integers(0), st.booleans())
 def test_sets_at_the_threshold_share_a_quorum_of_signatures(shared, split, threshold, seed, spread_evenly):
     scheme, draw = PartEnum(3, Fraction(threshold)), np.random.default_rng(seed)
     differences = int(shared / scheme.threshold) - shared
@@ -37,9 +40,9 @@ def test_sets_at_the_threshold_share_a_quorum_of_signatures(shared, split, thres
     assert not differences or len(found) >= max(scheme.quorum(len(shingles)) for shingles in sets)
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (5, "0.8")])
-def test_groups_equal_those_of_all_pairs(spark, width, threshold):
-    draw, texts = random.Random(width), []
+def families(seed):
+    """Texts of many lengths, each a slightly edited copy of an earlier one."""
+    draw, texts = random.Random(seed), []
     for family, length in enumerate([2, 12, 25, 64, 70, 130, 260]):
         members = [words(family, length) + words("footer", 8) * (family % 2)]
         for _ in range(40):
@@ -49,11 +52,26 @@ def test_groups_equal_those_of_all_pairs(spark, width, threshold):
                 text[place : place + draw.randint(0, 2)] = draw.choices("abc", k=draw.randint(1, 2))
             members.append(text)
         texts += members
-    draw.shuffle(texts)
+    return draw.sample(texts, len(texts))
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (5, "0.8")])
+def test_groups_equal_those_of_all_pairs(spark, width, threshold):
+    texts = families(width)
     found = near_duplicate_groups(documents(spark, texts), width, float(threshold))
     assert_same_rows(found, brute_force(texts, width, Fraction(threshold)))
 
 
+def test_links_equal_all_similar_pairs_of_different_sets(spark):
+    sets = shingle_sets(families(0), 3)
+    representatives = [sets.index(shingles) for shingles in sets]
+    pairs = itertools.combinations(sorted(set(representatives)), 2)
+    expected = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    links, members = similar_pairs(documents(spark, [*families(0), None]), 3, 0.75)
+    assert_same_rows(links, [link for link in expected if link[2] >= 0.75])
+    assert_same_rows(members, list(enumerate([*representatives, None])))
+
+
 def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     base, draw, compared = words(0, 150), random.Random(1), []
     texts = [
@@ -61,13 +79,13 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
         for number in range(900)
         for changed in [draw.sample(range(3, 147, 3), 4 - number % 4)]
     ]
-    verify = jaccard._similar_pairs
+    verify = jaccard._Candidates.verified
 
-    def counting(pairs, *arguments):
+    def counting(candidates, pairs):
         compared.append(pairs.select("node", "partner").distinct().count())
-        return verify(pairs, *arguments)
+        return verify(candidates, pairs)
 
-    monkeypatch.setattr(jaccard, "_similar_pairs", counting)
+    monkeypatch.setattr(jaccard._Candidates, "verified", counting)
     found = near_duplicate_groups(documents(spark, [*texts, base]), 3, 0.9).select("doc_id", "component_id")
     assert_same_rows(found, [(n, 2 if n % 4 >= 2 or n == 900 else n) for n in range(901)])
     assert sum(compared) < 15 * len(texts)
@@ -75,7 +93,8 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
 
 def test_odd_rows(spark):
     long_text, nine = words(1, 200_000), list("abcdefghijk")
-    rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One  TWO"), (5, "one\x0btwo"), (6, "É"), (7, "é"), (8, "one\xa0two")]
+    rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One  TWO"), (5, "one\x0btwo")]
+    rows += [(6, "É"), (7, "é"), (8, "one\xa0two")]
     rows += [(9, long_text), (10, replaced(long_text, 7)), (11, nine), (12, [*nine, "l"]), (13, nine[:-2])]
     rows += [(4, "One  TWO"), (4, "other text"), (None, "one two"), (None, "nameless"), (None, None)]
     expected = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 7), (8, 1, 8)]
@@ -88,7 +107,7 @@ def test_odd_rows(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = words(2, 100)
-    rows = [(5, text), (3, replaced(text, 50)), (3, replaced(text, 50)), (None, text), (7, None), (8, None), (None, "x")]
+    rows = [(5, text), *[(3, replaced(text, 50))] * 2, (None, text), (7, None), (8, None), (None, "x")]
     given_rows = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(given_rows)
     assert kept.dtypes == given_rows.dtypes
