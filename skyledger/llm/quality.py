@@ -3,9 +3,11 @@
 The share of good text among the unlabelled is estimated from the best bin of a classifier that tells
 the two samples apart (Garg et al., "Mixture Proportion Estimation and PU Learning"). With that prior,
 the model minimises the non-negative risk of Kiryo et al., "Positive-Unlabeled Learning with
-Non-Negative Risk Estimator". Its inputs describe the shape of a whole text, in any language.
+Non-Negative Risk Estimator". Its inputs describe the shape of a whole text, in any language, and
+whether it has words that one sample uses far more than the other.
 """
 
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Words, gram_hashes, lists_of, map_texts
-from skyledger.llm.columns import document_key
+from skyledger.llm.columns import WORD, document_key, or_empty
+from skyledger.workspace import stored
 
 SAMPLE_SIZE = 10_000
 
@@ -33,24 +36,32 @@ _WORD_KINDS = {
     "ending a sentence": r"[.!?]$",
     "ending a clause": r"[,;:]$",
 }
-_N_FEATURES = len(_WORD_KINDS) + 7
-_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.05, 2e-3
+_N_FEATURES = len(_WORD_KINDS) + 9
+# A word is telling if its shares in the two samples differ by this many standard errors; so many are kept.
+_TELLING_ERRORS, _TELLING_WORDS = 4.5, 1000
+_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.1, 2e-3
 
 
 class QualityModel(NamedTuple):
-    """A linear model on how far a text's features lie from those of trusted texts; ``prior`` is the good share."""
+    """A linear model on how far a text's features lie from their usual ranges; ``prior`` is the good share.
 
-    centre: np.ndarray
-    spread: np.ndarray
+    ``centres`` and ``spreads`` have a row for the trusted texts and one for the unlabelled.
+    """
+
+    telling_words: Mapping[str, float]
+    centres: np.ndarray
+    spreads: np.ndarray
     weights: np.ndarray
     prior: float
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, higher for better text. A null text is scored as an empty one."""
-        return map_texts(text, lambda texts: pa.array(self._scores(_features(texts))), "double")
+        """From 0 to 1, higher for better text. A null text, or one without words, scores 0."""
+        return map_texts(text, self._scores, "double")
 
-    def _scores(self, features: np.ndarray) -> np.ndarray:
-        return _sigmoid((_deviations(features, self.centre, self.spread) * self.weights).sum(axis=1))
+    def _scores(self, texts: pa.Array) -> pa.Array:
+        deviations = _deviations(_features(texts, self.telling_words), self.centres, self.spreads)
+        has_words = pc.not_equal(pc.ascii_trim_whitespace(texts), "")
+        return pc.if_else(has_words, _sigmoid((deviations * self.weights).sum(axis=1)), 0.0)
 
 
 def trusted_sample(documents: DataFrame, trusted_ids: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
@@ -64,15 +75,19 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from at most ``sample_size`` documents of each table. The ``prior`` is estimated unless given.
 
-    Ids only draw the sample, and reruns agree. If either table is empty, the model scores every text 0.5.
+    Ids only draw the sample, and reruns agree. If either table is empty, every text with words scores 0.5.
     """
-    good, mixed = _sampled_features(positives, sample_size), _sampled_features(unlabelled, sample_size)
+    samples = [_sample(documents, sample_size) for documents in (positives, unlabelled)]
+    telling_words = _telling_words(*samples)
+    good, mixed = (_feature_matrix(sample, telling_words) for sample in samples)
     if not len(good) or not len(mixed):
-        return QualityModel(np.zeros(_N_FEATURES), np.ones(_N_FEATURES), np.zeros(2 * _N_FEATURES + 1), 1.0)
-    centre, spread = good.mean(axis=0), good.std(axis=0) + 0.02
-    good, mixed = _deviations(good, centre, spread), _deviations(mixed, centre, spread)
+        return QualityModel({}, *np.ones((2, 2, _N_FEATURES)), weights=np.zeros(1), prior=1.0)
+    # The unlabelled texts are a mixture, so their usual range is that of the majority.
+    centres = np.array([good.mean(axis=0), np.median(mixed, axis=0)])
+    spreads = np.array([good.std(axis=0), 2 * np.median(np.abs(mixed - centres[1]), axis=0)]) + 0.02
+    good, mixed = _deviations(good, centres, spreads), _deviations(mixed, centres, spreads)
     prior = _estimate_prior(good, mixed) if prior is None else prior
-    return QualityModel(centre, spread, _minimise_non_negative_risk(good, mixed, prior), prior)
+    return QualityModel(telling_words, centres, spreads, _minimise_non_negative_risk(good, mixed, prior), prior)
 
 
 def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -86,18 +101,40 @@ def drop_low_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return documents.where(model.score("text") >= 0.5)
 
 
-def _sampled_features(documents: DataFrame, sample_size: int) -> np.ndarray:
+def _sample(documents: DataFrame, sample_size: int) -> DataFrame:
     draw = F.xxhash64(document_key()) / 2.0**64 + 0.5
-    drawn = documents.select(draw.alias("draw"), "text").where(F.col("draw") * documents.count() <= sample_size)
-    features = map_texts(
-        "text", lambda texts: lists_of(_features(texts).ravel(), [_N_FEATURES] * len(texts)), "array<double>"
+    drawn = documents.select(draw.alias("draw"), F.make_valid_utf8(or_empty("text")).alias("text"))
+    drawn = drawn.where(F.col("draw") * documents.count() <= sample_size)
+    sample = stored(drawn, "quality-sample")
+    highest = sample.select("draw").orderBy("draw").limit(sample_size).agg(F.max("draw")).first()[0]
+    # Repeated rows share a draw, and count once.
+    return sample.where(F.col("draw") <= F.lit(highest)).distinct()
+
+
+def _telling_words(good: DataFrame, mixed: DataFrame) -> dict[str, float]:
+    """Words with the log of how much likelier a trusted text is to have them."""
+    sizes = [max(sample.count(), 1) for sample in (good, mixed)]
+    both = good.withColumn("trusted", F.lit(1)).union(mixed.withColumn("trusted", F.lit(0)))
+    words = both.select("trusted", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), 0))))
+    in_good, in_mixed = F.sum("trusted") / sizes[0], F.sum(1 - F.col("trusted")) / sizes[1]
+    error = F.sqrt((F.count("*") + 5) / sum(sizes) * (1 / sizes[0] + 1 / sizes[1]))
+    ranked = words.groupBy("col").agg(
+        F.log((in_good + 0.01) / (in_mixed + 0.01)), (F.abs(in_good - in_mixed) / error).alias("errors")
     )
-    sample = drawn.select("draw", features.alias("features")).orderBy("draw", "features").limit(sample_size).toArrow()
-    matrix = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, _N_FEATURES)
+    telling = ranked.where(F.col("errors") >= _TELLING_ERRORS).orderBy(F.desc("errors"), "col").limit(_TELLING_WORDS)
+    return {word: log_ratio for word, log_ratio, _ in telling.collect()}
+
+
+def _feature_matrix(sample: DataFrame, telling_words: Mapping[str, float]) -> np.ndarray:
+    def as_lists(texts: pa.Array) -> pa.Array:
+        return lists_of(_features(texts, telling_words).ravel(), [_N_FEATURES] * len(texts))
+
+    lists = sample.select(map_texts("text", as_lists, "array<double>")).toArrow().column(0)
+    matrix = pc.list_flatten(lists).to_numpy().reshape(-1, _N_FEATURES)
     return matrix[np.lexsort(matrix.T)]
 
 
-def _features(texts: pa.Array) -> np.ndarray:
+def _features(texts: pa.Array, telling_words: Mapping[str, float]) -> np.ndarray:
     words = Words.of(texts)
     hashes, counts = words.hashes(), words.counts()
 
@@ -116,8 +153,18 @@ def _features(texts: pa.Array) -> np.ndarray:
         is_repeat[inside[np.unique((grams + owners.astype(np.uint64))[inside], return_index=True)[1]]] = False
         return per_word(is_repeat)
 
+    places = pc.index_in(words.vocabulary, pa.array(list(telling_words), pa.string())).fill_null(-1).to_numpy()
+    log_ratios = np.array([*telling_words.values(), 0])[places][words.codes]
+
+    def strongest(evidence: np.ndarray) -> np.ndarray:
+        greatest = np.zeros(len(texts))
+        np.maximum.at(greatest, words.owners, evidence)
+        return greatest
+
     return np.column_stack(
         [
+            strongest(log_ratios),
+            strongest(-log_ratios),
             *(of_words(pc.match_substring_regex(words.vocabulary, kind)) for kind in _WORD_KINDS.values()),
             np.log1p(of_words(pc.utf8_length(words.vocabulary))),
             # Only shortness is telling: all long texts get nearly the same value.
@@ -132,9 +179,9 @@ def _features(texts: pa.Array) -> np.ndarray:
     )
 
 
-def _deviations(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    """How far each feature lies above, and how far below, its usual range; and a constant."""
-    standard = (features - centre) / spread
+def _deviations(features: np.ndarray, centres: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    """How far each feature lies above, and how far below, each of its usual ranges; and a constant."""
+    standard = np.hstack([(features - centre) / spread for centre, spread in zip(centres, spreads)])
     beyond = np.log1p(np.maximum(np.hstack([standard, -standard]) - 2, 0))
     return np.column_stack([beyond, np.ones(len(features))])
 
@@ -172,14 +219,14 @@ def _minimise_non_negative_risk(good: np.ndarray, mixed: np.ndarray, prior: floa
     return _descend(gradient, good.shape[1])
 
 
-def _descend(gradient, size: int) -> np.ndarray:
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """Adam with a falling step, and weight decay on all but the last weight, which is the constant's."""
     weights, mean, variance = np.zeros((3, size))
     for step in range(1, _STEPS + 1):
         slope = gradient(weights) + _WEIGHT_DECAY * np.append(weights[:-1], 0)
         mean, variance = 0.9 * mean + 0.1 * slope, 0.999 * variance + 0.001 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-8)
-        weights = weights - 2 * _STEP_SIZE * (1 - step / _STEPS) * direction
+        weights = weights - _STEP_SIZE * (1 - step / _STEPS) * direction
     return weights
 
 

@@ -47,11 +47,19 @@ def test_a_clean_corpus_is_left_alone(trusted, web):
     assert drop_low_quality(clean, fit_quality_model(trusted, clean)).count() == clean.count()
 
 
+@pytest.mark.parametrize("is_good", ["doc_id % 10 < 3", "doc_id % 7 < 3"], ids=["shape", "wording"])
+def test_quality_is_whatever_the_trusted_documents_have_in_common(web, is_good):
+    marked = web.selectExpr("doc_id", "IF(doc_id % 7 < 3, text || ' cited', text || ' heard') AS text")
+    training = marked.where("doc_id < 1000")
+    held_out = with_quality(marked.where("doc_id >= 1000"), fit_quality_model(training.where(is_good), training))
+    assert held_out.where(f"predicted <> int({is_good})").count() <= 10
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (None, prose(1)), (3, prose(1)), (3, prose(1)), (4, prose(2, 20_000))]
     given = with_clashing_columns(documents(spark, rows))
     scores = [row.score for row in with_quality(given, model).select("score").collect()]
-    assert scores[0] == scores[1] and scores[2] == scores[3] == scores[4] and min(scores[2:]) > 0.5
+    assert scores[0] == scores[1] == 0 and scores[2] == scores[3] == scores[4] and min(scores[2:]) > 0.5
     assert all(0 <= score <= 1 for score in scores)
     assert drop_low_quality(given, fit_quality_model(given, given)).dtypes == given.dtypes
 
