@@ -88,11 +88,12 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
         raise ValueError(f"These masks would miss some overlaps: {seeds}")
 
     def seeded(rows: DataFrame, key: str, table: Broadcast | None = None) -> DataFrame:
-        listed = map_texts("text", partial(_seeds_of, seeds=seeds, table=table), _SEEDS)
-        return stored(rows.select(key, F.inline(listed)), "seeds")
+        return rows.select(key, F.inline(map_texts("text", partial(_seeds_of, seeds=seeds, table=table), _SEEDS)))
 
     items = seeded(benchmark, "item_id").selectExpr("seed", "item_id", "n_words AS item_words", "context AS expected")
-    hits = skew_safe_join(seeded(keyed_texts(documents), "document", _bit_table(items)), items, ["seed"])
+    items = stored(items.distinct(), "item-seeds")
+    passed = stored(seeded(keyed_texts(documents), "document", _bit_table(items)), "document-seeds")
+    hits = skew_safe_join(passed, items, ["seed"])
     width = F.least(F.lit(seeds.window), "item_words")
     windows = hits.select(
         "document", "item_id", width.alias("width"), F.explode(_verified_starts(width, seeds)).alias("first_word")
@@ -157,9 +158,11 @@ def _seeds_of(texts: pa.Array, seeds: SpacedSeeds, table: Broadcast | None) -> p
     places, values, owners = places[in_order], values[in_order], owners[places[in_order]]
 
     starts = places - (np.cumsum(counts) - counts)[owners]
-    around = np.arange(-seeds.lead, seeds.window)
-    inside = (starts[:, None] + around >= 0) & (starts[:, None] + around < counts[owners, None])
-    context = inside * (hashes.take(places[:, None] + around, mode="clip").astype(np.int32) | 1)
+    around = range(-seeds.lead, seeds.window)
+    context = np.zeros((len(places), len(around)), np.int32)
+    for column, offset in enumerate(around):
+        inside = (starts + offset >= 0) & (starts + offset < counts[owners])
+        context[inside, column] = hashes[places[inside] + offset].astype(np.int32) | 1
     described = structs_of(
         seed=values.view(np.int64),
         start=starts.astype(np.int32),

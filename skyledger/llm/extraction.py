@@ -14,7 +14,7 @@ from skyledger.llm.dom import Node, parse
 from skyledger.llm.page_features import forest_of
 from skyledger.llm.tree_model import BOILERPLATE, CONTENT, WRAPPER, content_marginals, fit_weights
 
-SAMPLE_SIZE = 800
+SAMPLE_SIZE = 1500
 
 
 class ExtractionModel(NamedTuple):

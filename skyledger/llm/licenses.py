@@ -111,7 +111,8 @@ def _merged(diagonals: DataFrame, min_similarity: float) -> DataFrame:
     in_order = Window.partitionBy("document", "template_id", "length").orderBy("diagonal")
     grams = F.col("length") - GRAM_WORDS + 1
     complete = F.col("votes") == grams
-    apart = complete | F.lag(complete).over(in_order) | (F.col("diagonal") - F.lag("diagonal").over(in_order) > _MAX_DRIFT)
+    drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
+    apart = complete | F.lag(complete).over(in_order) | (drift > _MAX_DRIFT)
     # An edit costs the votes of the grams that it touches.
     most_edits = F.floor(F.col("length") * (1 - min_similarity) / min_similarity + 1e-9)
     return (

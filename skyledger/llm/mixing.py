@@ -20,6 +20,8 @@ from skyledger.session import shuffle_partitions
 from skyledger.workspace import stored
 
 _POINTS_PER_ROW = 1 << 16
+# All sources as one sequence.
+_SOURCES = Ordering(["corpus"], ["source_key"])
 
 
 class Mix(NamedTuple):
@@ -100,10 +102,6 @@ def plan_mix(
     return Mix(sizes, sources.select("source_key", "source_size", "weight", "target"), pieces)
 
 
-# All sources as one sequence.
-_SOURCES = Ordering(["corpus"], ["source_key"])
-
-
 def _weighted_sources(sizes: DataFrame, weight: Column) -> DataFrame:
     sources = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.lit(0).alias("corpus"))
     ranked = _SOURCES.with_preceding(_SOURCES.in_even_slices(sources), source_rank=(F.sum, F.lit(1)))
@@ -132,13 +130,13 @@ def _schedule(quotas: DataFrame, block_words: int) -> DataFrame:
     That is its own inverse, so the slots whose points fall on a source are listed without a search.
     """
     spark = quotas.sparkSession
-    counted = quotas.withColumns({"corpus": F.lit(0), "blocks": F.expr(f"(quota + {block_words - 1}) DIV {block_words}")})
+    counted = quotas.selectExpr("*", "0 AS corpus", f"(quota + {block_words - 1}) DIV {block_words} AS blocks")
     bits = max((counted.agg(F.sum("blocks")).first()[0] or 0) - 1, 1).bit_length()
     stretches = (
         _SOURCES.with_preceding(counted, first_point=(F.sum, "blocks"))
         .where("blocks > 0")
         .selectExpr("source_key", "first_point", "first_point + blocks - 1 AS last_point")
-        .selectExpr("source_key", "last_point", f"explode(sequence(first_point, last_point, {_POINTS_PER_ROW})) AS start")
+        .withColumn("start", F.explode(F.sequence("first_point", "last_point", F.lit(_POINTS_PER_ROW))))
         .repartition(shuffle_partitions(spark), "start")
     )
     slots = stretches.selectExpr(

@@ -66,7 +66,7 @@ def content_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
     return pair_marginals(forest, weights)[0][:, CHILD_STATES == CONTENT].sum(axis=1)
 
 
-def fit_weights(forest: Forest, states: np.ndarray, penalty: float = 0.3, steps: int = 80) -> np.ndarray:
+def fit_weights(forest: Forest, states: np.ndarray, penalty: float = 0.3, steps: int = 120) -> np.ndarray:
     """The weights under which the labelled ``states`` are likeliest, with a quadratic penalty."""
     above = np.append(states, WRAPPER)[forest.parents]
     observed = forest.features.T @ ((above[:, None] == PARENT_STATES) & (states[:, None] == CHILD_STATES))

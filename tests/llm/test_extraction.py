@@ -60,7 +60,7 @@ def test_text_blocks(html, blocks):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["<", ">", "/", '"', "=", " ", "x", "&#", "<!--", "<p>", "</p>", "<li>", "<td>", "<a>", "</a>"])))
+@given(st.lists(st.sampled_from([*'<>/"= x', "&#", "<!--", "<p>", "</p>", "<li>", "<td>", "<a>", "</a>"])))
 def test_any_markup_gives_a_tree_with_finite_features(pieces):
     nodes = parse("".join(pieces))
     assert all(nodes[node.parent].depth == node.depth - 1 for node in nodes[1:])
@@ -89,7 +89,8 @@ def test_held_out_pages(spark, model):
 def test_odd_rows(spark, model):
     paragraphs = [f"paragraph number {number} of a very long page" for number in range(20_000)]
     long_page = "<article><h1>Long 😀</h1><p>" + "<p>".join(paragraphs)
-    cases = [(None, ""), ("", ""), page(7), page(7), (long_page, "\n".join(["Long 😀", *paragraphs])), ("<div>" * 5000, "")]
+    cases = [(None, ""), ("", ""), page(7), page(7), ("<div>" * 5000, "")]
+    cases += [(long_page, "\n".join(["Long 😀", *paragraphs]))]
     pages = with_clashing_columns(frame(spark, "html string, text string", [(html, "mine") for html, _ in cases]))
     assert_same_rows(with_main_text(pages, model).select("text", "n_chars"), [(text, len(text)) for _, text in cases])
     assert rows_of(with_main_text(pages.limit(0), fit_extraction_model(pages.limit(0)))) == []

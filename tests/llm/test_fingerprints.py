@@ -13,7 +13,8 @@ def fingerprints_of(spark, *texts):
 
 
 def test_order_does_not_matter_but_content_and_repeats_do(spark):
-    base, reordered, *others = fingerprints_of(spark, "a\nb\nc", "c\n\nb\na\n", "a\nb", "a\nb\nc\nc", "a\nbc", "a\nb\nC")
+    texts = ["a\nb\nc", "c\n\nb\na\n", "a\nb", "a\nb\nc\nc", "a\nbc", "a\nb\nC"]
+    base, reordered, *others = fingerprints_of(spark, *texts)
     assert base == reordered and len({tuple(lanes) for lanes in (base, *others)}) == 5
 
 
@@ -44,7 +45,8 @@ def test_a_group_has_the_fingerprint_of_all_its_paragraphs(spark):
 
 
 def test_odd_rows(spark):
-    null, empty, one, many, long, longer = fingerprints_of(spark, None, "", "p", "p\n" * 65_536, "é" * 10**6, "é" * 1_000_001)
+    texts = [None, "", "p", "p\n" * 65_536, "é" * 1_000_000, "é" * 1_000_001]
+    null, empty, one, many, long, longer = fingerprints_of(spark, *texts)
     assert null == empty == [0] * fingerprints.LANES and many == [lane * 65_536 for lane in one] and long != longer
     clashing = documents(spark, [(None, "p"), (None, "p")]).withColumn("fingerprint", F.lit("mine"))
     assert rows_of(with_fingerprints(clashing)) == [(None, "p", one)] * 2

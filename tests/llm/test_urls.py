@@ -39,7 +39,8 @@ def test_trees_learn_an_interaction_that_no_single_cut_shows(spark):
 
 
 def test_held_out_urls_are_judged_by_their_look_without_python(spark):
-    judged = judge_urls(labelled(spark, range(1000, 1500)), rules(spark), fit_url_model(labelled(spark, range(1000)), 600, 4))
+    model = fit_url_model(labelled(spark, range(1000)), sample_size=600, rounds=4)
+    judged = judge_urls(labelled(spark, range(1000, 1500)), rules(spark), model)
     assert judged.where("blocked <> (verdict = 'block')").count() <= 5
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
 
