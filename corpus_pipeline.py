@@ -18,7 +18,7 @@ from skyledger.workspace import stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without any trusted document, all stay."""
+    """Drop the documents that the quality classifier rejects, and those without words."""
     return drop_low_quality(docs, quality_model_from_labels(docs, read_table(spark, sf_dir, "labels")))
 
 
