@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given. Null and empty
 repeated ids and further columns are treated as the operator behind each stage describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from skyledger.llm.lines import dedupe_lines
 from skyledger.llm.quality import drop_low_quality
 from skyledger.llm.queries import quality_model_from_labels, standard_mix
 from skyledger.llm.tables import read_table
+from skyledger.session import build_session
 from skyledger.workspace import stored
 
 
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to a training mix.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -84,7 +84,9 @@ def _arrival_scores(legs: DataFrame) -> DataFrame:
 def _norms(stages: DataFrame, keys: Sequence[str], norm: str) -> DataFrame:
     """Per value of ``keys``, a struct with the number of ``legs`` and the ``quartiles`` of each measure."""
     summaries = [
-        F.expr(f"struct(count({name}) AS legs, percentile_approx({name}, array(0.25, 0.5, 0.75), 1000) quartiles) {name}")
+        F.struct(
+            F.count(name).alias("legs"), F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias("quartiles")
+        ).alias(name)
         for name, _ in MEASURES.values()
     ]
     return checkpointed(stages.groupBy(*keys).agg(F.struct(*summaries).alias(norm)))

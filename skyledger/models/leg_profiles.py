@@ -76,9 +76,10 @@ def _legs(points: DataFrame) -> DataFrame:
     """Each leg with its named route, and its ``departure`` and ``arrival``: on the ground if it was seen there."""
 
     def end(side: str, lateness: str) -> Column:
-        on_ground = f"struct({side}.latitude, {side}.longitude, true AS onground)"
-        where = f"IF({side}.onground AND NOT {side}.stray, {on_ground}, struct(latitude, longitude, false AS onground))"
-        return F.expr(f"max_by({where}, struct(NOT stray OR ({side}.onground AND NOT {side}.stray) IS TRUE, {lateness}))")
+        grounded = f"({side}.onground AND NOT {side}.stray) IS TRUE"
+        ground_point = f"struct({side}.latitude, {side}.longitude, true AS onground)"
+        where = f"IF({grounded}, {ground_point}, struct(latitude, longitude, false AS onground))"
+        return F.expr(f"max_by({where}, struct(NOT stray OR {grounded}, {lateness}))")
 
     return (
         points.groupBy(*LEG)
@@ -97,7 +98,7 @@ def _legs(points: DataFrame) -> DataFrame:
 
 def _airports(legs: DataFrame) -> DataFrame:
     """An airport is placed where its legs leave and reach the ground, or failing that, where they begin and end."""
-    ends = legs.where("origin IS NOT NULL").selectExpr("stack(2, origin, departure, destination, arrival) (airport, end)")
+    ends = legs.selectExpr("stack(2, origin, departure, destination, arrival) AS (airport, end)").dropna()
     direction = unit_vector(place("end."))
 
     def middle(axis: str) -> Column:

@@ -92,4 +92,7 @@ def _salt_count(rows: DataFrame, key: Column, part_rows: float = math.inf) -> Co
 
 
 def _salt(rows: DataFrame, salts: Column) -> Column:
-    return F.when(salts > 1, F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
+    """A part that follows from the row's content, so that a task that is run again deals its rows alike."""
+    # Spark hashes neither maps nor variants.
+    content = [F.to_json(name) if "map<" in kind or "variant" in kind else name for name, kind in rows.dtypes]
+    return F.when(salts > 1, F.pmod(F.hash(*content), salts)).otherwise(0)

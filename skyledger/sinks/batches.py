@@ -111,9 +111,9 @@ class MergeTable(_BatchFolders):
     """A table whose rows are updated.
 
     ``combine`` reduces stored and new rows together to the rows to keep. ``section`` is a
-    never-null integer, such as a day number, that is equal for rows that ``combine`` relates. A
-    merge writes new copies of the sections that it changes and does not read the others. A small
-    table needs no sections and is rewritten whole.
+    never-null integer, such as a day number, that differs by at most ``reach`` between a change and
+    the rows that ``combine`` relates to it or makes of it. A merge writes new copies of those sections
+    and does not read the others. A small table needs no sections and is rewritten whole.
     """
 
     def __init__(
@@ -123,29 +123,27 @@ class MergeTable(_BatchFolders):
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
         section: Column | None = None,
+        reach: int = 0,
     ):
         super().__init__(spark, path, schema)
         self.combine = combine
         self.section = section
+        self.reach = reach
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._read_sections(self._holders())
 
     def read_sections_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of only those sections in which ``rows`` would lie."""
-        holders = self._holders()
-        if holders and self.section is not None:
-            wanted = {f"section={number}" for (number,) in rows.select(self.section).distinct().collect()}
-            holders = {section: holder for section, holder in holders.items() if section in wanted}
-        return self._read_sections(holders)
+        """The current rows of only those sections that a merge of ``rows`` would read."""
+        return self._read_sections(self._within_reach(rows, self._holders()))
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to clear."""
         batches = self.batches()
         holders = self._holders()
         copies = ((section, batch) for batch in batches for section in self._sections_in(batch))
-        return [f"{self._folder(batch)}/{section}" for section, batch in copies if holders[section] != batch]
+        return [f"{self._folder(batch)}/{section}" for section, batch in copies if holders.get(section) != batch]
 
     def merge(self, changes: DataFrame, batch: str) -> None:
         """Fold ``changes`` into the table, unless this batch has been merged already."""
@@ -156,12 +154,14 @@ class MergeTable(_BatchFolders):
         try:
             if holders and self.section is not None:
                 changes.persist()
-            merged = self.combine(self.read_sections_of(changes).unionByName(changes)).to(self.schema)
+            touched = self._within_reach(changes, holders)
+            merged = self.combine(self._read_sections(touched).unionByName(changes)).to(self.schema)
             merged = merged.withColumn("section", F.lit(0) if self.section is None else self.section)
             self._write(merged.hint("rebalance", "section").write.partitionBy("section"), batch)
         finally:
             changes.unpersist()
-        holders = holders | dict.fromkeys(self._sections_in(batch), batch)
+        untouched = {section: holder for section, holder in holders.items() if section not in touched}
+        holders = untouched | dict.fromkeys(self._sections_in(batch), batch)
         files.write_text(self.spark, f"{self._folder(batch)}/_holders.json", json.dumps(holders))
         self.finish(batch)
 
@@ -170,6 +170,13 @@ class MergeTable(_BatchFolders):
         batches = self.batches()
         return json.loads(files.read_text(self.spark, f"{self._folder(batches[-1])}/_holders.json")) if batches else {}
 
+    def _within_reach(self, rows: DataFrame, holders: dict[str, str]) -> dict[str, str]:
+        if not holders or self.section is None:
+            return holders
+        numbers, steps = rows.select(self.section).distinct().collect(), range(-self.reach, self.reach + 1)
+        wanted = {f"section={number + step}" for (number,) in numbers for step in steps}
+        return {section: holder for section, holder in holders.items() if section in wanted}
+
     def _sections_in(self, batch: str) -> list[str]:
         return [name for name in files.names_in(self.spark, self._folder(batch)) if name.startswith("section=")]
 

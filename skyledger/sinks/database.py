@@ -80,8 +80,8 @@ def configured_database(spark: SparkSession) -> Database:
     The settings ``spark.skyledger.jdbc.driver``, ``.batchsize`` and ``.numPartitions`` give those
     options. Only its own process sees an embedded database, so that suits a single machine alone.
     """
-    given = {name: spark.conf.get(f"spark.skyledger.jdbc.{name}", None) for name in ("driver", "batchsize", "numPartitions")}
-    options = {name: value for name, value in given.items() if value}
+    names = ("driver", "batchsize", "numPartitions")
+    options = {name: value for name in names if (value := spark.conf.get(f"spark.skyledger.jdbc.{name}", None))}
     if url := spark.conf.get(DATABASE_SETTING, None):
         return Database(url, options | credentials_from_environment())
     if not is_single_process(spark):
@@ -163,9 +163,10 @@ class _StagedTable:
 
     def _copied_once(self, batch: str, key: str, key_type: str) -> tuple[str, list[str]]:
         """A table's name, and the statements that fill it with one staged row per ``key``, comparing nothing else."""
-        once, copy = f"{self._staging(batch)}_once", "copy_number BIGINT GENERATED BY DEFAULT AS IDENTITY"
+        once = f"{self._staging(batch)}_once"
+        numbered = f'"{key}" {key_type}, copy_number BIGINT GENERATED BY DEFAULT AS IDENTITY'
         return once, [
-            f'CREATE TABLE {once} ("{key}" {key_type}, {copy}, {self._definitions()}, PRIMARY KEY ("{key}", copy_number))',
+            f'CREATE TABLE {once} ({numbered}, {self._definitions()}, PRIMARY KEY ("{key}", copy_number))',
             f'INSERT INTO {once} ("{key}", {self._names()}) '
             f'SELECT CAST("{key}" AS {key_type}), {self._staged_values()} FROM {self._staging(batch)}',
             f"DELETE FROM {once} WHERE copy_number > "
@@ -226,14 +227,15 @@ class DatabaseTable(_StagedTable):
         insert = f"INSERT INTO {self.name} ({', '.join(self._spellings(list(self.columns)).values())})"
         if self._has_doubled_partition(batch):
             once, statements = self._copied_once(batch, "staged_row", "BIGINT")
-            self._apply(batch, serial, [*statements, f"{insert} SELECT {self._names()} FROM {once}", f"DROP TABLE {once}"])
+            statements += [f"{insert} SELECT {self._names()} FROM {once}", f"DROP TABLE {once}"]
         else:
-            self._apply(batch, serial, [f"{insert} SELECT {self._staged_values()} FROM {self._staging(batch)}"])
+            statements = [f"{insert} SELECT {self._staged_values()} FROM {self._staging(batch)}"]
+        self._apply(batch, serial, statements)
 
     def _has_doubled_partition(self, batch: str) -> bool:
         """A partition is committed as a whole, so its first row tells whether it was written twice."""
-        first_rows = f'SELECT "staged_row" FROM {self._staging(batch)} WHERE MOD("staged_row", {_ROWS_PER_PARTITION}) = 0'
-        return bool(self._texts(f'{first_rows} GROUP BY "staged_row" HAVING COUNT(*) > 1'))
+        first_rows = f'FROM {self._staging(batch)} WHERE MOD("staged_row", {_ROWS_PER_PARTITION}) = 0'
+        return bool(self._texts(f'SELECT "staged_row" {first_rows} GROUP BY "staged_row" HAVING COUNT(*) > 1'))
 
 
 class CounterTable(_StagedTable):

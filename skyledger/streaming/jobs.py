@@ -102,8 +102,10 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     This is ``dropDuplicates``, written as an aggregation because only that combines copies before
     the shuffle. A receiver stuck on one report would otherwise flood a single task.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS in_this_batch_only"))
+    # A subquery runs once per micro-batch, so this marks the batch without trusting a clock.
+    mark = F.expr("(SELECT xxhash64(reflect('java.util.UUID', 'randomUUID')) FROM range(0, 1, 1, 1))")
+    marked = stream.withColumn("batch_mark", mark)
+    seen = marked.groupBy(*stream.columns).agg(F.expr("min(batch_mark) = max(batch_mark) AS in_this_batch_only"))
     return seen.where("in_this_batch_only").select(stream.columns)
 
 

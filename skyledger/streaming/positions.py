@@ -128,10 +128,11 @@ class EmergencyEpisodes(MergingJob):
     """One alert per run of an aircraft's timely reports with the same emergency code.
 
     An alert is stored with its first report and grows from there. A session window would hold it
-    back until the episode is over.
+    back until the episode is over. Alerts are filed by the day of their last report, so a batch
+    rewrites only those of its own and the adjacent days.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sections: int = 8):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.table = MergeTable(
             spark,
@@ -139,7 +140,8 @@ class EmergencyEpisodes(MergingJob):
             "aircraft_id STRING, squawk INT, start_time TIMESTAMP, end_time TIMESTAMP,"
             " reports BIGINT, min_altitude INT",
             combine=_unite_episodes,
-            section=F.pmod(F.xxhash64("aircraft_id"), F.lit(sections)),
+            section=time_cell("end_time", DAY),
+            reach=1,
         )
 
     def writers(self, reports: DataFrame) -> list[DataStreamWriter]:

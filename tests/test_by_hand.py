@@ -48,7 +48,9 @@ def test_connections_take_45_to_180_minutes(check):
 
 ROTATION = [
     numbered(1, update(FINE, LATE, tail="n-1", variations=(None, "00:20:00"), outGate=at(0), inGate=at(80)), route=OUT),
-    numbered(2, update(LATE, LATE, tail="N1", variations=("-00:01:00", None), outGate=at(80), inGate=at(201)), route=BACK),
+    numbered(
+        2, update(LATE, LATE, tail="N1", variations=("-00:01:00", None), outGate=at(80), inGate=at(201)), route=BACK
+    ),
     numbered(3, update(LATE, LATE, tail="N1", outGate=at(200), inGate=at(260)), route=OUT),
     numbered(4, update(LATE, FINE, tail="N1", outGate=at(300)), route=OUT),
 ]
@@ -124,7 +126,7 @@ def test_a_report_prefers_its_origin_then_the_nearest_departure_then_the_newest_
         for number, origin, minute in ((1, "AAA", 0), (2, "CCC", 120), (3, "DDD", 60))
     ]
     seen = [(100, "AAA"), (100, None), (90, None), (-60, None), (-61, None), (540, None), (541, None)]
-    reports = [report(at(minute), report_id=n, Flight="xx x1", Origin=origin) for n, (minute, origin) in enumerate(seen)]
+    reports = [report(at(when), report_id=n, Flight="xx x1", Origin=origin) for n, (when, origin) in enumerate(seen)]
     expected = [(0, 1, 3), (1, 2, 3), (2, 3, 3), (3, 1, 1), (4, None, 0), (5, 2, 1), (6, None, 0)]
     check("match_positions_to_flights", expected, records, reports * 2)
 
@@ -162,7 +164,7 @@ RATED = [
 
 def test_carriers_with_the_same_share_have_the_same_rank(check):
     names = [{"airline_id": number, "iata_code": "XX", "name": name} for number, name in ((7, "Later"), (3, "First"))]
-    expected = [("XX", "First", 2, 1, 0.5, 600.0, 3), ("AA", None, 1, 0, 0.0, None, 1), ("BB", None, 1, 0, 0.0, None, 1)]
+    expected = [("XX", "First", 2, 1, 0.5, 600.0, 3), *((code, None, 1, 0, 0.0, None, 1) for code in ("AA", "BB"))]
     check("carrier_punctuality", expected, RATED, airline_register=names)
 
 
@@ -184,7 +186,8 @@ def test_services_that_lose_no_time_are_not_listed(check):
 def test_the_three_flags_of_a_flight_can_all_differ(check):
     own = flight_end("AAA", START, actualTime={"outGateTimeliness": "Early"})
     records = [record(update(FINE), update(LATE, time=None), departure=own)]
-    check("timeliness_disagreements", [("departure", "Early", FINE, True, 1), ("arrival", None, None, False, 1)], records)
+    expected = [("departure", "Early", FINE, True, 1), ("arrival", None, None, False, 1)]
+    check("timeliness_disagreements", expected, records)
 
 
 DAYS = [

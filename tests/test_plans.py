@@ -113,7 +113,7 @@ def test_a_crowded_cell_spreads_over_all_tasks(spark, configure):
 
 
 @pytest.mark.parametrize(
-    ("step", "ends"), [(graphs._large_star, ["id AS high", "0L AS low"]), (graphs._small_star, ["99999L high", "id low"])]
+    ("step", "ends"), [(graphs._large_star, ["id high", "0L low"]), (graphs._small_star, ["99999L high", "id low"])]
 )
 def test_a_giant_component_spreads_over_all_tasks(spark, configure, step, ends):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
@@ -123,7 +123,8 @@ def test_a_giant_component_spreads_over_all_tasks(spark, configure, step, ends):
 
 def test_lone_keys_go_and_a_hot_key_is_spread(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
-    rows = spark.range(60_000).selectExpr("xxhash64(CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN -id ELSE id DIV 6 END) key", "id")
+    hot_lone_or_paired = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN -id ELSE id DIV 6 END"
+    rows = spark.range(60_000).selectExpr(f"xxhash64({hot_lone_or_paired}) AS key", "id")
     shared = without_lone_keys(rows, "key")
     assert sorted(shared.collect()) == sorted(rows.where("id % 3 <> 1").collect())
     assert max(task_sizes(shared)) < 10_000

@@ -63,6 +63,14 @@ def test_a_report_out_of_order_unites_two_episodes(deliver):
     assert rows_of(alerts) == [("A1", 7700, at(0), at(30), 3, 870)]
 
 
+def test_an_alert_grows_past_midnight_and_old_ones_are_left_alone(deliver):
+    old, evening, night = (report(at(minute), Squawk=7700) for minute in (-9000, -5, 5))
+    deliver(positions.EmergencyEpisodes, position_reports=[old, evening])
+    job = deliver(positions.EmergencyEpisodes, position_reports=[night])
+    assert_same_rows(job.read().select("start_time", "end_time"), [(at(-9000), at(-9000)), (at(-5), at(5))])
+    assert len(job.table.superseded()) == 1
+
+
 def test_open_windows_grow_without_counting_an_aircraft_twice(deliver):
     first, second = (report(at(minute), Destination="HUB") for minute in (0, 15))
     deliver(positions.InboundTraffic, position_reports=[first])
@@ -114,7 +122,8 @@ def test_a_backfill_in_small_batches_gives_the_same_rows_with_less_state(spark,
     times = [at(30 * step) for step in range(1000)]
     reports = table(spark, "position_reports", [report(when, Destination="HUB", Registration="N1") for when in times])
     records = table(spark, "schedule_flights", [record(update(LATE, tail="N1"), received_at=when) for when in times])
-    archives = {flights.DelayCounts: [records], flights.DelayedFlightPositions: [records, reports]}.get(job_type, [reports])
+    inputs = {flights.DelayCounts: [records], flights.DelayedFlightPositions: [records, reports]}
+    archives = inputs.get(job_type, [reports])
     start, queries, results, peaks = jobs.StreamingJob.start, [], [], []
 
     def recording(*arguments, **trigger):
