@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import utc_date
 from skyledger.models import anomalies, corridors, departure_delay, flight_phases, forecast, time_to_landing
 from skyledger.models.training import NoTrainingDataError
-from skyledger.sources.tables import airport_register, position_reports, schedule_flights
+from skyledger.sources.tables import airport_register, position_reports, schedule_flights, shuttle_reports
 from skyledger.workspace import checkpointed, new_folder
 
 
@@ -61,3 +61,13 @@ def route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flown legs scored against the norm of their route, to surface detours and diversions."""
     return anomalies.score_legs(position_reports(spark, data_dir))
+
+
+def shuttle_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual paths of the shuttle routes, with every shuttle leg assigned to one."""
+    return corridors.assign_corridors(shuttle_reports(spark, data_dir))
+
+
+def unusual_shuttle_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuttle legs scored against the path, height and speed that are usual on their own route."""
+    return anomalies.score_legs(shuttle_reports(spark, data_dir))

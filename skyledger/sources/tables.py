@@ -1,6 +1,6 @@
 """The archived tables, each stored as ``<data_dir>/<name>.parquet``, a file or a folder.
 
-The four feed tables carry an arrival number and ``received_at``. A delivery can be replayed, so
+The feed tables carry an arrival number and ``received_at``. A delivery can be replayed, so
 rows of the decoded tables may be repeated; rows with the same number are exact copies.
 """
 
@@ -21,6 +21,11 @@ def position_reports(spark: SparkSession, data_dir: str, fields: Sequence[str] =
     return _read(spark, data_dir, "position_reports", fields)
 
 
+def shuttle_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A second position feed with the same columns, of unscheduled aircraft that fly a few routes out and back."""
+    return spark.read.schema(TABLE_SCHEMAS["position_reports"]).parquet(f"{data_dir}/shuttle_reports.parquet")
+
+
 def schedule_flights(spark: SparkSession, data_dir: str, fields: Sequence[str] = ()) -> DataFrame:
     """One decoded flight record per row, numbered by ``record_id``; optionally only some dotted ``fields``."""
     return _read(spark, data_dir, "schedule_flights", fields)
