@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, seconds_between
@@ -19,10 +19,11 @@ MIN_POINTS = 3
 LEGS_FOR_A_MEDIAN = 3
 LEGS_FOR_A_SPREAD = 5
 # Each score's measure, and the spread that is assumed at least, since a few legs can agree by chance.
+# It is smaller on routes that are flown low or slowly.
 MEASURES = {
     "path_score": ("offset_km", "greatest(0.025D * length_km, 10)"),
-    "height_score": ("altitude", "3000"),
-    "speed_score": ("speed", "40"),
+    "height_score": ("altitude", "least(greatest(0.12D * {cruise}, 1000), 3000)"),
+    "speed_score": ("speed", "least(greatest(0.1D * {cruise}, 15), 40)"),
 }
 # How far from its destination a leg is normally last seen.
 ARRIVAL_SPREAD_KM = 30
@@ -49,8 +50,8 @@ def score_legs(reports: DataFrame) -> DataFrame:
     legs = checkpointed(with_corridors(leg_profiles(reports)).drop("start", "ahead", "left"))
     length_class = F.floor(F.log2(F.col("length_km") + 1)).alias("length_class")
     stages = compared = legs.select(*LEG, *ROUTE, "corridor", "length_km", length_class, F.inline("stages"))
-    for norm, keys in {"own": [*ROUTE, "corridor", "stage"], "pooled": ["length_class", "stage"]}.items():
-        compared = skew_safe_join(compared, _norms(stages, keys, norm), keys)
+    for norm, keys in {"own": [*ROUTE, "corridor"], "pooled": ["length_class"]}.items():
+        compared = skew_safe_join(compared, _norms(stages, keys, norm), [*keys, "stage"])
     scores = compared.groupBy(*LEG).agg(*[_departure(*measure).alias(score) for score, measure in MEASURES.items()])
 
     finding = f"""CASE WHEN origin IS NULL THEN 'no_route'
@@ -82,29 +83,38 @@ def _arrival_scores(legs: DataFrame) -> DataFrame:
 
 
 def _norms(stages: DataFrame, keys: Sequence[str], norm: str) -> DataFrame:
-    """Per value of ``keys``, a struct with the number of ``legs`` and the ``quartiles`` of each measure."""
-    summaries = [
-        F.struct(
-            F.count(name).alias("legs"), F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias("quartiles")
-        ).alias(name)
-        for name, _ in MEASURES.values()
-    ]
-    return checkpointed(stages.groupBy(*keys).agg(F.struct(*summaries).alias(norm)))
+    """Per value of ``keys`` and stage, each measure's ``legs``, ``quartiles`` and ``cruise``, its highest median."""
+    names = [name for name, _ in MEASURES.values()]
+
+    def summary(name: str) -> Column:
+        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], 1000)
+        return F.struct(F.count(name).alias("legs"), quartiles.alias("quartiles")).alias(name)
+
+    def with_cruise(name: str) -> Column:
+        cruise = F.max(F.col(name)["quartiles"][1]).over(Window.partitionBy(*keys))
+        return F.col(name).withField("cruise", cruise).alias(name)
+
+    by_stage = stages.groupBy(*keys, "stage").agg(*map(summary, names))
+    return checkpointed(by_stage.select(*keys, "stage", F.struct(*map(with_cruise, names)).alias(norm)))
 
 
 def _departure(name: str, least_spread: str) -> Column:
     """Aggregate over a leg's stages: the root mean square of its distance from the norm, in spreads."""
 
+    def least(norm: str) -> str:
+        return least_spread.format(cruise=f"{norm}.{name}.cruise")
+
     def width(norm: str) -> str:
         return f"({norm}.{name}.quartiles[2] - {norm}.{name}.quartiles[0])"
 
     def distance_from(norm: str) -> str:
-        spread = f"greatest(IF({norm}.{name}.legs >= {LEGS_FOR_A_SPREAD}, {width(norm)} / 2, 0), {least_spread})"
+        spread = f"greatest(IF({norm}.{name}.legs >= {LEGS_FOR_A_SPREAD}, {width(norm)} / 2, 0), {least(norm)})"
         median = f"IF({norm}.{name}.legs >= {LEGS_FOR_A_MEDIAN}, {norm}.{name}.quartiles[1], NULL)"
         return f"abs({name} - {median}) / {spread}"
 
-    from_direct_line = f"abs({name}) / {least_spread}" if name == "offset_km" else "NULL"
+    from_direct_line = f"abs({name}) / {least('own')}" if name == "offset_km" else "NULL"
     borrowed = f"coalesce({distance_from('pooled')}, {from_direct_line})"
-    vouched_for = f"own.{name}.legs = 2 AND {width('own')} / {least_spread} < {borrowed}"
-    distance = f"coalesce({distance_from('own')}, IF({vouched_for}, {width('own')} / {least_spread}, {borrowed}))"
+    from_the_other = f"{width('own')} / {least('own')}"
+    vouched_for = f"own.{name}.legs = 2 AND {from_the_other} < {borrowed}"
+    distance = f"coalesce({distance_from('own')}, IF({vouched_for}, {from_the_other}, {borrowed}))"
     return F.expr(f"sqrt(avg(pow({distance}, 2)))")

@@ -182,6 +182,14 @@ def test_a_gross_detour_stands_out_on_a_route_of_two_legs(spark):
     assert_same_rows(scored.select("aircraft_id", "finding"), [("usual", "usual"), ("detour", "detour")])
 
 
+def test_a_low_leg_stands_out_on_a_shuttle_route_that_is_flown_low_and_far_around(spark, tmp_path):
+    cruises = {**{f"usual {n}": 9800 + 100 * n for n in range(5)}, "height": 4000}
+    rows = [row for name, cruise in cruises.items() for row in leg(name, 5.0, cruise)]
+    table(spark, "position_reports", rows).write.parquet(f"{tmp_path}/shuttle_reports.parquet")
+    findings = queries.unusual_shuttle_tracks(spark, str(tmp_path)).select("aircraft_id", "corridor", "finding")
+    assert_same_rows(findings, [(name, 1, name.split()[0]) for name in cruises])
+
+
 def test_repair_recovers_two_aircraft_that_share_an_id(spark):
     def true_place(tail, step):
         return (10.0 if tail == "N1" else 50.0, (359 + 0.1 * step) % 360 - 180)
