@@ -8,7 +8,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import shuffle_partitions
+from skyledger.workspace import stored
+
+# Less than this of a compressed file is not worth a task of its own.
+_PART_BYTES = 1 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of these tables, with whatever further columns it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of these tables, with whatever further columns it has.
+
+    Spark cannot split a row group, so a table that is just one, as pandas and PyArrow often write it,
+    would give all the work on its texts to one task. It is first copied to the shared folder in parts.
+    """
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    if len(table.inputFiles()) != 1:
+        return table
+    files = table.select(table.metadataColumn("_metadata").alias("file"))
+    unsplit, size = files.selectExpr(
+        "min(file.file_block_start) = max(file.file_block_start)", "max(file.file_size)"
+    ).first()
+    parts = min(size // _PART_BYTES, shuffle_partitions(spark)) if unsplit else 0
+    return stored(table.repartition(parts), name) if parts > 1 else table
