@@ -2,13 +2,14 @@
 
 No piece spans two pre-tokens, so a text's count is the sum of its pre-tokens' counts. Each task puts
 the distinct pre-tokens of a slice of texts in a trie. The Viterbi forward score of a prefix is
-computed once, when its node is made, and the node at which a pre-token ends holds its count. Nothing
-is shuffled, and the trie's size is bounded by the slice.
+computed once, when its node is made, and the node at which a pre-token ends gives its count. All
+nodes of one depth are made and scored together. Nothing is shuffled, and the trie's size is bounded
+by the slice.
 """
 
 import math
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -28,6 +29,11 @@ MAX_PIECES = 1_000_000
 # tokens in these low bits. So of equally likely paths the shortest wins, and sums are exact.
 _COUNT_BITS = 32
 _UNKNOWN_PENALTY = 10.0
+# The number of code points, and the first ones that take two, three and four bytes in UTF-8.
+_CODES = 0x110000
+_UTF8_STEPS = np.array([0x80, 0x800, 0x10000])
+# Array operations pay off on a level of the trie that at least this many pre-tokens reach.
+_WIDE_LEVEL = 64
 
 
 def read_vocabulary(path: str | None = None) -> dict[str, float]:
@@ -70,50 +76,116 @@ def token_totals(documents: DataFrame, vocabulary: Mapping[str, float], keys: Se
     )
 
 
-class PieceMatcher(dict):
-    """Maps the end of a prefix to the pieces that end there, working each answer out when it is first asked for.
+class PieceMatcher:
+    """An Aho-Corasick automaton that finds the pieces ending at many nodes at once.
 
-    A key is an open end, the longest suffix that may still grow into a piece, plus one character. Its
-    value is the new open end, and the length and cost of each piece.
+    Its states are the prefixes of the pieces, shortest first, so state 0 is the empty one.
     """
 
     def __init__(self, vocabulary: Mapping[str, float]):
-        self.costs = {piece: _cost(score) for piece, score in vocabulary.items()}
-        self.byte_cost = _cost(min(vocabulary.values(), default=0.0) - _UNKNOWN_PENALTY)
-        self.open_ends = {piece[:length] for piece in vocabulary for length in range(len(piece))}
+        prefixes = {"", *(piece[: length + 1] for piece in vocabulary for length in range(len(piece)))}
+        states = {prefix: state for state, prefix in enumerate(sorted(sorted(prefixes), key=len))}
+
+        def longest_suffix(text: str, among: Mapping[str, float]) -> int:
+            return next((states[text[start:]] for start in range(len(text)) if text[start:] in among), 0)
 
-    def __missing__(self, ending: str) -> tuple[str, list[tuple[int, int]]]:
-        suffixes = [ending[start:] for start in range(len(ending))]
-        pieces = [(len(suffix), self.costs[suffix]) for suffix in suffixes if suffix in self.costs]
-        if ending[-1] not in self.costs:
-            pieces.append((1, self.byte_cost * len(ending[-1].encode())))
-        if len(self) >= MAX_PIECES:
-            self.clear()
-        self[ending] = next((suffix for suffix in suffixes if suffix in self.open_ends), ""), pieces
-        return self[ending]
+        self.edges = np.array([states[prefix[:-1]] * _CODES + ord(prefix[-1]) if prefix else -1 for prefix in states])
+        self.fallbacks = np.array([longest_suffix(prefix[1:], states) for prefix in states])
+        self.longest_pieces = np.array([longest_suffix(prefix, vocabulary) for prefix in states])
+        self.lengths = np.array([len(prefix) for prefix in states])
+        self.costs = np.array([_cost(vocabulary.get(prefix, 0.0)) for prefix in states])
+        self.byte_cost = _cost(min(vocabulary.values(), default=0.0) - _UNKNOWN_PENALTY)
+        # The cost of up to so many characters fits in 64 bits.
+        self.safe_depth = (1 << 60) // max(abs(self.byte_cost), int(np.abs(self.costs).max()))
+
+    def advance(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The states after one more character each."""
+        reached, which = np.zeros_like(states), np.arange(len(states))
+        while len(which):
+            edges = states * _CODES + codes[which]
+            nearest = np.searchsorted(self.edges, edges, "right") - 1
+            fits = self.edges[nearest] == edges
+            reached[which[fits]] = nearest[fits]
+            falls_back = ~fits & (states > 0)
+            which, states = which[falls_back], self.fallbacks[states[falls_back]]
+        return reached
+
+    def endings(self, states: np.ndarray, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each way to end at the states: which of them it fits, with its length and cost there.
+
+        The last character's bytes come first. They fit everywhere, and cost more than any piece.
+        """
+        which, pieces = np.arange(len(states)), self.longest_pieces[states]
+        yield which, np.ones_like(which), self.byte_cost * (1 + np.searchsorted(_UTF8_STEPS, codes, "right"))
+        while pieces.any():
+            which, pieces = which[pieces > 0], pieces[pieces > 0]
+            yield which, self.lengths[pieces], self.costs[pieces]
+            pieces = self.longest_pieces[self.fallbacks[pieces]]
+
+    def endings_along(self, codes: np.ndarray) -> list[list[tuple[int, int]]]:
+        """The lengths and costs of the endings at each character of one text. Each pass looks one further back."""
+        states = np.zeros(len(codes) + 1, np.int64)
+        while not np.array_equal(reached := self.advance(states[:-1], codes), states[1:]):
+            states[1:] = reached
+        kinds, kind_at = np.unique(reached * _CODES + codes, return_inverse=True)
+        listed = [[] for _ in kinds]
+        for columns in self.endings(*np.divmod(kinds, _CODES)):
+            for kind, length, cost in np.column_stack(columns).tolist():
+                listed[kind].append((length, cost))
+        return [listed[kind] for kind in kind_at.tolist()]
 
 
 class ScoreTrie:
-    """A trie of pre-tokens whose nodes hold the cost of the best segmentation of their prefix."""
-
-    def __init__(self, matcher: PieceMatcher):
-        self.matcher = matcher
-        self.children: dict[int, int] = {}
-        self.forward = [0]
-        self.open_ends = [""]
-
-    def insert(self, pre_token: str) -> int:
-        """Score the prefixes that are new, and return the number of tokens stored at the last node."""
-        children, forward, open_ends = self.children, self.forward, self.open_ends
-        node, path = 0, [0]
-        for character in pre_token:
-            parent, node = node, children.setdefault(node * 0x110001 + ord(character), len(forward))
-            if node == len(forward):
-                open_end, pieces = self.matcher[open_ends[parent] + character]
-                forward.append(min([path[-length] + cost for length, cost in pieces]))
-                open_ends.append(open_end)
-            path.append(forward[node])
-        return path[-1] % (1 << _COUNT_BITS)
+    """A trie of non-empty pre-tokens, with their token ``counts`` and the ``n_nodes`` that were scored for them.
+
+    The pre-tokens are sorted, so those below one node are neighbours. Each has a cell for the root
+    and one per character, in which ``forward`` holds the cost of the best segmentation up to there.
+    """
+
+    def __init__(self, pre_tokens: pa.Array, matcher: PieceMatcher):
+        self.matcher, self.n_nodes = matcher, 1
+        spelt = " ".join(["", *pre_tokens.to_numpy(zero_copy_only=False)])
+        self.codes = np.frombuffer(spelt.encode("utf-32-le"), "<u4")
+        self.forward = np.zeros(len(self.codes), np.int64)
+        self.lengths = pc.utf8_length(pre_tokens).to_numpy().astype(np.int64)
+        self.roots = np.cumsum(self.lengths + 1) - self.lengths - 1
+
+        unfinished = pc.sort_indices(pre_tokens).to_numpy()
+        depth, nodes, states = 0, np.zeros(len(unfinished), np.int64), np.zeros(1, np.int64)
+        while len(unfinished) >= _WIDE_LEVEL and depth < matcher.safe_depth:
+            depth += 1
+            nodes, states = self._score_level(self.roots[unfinished] + depth, nodes, states)
+            goes_on = self.lengths[unfinished] > depth
+            unfinished, nodes = unfinished[goes_on], nodes[goes_on]
+        self.counts = self.forward[self.roots + self.lengths] % (1 << _COUNT_BITS)
+        self.counts[unfinished] = list(self._walk_branches(unfinished, depth))
+
+    def _score_level(self, cells: np.ndarray, parents: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Make and score the children of ``parents``. Return each cell's node, and each node's state."""
+        is_first = np.diff(parents * _CODES + self.codes[cells], prepend=-1) != 0
+        firsts, nodes = cells[is_first], np.cumsum(is_first) - 1
+        states = self.matcher.advance(states[parents[is_first]], self.codes[firsts])
+        best = np.full(len(firsts), np.iinfo(np.int64).max)
+        for which, lengths, costs in self.matcher.endings(states, self.codes[firsts]):
+            best[which] = np.minimum(best[which], self.forward[firsts[which] - lengths] + costs)
+        self.forward[cells] = best[nodes]
+        self.n_nodes += len(firsts)
+        return nodes, states
+
+    def _walk_branches(self, unfinished: np.ndarray, depth: int) -> Iterator[int]:
+        """The counts of the few pre-tokens that go on below ``depth``, node by node and in unbounded integers."""
+        previous, forward = self.codes[:0], []
+        for root, size in zip(self.roots[unfinished], self.lengths[unfinished]):
+            codes = self.codes[root + 1 : root + size + 1]
+            shared = int(np.argmin(np.append(codes[: len(previous)] == previous[:size], False)))
+            if shared <= depth:
+                shared, forward = depth, self.forward[root : root + depth + 1].tolist()
+            del forward[shared + 1 :]
+            for endings in self.matcher.endings_along(codes)[shared:]:
+                forward.append(min([forward[-length] + cost for length, cost in endings]))
+            self.n_nodes += len(codes) - shared
+            previous = codes
+            yield forward[-1] % (1 << _COUNT_BITS)
 
 
 def _cost(log_probability: float) -> int:
@@ -129,8 +201,8 @@ def _count(texts: pa.Array, matcher: PieceMatcher) -> pa.Array:
     starts = np.flatnonzero(is_start)
     pre_tokens = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(joined))
 
-    encoded, trie = pc.dictionary_encode(pre_tokens), ScoreTrie(matcher)
-    counts = np.fromiter(map(trie.insert, encoded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+    encoded = pc.dictionary_encode(pre_tokens)
+    counts = ScoreTrie(encoded.dictionary, matcher).counts
     running = np.concatenate([[0], np.cumsum(counts[encoded.indices.to_numpy()])])
     firsts = np.searchsorted(starts, borders)
     return structs_of(n_pre_tokens=np.diff(firsts), n_tokens=np.diff(running[firsts]))

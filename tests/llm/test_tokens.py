@@ -1,6 +1,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -32,9 +33,26 @@ def test_counts_equal_those_of_the_likeliest_whole_segmentation(spark):
 
 
 def test_a_shared_prefix_is_scored_once():
-    trie = ScoreTrie(PieceMatcher(VOCABULARY))
-    assert [trie.insert(word) for word in (" bab", " baba", " ba", " bab")] == [1, 2, 2, 1]
-    assert len(trie.forward) == 1 + len(" baba")
+    trie = ScoreTrie(pa.array([" bab", " baba", " ba", " bab"]), PieceMatcher(VOCABULARY))
+    assert trie.counts.tolist() == [1, 2, 2, 1]
+    assert trie.n_nodes == 1 + len(" baba")
+
+
+@pytest.mark.parametrize("count", [0, 10, 64, 1000])
+def test_wide_levels_and_lone_branches_score_each_prefix_once(count):
+    draw = random.Random(count)
+    words = ["".join(draw.choices("aaabbbé😀", k=draw.randint(0, 30))) for _ in range(count // 2)]
+    words += [word + "ab" for word in words]
+    trie = ScoreTrie(pa.array([f" {word}" for word in words], pa.string()), PieceMatcher(VOCABULARY))
+    assert trie.counts.tolist() == [best_count(word) for word in words]
+    assert trie.n_nodes == 1 + len({word[:length] for word in words for length in range(len(word) + 1)})
+
+
+def test_the_costs_of_many_long_pre_tokens_do_not_overflow():
+    words = ["😀" * 1000 + "ab" * repeats for repeats in range(100)]
+    trie = ScoreTrie(pa.array(words), PieceMatcher({"a": -1000, "b": -1000, "ab": -1}))
+    assert trie.counts.tolist() == [4000 + repeats for repeats in range(100)]
+    assert trie.forward.min() >= 0
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a SentencePiece model")
