@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import broadcast_if_small, is_small, salted_join
+from skyledger.operators.joins import broadcast_if_small, is_small, measured_bytes, salted_join
 from skyledger.session import temporary_settings
 from skyledger.workspace import checkpointed, stored
 
@@ -93,7 +93,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     edges = checkpointed(edges.where("source <> target").select("source", "target").distinct())
     onward = broadcast_if_small(edges.toDF("target", "beyond"))
     levels = [edges.selectExpr("source", "target", "1 AS hops", "target AS first_hop")]
-    while not levels[-1].isEmpty():
+    known_bytes = 0
+    while level_bytes := measured_bytes(levels[-1].select("source", "target")):
+        known_bytes += level_bytes
         reached = (
             levels[-1]
             .join(onward, "target")
@@ -101,7 +103,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .groupBy("source", F.col("beyond").alias("target"))
             .agg(F.lit(len(levels) + 1).alias("hops"), F.min("first_hop").alias("first_hop"))
         )
-        known = broadcast_if_small(reduce(DataFrame.union, levels).select("source", "target"))
+        known = broadcast_if_small(reduce(DataFrame.union, levels).select("source", "target"), known_bytes)
         levels.append(checkpointed(reached.join(known, ["source", "target"], "left_anti")))
     return reduce(DataFrame.union, levels)
 

@@ -14,19 +14,24 @@ MAX_HOT_KEYS = 10_000
 _SAMPLED_SHARE = 0.02
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows``, measured as JSON text, are small enough to send to every executor.
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as JSON text, which is 0 only if there are none.
 
     Measuring runs the plan, so pass a cheap or checkpointed one. Spark's own estimate is no
     substitute: it knows neither how well files are compressed nor what an explode adds.
     """
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def is_small(rows: DataFrame, size: int | None = None) -> bool:
+    """Whether ``rows`` are small enough to send to every executor. They are measured unless their ``size`` is known."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+    return (measured_bytes(rows) if size is None else size) <= limit
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure ``rows`` and mark them for a broadcast join, or beyond the limit for a sort-merge join."""
-    return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
+def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark ``rows`` for a broadcast join if ``is_small``, and else for a sort-merge join."""
+    return F.broadcast(rows) if is_small(rows, size) else rows.hint("merge")
 
 
 def skew_safe_join(

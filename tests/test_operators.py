@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.operators import graphs
+from skyledger.operators.joins import BROADCAST_LIMIT_SETTING
 from skyledger.operators.ordered import SLICE, Ordering
 from skyledger.operators.quantiles import median, percentile, ranked_histogram
 from skyledger.operators.spatial import with_nearest
@@ -146,3 +147,14 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(500, 600)), (700, 701), (701, 700), (800, 800)]
     expected = [(n, 0) for n in range(1, 300)] + [(n, 500) for n in [*range(501, 600), 999]] + [(701, 700)]
     assert_same_rows(graphs.connected_components(frame(spark, "source int, target int", edges)), expected)
+
+
+def test_shortest_paths_stop_broadcasting_when_the_known_pairs_outgrow_the_limit(spark, configure, monkeypatch):
+    # The edges of this ring, and each level of its paths, take 115 bytes as JSON.
+    ring = frame(spark, "source long, target long", [(node, (node + 1) % 5) for node in range(5)])
+    configure({BROADCAST_LIMIT_SETTING: "250"})
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    expected = [(node, (node + hops) % 5, hops, (node + 1) % 5) for node in range(5) for hops in range(1, 5)]
+    assert_same_rows(graphs.shortest_paths(ring), expected)
+    assert sent == [5, 5, 10]
