@@ -6,6 +6,8 @@ weight vector for each possible pair of states. All trees of a forest are handle
 """
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,26 +41,9 @@ def levels_of(depths: np.ndarray) -> list[np.ndarray]:
 
 def pair_marginals(forest: Forest, weights: np.ndarray) -> tuple[np.ndarray, float]:
     """The probability of each pair of states on the edge above each node, and the log of the normaliser."""
-    levels, parents = levels_of(forest.depths), forest.parents
-    scores = forest.features @ weights
-    firsts = np.searchsorted(PARENT_STATES, range(3))
-
-    # Upward: a node's message gives, for each state of its parent, the log-weight of its whole subtree.
-    incoming, messages = np.zeros((2, len(parents), 3))
-    for depth, nodes in reversed(list(enumerate(levels))):
-        scores[nodes] += incoming[nodes][:, CHILD_STATES]
-        messages[nodes] = np.logaddexp.reduceat(scores[nodes], firsts, axis=1)
-        if depth:
-            np.add.at(incoming, parents[nodes], messages[nodes])
-
-    # Downward: the parent's marginal times the node's distribution given the parent.
-    pairs = np.exp(scores - messages[:, PARENT_STATES])
-    states = np.zeros((len(parents) + 1, 3))
-    states[-1, WRAPPER] = 1
-    for nodes in levels:
-        pairs[nodes] *= states[parents[nodes]][:, PARENT_STATES]
-        states[nodes] = pairs[nodes] @ np.eye(3)[CHILD_STATES]
-    return pairs, messages[levels[0], WRAPPER].sum()
+    levelled, places = _by_level(forest)
+    pairs, log_normaliser = _sum_product(levelled, weights)
+    return pairs.T[places], log_normaliser
 
 
 def content_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
@@ -70,15 +55,50 @@ def fit_weights(forest: Forest, states: np.ndarray, penalty: float = 0.3, steps:
     """The weights under which the labelled ``states`` are likeliest, with a quadratic penalty."""
     above = np.append(states, WRAPPER)[forest.parents]
     observed = forest.features.T @ ((above[:, None] == PARENT_STATES) & (states[:, None] == CHILD_STATES))
+    levelled, _ = _by_level(forest)
 
     def loss_and_gradient(flat: np.ndarray) -> tuple[float, np.ndarray]:
-        pairs, log_normaliser = pair_marginals(forest, flat.reshape(observed.shape))
+        pairs, log_normaliser = _sum_product(levelled, flat.reshape(observed.shape))
         loss = log_normaliser - flat @ observed.ravel() + penalty * flat @ flat / 2
-        return loss, (forest.features.T @ pairs - observed).ravel() + penalty * flat
+        return loss, (np.einsum("nf,pn->fp", levelled.features, pairs) - observed).ravel() + penalty * flat
 
     return _minimise(loss_and_gradient, np.zeros(observed.size), steps).reshape(observed.shape)
 
 
+def _by_level(forest: Forest) -> tuple[Forest, np.ndarray]:
+    """The forest with its nodes in order of depth, so that a level is a slice, and each node's new place."""
+    order = np.argsort(forest.depths, kind="stable")
+    places = np.argsort(order)
+    parents = np.append(places, -1)[forest.parents[order]]
+    return Forest(parents, forest.depths[order], np.asfortranarray(forest.features[order])), places
+
+
+def _sum_product(forest: Forest, weights: np.ndarray) -> tuple[np.ndarray, float]:
+    """``pair_marginals`` of a forest in order of depth, with a row per pair of states."""
+    parents, borders = forest.parents, np.searchsorted(forest.depths, range(forest.depths[-1] + 2))
+    levels = [slice(start, end) for start, end in pairwise(borders)]
+    # A matrix product this narrow would keep every core busy waiting; einsum stays on one.
+    scores = np.einsum("fp,fn->pn", weights, forest.features.T)
+
+    # Upward: a node's message gives, for each state of its parent, the log-weight of its whole subtree.
+    incoming, messages = np.zeros((2, 3, len(parents) + 1))
+    for nodes in reversed(levels):
+        scores[:, nodes] += incoming[CHILD_STATES, nodes]
+        for state in range(3):
+            messages[state, nodes] = reduce(np.logaddexp, scores[PARENT_STATES == state, nodes])
+            np.add.at(incoming[state], parents[nodes], messages[state, nodes])
+
+    # Downward: the parent's marginal times the node's distribution given the parent.
+    pairs = np.exp(scores - messages[PARENT_STATES, :-1])
+    states = np.zeros((3, len(parents) + 1))
+    states[WRAPPER, -1] = 1
+    for nodes in levels:
+        pairs[:, nodes] *= states.take(parents[nodes], axis=1)[PARENT_STATES]
+        for pair, state in enumerate(CHILD_STATES):
+            states[state, nodes] += pairs[pair, nodes]
+    return pairs, messages[WRAPPER, levels[0]].sum()
+
+
 def _minimise(objective: Callable, point: np.ndarray, steps: int) -> np.ndarray:
     """Limited-memory BFGS with backtracking, for a strictly convex objective."""
     (loss, gradient), history = objective(point), []
