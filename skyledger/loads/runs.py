@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from skyledger.loads.store import Store
 from skyledger.loads.targets import DELAYED_FLIGHTS, SCHEDULE_FIELDS, SCHEDULE_TARGETS, TARGETS, schedule_extract
+from skyledger.session import temporary_settings
 from skyledger.sinks import files
 from skyledger.sinks.batches import checked_batch_name
 from skyledger.sources.feeds import read_positions, read_schedule
 
 PREVIEW_ROWS = 20
-_JSON_BYTES_PER_TASK = 128 << 20
+# By default Spark counts 4 MB for opening a file, so a task gets only a few dozen small ones, and each task
+# writes files of its own. Coalescing is no remedy: files are dealt out by size, so the largest would share a task.
+_PACK_BY_SIZE = {"spark.sql.files.openCostInBytes": "16k"}
 
 _log = logging.getLogger(__name__)
 
@@ -81,7 +84,8 @@ def open_run(store: Store, run_id: str, positions_path: str, schedule_path: str)
     """Record a run's input. Files that land later are no part of it, not even after a restart."""
     listing = store.spark.read.load([positions_path, schedule_path], "binaryFile", recursiveFileLookup=True)
     # The files' own times set the limit, since the storage's clock may differ from this machine's.
-    newest, size = listing.selectExpr("max(unix_millis(modificationTime))", "sum(length)").first()
+    with temporary_settings(store.spark, _PACK_BY_SIZE):
+        newest, size = listing.selectExpr("max(unix_millis(modificationTime))", "sum(length)").first()
     limit = datetime(1970, 1, 1) + timedelta(milliseconds=(newest or 0) + 1)
     run = RunInput(positions_path, schedule_path, limit.isoformat(), size or 0)
     files.write_text(store.spark, _run_file(store, run_id), json.dumps(asdict(run)))
@@ -94,7 +98,8 @@ def run_steps(store: Store, run_id: str) -> Iterator[tuple[str, str]]:
         for target in TARGETS:
             if store.is_finished(target, run_id):
                 continue
-            store.stage(target, target.rows(extract if target in SCHEDULE_TARGETS else reports), run_id)
+            with temporary_settings(store.spark, _PACK_BY_SIZE):
+                store.stage(target, target.rows(extract if target in SCHEDULE_TARGETS else reports), run_id)
             if target is DELAYED_FLIGHTS:
                 preview(store.read_run(target, run_id)).show(PREVIEW_ROWS)
             yield target.name, "staged"
@@ -141,11 +146,9 @@ def _read_feeds(store: Store, run_id: str) -> tuple[DataFrame, DataFrame]:
         raise LookupError(f"The store knows no run {run_id}")
     run = RunInput(**json.loads(files.read_text(spark, record)))
     pinned = {"modifiedBefore": run.modified_before, "timeZone": "UTC"}
-    # Spark would give a task only a few dozen small files, and each task writes files of its own.
-    tasks = max(spark.sparkContext.defaultParallelism, run.size_bytes // _JSON_BYTES_PER_TASK)
     return (
-        read_positions(spark, run.positions_path, **pinned).coalesce(tasks),
-        read_schedule(spark, run.schedule_path, SCHEDULE_FIELDS, **pinned).coalesce(tasks),
+        read_positions(spark, run.positions_path, **pinned),
+        read_schedule(spark, run.schedule_path, SCHEDULE_FIELDS, **pinned),
     )
 
 

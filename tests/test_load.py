@@ -5,6 +5,7 @@ from contextlib import closing
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import cli
 from skyledger.delays.counts import count_delays
@@ -111,6 +112,36 @@ def test_files_in_subfolders_are_loaded(spark, inputs, tmp_path):
     assert rows_of(store.read(targets.FLIGHTS).select("flight_number")) == [(1,), (1,), (9,)]
 
 
+@pytest.fixture
+def uneven_inputs(spark, tmp_path, configure):
+    """In each feed, 12 files padded to 100 kB and many tiny ones, with one row each; a task may read 256 kB."""
+    configure({"spark.sql.files.maxPartitionBytes": "256k"})
+    paddings = [100_000] * 12 + [0] * 24 * spark.sparkContext.defaultParallelism
+    bodies = {"positions": lambda n: json.dumps([{"Altitude": n}]), "schedule": lambda n: envelope(flight(number=n))}
+    for name, body in bodies.items():
+        (tmp_path / name).mkdir()
+        for number, padding in enumerate(paddings):
+            (tmp_path / name / f"{number}.json").write_text(body(padding) + " " * padding)
+    return [str(tmp_path / name) for name in bodies]
+
+
+def assert_read_in_even_tasks(store, inputs):
+    """Each task writes one file, and each row states the padding of the file that it came from."""
+    count = len(os.listdir(inputs[0]))
+    for target, padding in ((targets.AIRCRAFT_POSITIONS, "altitude"), (targets.FLIGHTS, "flight_number")):
+        tasks = store.read(target).withColumn("task", F.input_file_name()).groupBy("task")
+        _, rows, sizes = zip(*rows_of(tasks.agg(F.count("*"), F.sum(padding))))
+        assert (sum(rows), sum(sizes)) == (count, 1_200_000)
+        assert max(sizes) <= 256 << 10
+        assert len(rows) < count / 2
+
+
+def test_a_load_spreads_large_files_and_packs_small_ones(spark, uneven_inputs, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    assert runs.load_feeds(store, *uneven_inputs).success
+    assert_read_in_even_tasks(store, uneven_inputs)
+
+
 def test_a_load_appends_to_tables_made_beforehand_through_a_named_jdbc_class(spark, inputs, database, tmp_path):
     options = ["driver=org.apache.derby.iapi.jdbc.AutoloadedDriver", "numPartitions=2", "batchsize=2"]
     connection = ["--jdbc-url", database.url, *(f"--jdbc-option={option}" for option in options)]
