@@ -142,6 +142,16 @@ def test_a_load_spreads_large_files_and_packs_small_ones(spark, uneven_inputs, t
     assert_read_in_even_tasks(store, uneven_inputs)
 
 
+def test_a_resumed_run_spreads_large_files_and_packs_small_ones(spark, uneven_inputs, tmp_path):
+    store, settings = Store(spark, str(tmp_path / "store")), spark.conf.getAll
+    runs.open_run(store, "nightly", *uneven_inputs)
+    with closing(runs.run_steps(store, "nightly")) as steps:
+        next(step for step in steps if step == ("flights", "staged"))
+        assert spark.conf.getAll == settings
+    assert runs.resume_load(Store(spark, store.path), "nightly").success
+    assert_read_in_even_tasks(store, uneven_inputs)
+
+
 def test_a_load_appends_to_tables_made_beforehand_through_a_named_jdbc_class(spark, inputs, database, tmp_path):
     options = ["driver=org.apache.derby.iapi.jdbc.AutoloadedDriver", "numPartitions=2", "batchsize=2"]
     connection = ["--jdbc-url", database.url, *(f"--jdbc-option={option}" for option in options)]
