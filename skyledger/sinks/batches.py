@@ -107,6 +107,35 @@ class AppendTable(_BatchFolders):
         return self._read(folder for folder in folders if files.exists(self.spark, folder))
 
 
+class LookBackLog(_BatchFolders):
+    """The batches of a stream, each written once, for later batches to look back into.
+
+    ``cell`` names a never-null integer column, such as an hour number. Each batch notes its lowest
+    and highest cell, so a look back opens only the batches that come within ``reach`` cells.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, cell: str, reach: int):
+        super().__init__(spark, path, schema)
+        self.cell = cell
+        self.reach = reach
+
+    def add(self, rows: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
+        """Write a batch, anew after a crash; return its rows, and the earlier rows within reach of them."""
+        self._write(rows.to(self.schema).write, batch)
+        added = self._read([self._folder(batch)])
+        cells, spans = [cell for (cell,) in added.select(self.cell).distinct().collect()], self._spans()
+        if cells and batch not in spans:
+            files.write_text(self.spark, f"{self.path}/_spans/{min(cells)}_{max(cells)}_{batch}")
+        wanted = {cell + step for cell in cells for step in range(-self.reach, self.reach + 1)}
+        near = [other for other, span in spans.items() if other != batch and any(cell in span for cell in wanted)]
+        earlier = self._read(map(self._folder, near))
+        return added, earlier.where(f"{self.cell} IN ({', '.join(map(str, wanted))})") if near else earlier
+
+    def _spans(self) -> dict[str, range]:
+        notes = (name.split("_", 2) for name in files.names_in(self.spark, f"{self.path}/_spans"))
+        return {batch: range(int(lowest), int(highest) + 1) for lowest, highest, batch in notes}
+
+
 class MergeTable(_BatchFolders):
     """A table whose rows are updated.
 

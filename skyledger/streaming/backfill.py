@@ -21,6 +21,8 @@ BATCH_ROWS_SETTING = "spark.skyledger.backfill.rowsPerBatch"
 # Unless it is set, a batch has this many rows for each shuffle partition.
 _BATCH_ROWS_PER_PARTITION = 500_000
 _MIN_ROWS_PER_PARTITION = 100_000
+# An archive in order of arrival lands each batch from a few tasks. Small files let all tasks read it.
+_ROWS_PER_FILE = 200_000
 
 
 def backfill(job_type: type[Job], order: str, *archives: DataFrame) -> Job:
@@ -39,7 +41,8 @@ def backfill(job_type: type[Job], order: str, *archives: DataFrame) -> Job:
 
     folders = {new_folder(spark, "replay"): archive for archive in archives}
     for folder, archive in folders.items():
-        archive.withColumn("batch", batch_number).write.partitionBy("batch").parquet(f"{folder}/waiting")
+        writer = archive.withColumn("batch", batch_number).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.partitionBy("batch").parquet(f"{folder}/waiting")
         files.make_folder(spark, f"{folder}/inbox")
 
     def stream(folder: str) -> DataFrame:

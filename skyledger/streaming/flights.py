@@ -1,5 +1,7 @@
 """Live views of the schedule feed. No record is dropped for being late."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,7 +14,7 @@ from skyledger.functions.times import HOUR, MINUTE, shifted, time_cell
 from skyledger.operators.picking import highest_per_key
 from skyledger.plans.flights import FLIGHT_KEY, keyed_records
 from skyledger.plans.positions import describe
-from skyledger.sinks.batches import MergeTable
+from skyledger.sinks.batches import AppendTable, LookBackLog, MergeTable
 from skyledger.streaming.jobs import MergingJob, StreamingJob, first_occurrences
 
 _JOIN_SALTS = 4
@@ -64,40 +66,70 @@ class FlightBoard(MergingJob):
 class DelayedFlightPositions(StreamingJob):
     """Each record that reports a delay, paired with its aircraft's reports that arrive around the same time.
 
-    Each stream must be in order of arrival to within ``disorder``. Either may run ahead of the other.
+    The records must be in order of arrival to within ``disorder``. Either stream may run ahead of the other.
+
+    Most reports never meet an alert, yet a join of two streams would put each into its state and take it
+    out again, row by row. So each micro-batch is stored as Parquet under ``arrivals``, and joined with itself
+    and with the earlier arrivals of the hours around it.
     """
 
     def __init__(self, spark: SparkSession, path: str, reach: int = 30 * MINUTE, disorder: str = "10 minutes"):
         super().__init__(spark, path)
         self.reach = reach
         self.disorder = disorder
+        columns = (
+            "record_id BIGINT, report_id BIGINT, registration STRING,"
+            " last_update TIMESTAMP, latitude DOUBLE, longitude DOUBLE"
+        )
+        self.table = AppendTable(spark, f"{path}/pairs", columns)
+        self.arrivals = LookBackLog(
+            spark,
+            f"{path}/arrivals",
+            f"{columns}, is_alert BOOLEAN, received_at TIMESTAMP, hour BIGINT",
+            cell="hour",
+            reach=math.ceil(reach / HOUR),
+        )
 
     def writers(self, records: DataFrame, reports: DataFrame) -> list[DataStreamWriter]:
-        # The hour and a salt are part of the join key, so one busy registration spreads over the state stores.
+        alerts = self._arriving(_alerts(records), is_alert=True).dropDuplicates(["record_id", "received_at"])
+        sightings = describe(reports, "report_id", "registration", "last_update", *place(), "received_at")
+        arrivals = alerts.unionByName(self._arriving(sightings, is_alert=False), allowMissingColumns=True)
+        return [self._batch_by_batch(arrivals, self.table, self._append_pairs)]
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _arriving(self, rows: DataFrame, is_alert: bool) -> DataFrame:
+        usable = rows.where(non_empty("registration") & F.isnotnull("received_at"))
+        marked = usable.withColumns({"is_alert": F.lit(is_alert), "hour": time_cell("received_at", HOUR)})
+        return marked.withWatermark("received_at", self.disorder)
+
+    def _append_pairs(self, batch: DataFrame, name: str) -> None:
+        """A pair belongs to the batch in which the later of its two sides first turns up."""
+        new, earlier = self.arrivals.add(batch, name)
+        known = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        alerts = known.where("is_alert").selectExpr(
+            "record_id", "registration", "received_at AS alert_at", "is_new AS is_new_alert"
+        )
+        details = [F.first(column).alias(column) for column in ("last_update", *place())]
+        sightings = (
+            known.where("NOT is_alert")
+            .groupBy("report_id", "received_at", "registration")
+            .agg(*details, F.bool_and("is_new").alias("is_new"))
+        )
+        # The hour and a salt are part of the join key, so one busy registration spreads over the tasks.
         hours = F.sequence(*[time_cell(shifted("alert_at", reach), HOUR) for reach in (-self.reach, self.reach)])
-        alerts = self._once(_alerts(records), "record_id", "alert_at").withColumn("hour", F.explode(hours))
+        alerts = alerts.withColumn("hour", F.explode(hours))
         alerts = alerts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1))))
-        shown = ["report_id", "registration", "last_update", *place()]
-        sightings = self._once(describe(reports, *shown, "received_at"), "report_id", "received_at")
         spread = {"hour": time_cell("received_at", HOUR), "salt": F.pmod(F.hash("report_id"), F.lit(_JOIN_SALTS))}
         margin = f"INTERVAL {self.reach} SECONDS"
         pairs = (
-            alerts.join(sightings.withColumns(spread), ["registration", *spread])
+            alerts.hint("merge")
+            .join(sightings.withColumns(spread), ["registration", *spread])
             .where(f"received_at >= alert_at - {margin} AND received_at <= alert_at + {margin}")
-            .select("record_id", *shown)
-        )
-        return [self._appending(pairs, "pairs")]
-
-    def read(self) -> DataFrame:
-        return self._appended(
-            "pairs",
-            "record_id BIGINT, report_id BIGINT, registration STRING,"
-            " last_update TIMESTAMP, latitude DOUBLE, longitude DOUBLE",
+            .where("is_new_alert OR is_new")
         )
-
-    def _once(self, rows: DataFrame, id_column: str, time: str) -> DataFrame:
-        registered = rows.where(non_empty("registration"))
-        return registered.withWatermark(time, self.disorder).dropDuplicates([id_column, time])
+        self.table.append(pairs, name)
 
 
 def _alerts(records: DataFrame) -> DataFrame:
@@ -108,6 +140,4 @@ def _alerts(records: DataFrame) -> DataFrame:
         lambda departure, arrival: (departure == status.DELAYED) | (arrival == status.DELAYED),
     )
     last = F.array_max(F.transform(says_delayed, lambda delayed, index: F.when(delayed, index)))
-    return records.select(
-        "record_id", F.col("received_at").alias("alert_at"), F.get(status.REGISTRATIONS, last).alias("registration")
-    )
+    return records.select("record_id", "received_at", F.get(status.REGISTRATIONS, last).alias("registration"))

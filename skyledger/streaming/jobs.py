@@ -23,6 +23,11 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A job that stops once it has caught up saves its state whole, or each start would replay all earlier changes.
+_CATCH_UP_STATE_SETTINGS = {
+    **STATE_SETTINGS,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+}
 
 
 class StreamingJob(ABC):
@@ -42,7 +47,8 @@ class StreamingJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job's queries with a trigger such as ``processingTime="1 minute"``: all of them or none."""
-        with temporary_settings(self.spark, STATE_SETTINGS), ExitStack() as started:
+        settings = _CATCH_UP_STATE_SETTINGS if trigger.get("availableNow") else STATE_SETTINGS
+        with temporary_settings(self.spark, settings), ExitStack() as started:
             queries = []
             for writer in self.writers(*streams):
                 queries.append((writer.trigger(**trigger) if trigger else writer).start())

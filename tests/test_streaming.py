@@ -6,10 +6,11 @@ import time
 import pytest
 
 from skyledger.schemas import TABLE_SCHEMAS
+from skyledger.sinks.batches import LookBackLog
 from skyledger.sources.feeds import stream_positions
 from skyledger.streaming import flights, jobs, positions
 from skyledger.streaming.backfill import BATCH_ROWS_SETTING, backfill
-from tests.builders import START, at, record, report, table, update
+from tests.builders import START, at, frame, record, report, table, update
 from tests.comparing import assert_same_rows, rows_of
 
 LATE = "Delayed"
@@ -151,3 +152,58 @@ def test_pairs_are_found_whichever_stream_runs_ahead(deliver, ahead):
     deliver(flights.DelayedFlightPositions, **{name: rows[name] if name == ahead else [] for name in rows})
     pairs = deliver(flights.DelayedFlightPositions, **rows).read()
     assert_same_rows(pairs.select("last_update"), [(at(-30),), (at(30),)])
+
+
+def test_reports_are_paired_without_entering_the_state_store(spark, tmp_path):
+    rows = {
+        "schedule_flights": [record(update(LATE, tail="N1"))],
+        "position_reports": [report(Registration=f"N{number}") for number in range(200)],
+    }
+    for name in rows:
+        table(spark, name, rows[name]).write.parquet(f"{tmp_path}/{name}")
+    streams = [spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{tmp_path}/{name}") for name in rows]
+    job = flights.DelayedFlightPositions(spark, f"{tmp_path}/job")
+    (query,) = job.start(*streams, availableNow=True)
+    query.awaitTermination()
+    assert rows_of(job.read().select("registration")) == [("N1",)]
+    assert sum(state.numRowsUpdated for progress in query.recentProgress for state in progress.stateOperators) == 1
+
+
+@pytest.mark.parametrize("lost", [["progress/table/commits"], ["progress/table/commits", "pairs/_finished"]])
+def test_each_pair_is_stored_once_despite_replays_and_a_crash(deliver, tmp_path, lost):
+    def run(records, reports):
+        return deliver(flights.DelayedFlightPositions, schedule_flights=records, position_reports=reports)
+
+    alerts = [record(update(LATE, tail="N1"), record_id=minute, received_at=at(minute)) for minute in (50, 85)]
+    seen = [report(at(minute), report_id=minute, Registration="N1") for minute in (54, 55, 80, 81)]
+    run(alerts[:1] * 2, seen[:2] * 2)
+    run(alerts, seen)
+    # The second batch loses its marks of completion, as in a crash just before they are written.
+    for mark in (mark for folder in lost for mark in (tmp_path / "job" / folder).glob("*1*")):
+        mark.unlink()
+    pairs = run(alerts, seen).read().select("record_id", "report_id")
+    assert_same_rows(pairs, [(50, 54), (50, 55), (50, 80), (85, 55), (85, 80), (85, 81)])
+
+
+def test_a_batch_looks_back_only_into_the_batches_near_it(spark, tmp_path):
+    log = LookBackLog(spark, str(tmp_path), "hour BIGINT", cell="hour", reach=1)
+    for name, hours in {"long_ago": [-9, -2], "empty": [], "recent": [3, 4], "ahead": [8], "now": [5, 6]}.items():
+        added, earlier = log.add(frame(spark, "hour BIGINT", [(hour,) for hour in hours]), name)
+    assert (rows_of(added), rows_of(earlier)) == ([(5,), (6,)], [(4,)])
+    assert all("/batch=recent/" in path for path in earlier.inputFiles())
+
+
+def test_catching_up_does_not_replay_the_changes_of_earlier_batches(deliver, monkeypatch):
+    start, queries = jobs.StreamingJob.start, []
+
+    def recording(*arguments, **trigger):
+        queries[:] = start(*arguments, **trigger)
+        return queries
+
+    monkeypatch.setattr(jobs.StreamingJob, "start", recording)
+    for minute in (0, 100, 200):
+        alert, seen = record(update(LATE, tail="N1"), received_at=at(minute)), report(at(minute), Registration="N1")
+        job = deliver(flights.DelayedFlightPositions, schedule_flights=[alert], position_reports=[seen])
+    assert job.read().count() == 3
+    states = queries[0].lastProgress.stateOperators
+    assert {state.customMetrics["rocksdbNumReplayChangelogFiles"] for state in states} == {0}
