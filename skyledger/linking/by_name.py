Shuffle the reports once in match_positions_to_flights

Symptom: Once the flights were too many to broadcast, every report was shuffled twice with all its columns: by report_id to drop copies, then by flight name and time for the join.
Evidence: On 0.10 GB of input the job wrote and read 480 MB of shuffle, 222 MB of it to drop copies and 205 MB to move the same reports to the join.
Fix: Copies share their join key, so they are now dropped in the join's own shuffle and sort, through a new row_id option of the joins. A report with enough copies to crowd a task is thinned out first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 696 -> 574 s, shuffle 5.22 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.08 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 503 -> 310 MB; at 6 GB of input CPU 2532 -> 1951 s, shuffle 33.54 -> 11.42 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 6.50 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 705 -> 407 MB; with hot keys, at 1 GB of input CPU 635 -> 539 s, shuffle 5.24 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 503 -> 310 MB.

@@ -1,6 +1,6 @@
 """Attach position reports to scheduled flights by flight name and time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.codes import flight_name
@@ -23,10 +23,8 @@ def match_reports(reports: DataFrame, records: DataFrame) -> DataFrame:
     day, so a report has few candidates however large the feeds are.
     """
     named = reports.withColumn("name", F.nullif(flight_name("Flight"), F.lit("")))
-    # Spark applies a limit on a row number before the shuffle too, so copies of one report do not pile up.
-    copy = F.row_number().over(Window.partitionBy("report_id").orderBy("report_id"))
-    once = named.withColumn("copy", copy).where("copy = 1")
-    offered = with_intervals(once, _named_flights(records), ["name"], "LastUpdate", "opens", "closes", 12 * HOUR, named)
+    flights = _named_flights(records)
+    offered = with_intervals(named, flights, ["name"], "LastUpdate", "opens", "closes", 12 * HOUR, row_id="report_id")
 
     def preference(flight: Column) -> Column:
         nearness = -F.abs(F.unix_micros(flight["scheduled_departure"]) - F.unix_micros("LastUpdate"))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.picking import without_copies
 from skyledger.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.skyledger.broadcastLimitBytes"
@@ -35,12 +36,21 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
 
 
 def skew_safe_join(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner", like_rows: DataFrame | None = None
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like_rows: DataFrame | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
-    """An inner or left join for ``rows`` that may have hot keys: a broadcast if ``others`` are small, else salted."""
+    """An inner or left join for ``rows`` that may have hot keys: a broadcast if ``others`` are small, else salted.
+
+    ``like_rows`` and ``row_id`` are as in ``salted_join``.
+    """
     if is_small(others):
-        return rows.join(F.broadcast(others), list(keys), how)
-    return salted_join(rows, others, keys, how, like_rows)
+        once = without_copies(rows, [row_id]) if row_id else rows
+        return once.join(F.broadcast(others), list(keys), how)
+    return salted_join(rows, others, keys, how, like_rows, row_id=row_id)
 
 
 def salted_join(
@@ -50,18 +60,41 @@ def salted_join(
     how: str = "inner",
     like_rows: DataFrame | None = None,
     part_rows: float = math.inf,
+    row_id: str | None = None,
 ) -> DataFrame:
     """An inner or left join that deals the ``rows`` of a hot key out to many tasks, and copies its ``others`` to them.
 
     Hot keys are spotted in a sample of ``rows``, or of ``like_rows``, a cheaper plan with about the
     same keys. The sample decides only where rows meet, never the result. Where a row meets many others,
     ``part_rows`` also splits the keys that have more than so many rows, however small their share.
+
+    With a ``row_id``, the ``rows`` that share it must be copies of each other, and only one is joined.
     """
     types = dict(rows.dtypes)
     key = F.xxhash64(*[F.col(name).cast(types[name]) for name in keys])
-    salts = _salt_count(rows if like_rows is None else like_rows, key, part_rows)
+    hot = _hot_keys(rows if like_rows is None else like_rows, key, part_rows)
+    salts = _salt_count(key, hot)
     copied = others.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("salt", _salt(rows, salts)).join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+    salted = rows.withColumn("salt", _salt(rows, salts))
+    if row_id:
+        # Copies share their keys and their salt, so the join's own shuffle brings them together.
+        # Without hot keys the salt is a constant, which Spark takes out of the join's keys.
+        join_keys = [*keys, "salt"] if hot else keys
+        thinned = without_hot_copies(salted, row_id) if hot else salted
+        salted = without_copies(thinned.repartition(*join_keys), [*join_keys, row_id])
+    return salted.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def without_hot_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """Thin out ``rows`` before a shuffle: a row with enough copies to crowd a task stays once.
+
+    Such rows are spotted by their ``row_id`` in a sample. The others are not shuffled, and keep their copies.
+    """
+    key = F.xxhash64(row_id)
+    hot = _hot_keys(rows, key)
+    if not hot:
+        return rows
+    return rows.where(~key.isin(*hot)).union(rows.where(key.isin(*hot)).distinct())
 
 
 def without_lone_keys(rows: DataFrame, key: str, like_rows: DataFrame | None = None) -> DataFrame:
@@ -69,7 +102,8 @@ def without_lone_keys(rows: DataFrame, key: str, like_rows: DataFrame | None = N
 
     Of the others nearly all go. Hot keys are spread as in ``salted_join``, and their rows stay uncounted.
     """
-    salts = _salt_count(rows if like_rows is None else like_rows, F.xxhash64(key))
+    hashed = F.xxhash64(key)
+    salts = _salt_count(hashed, _hot_keys(rows if like_rows is None else like_rows, hashed))
     sharers = F.count("*").over(Window.partitionBy("salted_key"))
     # The salt is folded into the key and out again, so that the shuffle carries the key only once.
     return (
@@ -82,14 +116,18 @@ def without_lone_keys(rows: DataFrame, key: str, like_rows: DataFrame | None = N
     )
 
 
-def _salt_count(rows: DataFrame, key: Column, part_rows: float = math.inf) -> Column:
-    """Into how many parts the rows of a hashed ``key`` are split, so that none exceeds half a task's share."""
+def _hot_keys(rows: DataFrame, key: Column, part_rows: float = math.inf) -> dict[int, int]:
+    """The hot values of a hashed ``key``, and how many parts each needs so that none exceeds half a task's share."""
     parts = 2 * shuffle_partitions(rows.sparkSession)
     counts = rows.sample(_SAMPLED_SHARE, seed=0).select(key.alias("key")).rollup("key").count()
     # The first row of the roll-up is the total. Fewer than three sightings are no evidence.
     top = counts.where("count >= 3").orderBy(F.desc("count"), "key").limit(min(4 * parts, MAX_HOT_KEYS)).collect()
     per_part = min(top[0][1] / parts, part_rows * _SAMPLED_SHARE) if top else 0
-    hot = {value: min(math.ceil(count / per_part), parts) for value, count in top[1:] if count > per_part}
+    return {value: min(math.ceil(count / per_part), parts) for value, count in top[1:] if count > per_part}
+
+
+def _salt_count(key: Column, hot: dict[int, int]) -> Column:
+    """Into how many parts the rows of a hashed ``key`` are split."""
     if not hot:
         return F.lit(1)
     by_key = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in hot.items())})")

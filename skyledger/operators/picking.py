@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,16 @@ def highest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFr
     return _pick(rows, keys, order, F.max_by)
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key. The rows of a key must be copies of each other.
+
+    Rows that are partitioned by some of the ``keys`` already are only sorted, not shuffled again.
+    """
+    # Spark applies a limit on a row number before the window's shuffle too, so copies do not pile up.
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(keys[-1]))
+    return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
+
+
 def _pick(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]
 ) -> DataFrame:

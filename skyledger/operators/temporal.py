@@ -67,11 +67,13 @@ def with_intervals(
     end: str,
     width: int,
     like_moments: DataFrame | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Add to each moment the array ``intervals``: those of its key that hold it, both ends included.
 
     Moments are neither multiplied nor regrouped, which suits intervals of which few overlap. ``width``
     should be near their usual length. ``like_moments`` is a cheaper plan with the same keys and times.
+    With a ``row_id``, the moments that share it must be copies of each other, and only one stays.
     """
     cell = time_cell(time, width).alias(CELL)
     occupied = (moments if like_moments is None else like_moments).select(*keys, cell)
@@ -79,7 +81,7 @@ def with_intervals(
     by_cell = in_cells(intervals, start, end, width, occupied).groupBy(*keys, CELL)
     by_cell = checkpointed(by_cell.agg(F.collect_list(details).alias("intervals")))
     holding = F.filter(F.coalesce("intervals", F.array()), lambda one: F.col(time).between(one[start], one[end]))
-    joined = skew_safe_join(moments.select("*", cell), by_cell, [CELL, *keys], "left", occupied)
+    joined = skew_safe_join(moments.select("*", cell), by_cell, [CELL, *keys], "left", occupied, row_id)
     return joined.select(*moments.columns, holding.alias("intervals"))
 
 

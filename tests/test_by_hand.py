@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.catalogue import all_queries
+from skyledger.operators.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from skyledger.schemas import TABLE_SCHEMAS
 from tests.builders import START, arrow_table, at, flight_end, record, report, update
 from tests.comparing import assert_same_rows, great_circle_km
@@ -131,6 +132,17 @@ def test_a_report_prefers_its_origin_then_the_nearest_departure_then_the_newest_
     check("match_positions_to_flights", expected, records, reports * 2)
 
 
+@pytest.mark.parametrize("limit", [DEFAULT_BROADCAST_LIMIT, -1])
+def test_repeated_and_incomplete_reports_are_linked_once_with_or_without_a_broadcast(check, configure, limit):
+    configure({BROADCAST_LIMIT_SETTING: str(limit)})
+    seen = [(START, "XX1"), (START, "XX1"), (None, "XX1"), (START, None), (START, " "), (None, None)]
+    reports = [report(when, report_id=n, Flight=name) for n, (when, name) in enumerate(seen)]
+    expected = [(0, 1, 1), (1, 1, 1), *[(n, None, 0) for n in range(2, 6)]]
+    for copies in (reports * 2, reports * 2 + [reports[0], reports[5]] * 1000):
+        check("match_positions_to_flights", expected, [numbered(1)] * 2, copies)
+    check("match_positions_to_flights", [], [numbered(1)], [])
+
+
 FLOWN = [
     numbered(1, update(LATE, time=at(20), tail="N1", offGround=at(10), onGround=at(50))),
     numbered(2, update(LATE, tail="N2", offGround=at(10), onGround=at(11))),

@@ -14,6 +14,7 @@ from skyledger.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_smal
 from skyledger.plans.positions import track_points, track_steps
 from skyledger.sources.tables import position_reports, schedule_flights
 from skyledger.traffic.places import close_pairs
+from tests.builders import START, record, table
 
 QUERIES = all_queries()
 
@@ -103,6 +104,18 @@ def task_sizes(rows):
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def shuffled_rows(rows):
+    """Run a plan that is not adaptive, and add up the rows that its shuffles write."""
+
+    def written(node):
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def test_a_crowded_cell_spreads_over_all_tasks(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
     reports = spark.range(2000).selectExpr(
@@ -135,5 +148,26 @@ def test_reports_are_matched_with_one_scan_and_one_shuffle(spark, sample_dir, pl
     assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (1, 1)
 
 
+def test_reports_are_shuffled_once_when_the_flights_are_too_many_to_broadcast(spark, configure, sample_dir, plan_of):
+    configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.shuffle.partitions": "2"})
+    plan = plan_of(match_reports(position_reports(spark, sample_dir), schedule_flights(spark, sample_dir)))
+    assert (plan.count("FileScan"), plan.count("SortMergeJoin"), plan.count("Exchange")) == (1, 1, 2)
+
+
+@pytest.mark.parametrize(("report_id", "expected"), [("id", (60_000, 20_000)), ("IF(id % 3 = 0, 0, id)", (40_001, 1))])
+def test_a_hot_flight_or_a_repeated_report_crowds_no_task(spark, configure, report_id, expected):
+    configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.adaptive.enabled": "false"})
+    reports = spark.range(60_000, numPartitions=4).selectExpr(
+        f"{report_id} report_id",
+        "IF(id % 3 = 0, 'XX1', 'YY' || id) Flight",
+        f"timestamp_seconds({START.timestamp()} + id % 3) LastUpdate",
+        "'AAA' Origin",
+    )
+    matched = match_reports(reports, table(spark, "schedule_flights", [record()]))
+    assert tuple(matched.agg(F.count("*"), F.count("record_id")).first()) == expected
+    assert max(task_sizes(matched)) < expected[0] / 3
+    assert shuffled_rows(matched) < expected[0] + 100
+
+
 def test_limits_are_checked_with_one_scan_of_each_feed(plan_of):
     assert plan_of("check_column_limits").count("FileScan") == 2
