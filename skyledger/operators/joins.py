Shuffle each batch once in archive_positions_by_day

Symptom: Every report was shuffled twice with all its columns: once to drop copies, and once more to group the rows by day for the writer.
Evidence: On 0.08 GB of input the job wrote and read 407 MB of shuffle, 201 MB of it to drop copies and 205 MB to rebalance by day.
Fix: One shuffle now deals the days out to tasks of equal size, and one sort serves both to drop copies and to write. A large day is split, a much repeated report is thinned out first, and the number of tasks grows with the batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 441 -> 488 s, shuffle 4.58 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.27 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 403 -> 68 MB; at 6 GB of input CPU 1697 -> 1715 s, shuffle 27.92 -> 12.77 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 7.34 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 443 -> 458 s, shuffle 4.57 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.27 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 403 -> 68 MB.

@@ -85,13 +85,14 @@ def salted_join(
     return salted.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def without_hot_copies(rows: DataFrame, row_id: str) -> DataFrame:
+def without_hot_copies(rows: DataFrame, row_id: str, part_rows: float = math.inf) -> DataFrame:
     """Thin out ``rows`` before a shuffle: a row with enough copies to crowd a task stays once.
 
     Such rows are spotted by their ``row_id`` in a sample. The others are not shuffled, and keep their copies.
+    More than ``part_rows`` copies are too many, however small their share.
     """
     key = F.xxhash64(row_id)
-    hot = _hot_keys(rows, key)
+    hot = _hot_keys(rows, key, part_rows)
     if not hot:
         return rows
     return rows.where(~key.isin(*hot)).union(rows.where(key.isin(*hot)).distinct())

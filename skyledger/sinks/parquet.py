@@ -9,7 +9,12 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def append_by_day(rows: DataFrame, path: str, day: str) -> None:
-    """Add rows to a table with one folder per ``day``, without touching any stored file."""
-    # Rebalancing gives few, large files per day, and spreads a day that is too big for one task.
-    rows.hint("rebalance", day).write.mode("append").partitionBy(day).parquet(path)
+def append_by_day(rows: DataFrame, path: str, day: str, rebalance: bool = True) -> None:
+    """Add rows to a table with one folder per ``day``, without touching any stored file.
+
+    Turn ``rebalance`` off for rows that are evenly partitioned by day already.
+    """
+    if rebalance:
+        # Rebalancing gives few, large files per day, and spreads a day that is too big for one task.
+        rows = rows.hint("rebalance", day)
+    rows.write.mode("append").partitionBy(day).parquet(path)

@@ -5,17 +5,22 @@ is compared with the days that it touches only. Since it adds just what is missi
 batch, or one that was stopped halfway, does no harm.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.times import utc_date
 from skyledger.loads.targets import AIRCRAFT_POSITIONS
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import broadcast_if_small, without_hot_copies
+from skyledger.operators.picking import without_copies
 from skyledger.plans.positions import describe
 from skyledger.schemas import TABLE_SCHEMAS
+from skyledger.session import shuffle_partitions
 from skyledger.sinks import files
 from skyledger.sinks.batches import AppendTable
 from skyledger.sinks.parquet import append_by_day
@@ -23,6 +28,10 @@ from skyledger.sinks.parquet import append_by_day
 _POSITION_COLUMNS = list(AIRCRAFT_POSITIONS.columns)
 _POSITION_SCHEMA = f"report_id BIGINT, {AIRCRAFT_POSITIONS.schema(with_id=False)}"
 _DAY = "report_date"
+# A task archives an even share of a batch, but enough rows for a useful file, and few enough to sort in memory.
+_MIN_TASK_ROWS = 25_000
+_MAX_TASK_ROWS = 250_000
+_ID_BUCKETS = 64
 
 
 def numbered_positions(spark: SparkSession, path: str) -> AppendTable:
@@ -63,17 +72,17 @@ def read_unique(spark: SparkSession, path: str) -> DataFrame:
 
 def archive_by_day(reports: DataFrame, path: str) -> None:
     """File each report unchanged, and once, under the UTC day on which the aircraft was there."""
-    day = utc_date("LastUpdate")
+    reports = reports.withColumn(_DAY, utc_date("LastUpdate"))
+    spans = _day_spans(reports)
     if files.exists(reports.sparkSession, path):
-        spans = reports.groupBy(F.unix_date(day)).agg(F.min("report_id"), F.max("report_id")).collect()
         if not spans:
             return
-        days, lowest, highest = zip(*spans)
+        days, lowest, highest, *_ = zip(*spans)
         # Ids rise with arrival, so for a new batch the file statistics rule out nearly everything stored.
         overlap = _on_days(days) & F.col("report_id").between(min(lowest), max(highest))
         stored = read_archive(reports.sparkSession, path).where(overlap).select("report_id")
         reports = reports.join(broadcast_if_small(stored), "report_id", "left_anti")
-    append_by_day(reports.distinct().withColumn(_DAY, day), path, _DAY)
+    append_by_day(_distinct_by_day(reports, spans), path, _DAY, rebalance=False)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -91,6 +100,40 @@ def archive_summary(archive: DataFrame) -> DataFrame:
     )
 
 
+def _day_spans(reports: DataFrame) -> list[Row]:
+    """Per ``day`` number: its ``lowest`` and ``highest`` id, its ``size``, and about the most ``copies`` of one id."""
+    buckets = reports.groupBy(F.unix_date(_DAY).alias("day"), F.pmod(F.hash("report_id"), F.lit(_ID_BUCKETS))).agg(
+        F.min("report_id").alias("lowest"), F.max("report_id").alias("highest"), F.count("*").alias("rows")
+    )
+    # Different ids fill the buckets evenly, so what the fullest holds above the mean is copies.
+    copies = F.max("rows") - F.sum("rows") / _ID_BUCKETS
+    spans = buckets.groupBy("day").agg(F.min("lowest"), F.max("highest"), F.sum("rows"), copies)
+    return spans.toDF("day", "lowest", "highest", "size", "copies").collect()
+
+
+def _distinct_by_day(reports: DataFrame, spans: Sequence[Row]) -> DataFrame:
+    """The distinct reports, from one shuffle that also suits the writer.
+
+    The days are laid end to end and cut into tasks of equal size, so a large day is spread over
+    several tasks and small days share one. Copies share their day and id, and hence their task.
+    """
+    if not spans:
+        return reports
+    spark, sizes = reports.sparkSession, [span.size for span in spans]
+    *starts, total = accumulate(sizes, initial=0)
+    task_rows = min(max(math.ceil(total / shuffle_partitions(spark)), _MIN_TASK_ROWS), _MAX_TASK_ROWS)
+    if any(span.copies > task_rows / 2 for span in spans):
+        reports = without_hot_copies(reports, "report_id", task_rows / 2)
+    layout = pa.table({"day": [span.day for span in spans], "start": starts, "size": sizes})
+    days = spark.createDataFrame(layout, "day INT, start BIGINT, size BIGINT")
+    placed = reports.join(F.broadcast(days), F.unix_date(_DAY).eqNullSafe(days["day"]), "left")
+    place = days["start"] + F.pmod(F.xxhash64("report_id"), days["size"])
+    placed = placed.select(*reports.columns, (place / task_rows).cast("int").alias("task"))
+    # With the day first, the sort that finds the copies is also the one that the writer needs.
+    keys = [_DAY, "task", *reports.drop(_DAY).columns]
+    return without_copies(placed.repartitionById(math.ceil(total / task_rows), "task"), keys).drop("task")
+
+
 def _unique_by_day(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{_POSITION_SCHEMA}, {_DAY} DATE").parquet(path)
 

@@ -14,6 +14,7 @@ from skyledger.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_smal
 from skyledger.plans.positions import track_points, track_steps
 from skyledger.sources.tables import position_reports, schedule_flights
 from skyledger.traffic.places import close_pairs
+from skyledger.upkeep import positions
 from tests.builders import START, record, table
 
 QUERIES = all_queries()
@@ -169,5 +170,43 @@ def test_a_hot_flight_or_a_repeated_report_crowds_no_task(spark, configure, repo
     assert shuffled_rows(matched) < expected[0] + 100
 
 
+@pytest.fixture
+def to_archive(configure, monkeypatch, tmp_path):
+    """The rows that archiving a batch hands to the writer, which must not be asked to shuffle them."""
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def archive(reports):
+        calls = []
+        monkeypatch.setattr(positions, "append_by_day", lambda rows, *_, **options: calls.append((rows, options)))
+        positions.archive_by_day(reports, f"{tmp_path}/archive")
+        ((rows, options),) = calls
+        assert options == {"rebalance": False}
+        return rows
+
+    return archive
+
+
+@pytest.mark.parametrize("hot_day", ["0", "NULL"])
+def test_the_archive_takes_one_even_shuffle_and_few_files(spark, to_archive, hot_day):
+    time = f"timestamp_seconds(86400 * IF(id % 3 = 0, {hot_day}, 1 + id % 50)) LastUpdate"
+    rows = to_archive(spark.range(200_000).selectExpr("xxhash64(id) report_id", time))
+    assert shuffled_rows(rows) == 200_000
+    sizes = task_sizes(rows)
+    assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes)
+    assert rows.select("report_date", F.spark_partition_id()).distinct().count() < 51 + len(sizes)
+
+
+def test_a_much_repeated_report_is_thinned_before_the_archive_shuffles(spark, to_archive):
+    reports = spark.range(90_000, numPartitions=4).selectExpr("IF(id % 3 = 0, 0, id) report_id")
+    rows = to_archive(reports.withColumn("LastUpdate", F.timestamp_seconds("report_id")))
+    assert rows.count() == 60_001 and shuffled_rows(rows) < 60_100
+
+
+def test_a_larger_batch_is_archived_by_more_tasks(spark, configure, to_archive):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    rows = to_archive(spark.range(750_000).selectExpr("id report_id", "timestamp_seconds(id % 60) LastUpdate"))
+    assert len(task_sizes(rows)) == 3
+
+
 def test_limits_are_checked_with_one_scan_of_each_feed(plan_of):
     assert plan_of("check_column_limits").count("FileScan") == 2

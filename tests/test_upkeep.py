@@ -49,6 +49,18 @@ def test_a_late_report_touches_only_its_own_day(spark, tmp_path):
     assert before < after and {file.parent.name for file in after - before} == {"report_date=2024-02-29"}
 
 
+def test_the_archive_drops_only_exact_copies(spark, tmp_path):
+    path, undated = f"{tmp_path}/archive", report(None, AircraftId=None)
+    first, moved = report(at(1), report_id=-7), report(at(1), place=(None, 1.0), report_id=-7)
+    later = [report(None), report(at(-10**8), report_id=2**63 - 1)]
+    positions.archive_by_day(table(spark, "position_reports", []), path)
+    assert rows_of(positions.read_archive(spark, path)) == []
+    for batch in ([undated] * 2, [first, moved, first], [undated, first, *later * 2]):
+        positions.archive_by_day(table(spark, "position_reports", batch), path)
+    expected = table(spark, "position_reports", [undated, first, moved, *later])
+    assert_same_rows(positions.read_archive(spark, path).drop("report_date"), expected)
+
+
 def test_published_delays_ignore_a_repeated_batch(spark, awkward_dir, database):
     batches = list(instalments(tables.schedule_flights(spark, awkward_dir), "record_id", 3).items())
     for name, records in [*batches, batches[0]]:
