@@ -8,7 +8,7 @@ import json
 import logging
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta, timezone
 from functools import reduce
@@ -94,10 +94,11 @@ def open_run(store: Store, run_id: str, positions_path: str, schedule_path: str)
 def run_steps(store: Store, run_id: str) -> Iterator[tuple[str, str]]:
     """Do what is left of an opened run, yielding each table's name once ``staged`` and once ``finished``."""
     reports, records = _read_feeds(store, run_id)
-    with shared_extract(records) as extract:
-        for target in TARGETS:
-            if store.is_finished(target, run_id):
-                continue
+    left = [target for target in TARGETS if not store.is_finished(target, run_id)]
+    # A cache pays only if a second table reads it.
+    is_shared = sum(target in SCHEDULE_TARGETS for target in left) > 1
+    with shared_extract(records) if is_shared else nullcontext(schedule_extract(records)) as extract:
+        for target in left:
             with temporary_settings(store.spark, _PACK_BY_SIZE):
                 store.stage(target, target.rows(extract if target in SCHEDULE_TARGETS else reports), run_id)
             if target is DELAYED_FLIGHTS:

@@ -104,6 +104,37 @@ def test_a_stopped_run_resumes_with_the_files_that_it_began_with(spark, store, i
     assert spark.read.parquet(f"{store.path}/flights").count() == 3
 
 
+def stopped_store(spark, path, inputs, table_name):
+    """A store whose run "nightly" was abandoned with one table staged."""
+    store = Store(spark, str(path))
+    runs.open_run(store, "nightly", *inputs)
+    with closing(runs.run_steps(store, "nightly")) as steps:
+        next(step for step in steps if step == (table_name, "staged"))
+    return store
+
+
+@pytest.mark.parametrize(("stop", "caches"), [("airlines", 1), ("flights", 0)])
+def test_a_restart_caches_the_schedule_only_for_several_tables(spark, inputs, tmp_path, stop, caches):
+    store = stopped_store(spark, tmp_path / "store", inputs, stop)
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    with closing(runs.run_steps(store, "nightly")) as steps:
+        assert next(steps) == (stop, "staged")
+        assert len(set(cached()) - before) == caches
+
+
+def test_a_restart_stores_odd_records_as_an_unbroken_run_does(spark, inputs, tmp_path):
+    # Made up for the test: empty and corrupted files, and records that are null, incomplete or repeated.
+    odd = envelope(None, {}, 7, flight("oops", carrier=None), flight(number=None), flight(), flight())
+    for number, body in enumerate(["", '{"data": [', envelope(), odd, odd]):
+        (tmp_path / f"schedule/{number}.json").write_text(body)
+    unbroken, resumed = Store(spark, str(tmp_path / "a")), stopped_store(spark, tmp_path / "b", inputs, "flights")
+    assert runs.load_feeds(unbroken, *inputs).success and runs.resume_load(resumed, "nightly").success
+    assert resumed.read(targets.FLIGHTS).count() == 16
+    for read in (Store.read, Store.read_refused):
+        assert_same_rows(*(read(store, targets.FLIGHTS).drop("id") for store in (resumed, unbroken)))
+
+
 def test_files_in_subfolders_are_loaded(spark, inputs, tmp_path):
     (tmp_path / "schedule/2024-03-01").mkdir()
     (tmp_path / "schedule/2024-03-01/second.json").write_text(envelope(flight(number=9)))
